@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drawhouse.functions.calendar import midnight
 from drawhouse.model.baskets import Baskets
 from drawhouse.model.star import Star
-from drawhouse.operators.joins import look_up
+from drawhouse.operators.joins import Lookup
 from drawhouse.operators.numbering import number_rows
 from drawhouse.operators.rows import stack
 from drawhouse.sources.scratch import materialize
@@ -37,7 +37,8 @@ def recommend(star: Star, cut_off: date, offers: int = 5) -> DataFrame:
 
     ranking = Window.partitionBy("customernumber").orderBy(F.desc("score"), "item")
     offered = (
-        look_up(voters, materialize(_votes(baskets)), ["voter"], spread_by="customernumber")
+        Lookup(materialize(_votes(baskets)))
+        .join(voters, ["voter"], spread_by="customernumber")
         .groupBy("customernumber", "item")
         .agg(
             F.sum(F.col("strength") * F.col("weight")).alias("score"),
@@ -47,7 +48,7 @@ def recommend(star: Star, cut_off: date, offers: int = 5) -> DataFrame:
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= offers)
     )
-    named = look_up(offered, baskets.catalogue, ["item"], spread_by="customernumber")
+    named = Lookup(baskets.catalogue).join(offered, ["item"], spread_by="customernumber")
     return named.select("customernumber", "position", "product", "score")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.operators.cooccurrence import count_together
-from drawhouse.operators.joins import look_up
+from drawhouse.operators.joins import Lookup
 from drawhouse.operators.numbering import number_rows
 from drawhouse.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ class Baskets:
         self._bought = materialize(bought)
         buyers = self._bought.groupBy("product").agg(F.count("*").alias("buyers"))
         self.catalogue = number_rows(buyers, ["product"], name="item")
-        numbered = look_up(self._bought, self.catalogue, ["product"], spread_by="customernumber")
+        numbered = Lookup(self.catalogue).join(self._bought, ["product"], "customernumber")
         self.members = numbered.select("customernumber", "item", "bookings")
 
     def count_customers(self) -> int:

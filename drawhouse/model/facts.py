@@ -1,26 +1,25 @@
-"""The rows of the three facts, first by website and product name, then keyed to dimensions."""
+"""The rows of the three facts, by website and product name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawhouse.functions.money import MONEY
 from drawhouse.functions.predicates import all_present
-from drawhouse.operators.joins import look_up
-from drawhouse.operators.rows import compute_once, first_per_key
+from drawhouse.operators.rows import compute_once, first_per_key, stack
 
 EVENT_KEY = ("customernumber", "website", "timestamp")
 BOOKING_KEY = ("ticket_id", *EVENT_KEY)
 BOOKING_REQUIRES = (*BOOKING_KEY, "product")
 
-_BOOKING_DETAILS = ("product", "amount", "currency")
-_CLAIM = {
+# What a stored booking has to remember for ``rebook``.
+BOOKING_ORIGIN = {
     "ticket_source": "int",
-    "website": "string",
-    "product": "string",
-    "amount": MONEY,
-    "currency": "string",
+    "hidden_claims": (
+        f"array<struct<ticket_source: int, product: string, amount: {MONEY}, currency: string>>"
+    ),
 }
-CLAIMS_TYPE = f"array<struct<{','.join(map(':'.join, _CLAIM.items()))}>>"
+
+_BOOKING_DETAILS = ("product", "amount", "currency")
 
 
 def valid_events(staged: DataFrame) -> DataFrame:
@@ -40,46 +39,39 @@ def claims(purchases: DataFrame) -> DataFrame:
     return compute_once(rows, "customernumber", "timestamp").where(all_present(BOOKING_REQUIRES))
 
 
-def bookings(claimed: DataFrame, *aggregates: Column) -> DataFrame:
+def bookings(claimed: DataFrame) -> DataFrame:
     """The booking fact: each ticket goes to its earliest claim.
 
     Tickets of different sources can have ids that read the same. They remain separate bookings
     unless customer, website and time agree as well.
     """
-    per_source = first_per_key(
-        claimed,
-        ["ticket_id", "ticket_source"],
-        ["timestamp", "customernumber", "website", *_BOOKING_DETAILS],
-    )
-    return first_per_key(per_source, BOOKING_KEY, _BOOKING_DETAILS, *aggregates)
+    return _settle(claimed).drop(*BOOKING_ORIGIN)
 
 
 def rebook(stored: DataFrame, claimed: DataFrame) -> DataFrame:
     """Settle new claims against all stored bookings of the same tickets.
 
-    A stored booking lists in ``claims`` the best claim of each source that it stands for, of which
-    there is at most one per character of the id. So when an earlier row takes one of them away, a
-    claim that was hidden behind it becomes a booking again, just as in a load of all rows at once.
+    A stored booking lists the claims of other sources that coincide with it. When an earlier row
+    takes its ticket away, the best of those becomes a booking, as in a load of all rows at once.
     """
-    earlier = stored.select("ticket_id", "customernumber", "timestamp", F.inline("claims"))
-    listed = F.sort_array(F.collect_list(F.struct(*_CLAIM))).alias("claims")
-    return bookings(claimed.unionByName(earlier), listed)
-
-
-def with_id(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
-    """Add ``<column>_id``: the id that a dimension has for the name in ``column``, or null."""
-    ids = dimension.select(F.col("name").alias(column), F.col("id").alias(f"{column}_id"))
-    return look_up(rows, ids, [column], spread_by="timestamp", how="left")
+    hidden = stored.select(*BOOKING_KEY, F.inline("hidden_claims"))
+    return _settle(stack([claimed, stored.select(*claimed.columns), hidden]))
 
 
-def keyed_to(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
-    """Like ``with_id``, but a name that the dimension lacks stops the job: no fact gets lost."""
-    failure = F.raise_error(F.concat(F.lit(f"the {column} dimension lacks "), column))
-    known = F.coalesce(f"{column}_id", failure)
-    return with_id(rows, column, dimension).withColumn(f"{column}_id", known)
-
-
-def with_name(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
-    """Add ``column``: the name that a dimension has for ``<column>_id``."""
-    names = dimension.select(F.col("id").alias(f"{column}_id"), F.col("name").alias(column))
-    return look_up(rows, names, [f"{column}_id"], spread_by="timestamp")
+def _settle(claimed: DataFrame) -> DataFrame:
+    per_source = first_per_key(
+        claimed,
+        ["ticket_id", "ticket_source"],
+        ["timestamp", "customernumber", "website", *_BOOKING_DETAILS],
+    )
+    # However often a ticket was claimed, one row per source is left, so these windows are tiny.
+    coinciding = Window.partitionBy(*BOOKING_KEY).orderBy(
+        *map(F.asc_nulls_last, _BOOKING_DETAILS), "ticket_source"
+    )
+    behind = coinciding.rowsBetween(1, Window.unboundedFollowing)
+    hidden = F.collect_list(F.struct("ticket_source", *_BOOKING_DETAILS)).over(behind)
+    return (
+        per_source.withColumns({"hidden_claims": hidden, "_place": F.row_number().over(coinciding)})
+        .where("_place = 1")
+        .drop("_place")
+    )

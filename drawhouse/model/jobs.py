@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.functions.money import money_as_double
 from drawhouse.model.dimensions import customer_versions
-from drawhouse.model.facts import with_id
 from drawhouse.model.history import contact_history
+from drawhouse.model.names import Names
 from drawhouse.model.star import read_staged, read_star
 from drawhouse.operators.numbering import number_rows
 from drawhouse.sources import feeds
@@ -34,8 +34,8 @@ def stage_instant(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_stored_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ids the stored dimensions have for each purchase row, and where they have none."""
     rows = read_staged(spark, data_dir).purchases()
-    rows = with_id(rows, "website", feeds.read_stored_websites(spark, data_dir))
-    rows = with_id(rows, "product", feeds.read_stored_products(spark, data_dir))
+    rows = Names("website", feeds.read_stored_websites(spark, data_dir)).find_ids(rows)
+    rows = Names("product", feeds.read_stored_products(spark, data_dir)).find_ids(rows)
     return money_as_double(rows).select(
         "feed", "ticket_id", "website", "website_id", "product", "product_id", "amount", "betindex"
     )

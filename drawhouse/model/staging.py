@@ -54,10 +54,10 @@ def stage(feed: Feed, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     typed |= _lottery_columns(rules) if feed is LOTTERY else _time_text_columns(rules)
     if feed is INSTANT:
         typed |= _instant_columns()
-    columns = {}
+    columns = []
     for name in raw.columns:
-        columns |= typed.get(name, {name: F.col(name)})
-    return raw.select(*(value.alias(name) for name, value in columns.items()))
+        columns += [value.alias(form) for form, value in typed.get(name, {}).items()] or [name]
+    return raw.select(*columns)
 
 
 def as_purchases(feed: Feed, staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

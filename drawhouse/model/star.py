@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drawhouse.model import dimensions, facts
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import FACTS, Warehouse
-from drawhouse.operators.joins import look_up
+from drawhouse.operators.joins import Lookup
 from drawhouse.operators.rows import stack
 from drawhouse.rules import DEFAULT_RULES, Rules
 from drawhouse.sources.feeds import LOGINS, REGISTRATIONS, read_feeds
@@ -49,7 +49,8 @@ class Star(ABC):
 
     def typed_bookings(self) -> DataFrame:
         """The dated bookings with the ``type`` of their product."""
-        return look_up(self.dated("bookings"), self.products(), ["product"], spread_by="ticket_id")
+        types = Lookup(self.products())
+        return types.join(self.dated("bookings"), ["product"], spread_by="ticket_id")
 
     def of_known_customers(self, rows: DataFrame) -> DataFrame:
         """The rows whose customer is in the dimension.

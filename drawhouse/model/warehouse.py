@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from drawhouse.functions.money import MONEY, total
 from drawhouse.model.dimensions import CUSTOMER_DETAILS, CUSTOMER_REQUIRES
-from drawhouse.model.facts import CLAIMS_TYPE, with_name
+from drawhouse.model.facts import BOOKING_ORIGIN
+from drawhouse.model.names import Names
 from drawhouse.operators.rows import stack
 from drawhouse.sources.scratch import new_folder
 from drawhouse.sources.store import Table, TableStore
@@ -74,7 +75,7 @@ BOOKINGS = Table(
     key=["ticket_id", *_EVENT_KEY],
     required=[*_EVENT_COLUMNS, "ticket_id", "product_id"],
     refers_to={**_EVENT_TARGETS, "ticket_id": "tickets", "product_id": "products"},
-    bookkeeping={"claims": CLAIMS_TYPE},
+    bookkeeping=BOOKING_ORIGIN,
     serial="id",
     dated_by="timestamp",
 )
@@ -106,12 +107,18 @@ class Warehouse(TableStore):
         self.notes.pop("deliveries", None)
         self.notes.pop("finished", None)
 
+    def websites(self) -> Names:
+        """The stored websites' names and ids."""
+        return Names("website", self.table("websites"))
+
+    def products(self) -> Names:
+        """The stored products' names and ids."""
+        return Names("product", self.table("products"))
+
     def named_fact(self, name: str) -> DataFrame:
         """A fact table with the name of its website, and product if any, beside each id."""
-        rows = with_name(self.table(name), "website", self.table("websites"))
-        if "product_id" in rows.columns:
-            rows = with_name(rows, "product", self.table("products"))
-        return rows
+        rows = self.websites().add_names(self.table(name))
+        return self.products().add_names(rows) if "product_id" in rows.columns else rows
 
     def register_views(self) -> None:
         """Make the eight tables available to ``spark.sql`` under their own names."""

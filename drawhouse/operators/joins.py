@@ -12,18 +12,25 @@ _BYTES_PER_VALUE = 32
 _FEWEST_SALTS = 64
 
 
-def look_up(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join a lookup table with one row per key, by broadcast if it is measured to be small.
+class Lookup:
+    """A table with one row per key, joined by broadcast if it is measured to be small.
 
-    A larger one takes the way of ``salted_join``. Measuring evaluates ``lookup`` once more, so it
+    A larger one takes the way of ``salted_join``. Measuring evaluates the table once more, so it
     should be stored or cheap.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if _measured_bytes(lookup) <= int(limit):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, spread_by, how)
+
+    def __init__(self, table: DataFrame):
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        self._table = table
+        self._is_small = _measured_bytes(table) <= int(limit)
+
+    def join(
+        self, rows: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Add the table's columns to ``rows``."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), list(key), how)
+        return salted_join(rows, self._table, key, spread_by, how)
 
 
 def salted_join(

@@ -42,32 +42,35 @@ def merge(
     keys: DataFrame,
     revise: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
-    candidates: DataFrame | None = None,
+    among: Column | None = None,
 ) -> Changes:
     """Replace the stored rows that match ``keys`` by what ``revise`` makes of them.
 
     ``revise`` gets the matching rows and returns all that should stand in their place, new rows
     included. Only periods that lose a row are rewritten; elsewhere new rows are appended. Pass
-    ``candidates`` if only a known part of the table can match. The returned changes can be read
-    as long as ``scratch`` exists.
+    ``among`` if only rows that meet a condition can match. The returned changes can be read as
+    long as ``scratch`` exists.
     """
     table = store.definition(name)
     columns = [column for column in table.stored_columns if column != table.serial]
-    stored = (store.read(name) if candidates is None else candidates).select(*columns)
-    if not store.folders(name):
-        store.write(name, revise(stored))
-        return Changes(removed=stored, added=store.read(name).select(*columns))
 
-    keys = scratch.keep(keys.distinct())
-    before = scratch.keep(stored.join(keys, keys.columns, "left_semi"))
-    after = revise(before).select(*columns)
-    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    balance = signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
-    balance = scratch.keep(balance.where("_sign <> 0"))
-    changes = Changes(
-        removed=balance.where("_sign < 0").drop("_sign"),
-        added=balance.where("_sign > 0").drop("_sign"),
-    )
+    def stored(periods: set[int] | None = None) -> DataFrame:
+        rows = store.read(name, periods).select(*columns)
+        return rows if among is None else rows.where(among)
+
+    if not store.folders(name):
+        nothing = stored()
+        store.write(name, revise(nothing))
+        return Changes(removed=nothing, added=store.read(name).select(*columns))
+
+    # All of history is searched by its key columns only. Whole rows are fetched just for the few
+    # keys that were found, and from the periods that hold them.
+    found = stored().select(*keys.columns, table.period().alias("_period"))
+    found = scratch.keep(found.join(keys.distinct(), keys.columns, "left_semi"))
+    periods = {period for (period,) in found.select("_period").distinct().collect()}
+    before = scratch.keep(stored(periods).join(found, keys.columns, "left_semi"))
+
+    changes = _differences(before, revise(before).select(*columns), scratch)
     apply_changes(store, name, changes)
     return changes
 
@@ -111,3 +114,13 @@ def compact(store: TableStore, names: Sequence[str], most_folders: int = 1) -> N
         periods = {period for period, folders in spread.items() if folders > most_folders}
         if periods:
             store.write(name, store.read(name, periods).hint("rebalance"), replacing=periods)
+
+
+def _differences(before: DataFrame, after: DataFrame, scratch: Scratch) -> Changes:
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    balance = signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_sign"))
+    balance = scratch.keep(balance.where("_sign <> 0"))
+    return Changes(
+        removed=balance.where("_sign < 0").drop("_sign"),
+        added=balance.where("_sign > 0").drop("_sign"),
+    )

@@ -58,7 +58,7 @@ def add_names(warehouse: Warehouse, dimension: str, names: DataFrame) -> None:
 
 def keyed_events(warehouse: Warehouse, staged_rows: DataFrame) -> DataFrame:
     """The distinct logins or registrations among staged rows, with stored website ids."""
-    return facts.keyed_to(facts.events(staged_rows), "website", warehouse.table("websites"))
+    return warehouse.websites().require_ids(facts.events(staged_rows))
 
 
 def _load_customers(warehouse: Warehouse, staged: Staged) -> None:
@@ -97,12 +97,12 @@ def _load_logins(warehouse: Warehouse, staged: Staged) -> None:
 
 
 def _load_bookings(warehouse: Warehouse, staged: Staged) -> None:
-    websites, products = warehouse.table("websites"), warehouse.table("products")
+    websites, products = warehouse.websites(), warehouse.products()
     claims = facts.claims(staged.purchases())
 
     def revise(stored: DataFrame) -> DataFrame:
-        booked = facts.keyed_to(facts.rebook(stored, claims), "website", websites)
-        return facts.keyed_to(booked, "product", products)
+        booked = facts.rebook(products.add_names(websites.add_names(stored)), claims)
+        return products.require_ids(websites.require_ids(booked))
 
     with Scratch(warehouse.spark) as scratch:
         merge(warehouse, "bookings", claims.select("ticket_id"), revise, scratch)

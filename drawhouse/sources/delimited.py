@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawhouse.functions.fields import split_fields
-from drawhouse.operators.joins import look_up
+from drawhouse.operators.joins import Lookup
 from drawhouse.session import side_by_side
 from drawhouse.sources.feeds import FEEDS, Feed, Feeds, read_table
 from drawhouse.sources.folders import Folder
@@ -62,7 +62,8 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     places = [F.array_position("names", name).cast("int").alias(name) for name in feed.columns]
     layouts = materialize(_headers(lines).select("file_path", "header_no", *places))
     data = (
-        look_up(lines, layouts, ["file_path"], spread_by="line_no")
+        Lookup(layouts)
+        .join(lines, ["file_path"], spread_by="line_no")
         .where(F.col("line_no") != F.col("header_no"))
         .withColumn("fields", _fields())
     )

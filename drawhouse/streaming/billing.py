@@ -26,11 +26,13 @@ BILLED_BOOKINGS = Table(
         "customernumber": "bigint",
         "website": "string",
         "timestamp": "bigint",
+        "product": "string",
         "amount": MONEY,
+        "currency": "string",
     },
     key=facts.BOOKING_KEY,
     dated_by="timestamp",
-    bookkeeping={"claims": facts.CLAIMS_TYPE},
+    bookkeeping=facts.BOOKING_ORIGIN,
 )
 MONTHLY_TOTALS = Table(
     "monthly_billing",
@@ -48,7 +50,8 @@ MONTHLY_TOTALS = Table(
 def monthly_billing(warehouse: Warehouse) -> DataFrame:
     """The known customers' bookings and billing per month, as far as the stream has come."""
     bill = F.when(F.col("with_amount") > 0, F.col("total_bill")).alias("total_bill")
-    return warehouse.table(MONTHLY_TOTALS.name).where("bookings > 0").select(year_month(), "bookings", bill)
+    months = warehouse.table(MONTHLY_TOTALS.name).where("bookings > 0")
+    return months.select(year_month(), "bookings", bill)
 
 
 def _claims(staged: Staged) -> DataFrame:

@@ -110,7 +110,7 @@ def _store_sessions(warehouse: Warehouse, batch: Batch) -> None:
     def revise(stored: DataFrame) -> DataFrame:
         return unite_spans(stored.unionByName(as_spans(new)), VISITOR, SESSION_GAP, "logins")
 
-    reachable = warehouse.read(SESSIONS.name).where(F.col("session_end") >= earliest - SESSION_GAP)
+    reachable = F.col("session_end") >= earliest - SESSION_GAP
     merge(warehouse, SESSIONS.name, new.select(*VISITOR), revise, batch.scratch, reachable)
 
 
