@@ -1,8 +1,6 @@
 """Conditions used to validate rows."""
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null, in a form that Spark can push into a scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def fault_list(faults: Mapping[str, Column]) -> Column:

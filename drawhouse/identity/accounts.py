@@ -65,10 +65,12 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
         namesakes.selectExpr(*block, "text AS text_a", "text AS text_b", "0 AS distance")
     )
 
-    for side in "ab":
-        holders = people.toDF(*block, f"text_{side}", f"id_{side}", f"email_{side}")
-        matches = matches.join(holders, [*block, f"text_{side}"])
-    return matches.where("distance > 0 OR id_a < id_b").select(
+    def holders(side: str) -> DataFrame:
+        return people.toDF(*block, f"text_{side}", f"id_{side}", f"email_{side}")
+
+    firsts = salted_join(holders("a"), matches, [*block, "text_a"], spread_by="id_a")
+    pairs = salted_join(materialize(firsts), holders("b"), [*block, "text_b"], spread_by="id_a")
+    return pairs.where("distance > 0 OR id_a < id_b").select(
         F.least("id_a", "id_b").alias("id_a"),
         F.greatest("id_a", "id_b").alias("id_b"),
         "distance",

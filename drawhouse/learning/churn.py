@@ -57,7 +57,7 @@ def snapshots(star: Star, midnights: Sequence[int], horizon_days: int) -> DataFr
     """For each midnight and each recent buyer then: features of the past, and what came after."""
     is_booking = F.col("fact") == "bookings"
     days = (
-        star.activity("logins", "bookings")
+        star.activity("logins", "bookings", repeats=True)
         .groupBy("customernumber", slot(DAY).alias("day"))
         .agg(
             F.max(F.when(is_booking, F.col("timestamp"))).alias("booking"),

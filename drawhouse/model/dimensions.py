@@ -48,10 +48,10 @@ TICKET_REQUIRES = {
 
 def customer_versions(staged: Staged) -> DataFrame:
     """Every valid registration as ``id``, ``timestamp`` and the customer's details."""
-    versions = compute_once(staged[REGISTRATIONS], "customernumber", "timestamp").select(
-        F.col("customernumber").alias("id"),
+    versions = compute_once(staged[REGISTRATIONS], "customernumber", "timestamp").selectExpr(
+        "customernumber AS id",
         "timestamp",
-        *(F.col(source).alias(detail) for detail, source in CUSTOMER_DETAILS.items()),
+        *(f"{source} AS {detail}" for detail, source in CUSTOMER_DETAILS.items()),
     )
     complete = all_present([*CUSTOMER_REQUIRES, "timestamp"])
     return versions.where(complete & matches(F.col("email"), staged.rules.email_pattern))
@@ -64,14 +64,9 @@ def customers(versions: DataFrame) -> DataFrame:
 
 def ticket_versions(staged: Staged) -> DataFrame:
     """Every purchase that is valid as a ticket, with its time, money and day of delivery."""
-    purchases = compute_once(staged.purchases(), "ticket_time", "customernumber", "amount", "fee")
-    return purchases.where(all_present(TICKET_REQUIRES.values())).select(
-        F.col("ticket_id").alias("id"),
-        F.col("ticket_time").alias("timestamp"),
-        "amount",
-        "fee",
-        "winnings",
-        "load_date",
+    purchases = compute_once(staged.purchases, "ticket_time", "customernumber", "amount", "fee")
+    return purchases.where(all_present(TICKET_REQUIRES.values())).selectExpr(
+        "ticket_id AS id", "ticket_time AS timestamp", "amount", "fee", "winnings", "load_date"
     )
 
 

@@ -24,7 +24,7 @@ _BOOKING_DETAILS = ("product", "amount", "currency")
 
 def valid_events(staged: DataFrame) -> DataFrame:
     """Who, where and when of each complete login or registration row, repeats included."""
-    rows = staged.select("customernumber", F.col("site").alias("website"), "timestamp")
+    rows = staged.selectExpr("customernumber", "site AS website", "timestamp")
     return compute_once(rows, "customernumber", "timestamp").where(all_present(EVENT_KEY))
 
 
@@ -35,7 +35,7 @@ def events(staged: DataFrame) -> DataFrame:
 
 def claims(purchases: DataFrame) -> DataFrame:
     """The purchase rows that are complete enough to claim their ticket's booking."""
-    rows = purchases.select("ticket_source", *BOOKING_KEY, *_BOOKING_DETAILS)
+    rows = purchases.selectExpr("ticket_source", *BOOKING_KEY, *_BOOKING_DETAILS)
     return compute_once(rows, "customernumber", "timestamp").where(all_present(BOOKING_REQUIRES))
 
 
@@ -65,13 +65,13 @@ def _settle(claimed: DataFrame) -> DataFrame:
         ["timestamp", "customernumber", "website", *_BOOKING_DETAILS],
     )
     # However often a ticket was claimed, one row per source is left, so these windows are tiny.
-    coinciding = Window.partitionBy(*BOOKING_KEY).orderBy(
+    # The time leads because it sorts much faster than ticket ids, which all begin alike.
+    coinciding = Window.partitionBy(*reversed(BOOKING_KEY)).orderBy(
         *map(F.asc_nulls_last, _BOOKING_DETAILS), "ticket_source"
     )
     behind = coinciding.rowsBetween(1, Window.unboundedFollowing)
-    hidden = F.collect_list(F.struct("ticket_source", *_BOOKING_DETAILS)).over(behind)
-    return (
-        per_source.withColumns({"hidden_claims": hidden, "_place": F.row_number().over(coinciding)})
-        .where("_place = 1")
-        .drop("_place")
-    )
+    neighbours = {
+        "_ahead": F.lag("ticket_source").over(coinciding),
+        "hidden_claims": F.collect_list(F.struct("ticket_source", *_BOOKING_DETAILS)).over(behind),
+    }
+    return per_source.withColumns(neighbours).where("_ahead IS NULL").drop("_ahead")

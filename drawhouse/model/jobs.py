@@ -33,7 +33,7 @@ def stage_instant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_stored_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ids the stored dimensions have for each purchase row, and where they have none."""
-    rows = read_staged(spark, data_dir).purchases()
+    rows = read_staged(spark, data_dir).purchases
     rows = Names("website", feeds.read_stored_websites(spark, data_dir)).find_ids(rows)
     rows = Names("product", feeds.read_stored_products(spark, data_dir)).find_ids(rows)
     return money_as_double(rows).select(

@@ -3,6 +3,8 @@
 Columns that staging doesn't know pass through, so a caller can carry its own along.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +42,11 @@ class Staged(Feeds):
         self.raw = raw
         self.rules = rules
 
+    @cached_property
     def purchases(self) -> DataFrame:
         """The rows of both purchase feeds in the shape of ``as_purchases``."""
         return stack(
-            as_purchases(feed, self[feed], self.rules).select(*PURCHASE_COLUMNS)
+            as_purchases(feed, self[feed], self.rules).selectExpr(*PURCHASE_COLUMNS)
             for feed in PURCHASE_FEEDS
         )
 
@@ -54,10 +57,9 @@ def stage(feed: Feed, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     typed |= _lottery_columns(rules) if feed is LOTTERY else _time_text_columns(rules)
     if feed is INSTANT:
         typed |= _instant_columns()
-    columns = []
-    for name in raw.columns:
-        columns += [value.alias(form) for form, value in typed.get(name, {}).items()] or [name]
-    return raw.select(*columns)
+    values = {name: value for forms in typed.values() for name, value in forms.items()}
+    layout = [name for column in raw.columns for name in typed.get(column, [column])]
+    return raw.withColumns(values).selectExpr(*(f"`{name}`" for name in layout))
 
 
 def as_purchases(feed: Feed, staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

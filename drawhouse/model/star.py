@@ -24,8 +24,12 @@ class Star(ABC):
     rules: Rules
 
     @abstractmethod
-    def fact(self, name: str) -> DataFrame:
-        """All rows of ``registrations``, ``logins`` or ``bookings``."""
+    def fact(self, name: str, repeats: bool = False) -> DataFrame:
+        """All rows of ``registrations``, ``logins`` or ``bookings``.
+
+        With ``repeats`` a login or registration may come more than once. An analysis that only asks
+        whether or when something happened can allow that, and save a shuffle.
+        """
 
     @abstractmethod
     def customers(self) -> DataFrame:
@@ -39,13 +43,15 @@ class Star(ABC):
     def tickets(self) -> DataFrame:
         """One row per ``ticket_id`` with ``amount``, ``fee`` and ``winnings``."""
 
-    def dated(self, name: str) -> DataFrame:
+    def dated(self, name: str, repeats: bool = False) -> DataFrame:
         """The rows of a fact that lie within the calendar."""
-        return self.fact(name).where(F.col("timestamp") >= self.rules.calendar_start)
+        return self.fact(name, repeats).where(F.col("timestamp") >= self.rules.calendar_start)
 
-    def activity(self, *names: str) -> DataFrame:
+    def activity(self, *names: str, repeats: bool = False) -> DataFrame:
         """The dated rows of the named facts, or of all three, told apart by the column ``fact``."""
-        return stack(self.dated(name).withColumn("fact", F.lit(name)) for name in names or FACTS)
+        return stack(
+            self.dated(name, repeats).withColumn("fact", F.lit(name)) for name in names or FACTS
+        )
 
     def typed_bookings(self) -> DataFrame:
         """The dated bookings with the ``type`` of their product."""
@@ -67,10 +73,11 @@ class FeedStar(Star):
         self.staged = staged
         self.rules = staged.rules
 
-    def fact(self, name: str) -> DataFrame:
+    def fact(self, name: str, repeats: bool = False) -> DataFrame:
         if name == "bookings":
-            return facts.bookings(facts.claims(self.staged.purchases()))
-        return facts.events(self.staged[{"registrations": REGISTRATIONS, "logins": LOGINS}[name]])
+            return facts.bookings(facts.claims(self.staged.purchases))
+        rows = self.staged[{"registrations": REGISTRATIONS, "logins": LOGINS}[name]]
+        return facts.valid_events(rows) if repeats else facts.events(rows)
 
     def customers(self) -> DataFrame:
         rows = dimensions.customers(dimensions.customer_versions(self.staged))
@@ -91,7 +98,7 @@ class StoredStar(Star):
         self.warehouse = warehouse
         self.rules = rules
 
-    def fact(self, name: str) -> DataFrame:
+    def fact(self, name: str, repeats: bool = False) -> DataFrame:
         return self.warehouse.named_fact(name).drop("id", "website_id", "product_id")
 
     def customers(self) -> DataFrame:

@@ -90,6 +90,10 @@ TABLES = DIMENSIONS | FACTS
 class Warehouse(TableStore):
     """A folder that holds the star schema."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._measured: dict[tuple[str, ...], Names] = {}
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A warehouse without tables that lasts until the application ends."""
@@ -109,11 +113,11 @@ class Warehouse(TableStore):
 
     def websites(self) -> Names:
         """The stored websites' names and ids."""
-        return Names("website", self.table("websites"))
+        return self._names("website", "websites")
 
     def products(self) -> Names:
         """The stored products' names and ids."""
-        return Names("product", self.table("products"))
+        return self._names("product", "products")
 
     def named_fact(self, name: str) -> DataFrame:
         """A fact table with the name of its website, and product if any, beside each id."""
@@ -133,6 +137,13 @@ class Warehouse(TableStore):
         """One row per stored column: its place, kind and role, and its table's row count."""
         return stack(self._describe(name) for name in TABLES)
 
+    def _names(self, column: str, dimension: str) -> Names:
+        """Written folders never change, so a dimension's size is measured once per set of them."""
+        version = (dimension, *self.folders(dimension))
+        if version not in self._measured:
+            self._measured[version] = Names(column, self.table(dimension))
+        return self._measured[version]
+
     def _describe(self, name: str) -> DataFrame:
         table, rows = self.definition(name), self.table(name)
         columns = [

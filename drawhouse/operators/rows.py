@@ -13,18 +13,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """The same rows, but later filters on these columns reuse their values.
+    """The same rows with ``columns`` at the end, where later filters reuse their values.
 
     Spark moves a filter below the projection that defines its columns by pasting in the
     definition, so a parsed column is parsed again for every test on it. A filter doesn't pass a
     generator. Filters on the other columns still reach the scan.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    fields = ", ".join(f"`{name}`" for name in columns)
+    return rows.selectExpr(*others, f"inline(array(struct({fields})))")
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Per key, the ``order`` columns of the row that sorts first by them, nulls last.
 
@@ -32,9 +33,9 @@ def first_per_key(
     task passes on one row per key however many copies it holds. Further ``aggregates`` are
     computed over all rows of the key.
     """
-    ranking = []
-    for name in order:
-        ranking += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name)]
-    best = rows.groupBy(*key).agg(F.min(F.struct(*ranking)).alias("_first"), *aggregates)
-    further = best.columns[len(key) + 1 :]
-    return best.select(*key, *(f"_first.{name}" for name in order), *further)
+    ranking = ", ".join(f"`{name}` IS NULL, `{name}`" for name in order)
+    best = rows.groupBy(*key).agg(
+        F.expr(f"min(struct({ranking})) AS _first"),
+        *(value.alias(name) for name, value in aggregates.items()),
+    )
+    return best.selectExpr(*key, *(f"_first.`{name}`" for name in order), *aggregates)

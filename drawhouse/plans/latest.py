@@ -32,9 +32,9 @@ def upsert_customers(store: TableStore, staged: Staged, run: int) -> None:
     """Keep each customer's most recent valid details; an old row that comes late changes none."""
 
     def latest(rows: DataFrame) -> DataFrame:
-        first_run = F.min("inserted_run").alias("inserted_run")
         rows = rows.withColumn("staleness", -F.col("as_of"))
-        rows = first_per_key(rows, ["id"], ["staleness", *CUSTOMER_DETAILS], first_run)
+        order = ["staleness", *CUSTOMER_DETAILS]
+        rows = first_per_key(rows, ["id"], order, inserted_run=F.min("inserted_run"))
         return rows.withColumn("as_of", -F.col("staleness"))
 
     versions = customer_versions(staged).withColumnRenamed("timestamp", "as_of")

@@ -98,7 +98,7 @@ def _load_logins(warehouse: Warehouse, staged: Staged) -> None:
 
 def _load_bookings(warehouse: Warehouse, staged: Staged) -> None:
     websites, products = warehouse.websites(), warehouse.products()
-    claims = facts.claims(staged.purchases())
+    claims = facts.claims(staged.purchases)
 
     def revise(stored: DataFrame) -> DataFrame:
         booked = facts.rebook(products.add_names(websites.add_names(stored)), claims)

@@ -114,26 +114,34 @@ def value_domains(raw: Feeds, websites: DataFrame, products: DataFrame) -> DataF
 
 def row_reconciliation(staged: Staged) -> DataFrame:
     """For each table that filters rows, how many were rejected, gave way to a copy, or loaded."""
-    registrations, logins, purchases = staged[REGISTRATIONS], staged[LOGINS], staged.purchases()
-    steps = {
-        "customers": (registrations, dimensions.customer_versions(staged), dimensions.customers),
-        "registrations": (registrations, facts.valid_events(registrations), _distinct),
-        "logins": (logins, facts.valid_events(logins), _distinct),
-        "tickets": (purchases, dimensions.ticket_versions(staged), dimensions.tickets),
-        "bookings": (purchases, facts.claims(purchases), facts.bookings),
+    registrations, logins, purchases = staged[REGISTRATIONS], staged[LOGINS], staged.purchases
+    sources = {
+        "customers": (registrations, dimensions.customer_versions(staged), ["id"]),
+        "registrations": (registrations, facts.valid_events(registrations), facts.EVENT_KEY),
+        "logins": (logins, facts.valid_events(logins), facts.EVENT_KEY),
+        "tickets": (purchases, dimensions.ticket_versions(staged), ["id"]),
     }
-    counts = stack(
-        rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(step))
-        for table, (source, valid, deduplicate) in steps.items()
-        for step, rows in {"raw": source, "valid": valid, "loaded": deduplicate(valid)}.items()
-    )
-    return counts.groupBy("table_name").agg(
-        F.sum("raw").alias("raw_rows"),
-        (F.sum("raw") - F.sum("valid")).alias("rejected_rows"),
-        (F.sum("valid") - F.sum("loaded")).alias("duplicate_rows"),
-        F.sum("loaded").alias("loaded_rows"),
-    )
 
+    def counted(table: str, rows: DataFrame, *counts: str) -> DataFrame:
+        return rows.selectExpr(f"'{table}' AS table_name", *counts)
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+    claims = facts.claims(purchases)
+    counts = [
+        counted("bookings", purchases, "count(*) AS raw"),
+        counted("bookings", claims, "count(*) AS valid"),
+        counted("bookings", facts.bookings(claims), "count(*) AS loaded"),
+    ]
+    for table, (source, valid, key) in sources.items():
+        per_key = valid.groupBy(*key).count()
+        counts.append(counted(table, source, "count(*) AS raw"))
+        counts.append(counted(table, per_key, "nvl(sum(count), 0) AS valid", "count(*) AS loaded"))
+    return (
+        stack(counts)
+        .groupBy("table_name")
+        .agg(
+            F.sum("raw").alias("raw_rows"),
+            (F.sum("raw") - F.sum("valid")).alias("rejected_rows"),
+            (F.sum("valid") - F.sum("loaded")).alias("duplicate_rows"),
+            F.sum("loaded").alias("loaded_rows"),
+        )
+    )

@@ -1,6 +1,6 @@
 """What single customers do and spend. Windows run over days or months, never over raw events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from drawhouse.functions.money import total
 from drawhouse.model.dimensions import INSTANT_GAME, LOTTERY_GAME
 from drawhouse.model.star import Star
 from drawhouse.model.warehouse import FACTS
-from drawhouse.operators.rows import first_per_key
 
 
 def monthly_billing(star: Star) -> DataFrame:
@@ -70,32 +69,41 @@ def summary(star: Star) -> DataFrame:
     def time_of(fact: str) -> Column:
         return F.when(F.col("fact") == fact, F.col("timestamp"))
 
+    def totals(counted: Callable[[str], Column]) -> list[Column]:
+        return [
+            *(counted(fact).alias(fact) for fact in FACTS),
+            F.sum("total_bill").alias("total_bill"),
+            F.max("last_login").alias("last_login"),
+            F.min("first_booking").alias("first_booking"),
+            F.max("last_booking").alias("last_booking"),
+        ]
+
+    measures = {
+        "total_bill": F.col("amount"),
+        "last_login": time_of("logins"),
+        "first_booking": time_of("bookings"),
+        "last_booking": time_of("bookings"),
+    }
+    plays = F.sum("bookings").over(Window.partitionBy("customernumber", "product"))
+    favourite = F.min(F.struct(-F.col("plays"), "product"))["product"]
     activity = (
         star.activity()
+        .withColumns(measures)
+        .groupBy("customernumber", "website", "product")
+        .agg(*totals(lambda fact: F.count_if(F.col("fact") == fact)))
+        .repartition("customernumber")
+        .withColumn("plays", plays)
         .groupBy("customernumber")
         .agg(
-            *(F.count_if(F.col("fact") == fact).alias(fact) for fact in FACTS),
+            *totals(F.sum),
             F.count_distinct("website").alias("websites"),
-            F.sum("amount").alias("total_bill"),
-            F.max(time_of("logins")).alias("last_login"),
-            F.min(time_of("bookings")).alias("first_booking"),
-            F.max(time_of("bookings")).alias("last_booking"),
+            favourite.alias("top_product"),
         )
     )
-    played = (
-        star.dated("bookings")
-        .groupBy("customernumber", F.col("product").alias("top_product"))
-        .agg((-F.count("*")).alias("rarity"))
-    )
-    favourites = first_per_key(played, ["customernumber"], ["rarity", "top_product"]).drop("rarity")
-    counted = [*FACTS, "websites", "total_bill"]
-    return (
-        star.customers()
-        .select("customernumber")
-        .join(activity, "customernumber", "left")
-        .join(favourites, "customernumber", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in counted})
-    )
+    counts = (F.coalesce(name, F.lit(0)).alias(name) for name in (*FACTS, "websites", "total_bill"))
+    times = ("last_login", "first_booking", "last_booking")
+    known = star.customers().join(activity, "customernumber", "left")
+    return known.select("customernumber", *counts, *times, "top_product")
 
 
 def registrations_by_location(star: Star) -> DataFrame:

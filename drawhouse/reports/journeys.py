@@ -34,7 +34,8 @@ def sessions(star: Star, gap: int = SESSION_GAP) -> DataFrame:
 def login_before_booking(star: Star) -> DataFrame:
     """Each booking with the customer's latest login on that website up to its time, if any."""
     bookings = star.dated("bookings").select(*BOOKING_KEY)
-    rows = sequences.latest_at_or_before(bookings, star.dated("logins"), VISITOR, "login_timestamp")
+    logins = star.dated("logins", repeats=True)
+    rows = sequences.latest_at_or_before(materialize(bookings), logins, VISITOR, "login_timestamp")
     waited = F.col("timestamp") - F.col("login_timestamp")
     return rows.select(*BOOKING_KEY, "login_timestamp", waited.alias("seconds_since_login"))
 
@@ -56,12 +57,13 @@ def website_moves(star: Star) -> DataFrame:
 def funnel(star: Star) -> DataFrame:
     """Of each website's new customers of a month, how many then log in, then buy, and how fast."""
     customer, cohort = ["customernumber"], ["website", "year", "month"]
-    starts = first_per_key(star.dated("registrations"), customer, ["timestamp", "website"])
+    registrations = star.dated("registrations", repeats=True)
+    starts = first_per_key(registrations, customer, ["timestamp", "website"])
     steps = starts.select(*customer, "website", utc_year(), utc_month(), "timestamp")
     steps = materialize(steps.withColumnRenamed("timestamp", "start"))
     for fact, since, step in (("logins", "start", "login"), ("bookings", "login", "booking")):
-        steps = sequences.first_at_or_after(steps, star.dated(fact), customer, since, step)
-        steps = materialize(steps)
+        events = star.dated(fact, repeats=True)
+        steps = materialize(sequences.first_at_or_after(steps, events, customer, since, step))
 
     counts = steps.groupBy(*cohort).agg(
         F.count("*").alias("registered"),
@@ -78,7 +80,7 @@ def cohort_retention(star: Star) -> DataFrame:
     is_registration = F.col("fact") == "registrations"
     first_registered = F.min(F.when(F.col("registered"), month_index()))
     members = (
-        star.activity()
+        star.activity(repeats=True)
         .groupBy("customernumber", utc_year(), utc_month())
         .agg(
             F.max(is_registration).alias("registered"),

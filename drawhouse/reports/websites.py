@@ -74,7 +74,8 @@ def rolling_active(star: Star, windows: Sequence[int] = (1, 7, 30)) -> DataFrame
     each visit adds one on its day and takes it away again later, and a running sum gives the
     counts without copying any visit into every day that it covers.
     """
-    visits = star.dated("logins").select("website", "customernumber", utc_date().alias("day"))
+    logins = star.dated("logins", repeats=True)
+    visits = logins.select("website", "customernumber", utc_date().alias("day"))
     next_day = F.lead("day").over(Window.partitionBy("website", "customernumber").orderBy("day"))
     pauses = (
         visits.distinct()

@@ -23,6 +23,8 @@ class Database:
         connections: How many tasks may write to one table at a time.
         text_type: The database's type for text of any length.
         key_text_type: Its type for text in a key.
+        primary_keys: Whether to declare them. Ticket ids may differ in no more than a final space,
+            so a database that overlooks those and enforces its keys can't take this.
         foreign_keys: Whether to declare them. Facts may point to rejected customers, so only a
             database that treats foreign keys as hints can take this.
         attempts: How often to try a table whose write went wrong.
@@ -34,6 +36,7 @@ class Database:
     connections: int = 8
     text_type: str = "VARCHAR(65535)"
     key_text_type: str = "VARCHAR(65535)"
+    primary_keys: bool = True
     foreign_keys: bool = False
     attempts: int = 3
 
@@ -53,7 +56,7 @@ class Database:
             words = [f'"{name}"', kind.upper()]
             if name in table.required:
                 words.append("NOT NULL")
-            if name == table.primary_key:
+            if self.primary_keys and name == table.primary_key:
                 words.append("PRIMARY KEY")
             if self.foreign_keys and name in table.refers_to:
                 target = tables[table.refers_to[name]]
@@ -141,9 +144,10 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             yield Database(
                 spark,
                 f"{url};create=true",
-                connections=2,
+                connections=1,
                 text_type="CLOB",
                 key_text_type="VARCHAR(32672)",
+                primary_keys=False,
             )
         finally:
             # Derby reports a successful shutdown by raising.

@@ -93,8 +93,7 @@ class TableStore:
         self.notes: dict = {}
         self._folder = Folder(spark, root)
         self._contents: dict[str, _Contents] = {}
-        records = self._folder.find("_published/*.json")
-        self._latest = int(records[-1].split("/")[1].removesuffix(".json")) if records else 0
+        self._latest = int((self._folder.last_name("_published/*.json") or "0").split(".")[0])
         self.refresh()
 
     def refresh(self, drafts: bool = False) -> None:
@@ -141,7 +140,7 @@ class TableStore:
 
     def table(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
         """A table as its users see it, without bookkeeping columns."""
-        return self.read(name, periods).select(*self.definition(name).columns)
+        return self.read(name, periods).drop(*self.definition(name).bookkeeping)
 
     def write(self, name: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
         """Add rows to a table, in place of what it holds for the periods in ``replacing``."""
@@ -192,8 +191,8 @@ class TableStore:
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         columns = table.stored_columns.items()
         if not folders:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns]
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns))
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
@@ -211,16 +210,14 @@ def _record_name(number: int) -> str:
 
 
 def _arranged(rows: DataFrame, table: Table, next_serial: int) -> DataFrame:
-    """Rows in the table's types, gathered into few large sorted files per period."""
-    columns = {name: F.col(name).cast(kind) for name, kind in table.stored_columns.items()}
+    """Rows in the table's types, gathered into few large files per period."""
+    values = {name: f"CAST(`{name}` AS {kind})" for name, kind in table.stored_columns.items()}
     if table.dated_by:
         # Unlike repartition, rebalance splits a period that is too large for one task.
         rows = rows.withColumn(_PERIOD, table.period()).hint("rebalance", _PERIOD)
-        rows = rows.sortWithinPartitions(*dict.fromkeys([_PERIOD, table.dated_by, *table.key]))
-        columns[_PERIOD] = F.col(_PERIOD)
+        values[_PERIOD] = _PERIOD
     if table.serial:
         # No shuffle follows the numbering, so a retried task can't reuse another task's numbers.
-        fresh = F.monotonically_increasing_id() + next_serial
-        numbered = table.serial in rows.columns
-        columns[table.serial] = F.coalesce(table.serial, fresh) if numbered else fresh
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+        known = f"`{table.serial}`" if table.serial in rows.columns else "NULL"
+        values[table.serial] = f"coalesce({known}, monotonically_increasing_id() + {next_serial})"
+    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))

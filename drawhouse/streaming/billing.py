@@ -55,7 +55,7 @@ def monthly_billing(warehouse: Warehouse) -> DataFrame:
 
 
 def _claims(staged: Staged) -> DataFrame:
-    return facts.claims(staged.purchases())
+    return facts.claims(staged.purchases)
 
 
 def _store_billing(warehouse: Warehouse, batch: Batch) -> None:
