@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.sources.scratch import Scratch
@@ -22,18 +22,25 @@ class Changes:
 def unseen(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """The rows whose key a table lacks, looking only at the periods that they fall into.
 
-    That is enough because the table must be dated by a part of its key.
+    That is enough because the table must be dated by a part of its key. ``rows`` is read several
+    times and should be stored: Spark then knows its size, and sends a small batch to the stored
+    keys instead of shuffling them.
     """
     if not store.folders(name):
         return rows
     table = store.definition(name)
-    stored = store.read(name, table.periods_of(rows))
-    return rows.join(stored.select(*table.key), list(table.key), "left_anti")
+    key = list(table.key)
+    seen = store.read(name, table.periods_of(rows)).join(rows, key, "left_semi")
+    return rows.join(seen, key, "left_anti")
 
 
 def append_unseen(store: TableStore, name: str, rows: DataFrame) -> None:
     """Append those of the distinct ``rows`` that a table lacks; stored files aren't touched."""
-    store.write(name, unseen(store, name, rows))
+    if not store.folders(name):
+        store.write(name, rows)
+        return
+    with Scratch(store.spark) as scratch:
+        store.write(name, unseen(store, name, scratch.keep(rows)))
 
 
 def merge(
@@ -42,26 +49,22 @@ def merge(
     keys: DataFrame,
     revise: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
-    among: Column | None = None,
 ) -> Changes:
     """Replace the stored rows that match ``keys`` by what ``revise`` makes of them.
 
     ``revise`` gets the matching rows and returns all that should stand in their place, new rows
-    included. Only periods that lose a row are rewritten; elsewhere new rows are appended. Pass
-    ``among`` if only rows that meet a condition can match. The returned changes can be read as
-    long as ``scratch`` exists.
+    included. The returned changes can be read as long as ``scratch`` exists.
     """
     table = store.definition(name)
-    columns = [column for column in table.stored_columns if column != table.serial]
 
     def stored(periods: set[int] | None = None) -> DataFrame:
-        rows = store.read(name, periods).select(*columns)
-        return rows if among is None else rows.where(among)
+        rows = store.read(name, periods)
+        return rows.drop(table.serial) if table.serial else rows
 
     if not store.folders(name):
         nothing = stored()
         store.write(name, revise(nothing))
-        return Changes(removed=nothing, added=store.read(name).select(*columns))
+        return Changes(removed=nothing, added=stored())
 
     # All of history is searched by its key columns only. Whole rows are fetched just for the few
     # keys that were found, and from the periods that hold them.
@@ -69,10 +72,7 @@ def merge(
     found = scratch.keep(found.join(keys.distinct(), keys.columns, "left_semi"))
     periods = {period for (period,) in found.select("_period").distinct().collect()}
     before = scratch.keep(stored(periods).join(found, keys.columns, "left_semi"))
-
-    changes = _differences(before, revise(before).select(*columns), scratch)
-    apply_changes(store, name, changes)
-    return changes
+    return exchange_rows(store, name, before, revise(before), scratch)
 
 
 def upsert(
@@ -84,27 +84,33 @@ def upsert(
         merge(store, name, keys, lambda stored: resolve(rows.unionByName(stored)), scratch)
 
 
-def apply_changes(store: TableStore, name: str, changes: Changes) -> None:
-    """Take rows out of a table by key and put others in, rewriting only periods that lose one."""
+def exchange_rows(
+    store: TableStore, name: str, before: DataFrame, after: DataFrame, scratch: Scratch
+) -> Changes:
+    """Put the rows ``after`` in the place of the stored rows ``before``.
+
+    A row in both stays as it is, with its serial number. Only periods that lose a row are
+    rewritten; elsewhere new rows are appended.
+    """
     table = store.definition(name)
+    changes = _differences(before, after.select(*before.columns), scratch)
     periods = table.periods_of(changes.removed)
     kept = store.read(name, periods).join(changes.removed, list(table.key), "left_anti")
     store.write(name, kept.unionByName(changes.added, allowMissingColumns=True), replacing=periods)
+    return changes
 
 
-def accumulate(
-    store: TableStore, name: str, rows: DataFrame, combine: Callable[[str], Column] = F.sum
-) -> None:
-    """Fold rows into a table of aggregates: ``combine`` is applied to every column but the key.
+def accumulate(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Add rows to a table of totals, in which every column but the key is a sum.
 
     Adding is the one merge that must not be repeated, so publish it together with a record of the
     rows that were added.
     """
     table = store.definition(name)
     periods = table.periods_of(rows) if table.dated_by else {0}
-    values = [combine(column).alias(column) for column in table.columns if column not in table.key]
-    combined = store.read(name, periods).unionByName(rows).groupBy(*table.key).agg(*values)
-    store.write(name, combined, replacing=periods)
+    sums = [F.sum(column).alias(column) for column in table.columns if column not in table.key]
+    totals = store.read(name, periods).unionByName(rows).groupBy(*table.key).agg(*sums)
+    store.write(name, totals, replacing=periods)
 
 
 def compact(store: TableStore, names: Sequence[str], most_folders: int = 1) -> None:

@@ -54,7 +54,8 @@ def stream_plays_without_login(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that can't become facts, and keep reject rates per feed and day."""
-    return quality.reject_rates(_replayed(quality.FEED_QUALITY, Warehouse.temporary(spark), data_dir))
+    warehouse = _replayed(quality.FEED_QUALITY, Warehouse.temporary(spark), data_dir)
+    return quality.reject_rates(warehouse)
 
 
 def _replayed(stream: Stream, warehouse: Warehouse, data_dir: str) -> Warehouse:

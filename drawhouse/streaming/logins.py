@@ -5,15 +5,15 @@ state store. The others must recognise a repeat however late it comes. They look
 tables, of which a batch reads only the months that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawhouse.functions.calendar import utc_date
+from drawhouse.functions.calendar import DAY, HOUR, slot, utc_date
 from drawhouse.functions.predicates import all_present
 from drawhouse.model.facts import EVENT_KEY, valid_events
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import TABLES, Warehouse
-from drawhouse.operators.merge import accumulate, merge, unseen
+from drawhouse.operators.merge import accumulate, exchange_rows, unseen
 from drawhouse.operators.rows import compute_once, stack
 from drawhouse.operators.sequences import unite_spans
 from drawhouse.plans.incremental import append_logins
@@ -69,30 +69,45 @@ def _store_fact(warehouse: Warehouse, batch: Batch) -> None:
     append_logins(warehouse, batch.rows)
 
 
-def _hourly_rows(staged: Staged) -> DataFrame:
-    """The hourly counts that have changed, followed by the rows that are too late or too early."""
-    rows = compute_once(staged[LOGINS], "customernumber", "timestamp").where(
-        all_present(["customernumber", "site"]) & (F.col("timestamp") >= staged.rules.calendar_start)
+def _is_timely() -> Column:
+    return F.datediff("load_date", utc_date()).between(0, TIMELY_DAYS)
+
+
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """The rows of a watermarked stream that no earlier batch has brought.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate folds them before
+    the shuffle. A stream's clock stands still within a batch, and shows the same when it is redone.
+    """
+    return (
+        events.withColumn("_batch", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+        .where("_new")
+        .drop("_new")
     )
-    is_timely = F.datediff("load_date", utc_date()).between(0, TIMELY_DAYS)
+
+
+def _hourly_rows(staged: Staged) -> DataFrame:
+    """The new timely logins, without a ``load_date``, and the rows that are too late or early."""
+    rows = compute_once(staged[LOGINS], "customernumber", "timestamp")
+    rows = rows.where(all_present(["customernumber", "site"]))
+    rows = rows.where(F.col("timestamp") >= staged.rules.calendar_start)
     # Deliveries come in order, so no timely row is more than a week and a day behind the newest.
     # Rows from the future are split off first: a single one would push the watermark past all else.
-    counts = (
-        rows.where(is_timely)
+    timely = (
+        rows.where(_is_timely())
         .select("customernumber", "site", F.timestamp_seconds("timestamp").alias("moment"))
         .withWatermark("moment", f"{TIMELY_DAYS + 1} days")
-        .dropDuplicates()
-        .groupBy(F.col("site").alias("website"), F.window("moment", "1 hour"))
-        .agg(F.count("*").alias("logins"))
-        .select("website", F.unix_seconds("window.start").alias("hour_start"), "logins")
     )
-    return stack([counts, rows.where(~is_timely)])
+    new = _first_sightings(timely).select("site", F.unix_seconds("moment").alias("timestamp"))
+    return stack([new, rows.where(~_is_timely())])
 
 
 def _store_hourly(warehouse: Warehouse, batch: Batch) -> None:
-    counts = batch.rows.where(F.isnotnull("logins")).select(*HOURLY_LOGINS.columns)
-    accumulate(warehouse, HOURLY_LOGINS.name, counts, combine=F.max)
-    warehouse.write(UNTIMELY_LOGINS.name, batch.rows.where(F.isnull("logins")))
+    ones = batch.rows.where(F.isnull("load_date")).select("site", slot(HOUR) * HOUR, F.lit(1))
+    accumulate(warehouse, HOURLY_LOGINS.name, ones.toDF(*HOURLY_LOGINS.columns))
+    warehouse.write(UNTIMELY_LOGINS.name, batch.rows.where(F.isnotnull("load_date")))
 
 
 def _dated_logins(staged: Staged) -> DataFrame:
@@ -102,16 +117,35 @@ def _dated_logins(staged: Staged) -> DataFrame:
 def _store_sessions(warehouse: Warehouse, batch: Batch) -> None:
     """Unite each new login with the stored sessions near it; it may bridge two of them."""
     new = batch.scratch.keep(unseen(warehouse, SEEN_LOGINS.name, batch.rows.distinct()))
-    earliest = new.agg(F.min("timestamp")).first()[0]
-    if earliest is None:
-        return
     warehouse.write(SEEN_LOGINS.name, new)
-
-    def revise(stored: DataFrame) -> DataFrame:
-        return unite_spans(stored.unionByName(as_spans(new)), VISITOR, SESSION_GAP, "logins")
-
-    reachable = F.col("session_end") >= earliest - SESSION_GAP
-    merge(warehouse, SESSIONS.name, new.select(*VISITOR), revise, batch.scratch, reachable)
+    if not warehouse.folders(SESSIONS.name):
+        warehouse.write(SESSIONS.name, _united(as_spans(new)))
+        return
+    near = batch.scratch.keep(_sessions_near(warehouse, new))
+    united = _united(near.unionByName(as_spans(new)))
+    exchange_rows(warehouse, SESSIONS.name, near, united, batch.scratch)
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    return unite_spans(spans, VISITOR, SESSION_GAP, "logins")
+
+
+def _sessions_near(warehouse: Warehouse, logins: DataFrame) -> DataFrame:
+    """The stored sessions that reach into a day on which their visitor has one of the logins."""
+    earliest = logins.agg(F.min("timestamp")).first()[0]
+    reach = {
+        "_from": F.col("session_start") - SESSION_GAP,
+        "_until": F.col("session_end") + SESSION_GAP,
+    }
+    return (
+        warehouse.table(SESSIONS.name)
+        .where(F.col("session_end") >= F.lit(earliest) - SESSION_GAP)
+        .withColumns(reach)
+        .withColumn("_day", F.explode(F.sequence(slot(DAY, "_from"), slot(DAY, "_until"))))
+        .join(logins.withColumn("_day", slot(DAY)), [*VISITOR, "_day"], "left_semi")
+        .select(*SESSIONS.columns)
+        .distinct()
+    )
 
 
 LOGIN_FACT = Stream(

@@ -1,13 +1,13 @@
 """Instant plays that no recent login explains, a sign of lost data or of misuse.
 
 A login clears a play however late it is delivered, which rules out a watermarked join of the two
-streams. Instead the logins and the plays not yet cleared are stored, and each batch checks its own
-plays, and the stored ones near its logins, against the logins of those months.
+streams. Instead the logins and the plays not yet cleared are stored, and each batch reads only the
+months that it touches.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import slot
@@ -34,18 +34,19 @@ UNCOVERED_PLAYS = Table(
 )
 
 
-def without_recent_login(plays: DataFrame, logins: DataFrame, lasts: int = LOGIN_LASTS) -> DataFrame:
-    """The plays whose customer didn't log in on that website in the ``lasts`` seconds up to them.
+def without_recent_login(plays: DataFrame, logins: DataFrame) -> DataFrame:
+    """The plays whose customer didn't log in on that website in the half hour up to them.
 
     Time is cut into stretches of that length. Within a stretch, everything is covered from its
     first login on, and until the last login of the stretch before runs out. So a play meets one row
     in the join, however many logins surround it.
     """
-    stretch, time = slot(lasts), F.col("timestamp")
-    reach = F.array(
-        F.struct(stretch.alias("stretch"), time.alias("since"), F.lit(None).alias("until")),
-        F.struct((stretch + 1).alias("stretch"), F.lit(None).alias("since"), (time + lasts).alias("until")),
-    )
+    stretch, time, never = slot(LOGIN_LASTS), F.col("timestamp"), F.lit(None)
+
+    def covers(stretch: Column, since: Column, until: Column) -> Column:
+        return F.struct(stretch.alias("stretch"), since.alias("since"), until.alias("until"))
+
+    reach = F.array(covers(stretch, time, never), covers(stretch + 1, never, time + LOGIN_LASTS))
     key = [*VISITOR, "stretch"]
     cover = logins.select(*VISITOR, F.inline(reach)).groupBy(*key)
     cover = cover.agg(F.min("since").alias("since"), F.max("until").alias("until"))
@@ -64,14 +65,23 @@ def _plays_and_logins(staged: Staged) -> DataFrame:
 
 
 def _store_plays(warehouse: Warehouse, batch: Batch) -> None:
+    """Check the new plays against all logins, and the plays on the list against the new logins."""
     plays = batch.rows.where(F.isnotnull("ticket_id"))
-    warehouse.write(COVERING_LOGINS.name, batch.rows.where(F.isnull("ticket_id")))
+    logins = batch.rows.where(F.isnull("ticket_id"))
 
     reach = F.explode(F.array("timestamp", F.col("timestamp") + LOGIN_LASTS)).alias("timestamp")
     periods = UNCOVERED_PLAYS.periods_of(batch.rows.select(reach))
     suspects = plays.unionByName(warehouse.read(UNCOVERED_PLAYS.name, periods)).distinct()
-    logins = warehouse.read(COVERING_LOGINS.name, periods | set(map(_period_before, periods)))
-    warehouse.write(UNCOVERED_PLAYS.name, without_recent_login(suspects, logins), replacing=periods)
+    earlier = warehouse.read(COVERING_LOGINS.name, periods | set(map(_period_before, periods)))
+    uncovered = without_recent_login(suspects, stack([logins, _logins_near(earlier, plays)]))
+    warehouse.write(UNCOVERED_PLAYS.name, uncovered, replacing=periods)
+    warehouse.write(COVERING_LOGINS.name, logins)
+
+
+def _logins_near(logins: DataFrame, plays: DataFrame) -> DataFrame:
+    stretch = slot(LOGIN_LASTS)
+    wanted = plays.select(*VISITOR, F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+    return logins.withColumn("stretch", stretch).join(wanted.distinct(), wanted.columns, "semi")
 
 
 def _period_before(period: int) -> int:

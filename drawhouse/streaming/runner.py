@@ -17,7 +17,9 @@ from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.merge import compact
 from drawhouse.operators.rows import stack
 from drawhouse.rules import DEFAULT_RULES, Rules
+from drawhouse.session import side_by_side
 from drawhouse.sources.feeds import DeliveryDays, Feed, Feeds
+from drawhouse.sources.folders import Folder
 from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import Table
 
@@ -63,6 +65,7 @@ def start(
     through the files that are there and then ends.
     """
     spark, progress = warehouse.spark, f"last batch of {stream.name}"
+    checkpoint = f"_streams/{stream.name}"
 
     def open_feed(feed: Feed) -> DataFrame:
         reader = spark.readStream.schema(feed.schema)
@@ -83,13 +86,16 @@ def start(
             warehouse.publish()
 
     warehouse.refresh()
+    if progress in warehouse.notes and not Folder(spark, warehouse.root).has(checkpoint):
+        # Batches would be numbered from 0 again, and new rows be taken for ones already stored.
+        raise FileNotFoundError(f"the checkpoint {warehouse.root}/{checkpoint} is gone")
     for table in stream.tables:
         warehouse.create(table)
     warehouse.publish()
     return (
         stream.rows(Staged(Feeds(open_feed), rules))
         .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{stream.name}")
+        .option("checkpointLocation", f"{warehouse.root}/{checkpoint}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store_batch)
         .start()
@@ -123,6 +129,14 @@ def replay(
     length = (last - first).days + 1 if first else 0
     offsets = sorted({length * step // steps for step in range(steps)} - {0})
     for stretch in DeliveryDays.cut_at(*(first + timedelta(days) for days in offsets)):
-        for feed in stream.feeds:
-            raw.delivered(stretch)[feed].write.mode("append").parquet(f"{inbox}/{feed.table}")
+        deliver(raw.delivered(stretch), stream.feeds, inbox)
         drain(stream, warehouse, inbox, rules)
+
+
+def deliver(raw: Feeds, feeds: Sequence[Feed], inbox: str) -> None:
+    """Add the rows of some feeds to an inbox as new files."""
+
+    def write(feed: Feed) -> None:
+        raw[feed].write.mode("append").parquet(f"{inbox}/{feed.table}")
+
+    list(side_by_side(raw[feeds[0]].sparkSession, write, feeds))
