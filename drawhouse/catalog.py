@@ -1,4 +1,4 @@
-"""Finding jobs by name. A job is a public function in a package's ``jobs`` module."""
+"""Jobs and streams by name. A job is a public function in a package's ``jobs`` module."""
 
 import inspect
 from collections.abc import Callable
@@ -7,8 +7,23 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drawhouse.streaming import billing, customers, logins, plays, quality
+
 PACKAGES = ("sources", "model", "plans", "quality", "reports", "identity", "learning", "streaming")
 
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        logins.LOGIN_FACT,
+        logins.HOURLY_COUNTS,
+        logins.VISITS,
+        customers.CUSTOMER_DIMENSION,
+        billing.MONTHLY_BILLING,
+        plays.PLAYS_WITHOUT_LOGIN,
+        quality.FEED_QUALITY,
+    )
+}
+
 
 @dataclass(frozen=True)
 class Job:

@@ -1,4 +1,4 @@
-"""Accounts whose behaviour departs from that of the others: robots, shared logins, faulty clients."""
+"""Accounts that behave unlike the others: robots, shared logins, faulty clients."""
 
 from itertools import combinations_with_replacement
 

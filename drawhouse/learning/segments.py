@@ -48,8 +48,8 @@ def segments(star: Star, count: int = 5) -> DataFrame:
 
     def fit(start: tuple[str, int]) -> KMeansModel:
         mode, seed = start
-        settings = {"weightCol": "customers", "predictionCol": "segment", "maxIter": 50, "tol": 2e-3}
-        return KMeans(k=count, initMode=mode, seed=seed, **settings).fit(points)
+        means = KMeans(k=count, initMode=mode, seed=seed, maxIter=50, tol=2e-3)
+        return means.setWeightCol("customers").setPredictionCol("segment").fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         return count - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost

@@ -84,7 +84,7 @@ def website_names(raw: Feeds, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def product_names(raw: Feeds) -> DataFrame:
     """The distinct games in lower case with their type; a game of both feeds is a lottery game."""
     games = stack(
-        raw[feed].select(F.col(feed.game_column).alias("game"), F.lit(feed is LOTTERY).alias("drawn"))
+        raw[feed].select(feed.game_column, F.lit(feed is LOTTERY)).toDF("game", "drawn")
         for feed in PURCHASE_FEEDS
     )
     return (

@@ -124,11 +124,6 @@ class Warehouse(TableStore):
         rows = self.websites().add_names(self.table(name))
         return self.products().add_names(rows) if "product_id" in rows.columns else rows
 
-    def register_views(self) -> None:
-        """Make the eight tables available to ``spark.sql`` under their own names."""
-        for name in TABLES:
-            self.table(name).createOrReplaceTempView(name)
-
     def totals(self) -> DataFrame:
         """Each table's control totals, read back from storage."""
         return stack(control_totals(name, self.table(name)) for name in TABLES)

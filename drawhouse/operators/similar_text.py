@@ -18,7 +18,9 @@ _CROWDED_BLOCK = 256
 _SHORT_TEXT = 48
 
 
-def similar_texts(texts: DataFrame, block: Sequence[str], crowded: int = _CROWDED_BLOCK) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, block: Sequence[str], crowded: int = _CROWDED_BLOCK
+) -> DataFrame:
     """Per block, the pairs ``text_a < text_b`` of values of ``text`` within two edits.
 
     A shared third of the text is a cheap signature, but in a block of more than ``crowded`` texts
@@ -48,7 +50,8 @@ def similar_texts(texts: DataFrame, block: Sequence[str], crowded: int = _CROWDE
 
 
 def _sharing(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    left, right = left.withColumnRenamed("text", "text_a"), right.withColumnRenamed("text", "text_b")
+    left = left.withColumnRenamed("text", "text_a")
+    right = right.withColumnRenamed("text", "text_b")
     return left.join(right, [*block, "_signature"]).select(*block, "text_a", "text_b")
 
 

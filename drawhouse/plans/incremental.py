@@ -42,7 +42,9 @@ def append_logins(warehouse: Warehouse, staged_logins: DataFrame) -> None:
     append_unseen(warehouse, "logins", _keyed_logins(warehouse, staged_logins))
 
 
-def backfill_logins(warehouse: Warehouse, staged_logins: DataFrame, months: Collection[int]) -> None:
+def backfill_logins(
+    warehouse: Warehouse, staged_logins: DataFrame, months: Collection[int]
+) -> None:
     """Rebuild the given months (``yyyymm``) of the login fact; takes effect on publish.
 
     ``staged_logins`` must hold all rows of those months. No file of another month is touched.

@@ -1,4 +1,4 @@
-"""Checks of a loaded warehouse against what its tables declare. A failure is a row, not an error."""
+"""Checks of a warehouse against what its tables declare. A failure is a row, not an error."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,25 +1,16 @@
-"""Checks of what the suppliers deliver: repeats, delays, unknown values and rows lost in a load."""
+"""Checks of what the suppliers deliver: repeats, delays, outages and rows lost in a load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawhouse.functions.calendar import utc_date
+from drawhouse.functions.calendar import DAY, slot, utc_date, utc_month, utc_year
+from drawhouse.functions.money import total
+from drawhouse.functions.parsing import epoch_from_digits
 from drawhouse.functions.predicates import all_present
 from drawhouse.model import dimensions, facts
-from drawhouse.model.staging import Staged, stage
-from drawhouse.operators.rows import compute_once, stack
-from drawhouse.sources.feeds import (
-    FEEDS,
-    INSTANT,
-    LOGINS,
-    LOTTERY,
-    PURCHASE_FEEDS,
-    REGISTRATIONS,
-    Feed,
-    Feeds,
-)
-
-CURRENCIES = ("eur",)
+from drawhouse.model.staging import Staged, as_purchases, stage
+from drawhouse.operators.rows import compute_once, first_per_key, stack
+from drawhouse.sources.feeds import FEEDS, INSTANT, LOGINS, LOTTERY, REGISTRATIONS, Feed, Feeds
 
 _FEED_KEYS = {
     LOGINS: ("customernumber", "site", "timestamp"),
@@ -79,36 +70,52 @@ def delays(staged: Staged) -> DataFrame:
     )
 
 
-def value_domains(raw: Feeds, websites: DataFrame, products: DataFrame) -> DataFrame:
-    """Compare the feeds' websites, products and currencies with those expected, both ways."""
+def silences(raw: Feeds, fewest_rows: int = 20) -> DataFrame:
+    """Stretches of days on which a website delivered nothing to a feed, before it resumed.
 
-    def values(rows: DataFrame, **domains: Column) -> DataFrame:
-        pairs = (
-            F.struct(F.lit(domain).alias("domain"), value.alias("value"))
-            for domain, value in domains.items()
-        )
-        return rows.select(F.inline(F.array(*pairs)), "count").where(F.isnotnull("value"))
-
-    def seen(feed: Feed) -> DataFrame:
-        site = F.col(feed.site_column)
-        if feed not in PURCHASE_FEEDS:
-            return values(raw[feed].groupBy(site).count(), website=site)
-        game, currency = F.col(feed.game_column), F.col("currency")
-        counts = raw[feed].groupBy(site, game, currency).count()
-        return values(counts, website=site, product=F.lower(game), currency=currency)
-
-    currencies = websites.sparkSession.range(1).select(F.explode(F.lit(list(CURRENCIES))))
-    listed = {"website": websites, "product": products, "currency": currencies.toDF("name")}
-    expected = [
-        values(names.withColumn("count", F.lit(0)), **{domain: F.col("name")})
-        for domain, names in listed.items()
-    ]
-    is_seen, is_expected = F.max("count") > 0, F.min("count") == 0
-    status = F.when(~is_seen, "unseen").when(is_expected, "ok").otherwise("unexpected")
+    A small website is often silent by chance, so a stretch counts only if the website's daily
+    average would have brought at least ``fewest_rows`` in it. ``rows_on_resuming`` beside
+    ``expected_rows`` shows whether they were held back or lost.
+    """
+    rows = stack(
+        raw[feed]
+        .select(F.lit(feed.name), feed.site_column, "load_date")
+        .toDF("feed", "website", "load_date")
+        for feed in FEEDS
+    )
+    days = rows.where(F.isnotnull("website")).groupBy("feed", "website", "load_date").count()
+    source = Window.partitionBy("feed", "website")
+    days_open = F.datediff(F.max("load_date").over(source), F.min("load_date").over(source)) + 1
+    silent_from = F.date_add(F.lag("load_date").over(source.orderBy("load_date")), 1)
+    silent_days = F.datediff("load_date", silent_from)
+    return days.select(
+        "feed",
+        "website",
+        silent_from.alias("silent_from"),
+        silent_days.alias("silent_days"),
+        (silent_days * F.sum("count").over(source) / days_open).alias("expected_rows"),
+        F.col("count").alias("rows_on_resuming"),
+    ).where(F.col("expected_rows") >= fewest_rows)
+
+
+def tickets_timed_in_seconds(staged: Staged) -> DataFrame:
+    """Per website and true month, the lottery tickets whose time came in seconds by mistake.
+
+    Read as milliseconds they land in 1970, where no dated report counts their money. A time is
+    taken for seconds if it then lies within the calendar and not after the day of delivery.
+    """
+    start = staged.rules.calendar_start
+    rows = (
+        as_purchases(LOTTERY, staged[LOTTERY], staged.rules)
+        .where(F.col("timestamp") < start)
+        .where(all_present(facts.BOOKING_REQUIRES))
+        .withColumn("timestamp", epoch_from_digits(F.col("timestampunix"), "s"))
+        .where((F.col("timestamp") >= start) & (slot(DAY) <= F.unix_date("load_date")))
+    )
     return (
-        stack([*map(seen, FEEDS), *expected])
-        .groupBy("domain", "value")
-        .agg(F.sum("count").alias("feed_rows"), status.alias("status"))
+        first_per_key(rows, ["ticket_id"], ["timestamp", "website", "amount"])
+        .groupBy("website", utc_year(), utc_month())
+        .agg(F.count("*").alias("tickets"), total("amount").alias("total_bill"))
     )
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawhouse.functions.money import money_as_double
 from drawhouse.model.staging import Staged
 from drawhouse.model.star import read_staged
 from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.rows import stack
 from drawhouse.plans.full_load import temporary_warehouse
-from drawhouse.quality import acceptance, deliveries, profiles, quarantine, sampling
+from drawhouse.quality import acceptance, deliveries, profiles, quarantine, sampling, vocabulary
 from drawhouse.session import side_by_side
 from drawhouse.sources import feeds
 from drawhouse.sources.feeds import read_feeds
@@ -66,7 +67,9 @@ def quarantine_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rejected = stack(side_by_side(spark, split, feeds.PURCHASE_FEEDS))
     store.publish()
-    return rejected.select("feed", "ticket_id", "customernumber", "load_date", "reasons", "bookable")
+    return rejected.select(
+        "feed", "ticket_id", "customernumber", "load_date", "reasons", "bookable"
+    )
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +82,24 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delays(read_staged(spark, data_dir))
 
 
+def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a website fell silent, and show whether their rows came afterwards."""
+    return deliveries.silences(read_feeds(spark, data_dir))
+
+
+def misdated_lottery_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the lottery sales that dated reports miss because their time came in seconds."""
+    return money_as_double(deliveries.tickets_timed_in_seconds(read_staged(spark, data_dir)))
+
+
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings that split a website, product or currency in the reports."""
+    return vocabulary.spelling_variants(read_feeds(spark, data_dir))
+
+
 def value_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the feeds' websites, products and currencies with the stored, expected ones."""
-    return deliveries.value_domains(
+    return vocabulary.compare_with_expected(
         read_feeds(spark, data_dir),
         feeds.read_stored_websites(spark, data_dir),
         feeds.read_stored_products(spark, data_dir),
@@ -105,5 +123,6 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_feeds_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feeds of a tenth of the customers and count each one's rows in the sample."""
-    sample = sampling.write_customer_sample(read_feeds(spark, data_dir), new_folder(spark, "sample"))
+    raw = read_feeds(spark, data_dir)
+    sample = sampling.write_customer_sample(raw, new_folder(spark, "sample"))
     return sampling.rows_per_customer(Staged(sample))

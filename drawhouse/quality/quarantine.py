@@ -16,7 +16,7 @@ from drawhouse.model.facts import BOOKING_REQUIRES
 from drawhouse.model.staging import as_purchases, stage
 from drawhouse.rules import DEFAULT_RULES, Rules
 from drawhouse.session import side_by_side
-from drawhouse.sources.feeds import PURCHASE_FEEDS, REGISTRATIONS, Feed
+from drawhouse.sources.feeds import PURCHASE_FEEDS, REGISTRATIONS, Feed, Feeds
 from drawhouse.sources.store import TableStore
 
 
@@ -66,6 +66,14 @@ def set_aside(store: TableStore, feed: Feed, inspected: DataFrame) -> DataFrame:
     return store.table(f"quarantined_{feed.name}")
 
 
+def quarantine_feeds(store: TableStore, raw: Feeds, rules: Rules = DEFAULT_RULES) -> None:
+    """Set aside the faulty registrations and purchases, in place of earlier ones, and publish."""
+    inspected = {feed: inspect_purchases(feed, raw[feed], rules) for feed in PURCHASE_FEEDS}
+    inspected[REGISTRATIONS] = inspect_registrations(raw[REGISTRATIONS], rules)
+    list(side_by_side(store.spark, lambda feed: set_aside(store, feed, inspected[feed]), inspected))
+    store.publish()
+
+
 def _inspect(
     feed: Feed, raw: DataFrame, rules: Rules, faults: Mapping[str, Column], *findings: Column
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What was billed, and when. Amounts are euros whatever their currency label, and fees are apart."""
+"""What was billed, and when. Amounts are euros without fees, whatever their currency label."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from drawhouse.functions.money import total
 from drawhouse.functions.parsing import date_from_text
 from drawhouse.model.star import Star
 from drawhouse.operators.rows import stack
+from drawhouse.operators.sequences import latest_at_or_before
+from drawhouse.sources.scratch import materialize
 
 
 def by_year(star: Star) -> DataFrame:
@@ -64,6 +66,33 @@ def by_customer_age(star: Star) -> DataFrame:
     )
 
 
+def by_residence(star: Star, history: DataFrame) -> DataFrame:
+    """The known customers' yearly billing by the country and state they lived in when they bought.
+
+    ``history`` holds the dated versions of their addresses. The first one also stands for any
+    earlier booking, so the years add up to those of ``by_year``.
+    """
+    since = F.least("valid_from", F.when(F.col("version") == 1, F.lit(star.rules.calendar_start)))
+    homes = history.select(
+        F.col("id").alias("customernumber"), since.alias("since"), "sovereignstate", "federalstate"
+    )
+    homes = materialize(homes)
+    bookings = materialize(star.dated("bookings").select("customernumber", "timestamp", "amount"))
+    moves = homes.withColumnRenamed("since", "timestamp")
+    return (
+        latest_at_or_before(bookings, moves, ["customernumber"], "since")
+        .groupBy("customernumber", "since", utc_year())
+        .agg(F.count("*").alias("bookings"), F.sum("amount").alias("amount"))
+        .join(homes, ["customernumber", "since"])
+        .groupBy("year", "sovereignstate", "federalstate")
+        .agg(
+            F.sum("bookings").alias("bookings"),
+            F.count_distinct("customernumber").alias("buyers"),
+            total("amount").alias("total_bill"),
+        )
+    )
+
+
 def reconciliation(star: Star, registrations: DataFrame) -> DataFrame:
     """All bookings by month and by the standing of their customer, which explains the other totals.
 
@@ -77,7 +106,8 @@ def reconciliation(star: Star, registrations: DataFrame) -> DataFrame:
     )
     known = star.customers().select("customernumber", F.lit(True).alias("known"))
     registered = registrations.select("customernumber", F.lit(False).alias("known"))
-    standing = stack([known, registered]).groupBy("customernumber").agg(F.max("known").alias("known"))
+    accounts = stack([known, registered])
+    standing = accounts.groupBy("customernumber").agg(F.max("known").alias("known"))
     status = F.when(F.col("known"), "known").when(~F.col("known"), "rejected")
     return (
         months.join(standing, "customernumber", "left")

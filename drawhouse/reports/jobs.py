@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawhouse.functions.money import money_as_double
+from drawhouse.model.dimensions import customer_versions
 from drawhouse.model.facts import valid_events
+from drawhouse.model.history import contact_history
 from drawhouse.model.star import StoredStar, read_staged, read_star
 from drawhouse.plans.full_load import temporary_warehouse
 from drawhouse.reports import billing, charts, customers, estimates, journeys, products, websites
@@ -52,6 +54,13 @@ def billing_by_customer_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(billing.by_customer_age(read_star(spark, data_dir)))
 
 
+def billing_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total billing by the country and state in which the customer lived at the time."""
+    star = read_star(spark, data_dir)
+    history = contact_history(customer_versions(star.staged))
+    return money_as_double(billing.by_residence(star, history))
+
+
 def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which booked money the billing reports leave out, and why."""
     star = read_star(spark, data_dir)

@@ -144,7 +144,6 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             yield Database(
                 spark,
                 f"{url};create=true",
-                connections=1,
                 text_type="CLOB",
                 key_text_type="VARCHAR(32672)",
                 primary_keys=False,

@@ -142,6 +142,11 @@ class TableStore:
         """A table as its users see it, without bookkeeping columns."""
         return self.read(name, periods).drop(*self.definition(name).bookkeeping)
 
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their own names."""
+        for name in self.names():
+            self.table(name).createOrReplaceTempView(name)
+
     def write(self, name: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
         """Add rows to a table, in place of what it holds for the periods in ``replacing``."""
         contents = self._of(name)
@@ -157,7 +162,7 @@ class TableStore:
         if table.serial:
             highest = self._scan(table, added).agg(F.max(table.serial)).first()[0] or 0
             contents = replace(contents, next_serial=max(contents.next_serial, highest + 1))
-        kept = {part: period for part, period in contents.folders.items() if period not in replacing}
+        kept = {old: period for old, period in contents.folders.items() if period not in replacing}
         self._contents[name] = replace(contents, folders={**kept, **added})
 
     def overwrite(self, name: str, rows: DataFrame) -> None:

@@ -15,7 +15,7 @@ from drawhouse.sources.feeds import FEEDS
 
 SCHEMAS = {
     **{
-        feed.table: pa.schema({**dict.fromkeys(feed.columns, pa.string()), "load_date": pa.date32()})
+        feed.table: pa.schema(dict.fromkeys(feed.columns, pa.string()) | {"load_date": pa.date32()})
         for feed in FEEDS
     },
     "feed_lines": pa.schema(
