@@ -10,7 +10,8 @@ from drawhouse.functions.money import MONEY
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_TICKS_PER_SECOND = {"s": 1, "ms": 1000}
+_SECOND_DIGITS = 11
+_FRACTION_DIGITS = {"s": 0, "ms": 3}
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -26,9 +27,10 @@ def epoch_from_text(text: Column) -> Column:
 
 
 def epoch_from_digits(text: Column, unit: str) -> Column:
-    """Whole epoch seconds of up to 14 digits that count ``"s"`` or ``"ms"``."""
-    seconds = F.floor(text.try_cast("bigint") / _TICKS_PER_SECOND[unit])
-    return F.when(matches(text, "[0-9]{1,14}"), seconds)
+    """Whole epoch seconds of up to 11 digits that count ``"s"``, or 14 that count ``"ms"``."""
+    fraction = _FRACTION_DIGITS[unit]
+    seconds = F.floor(text.try_cast("bigint") / 10**fraction)
+    return F.when(matches(text, f"[0-9]{{1,{_SECOND_DIGITS + fraction}}}"), seconds)
 
 
 def date_from_text(text: Column) -> Column:

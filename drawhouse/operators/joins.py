@@ -1,4 +1,4 @@
-"""Many-to-one joins in which one key may hold most of the rows."""
+"""Joins in which one key may hold most of the rows."""
 
 from collections.abc import Sequence
 
@@ -39,15 +39,20 @@ def salted_join(
     """Join a lookup table of any size, spreading each key's rows over tasks by another column.
 
     A lookup row is copied only to the salts at which its key occurs, so the copies never outnumber
-    ``rows``. The salt is a hash rather than a random number, and so is the same in a retried task.
-    ``how`` is an inner or any left join.
+    the matches. The salt is a hash rather than a random number, and so is the same in a retried
+    task. ``how`` is an inner or any left join.
     """
-    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(_FEWEST_SALTS, shuffle_partitions(rows))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     """A generous measure of the memory that rows of text and fixed-width values take."""
     size = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint")

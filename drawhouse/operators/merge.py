@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import TableStore
 
+_SMALL_BATCH_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -23,24 +25,30 @@ def unseen(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """The rows whose key a table lacks, looking only at the periods that they fall into.
 
     That is enough because the table must be dated by a part of its key. ``rows`` is read several
-    times and should be stored: Spark then knows its size, and sends a small batch to the stored
-    keys instead of shuffling them.
+    times, so it should be stored.
     """
     if not store.folders(name):
         return rows
     table = store.definition(name)
-    key = list(table.key)
-    seen = store.read(name, table.periods_of(rows)).join(rows, key, "left_semi")
+    key, periods = list(table.key), dict(rows.groupBy(table.period()).count().collect())
+    seen = store.read(name, periods)
+    if sum(periods.values()) <= _SMALL_BATCH_ROWS:
+        # In this direction Spark can send the batch to the stored keys instead of shuffling them.
+        seen = seen.join(rows, key, "left_semi")
     return rows.join(seen, key, "left_anti")
 
 
-def append_unseen(store: TableStore, name: str, rows: DataFrame) -> None:
-    """Append those of the distinct ``rows`` that a table lacks; stored files aren't touched."""
+def append_unseen(store: TableStore, name: str, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Append those of the distinct ``rows`` that a table lacks; stored files aren't touched.
+
+    Returns all of ``rows`` in a form that is cheap to read as long as ``scratch`` exists.
+    """
     if not store.folders(name):
         store.write(name, rows)
-        return
-    with Scratch(store.spark) as scratch:
-        store.write(name, unseen(store, name, scratch.keep(rows)))
+        return store.table(name)
+    rows = scratch.keep(rows)
+    store.write(name, unseen(store, name, rows))
+    return rows
 
 
 def merge(
@@ -76,12 +84,15 @@ def merge(
 
 
 def upsert(
-    store: TableStore, name: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-) -> None:
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+) -> Changes:
     """Merge rows shaped like the table's; ``resolve`` reduces old and new rows to one per key."""
     keys = rows.select(*store.definition(name).key)
-    with Scratch(store.spark) as scratch:
-        merge(store, name, keys, lambda stored: resolve(rows.unionByName(stored)), scratch)
+    return merge(store, name, keys, lambda stored: resolve(rows.unionByName(stored)), scratch)
 
 
 def exchange_rows(

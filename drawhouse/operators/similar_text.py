@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawhouse.operators.joins import salted_join
+from drawhouse.operators.joins import salted_join, shuffle_partitions
 from drawhouse.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -35,7 +35,8 @@ def similar_texts(
     is_crowded, length = F.col("_size") > crowded, F.length("text")
     short = texts.where(is_crowded & (length <= _SHORT_TEXT + MAX_EDITS))
     other = texts.where(~is_crowded | (length > _SHORT_TEXT))
-    variants = _deletion_variants(short, block)
+    # Each text becomes hundreds of rows, so even a small file of them needs all tasks.
+    variants = _deletion_variants(short.repartition(shuffle_partitions(texts), "text"), block)
     candidates = _sharing(variants, variants, block).where("text_a < text_b")
     candidates = candidates.union(_sharing(_thirds(other, block), _probes(other, block), block))
 
@@ -51,12 +52,13 @@ def similar_texts(
 
 def _sharing(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
     left = left.withColumnRenamed("text", "text_a")
-    right = right.withColumnRenamed("text", "text_b")
-    return left.join(right, [*block, "_signature"]).select(*block, "text_a", "text_b")
+    # Spark takes the signatures for no larger than their texts, and would broadcast them.
+    right = right.withColumnRenamed("text", "text_b").hint("merge")
+    return left.join(right, ["_signature", *block]).select(*block, "text_a", "text_b")
 
 
 def _signed(rows: DataFrame, block: Sequence[str], *parts: Column | str) -> DataFrame:
-    return rows.select(*block, "text", F.xxhash64(*parts).alias("_signature"))
+    return rows.select(*block, "text", F.xxhash64(*block, *parts).alias("_signature"))
 
 
 def _deletion_variants(texts: DataFrame, block: Sequence[str]) -> DataFrame:

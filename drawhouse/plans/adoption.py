@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from drawhouse.model.warehouse import TABLES, Warehouse
 from drawhouse.plans.tables import add_names
+from drawhouse.sources.scratch import Scratch
 
 
 def adopt_dimension(
@@ -18,7 +19,8 @@ def adopt_dimension(
     warehouse.create(TABLES[dimension])
     adopted = warehouse.table(dimension)
     warehouse.write(dimension, stored.join(adopted, "name", "left_anti"))
-    add_names(warehouse, dimension, names)
+    with Scratch(warehouse.spark) as scratch:
+        add_names(warehouse, dimension, names, scratch)
 
     status = (
         F.when(F.col("stored_id").isNull(), "new").when(F.col("in_use"), "kept").otherwise("unused")

@@ -12,6 +12,7 @@ from drawhouse.plans.deliveries import count_deliveries, on_days
 from drawhouse.plans.tables import add_names, keyed_events, load_tables
 from drawhouse.rules import DEFAULT_RULES, Rules
 from drawhouse.sources.feeds import LOGINS, DeliveryDays, Feeds
+from drawhouse.sources.scratch import Scratch
 
 
 def load_deliveries(
@@ -34,12 +35,13 @@ def load_deliveries(
     return pending
 
 
-def append_logins(warehouse: Warehouse, staged_logins: DataFrame) -> None:
+def append_logins(warehouse: Warehouse, staged_logins: DataFrame, scratch: Scratch) -> DataFrame:
     """Append the logins that the stored fact lacks, and any new website; takes effect on publish.
 
-    Stored rows and their ids stay as they are, so deliveries may overlap or be replayed.
+    Stored rows and their ids stay as they are, so deliveries may overlap or be replayed. Returns
+    the distinct logins that were offered, which can be read as long as ``scratch`` exists.
     """
-    append_unseen(warehouse, "logins", _keyed_logins(warehouse, staged_logins))
+    return append_unseen(warehouse, "logins", _keyed_logins(warehouse, staged_logins), scratch)
 
 
 def backfill_logins(
@@ -56,5 +58,7 @@ def backfill_logins(
 def _keyed_logins(warehouse: Warehouse, staged_logins: DataFrame) -> DataFrame:
     warehouse.create(TABLES["websites"])
     warehouse.create(TABLES["logins"])
-    add_names(warehouse, "websites", website_names(Feeds(lambda _: staged_logins), [LOGINS]))
+    names = website_names(Feeds(lambda _: staged_logins), [LOGINS])
+    with Scratch(warehouse.spark) as scratch:
+        add_names(warehouse, "websites", names, scratch)
     return keyed_events(warehouse, staged_logins)

@@ -1,7 +1,8 @@
 """Complete runs of the load plans on the feed tables in a folder.
 
 Each job loads a temporary warehouse and returns what it reads back, which makes it a rehearsal
-that harms no real warehouse. To keep the tables, call the plan on a ``Warehouse`` of your own.
+that harms no real one. To keep the tables, call the plan on a ``Warehouse`` of your own. The one
+exception is the load of an outside database, which replaces the tables of the one configured.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import utc_date, utc_month, utc_year
 from drawhouse.functions.money import money_as_double
-from drawhouse.model import dimensions, facts
+from drawhouse.model import dimensions
 from drawhouse.model.staging import Staged
 from drawhouse.model.star import read_staged
 from drawhouse.model.warehouse import Warehouse
@@ -160,19 +161,12 @@ def logins_append_once(
     warehouse, staged = Warehouse.temporary(spark), read_staged(spark, data_dir)
     counts, stored = [], 0
     for run, days in enumerate(runs, start=1):
-        delivery = staged.delivered(days)[LOGINS]
-        append_logins(warehouse, delivery)
+        with Scratch(spark) as scratch:
+            offered = append_logins(warehouse, staged.delivered(days)[LOGINS], scratch).count()
         warehouse.publish()
         before, stored = stored, warehouse.table("logins").count()
-        counts.append(
-            facts.events(delivery).agg(
-                F.lit(run).alias("run"),
-                F.count("*").alias("offered"),
-                F.lit(stored - before).cast("bigint").alias("appended"),
-                F.lit(stored).cast("bigint").alias("stored"),
-            )
-        )
-    return stack(counts)
+        counts.append((run, offered, stored - before, stored))
+    return spark.createDataFrame(counts, "run int, offered bigint, appended bigint, stored bigint")
 
 
 def logins_month_backfill(

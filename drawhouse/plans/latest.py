@@ -3,6 +3,8 @@
 Both merges pick by the rows' own dates, so runs may be repeated or come out of order.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import CUSTOMERS, TICKETS
 from drawhouse.operators.merge import upsert
 from drawhouse.operators.rows import first_per_key
+from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import Table, TableStore
 
 LATEST_CUSTOMERS = Table(
@@ -38,9 +41,7 @@ def upsert_customers(store: TableStore, staged: Staged, run: int) -> None:
         return rows.withColumn("as_of", -F.col("staleness"))
 
     versions = customer_versions(staged).withColumnRenamed("timestamp", "as_of")
-    store.create(LATEST_CUSTOMERS)
-    upsert(store, LATEST_CUSTOMERS.name, versions.withColumn("inserted_run", F.lit(run)), latest)
-    store.publish()
+    _upsert(store, LATEST_CUSTOMERS, versions.withColumn("inserted_run", F.lit(run)), latest)
 
 
 def upsert_tickets(store: TableStore, staged: Staged) -> None:
@@ -65,6 +66,13 @@ def upsert_tickets(store: TableStore, staged: Staged) -> None:
         delivered.alias("last_load"),
         F.when(F.col("winnings").isNotNull(), delivered).alias("winnings_load"),
     )
-    store.create(LATEST_TICKETS)
-    upsert(store, LATEST_TICKETS.name, versions, latest)
+    _upsert(store, LATEST_TICKETS, versions, latest)
+
+
+def _upsert(
+    store: TableStore, table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+) -> None:
+    store.create(table)
+    with Scratch(store.spark) as scratch:
+        upsert(store, table.name, rows, resolve, scratch)
     store.publish()

@@ -33,7 +33,8 @@ def load_tables(
 
     def load(name: str) -> str:
         warehouse.create(TABLES[name])
-        _LOADERS[name](warehouse, staged)
+        with Scratch(warehouse.spark) as scratch:
+            _LOADERS[name](warehouse, staged, scratch)
         return name
 
     for group in (DIMENSIONS, FACTS):
@@ -42,18 +43,17 @@ def load_tables(
                 on_written(name)
 
 
-def add_names(warehouse: Warehouse, dimension: str, names: DataFrame) -> None:
+def add_names(warehouse: Warehouse, dimension: str, names: DataFrame, scratch: Scratch) -> None:
     """Append the names that a dimension lacks, numbered in name order above all stored ids."""
     if not warehouse.folders(dimension):
         new, start = names, 0
     else:
         stored = warehouse.table(dimension)
-        new = names.join(stored, "name", "left_anti")
+        new = scratch.keep(names.join(stored, "name", "left_anti"))
         if new.isEmpty():
             return
         start = stored.agg(F.greatest(F.max("id") + 1, F.lit(0))).first()[0]
-    with Scratch(warehouse.spark) as scratch:
-        warehouse.write(dimension, number_rows(new, ["name"], start=start, scratch=scratch))
+    warehouse.write(dimension, number_rows(new, ["name"], start=start, scratch=scratch))
 
 
 def keyed_events(warehouse: Warehouse, staged_rows: DataFrame) -> DataFrame:
@@ -61,42 +61,44 @@ def keyed_events(warehouse: Warehouse, staged_rows: DataFrame) -> DataFrame:
     return warehouse.websites().require_ids(facts.events(staged_rows))
 
 
-def _load_customers(warehouse: Warehouse, staged: Staged) -> None:
-    upsert(warehouse, "customers", dimensions.customer_versions(staged), dimensions.customers)
+def _load_customers(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
+    versions = dimensions.customer_versions(staged)
+    upsert(warehouse, "customers", versions, dimensions.customers, scratch)
 
 
-def _load_websites(warehouse: Warehouse, staged: Staged) -> None:
-    add_names(warehouse, "websites", dimensions.website_names(staged.raw))
+def _load_websites(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
+    add_names(warehouse, "websites", dimensions.website_names(staged.raw), scratch)
 
 
-def _load_tickets(warehouse: Warehouse, staged: Staged) -> None:
+def _load_tickets(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
     versions = dimensions.ticket_versions(staged).drop("load_date")
-    upsert(warehouse, "tickets", versions, dimensions.tickets)
+    upsert(warehouse, "tickets", versions, dimensions.tickets, scratch)
 
 
-def _load_products(warehouse: Warehouse, staged: Staged) -> None:
+def _load_products(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
     names = dimensions.product_names(staged.raw)
     if warehouse.folders("products"):
         # An instant game becomes a lottery game as soon as the lottery feed names it too.
         drawn = names.where(F.col("type") == dimensions.LOTTERY_GAME).toDF("name", "new_type")
         stored = warehouse.table("products").join(drawn, "name", "left")
         warehouse.overwrite("products", stored.withColumn("type", F.coalesce("new_type", "type")))
-    add_names(warehouse, "products", names)
+    add_names(warehouse, "products", names, scratch)
 
 
-def _load_times(warehouse: Warehouse, staged: Staged) -> None:
-    append_unseen(warehouse, "times", dimensions.times(staged))
+def _load_times(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
+    append_unseen(warehouse, "times", dimensions.times(staged), scratch)
 
 
-def _load_registrations(warehouse: Warehouse, staged: Staged) -> None:
-    append_unseen(warehouse, "registrations", keyed_events(warehouse, staged[REGISTRATIONS]))
+def _load_registrations(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
+    registrations = keyed_events(warehouse, staged[REGISTRATIONS])
+    append_unseen(warehouse, "registrations", registrations, scratch)
 
 
-def _load_logins(warehouse: Warehouse, staged: Staged) -> None:
-    append_unseen(warehouse, "logins", keyed_events(warehouse, staged[LOGINS]))
+def _load_logins(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
+    append_unseen(warehouse, "logins", keyed_events(warehouse, staged[LOGINS]), scratch)
 
 
-def _load_bookings(warehouse: Warehouse, staged: Staged) -> None:
+def _load_bookings(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
     websites, products = warehouse.websites(), warehouse.products()
     claims = facts.claims(staged.purchases)
 
@@ -104,8 +106,7 @@ def _load_bookings(warehouse: Warehouse, staged: Staged) -> None:
         booked = facts.rebook(products.add_names(websites.add_names(stored)), claims)
         return products.require_ids(websites.require_ids(booked))
 
-    with Scratch(warehouse.spark) as scratch:
-        merge(warehouse, "bookings", claims.select("ticket_id"), revise, scratch)
+    merge(warehouse, "bookings", claims.select("ticket_id"), revise, scratch)
 
 
 _LOADERS = {

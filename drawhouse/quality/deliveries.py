@@ -25,20 +25,15 @@ def duplicate_keys(staged: Staged) -> DataFrame:
 
     def of_feed(feed: Feed) -> DataFrame:
         key = _FEED_KEYS[feed]
-        originals = {f"raw_{name}": F.col(name) for name in feed.columns}
-        rows = stage(feed, staged.raw[feed].withColumns(originals), staged.rules)
-        key_text = F.concat_ws("|", *(F.col(name).cast("string") for name in key))
-        versions = (
-            compute_once(rows, *key)
-            .where(all_present(key))
-            .groupBy(key_text.alias("key_text"), *originals)
-            .agg(
-                F.count("*").alias("copies"),
-                F.min("load_date").alias("first_load"),
-                F.max("load_date").alias("last_load"),
-            )
+        copies = staged.raw[feed].groupBy(*feed.columns)
+        versions = copies.agg(
+            F.count("*").alias("copies"),
+            F.min("load_date").alias("first_load"),
+            F.max("load_date").alias("last_load"),
         )
-        keys = versions.groupBy("key_text").agg(
+        keyed = compute_once(stage(feed, versions, staged.rules), *key).where(all_present(key))
+        key_text = F.concat_ws("|", *(F.col(name).cast("string") for name in key))
+        keys = keyed.groupBy(key_text.alias("key_text")).agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
             F.min("first_load").alias("first_load"),

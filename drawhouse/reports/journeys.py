@@ -61,9 +61,10 @@ def funnel(star: Star) -> DataFrame:
     starts = first_per_key(registrations, customer, ["timestamp", "website"])
     steps = starts.select(*customer, "website", utc_year(), utc_month(), "timestamp")
     steps = materialize(steps.withColumnRenamed("timestamp", "start"))
-    for fact, since, step in (("logins", "start", "login"), ("bookings", "login", "booking")):
-        events = star.dated(fact, repeats=True)
-        steps = materialize(sequences.first_at_or_after(steps, events, customer, since, step))
+    logins = star.dated("logins", repeats=True)
+    steps = materialize(sequences.first_at_or_after(steps, logins, customer, "start", "login"))
+    bookings = materialize(star.dated("bookings").select(*customer, "timestamp"))
+    steps = materialize(sequences.first_at_or_after(steps, bookings, customer, "login", "booking"))
 
     counts = steps.groupBy(*cohort).agg(
         F.count("*").alias("registered"),

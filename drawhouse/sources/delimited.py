@@ -44,9 +44,10 @@ def read_lines(spark: SparkSession, folder: str, file_pattern: str = "*") -> Dat
 
 def read_feed_files(spark: SparkSession, folder: str, load_date: date) -> Feeds:
     """The four feeds, parsed once from the files in and below a folder delivered on a day."""
+    lines = read_lines(spark, folder, "{" + ",".join(feed.file_pattern for feed in FEEDS) + "}")
 
     def read(feed: Feed) -> DataFrame:
-        rows = parse_feed(read_lines(spark, folder, feed.file_pattern), feed)
+        rows = parse_feed(lines, feed)
         return materialize(rows.select(*feed.columns, F.lit(load_date).alias("load_date")))
 
     return Feeds(dict(zip(FEEDS, side_by_side(spark, read, FEEDS))).get)

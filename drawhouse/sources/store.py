@@ -62,11 +62,12 @@ class Table:
         return {**self.columns, **self.bookkeeping}
 
     def period(self) -> Column:
-        """The partition of a row, as ``yyyymm``; 0 in a table that isn't partitioned."""
+        """The partition of a row, as ``yyyymm``; 0 if the row or the table has no date."""
         if self.dated_by is None:
             return F.lit(0)
         is_date = self.stored_columns[self.dated_by] == "date"
-        return period_of(F.col(self.dated_by) if is_date else utc_date(self.dated_by))
+        day = F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+        return F.coalesce(period_of(day), F.lit(0))
 
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The partitions that rows fall into: at most one number per calendar month."""

@@ -8,7 +8,7 @@ from drawhouse.streaming.runner import Batch, Stream
 
 
 def _store_customers(warehouse: Warehouse, batch: Batch) -> None:
-    upsert(warehouse, CUSTOMERS.name, batch.rows, dimensions.customers)
+    upsert(warehouse, CUSTOMERS.name, batch.rows, dimensions.customers, batch.scratch)
 
 
 CUSTOMER_DIMENSION = Stream(

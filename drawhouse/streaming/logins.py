@@ -66,7 +66,7 @@ def _fact_rows(staged: Staged) -> DataFrame:
 
 
 def _store_fact(warehouse: Warehouse, batch: Batch) -> None:
-    append_logins(warehouse, batch.rows)
+    append_logins(warehouse, batch.rows, batch.scratch)
 
 
 def _is_timely() -> Column:
