@@ -4,16 +4,21 @@ import pytest
 
 from drawhouse.model.warehouse import Warehouse
 from drawhouse.session import build_session
+from drawhouse.sources.feeds import read_feeds
 from tests.messy import messy_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with summer time and an odd offset, since no result may depend on the zone.
+def spark(tmp_path_factory):
     settings = {
+        # A zone with summer time and an odd offset, since no result may depend on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Thousands of tiny queries spend their time on compiling, so keep that cheap.
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
@@ -41,6 +46,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def feeds(spark, tmp_path_factory):
+    """Turn rows, given by table name, into raw feeds."""
+    return lambda **rows: read_feeds(spark, write_tables(tmp_path_factory.mktemp("feeds"), **rows))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,14 +1,19 @@
 """Building small input tables, and comparing Spark's results with DuckDB's."""
 
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from drawhouse.definitions import with_shared_relations
 from drawhouse.sources.feeds import FEEDS
@@ -112,9 +117,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a frame of several partitions that needs no Python workers."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
+    return spark.createDataFrame(table)
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """Names, types and rows agree exactly, in any row order."""
-    actual, expected = _without_zones(result.toArrow()), run_sql(data_dir, statement)
+    actual = _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
+    expected = run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     surplus, missing = _bag(actual) - _bag(expected), _bag(expected) - _bag(actual)
     assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"

@@ -1,5 +1,7 @@
 """Every job with a fixed result returns exactly what its SQL statement does on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from drawhouse.catalog import all_jobs
@@ -9,21 +11,35 @@ from tests.support import assert_matches_sql
 JOBS = all_jobs()
 DEFINED = [name for name, job in JOBS.items() if has_definition(job.package, name)]
 
+pytestmark = pytest.mark.parametrize("tables", ["messy_dir", "sample_dir", "empty_dir"])
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected jobs, started together because one small job can't keep a machine busy."""
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+
+    def run(name: str, data_dir: str):
+        return JOBS[name].run(spark, data_dir).toArrow(), data_dir
 
-@pytest.fixture(params=["messy_dir", "sample_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
-    job = JOBS[name]
-    assert_matches_sql(job.run(spark, data_dir), data_dir, definition(job.package, name))
+def test_job_matches_its_definition(runs, name, tables):
+    rows, data_dir = runs[name, tables].result()
+    assert_matches_sql(rows, data_dir, definition(JOBS[name].package, name))
 
 
-@pytest.mark.parametrize("fact", ["registrations", "logins", "bookings"])
-def test_fact_has_unique_ids_and_otherwise_matches_its_definition(spark, data_dir, fact):
-    rows = JOBS[f"fact_{fact}"].run(spark, data_dir)
-    assert_matches_sql(rows.drop("id"), data_dir, definition("plans", f"{fact}_without_ids"))
-    ids = [row.id for row in rows.select("id").collect()]
+@pytest.mark.parametrize("name", ["fact_registrations", "fact_logins", "fact_bookings"])
+def test_fact_has_unique_ids_and_otherwise_matches_its_definition(runs, name, tables):
+    rows, data_dir = runs[name, tables].result()
+    statement = definition("plans", f"{name.removeprefix('fact_')}_without_ids")
+    assert_matches_sql(rows.drop_columns("id"), data_dir, statement)
+    ids = rows["id"].to_pylist()
     assert None not in ids and len(set(ids)) == len(ids)
