@@ -177,7 +177,8 @@ def logins_month_backfill(
     logins = compute_once(staged[LOGINS], "timestamp")
     logins = logins.where(F.col("timestamp") >= staged.rules.calendar_start)
 
-    append_logins(warehouse, logins.where(F.datediff("load_date", utc_date()) <= 1))
+    with Scratch(spark) as scratch:
+        append_logins(warehouse, logins.where(F.datediff("load_date", utc_date()) <= 1), scratch)
     warehouse.publish()
     before = warehouse.table("logins").withColumn("backfilled", F.lit(False))
     backfill_logins(warehouse, logins, months)
