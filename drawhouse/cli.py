@@ -1,10 +1,11 @@
 """Load, check and query the warehouse from a shell or a scheduler."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.catalog import STREAMS, all_jobs
 from drawhouse.model.staging import Staged
@@ -31,6 +32,8 @@ _ROWS_SHOWN = 40
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("drawhouse").setLevel(logging.INFO)
     return options.command(options) or 0
 
 
@@ -42,7 +45,7 @@ def _jobs(_: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Run one job on a folder of feed tables, without touching any warehouse folder."""
-    _hand_over(all_jobs()[options.job].run(build_session(), options.tables), options)
+    _hand_over(all_jobs()[options.job].run(_spark(), options.tables), options)
 
 
 def _reset(options: Namespace) -> None:
@@ -112,19 +115,23 @@ def _compact(options: Namespace) -> None:
 
 def _export(options: Namespace) -> None:
     """Rebuild the eight tables in the SQL database that spark.drawhouse.jdbc.url names."""
-    with configured_database(build_session()) as database:
+    with configured_database(_spark()) as database:
         load_database(database, Staged(_feeds(options), _rules(options)))
         database_totals(database).show()
 
 
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    return Warehouse(_spark(), options.warehouse)
 
 
 def _feeds(options: Namespace) -> Feeds:
     if options.files:
-        return read_feed_files(build_session(), options.files, options.delivered_on)
-    return read_feeds(build_session(), options.tables)
+        return read_feed_files(_spark(), options.files, options.delivered_on)
+    return read_feeds(_spark(), options.tables)
 
 
 def _rules(options: Namespace) -> Rules:

@@ -3,7 +3,7 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import DAY, slot, utc_hour
@@ -34,6 +34,7 @@ def behaviour(star: Star) -> DataFrame:
     """The ``TRAITS`` of every account with any activity, registered or not."""
     counts = {fact: F.count_if(F.col("fact") == fact) for fact in FACTS}
     counts["night_events"] = F.count_if(utc_hour() < _NIGHT_ENDS_AT)
+    by_day = Window.partitionBy("customernumber").orderBy("day")
     days = (
         star.activity()
         .groupBy("customernumber", "website", slot(DAY).alias("day"))
@@ -42,11 +43,12 @@ def behaviour(star: Star) -> DataFrame:
             F.sum("amount").alias("amount"),
             F.count("*").alias("events"),
         )
+        .withColumn("nth_day", F.dense_rank().over(by_day))
     )
     return days.groupBy("customernumber").agg(
         *(F.sum(name).alias(name) for name in counts),
         total("amount").alias("total_bill"),
-        F.count_distinct("day").alias("active_days"),
+        F.max("nth_day").alias("active_days"),
         F.max("events").alias("busiest_day"),
         F.count_distinct("website").alias("websites"),
     )

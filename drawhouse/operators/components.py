@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.operators.joins import salted_join
-from drawhouse.sources.scratch import materialize
+from drawhouse.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("node", "parent").distinct())
     while not _all_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
+        with Scratch(edges.sparkSession) as halfway:
+            edges = materialize(_large_star(halfway.keep(_small_star(edges))))
     return edges
 
 

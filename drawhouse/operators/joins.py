@@ -1,4 +1,4 @@
-"""Joins in which one key may hold most of the rows."""
+"""Joins in which one key may hold most of the rows, or one side dwarfs the other."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 _BYTES_PER_VALUE = 32
 _FEWEST_SALTS = 64
+_SIEVE_WORDS = 2**20
 
 
 class Lookup:
@@ -48,6 +49,26 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, keys: DataFrame, words: int = _SIEVE_WORDS) -> DataFrame:
+    """All rows that match one of ``keys`` and few of the others, without shuffling ``rows``.
+
+    This is a Bloom filter: each key sets three bits in one of a fixed number of 64-bit ``words``,
+    so the broadcast has that many rows at most. By default it holds back over nine in ten other
+    rows up to ten million keys. With more keys it lets more through, but never loses a match.
+    """
+    types = dict(rows.dtypes)
+    digest = F.xxhash64(*(F.col(name).cast(types[name]) for name in keys.columns))
+    bits = " | ".join(f"shiftleft(1L, int(_digest >> {shift} & 63))" for shift in (40, 46, 52))
+
+    def placed(frame: DataFrame) -> DataFrame:
+        spot = {"_word": F.pmod("_digest", words), "_bits": F.expr(bits)}
+        return frame.withColumn("_digest", digest).withColumns(spot)
+
+    filled = placed(keys).groupBy("_word").agg(F.bit_or("_bits").alias("_filled"))
+    passed = placed(rows).join(F.broadcast(filled), "_word").where("_filled & _bits = _bits")
+    return passed.select(*rows.columns)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

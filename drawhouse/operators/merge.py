@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawhouse.operators.joins import sieve
 from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import TableStore
 
-_SMALL_BATCH_ROWS = 1_000_000
+LARGE_TABLE_SETTING = "spark.drawhouse.largeTableBytes"
+DEFAULT_LARGE_TABLE = 2**30
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,15 @@ class Changes:
     added: DataFrame
 
 
+def narrowed(store: TableStore, name: str, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows read from a table, less most of those that match none of ``keys`` if the table is large.
+
+    A join that follows then shuffles about as much as a batch brings, not the table's history.
+    """
+    large = store.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE))
+    return sieve(stored, keys) if store.size(name) >= int(large) else stored
+
+
 def unseen(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """The rows whose key a table lacks, looking only at the periods that they fall into.
 
@@ -30,12 +41,9 @@ def unseen(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     if not store.folders(name):
         return rows
     table = store.definition(name)
-    key, periods = list(table.key), dict(rows.groupBy(table.period()).count().collect())
-    seen = store.read(name, periods)
-    if sum(periods.values()) <= _SMALL_BATCH_ROWS:
-        # In this direction Spark can send the batch to the stored keys instead of shuffling them.
-        seen = seen.join(rows, key, "left_semi")
-    return rows.join(seen, key, "left_anti")
+    keys = rows.select(*table.key)
+    seen = narrowed(store, name, store.read(name, table.periods_of(rows)), keys)
+    return rows.join(seen, keys.columns, "left_anti")
 
 
 def append_unseen(store: TableStore, name: str, rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -76,8 +84,8 @@ def merge(
 
     # All of history is searched by its key columns only. Whole rows are fetched just for the few
     # keys that were found, and from the periods that hold them.
-    found = stored().select(*keys.columns, table.period().alias("_period"))
-    found = scratch.keep(found.join(keys.distinct(), keys.columns, "left_semi"))
+    found = narrowed(store, name, stored(), keys).join(keys.distinct(), keys.columns, "left_semi")
+    found = scratch.keep(found.select(*keys.columns, table.period().alias("_period")))
     periods = {period for (period,) in found.select("_period").distinct().collect()}
     before = scratch.keep(stored(periods).join(found, keys.columns, "left_semi"))
     return exchange_rows(store, name, before, revise(before), scratch)

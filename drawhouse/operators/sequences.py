@@ -82,7 +82,7 @@ def first_at_or_after(
     Single events matter only in the anchor's own week; any later week is represented by its first.
     """
     starts = anchors.select(*key, since)
-    events = events.select(*key, "timestamp", slot(WEEK).alias("_week"))
+    events = events.select(*key, "timestamp").distinct().withColumn("_week", slot(WEEK))
     own_week = events.join(starts.withColumn("_week", slot(WEEK, since)), [*key, "_week"])
     week_starts = events.groupBy(*key, "_week").agg(F.min("timestamp").alias("timestamp"))
     first = (

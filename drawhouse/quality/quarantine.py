@@ -21,7 +21,7 @@ from drawhouse.sources.store import TableStore
 
 
 def inspect_registrations(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Judge registrations by the rules of the customer dimension."""
+    """Check registrations against the rules of the customer dimension."""
     faults = {
         "missing_customernumber": F.isnull("raw.customernumber"),
         "bad_customernumber": F.isnull("customernumber") & F.isnotnull("raw.customernumber"),
@@ -36,7 +36,7 @@ def inspect_registrations(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def inspect_purchases(feed: Feed, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Judge purchases by the rules of the ticket dimension.
+    """Check purchases against the rules of the ticket dimension.
 
     Also adds ``ticket_id`` and ``bookable``: the booking fact asks for less than a ticket does.
     """
@@ -46,7 +46,7 @@ def inspect_purchases(feed: Feed, raw: DataFrame, rules: Rules = DEFAULT_RULES)
 
 
 def inspect_facts(feed: Feed, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Judge the rows of any feed by what its fact requires."""
+    """Check the rows of any feed against what its fact requires."""
     is_purchase = feed in PURCHASE_FEEDS
     required = BOOKING_REQUIRES if is_purchase else ("customernumber", "site", "timestamp")
     return _inspect(feed, raw, rules, {column: F.isnull(column) for column in required})

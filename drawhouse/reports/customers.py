@@ -1,6 +1,6 @@
 """What single customers do and spend. Windows run over days or months, never over raw events."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,35 +69,27 @@ def summary(star: Star) -> DataFrame:
     def time_of(fact: str) -> Column:
         return F.when(F.col("fact") == fact, F.col("timestamp"))
 
-    def totals(counted: Callable[[str], Column]) -> list[Column]:
-        return [
-            *(counted(fact).alias(fact) for fact in FACTS),
-            F.sum("total_bill").alias("total_bill"),
-            F.max("last_login").alias("last_login"),
-            F.min("first_booking").alias("first_booking"),
-            F.max("last_booking").alias("last_booking"),
-        ]
-
-    measures = {
-        "total_bill": F.col("amount"),
-        "last_login": time_of("logins"),
-        "first_booking": time_of("bookings"),
-        "last_booking": time_of("bookings"),
-    }
+    parts = star.activity().groupBy("customernumber", "website", "product")
+    parts = parts.agg(
+        *(F.count_if(F.col("fact") == fact).alias(fact) for fact in FACTS),
+        F.sum("amount").alias("total_bill"),
+        F.max(time_of("logins")).alias("last_login"),
+        F.min(time_of("bookings")).alias("first_booking"),
+        F.max(time_of("bookings")).alias("last_booking"),
+    )
     plays = F.sum("bookings").over(Window.partitionBy("customernumber", "product"))
-    favourite = F.min(F.struct(-F.col("plays"), "product"))["product"]
+    # A customer has at most a row per website and product by now, and one shuffle serves the rest.
     activity = (
-        star.activity()
-        .withColumns(measures)
-        .groupBy("customernumber", "website", "product")
-        .agg(*totals(lambda fact: F.count_if(F.col("fact") == fact)))
-        .repartition("customernumber")
+        parts.repartition("customernumber")
         .withColumn("plays", plays)
         .groupBy("customernumber")
         .agg(
-            *totals(F.sum),
+            *(F.sum(name).alias(name) for name in (*FACTS, "total_bill")),
             F.count_distinct("website").alias("websites"),
-            favourite.alias("top_product"),
+            F.max("last_login").alias("last_login"),
+            F.min("first_booking").alias("first_booking"),
+            F.max("last_booking").alias("last_booking"),
+            F.min(F.struct(-F.col("plays"), "product"))["product"].alias("top_product"),
         )
     )
     counts = (F.coalesce(name, F.lit(0)).alias(name) for name in (*FACTS, "websites", "total_bill"))

@@ -14,10 +14,19 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LOCAL_SETTINGS = {
+    # Lets stages of a few megabytes use all cores, and streams share compiled code across restarts.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.memory": "8g",
+}
 
 
 def build_session(
@@ -28,6 +37,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session that suits one machine and modest data."""
+    partitions = {"spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **partitions, **(settings or {})})
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:

@@ -20,6 +20,10 @@ class Folder:
         """Whether a file or folder of that relative name exists."""
         return self._fs.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in and below a subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative names that match a glob pattern."""
         depth = pattern.count("/") + 1

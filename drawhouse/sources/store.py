@@ -12,6 +12,7 @@ deleted here; ``unused_folders`` lists what a retention job may clear. One job w
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -24,6 +25,8 @@ from drawhouse.sources.folders import Folder
 
 _PERIOD = "period"
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A job needs a table that hasn't been created."""
@@ -112,6 +115,8 @@ class TableStore:
         record = json.dumps({"draft": draft, "notes": self.notes, "tables": tables})
         self._folder.write_text(_record_name(self._latest + 1), record)
         self._latest += 1
+        if not draft:
+            _log.info("published version %d of %s", self._latest, self.root)
 
     def names(self) -> list[str]:
         """The names of all tables."""
@@ -125,6 +130,10 @@ class TableStore:
         """The folders that hold a table's rows, each with its period."""
         return self._of(name).folders
 
+    def size(self, name: str) -> int:
+        """The bytes that have been written to a table, those of replaced rows included."""
+        return self._folder.size(name) if self.folders(name) else 0
+
     def create(self, table: Table) -> None:
         """Add an empty table, unless one of that name exists."""
         self._contents.setdefault(table.name, _Contents(table))
@@ -165,6 +174,8 @@ class TableStore:
             contents = replace(contents, next_serial=max(contents.next_serial, highest + 1))
         kept = {old: period for old, period in contents.folders.items() if period not in replacing}
         self._contents[name] = replace(contents, folders={**kept, **added})
+        replaced = len(contents.folders) - len(kept)
+        _log.info("%s: %d partitions written, %d replaced", name, len(added), replaced)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace all rows of a table. The new rows may be computed from the old ones."""

@@ -13,7 +13,7 @@ from drawhouse.functions.predicates import all_present
 from drawhouse.model.facts import EVENT_KEY, valid_events
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import TABLES, Warehouse
-from drawhouse.operators.merge import accumulate, exchange_rows, unseen
+from drawhouse.operators.merge import accumulate, exchange_rows, narrowed, unseen
 from drawhouse.operators.rows import compute_once, stack
 from drawhouse.operators.sequences import unite_spans
 from drawhouse.plans.incremental import append_logins
@@ -137,15 +137,15 @@ def _sessions_near(warehouse: Warehouse, logins: DataFrame) -> DataFrame:
         "_from": F.col("session_start") - SESSION_GAP,
         "_until": F.col("session_end") + SESSION_GAP,
     }
-    return (
+    days = (
         warehouse.table(SESSIONS.name)
         .where(F.col("session_end") >= F.lit(earliest) - SESSION_GAP)
         .withColumns(reach)
         .withColumn("_day", F.explode(F.sequence(slot(DAY, "_from"), slot(DAY, "_until"))))
-        .join(logins.withColumn("_day", slot(DAY)), [*VISITOR, "_day"], "left_semi")
-        .select(*SESSIONS.columns)
-        .distinct()
     )
+    wanted = logins.select(*VISITOR, slot(DAY).alias("_day"))
+    near = narrowed(warehouse, SESSIONS.name, days, wanted).join(wanted, wanted.columns, "semi")
+    return near.select(*SESSIONS.columns).distinct()
 
 
 LOGIN_FACT = Stream(

@@ -16,6 +16,7 @@ from drawhouse.model.facts import BOOKING_KEY, valid_events
 from drawhouse.model.staging import Staged, as_purchases
 from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.joins import salted_join
+from drawhouse.operators.merge import narrowed
 from drawhouse.operators.rows import compute_once, stack
 from drawhouse.reports.journeys import VISITOR
 from drawhouse.sources.feeds import INSTANT, LOGINS
@@ -72,16 +73,18 @@ def _store_plays(warehouse: Warehouse, batch: Batch) -> None:
     reach = F.explode(F.array("timestamp", F.col("timestamp") + LOGIN_LASTS)).alias("timestamp")
     periods = UNCOVERED_PLAYS.periods_of(batch.rows.select(reach))
     suspects = plays.unionByName(warehouse.read(UNCOVERED_PLAYS.name, periods)).distinct()
-    earlier = warehouse.read(COVERING_LOGINS.name, periods | set(map(_period_before, periods)))
-    uncovered = without_recent_login(suspects, stack([logins, _logins_near(earlier, plays)]))
+    earlier = _stored_logins_near(warehouse, plays, periods)
+    uncovered = without_recent_login(suspects, stack([logins, earlier]))
     warehouse.write(UNCOVERED_PLAYS.name, uncovered, replacing=periods)
-    warehouse.write(COVERING_LOGINS.name, logins)
+    warehouse.write(COVERING_LOGINS.name, logins.distinct())
 
 
-def _logins_near(logins: DataFrame, plays: DataFrame) -> DataFrame:
-    stretch = slot(LOGIN_LASTS)
+def _stored_logins_near(warehouse: Warehouse, plays: DataFrame, periods: set[int]) -> DataFrame:
+    """At least those stored logins that could cover one of the plays, which lie in ``periods``."""
+    name, stretch = COVERING_LOGINS.name, slot(LOGIN_LASTS)
+    logins = warehouse.read(name, periods | set(map(_period_before, periods)))
     wanted = plays.select(*VISITOR, F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
-    return logins.withColumn("stretch", stretch).join(wanted.distinct(), wanted.columns, "semi")
+    return narrowed(warehouse, name, logins.withColumn("stretch", stretch), wanted)
 
 
 def _period_before(period: int) -> int:

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from drawhouse.model.warehouse import Warehouse
-from drawhouse.session import build_session
+from drawhouse.session import local_session
 from drawhouse.sources.feeds import read_feeds
 from tests.messy import messy_tables
 from tests.support import write_tables
@@ -17,11 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Thousands of tiny queries spend their time on compiling, so keep that cheap.
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = local_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -77,10 +75,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small inputs take the paths of large ones: no broadcasts, and several partitions."""
+    """Make small inputs take the paths of large ones: salts, sieves and several partitions."""
     configure(
         {
             "spark.drawhouse.broadcastBytes": "-1",
+            "spark.drawhouse.largeTableBytes": "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

@@ -12,7 +12,7 @@ from drawhouse.functions.calendar import WEEK
 from drawhouse.operators import sequences
 from drawhouse.operators.components import connected_components
 from drawhouse.operators.cooccurrence import count_together
-from drawhouse.operators.joins import Lookup
+from drawhouse.operators.joins import Lookup, sieve
 from drawhouse.operators.medians import exact_median
 from drawhouse.operators.numbering import number_rows
 from drawhouse.operators.rows import first_per_key
@@ -76,6 +76,14 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_busy_key_over_tasks(spark, ra
     assert max(busy.values()) < busy.total() / 2
 
 
+@pytest.mark.parametrize(("words", "most_strays"), [(1, 10_000), (100, 1000), (2**20, 0)])
+def test_a_sieve_keeps_every_match_however_full_it_is(spark, words, most_strays):
+    keys = spark.range(0, 10_000, 10).select(F.col("id").cast("int"))
+    passed = Counter(number for (number,) in sieve(spark.range(10_000), keys, words).collect())
+    assert all(passed[number] == 1 for number in range(0, 10_000, 10))
+    assert passed.total() <= 1000 + most_strays
+
+
 def test_medians_are_exact_also_when_the_middle_values_lie_in_different_bins(spark, random):
     rows = [(skewed_key(random), random.randrange(-50, 50)) for _ in range(300)]
     rows += [(100, -7), (100, 10**9)]

@@ -74,7 +74,7 @@ def inbox_of(tmp_path, warehouse):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_of_arrival_and_a_crash_after_publishing_change_nothing(
-    spark, warehouse, inbox_of, messy_dir, monkeypatch, name
+    spark, warehouse, inbox_of, messy_dir, monkeypatch, as_if_large, name
 ):
     tables, inbox = messy_tables(seed=1), inbox_of(name)
     if name == "hourly_logins":
