@@ -22,8 +22,9 @@ from drawhouse.rules import Rules
 from drawhouse.session import build_session
 from drawhouse.sources.delimited import read_feed_files
 from drawhouse.sources.feeds import DeliveryDays, Feeds, read_feeds
-from drawhouse.sources.jdbc import configured_database
+from drawhouse.sources.jdbc import SETTINGS_PREFIX, configured_database
 from drawhouse.sources.scratch import materialize
+from drawhouse.sources.store import MissingTableError
 from drawhouse.streaming import runner
 
 _ROWS_SHOWN = 40
@@ -34,7 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("drawhouse").setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except MissingTableError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _jobs(_: Namespace) -> None:
@@ -115,6 +119,8 @@ def _compact(options: Namespace) -> None:
 
 def _export(options: Namespace) -> None:
     """Rebuild the eight tables in the SQL database that spark.drawhouse.jdbc.url names."""
+    if not _spark().conf.get(f"{SETTINGS_PREFIX}url", None):
+        raise SystemExit(f"set {SETTINGS_PREFIX}url to the database that should be filled")
     with configured_database(_spark()) as database:
         load_database(database, Staged(_feeds(options), _rules(options)))
         database_totals(database).show()

@@ -1,6 +1,6 @@
 """Checks of what the suppliers deliver: repeats, delays, outages and rows lost in a load."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import DAY, slot, utc_date, utc_month, utc_year
@@ -10,7 +10,7 @@ from drawhouse.functions.predicates import all_present
 from drawhouse.model import dimensions, facts
 from drawhouse.model.staging import Staged, as_purchases, stage
 from drawhouse.operators.rows import compute_once, first_per_key, stack
-from drawhouse.sources.feeds import FEEDS, INSTANT, LOGINS, LOTTERY, REGISTRATIONS, Feed, Feeds
+from drawhouse.sources.feeds import FEEDS, INSTANT, LOGINS, LOTTERY, REGISTRATIONS, Feed
 
 _FEED_KEYS = {
     LOGINS: ("customernumber", "site", "timestamp"),
@@ -46,39 +46,34 @@ def duplicate_keys(staged: Staged) -> DataFrame:
 
 def delays(staged: Staged) -> DataFrame:
     """Per feed and event day: the rows that came by the next day, later, or before their time."""
-    rows = stack(
-        staged[feed].select(F.lit(feed.name).alias("feed"), "timestamp", "load_date")
-        for feed in FEEDS
-    )
-    delay = F.datediff("load_date", utc_date())
     return (
-        compute_once(rows, "timestamp")
-        .where(F.col("timestamp") >= staged.rules.calendar_start)
+        _dated_rows(staged)
         .groupBy("feed", utc_date().alias("event_date"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(delay.between(0, 1)).alias("on_time_rows"),
-            F.count_if(delay > 1).alias("late_rows"),
-            F.count_if(delay < 0).alias("future_rows"),
-            F.max(delay).alias("max_delay_days"),
+            F.count_if(_is_on_time()).alias("on_time_rows"),
+            F.count_if(_delay() > 1).alias("late_rows"),
+            F.count_if(_delay() < 0).alias("future_rows"),
+            F.max(_delay()).alias("max_delay_days"),
         )
     )
 
 
-def silences(raw: Feeds, fewest_rows: int = 20) -> DataFrame:
-    """Stretches of days on which a website delivered nothing to a feed, before it resumed.
+def silences(staged: Staged, fewest_rows: int = 50) -> DataFrame:
+    """Stretches of days on which a website delivered no row on time, before it resumed.
 
-    A small website is often silent by chance, so a stretch counts only if the website's daily
-    average would have brought at least ``fewest_rows`` in it. ``rows_on_resuming`` beside
-    ``expected_rows`` shows whether they were held back or lost.
+    Stragglers from earlier days don't end a silence. Plays come in bursts and a small website is
+    often silent by chance, so a stretch counts only if the website's daily average would have
+    brought at least ``fewest_rows`` in it. ``late_on_resuming`` beside ``expected_rows`` shows
+    whether they were held back or lost.
     """
-    rows = stack(
-        raw[feed]
-        .select(F.lit(feed.name), feed.site_column, "load_date")
-        .toDF("feed", "website", "load_date")
-        for feed in FEEDS
+    days = (
+        _dated_rows(staged)
+        .where(F.isnotnull("website"))
+        .groupBy("feed", "website", "load_date")
+        .agg(F.count_if(_is_on_time()).alias("fresh"), F.count_if(_delay() > 1).alias("late"))
+        .where("fresh > 0")
     )
-    days = rows.where(F.isnotnull("website")).groupBy("feed", "website", "load_date").count()
     source = Window.partitionBy("feed", "website")
     days_open = F.datediff(F.max("load_date").over(source), F.min("load_date").over(source)) + 1
     silent_from = F.date_add(F.lag("load_date").over(source.orderBy("load_date")), 1)
@@ -88,8 +83,8 @@ def silences(raw: Feeds, fewest_rows: int = 20) -> DataFrame:
         "website",
         silent_from.alias("silent_from"),
         silent_days.alias("silent_days"),
-        (silent_days * F.sum("count").over(source) / days_open).alias("expected_rows"),
-        F.col("count").alias("rows_on_resuming"),
+        (silent_days * F.sum("fresh").over(source) / days_open).alias("expected_rows"),
+        F.col("late").alias("late_on_resuming"),
     ).where(F.col("expected_rows") >= fewest_rows)
 
 
@@ -147,3 +142,21 @@ def row_reconciliation(staged: Staged) -> DataFrame:
             F.sum("loaded").alias("loaded_rows"),
         )
     )
+
+
+def _dated_rows(staged: Staged) -> DataFrame:
+    rows = stack(
+        staged[feed].selectExpr(
+            f"'{feed.name}' AS feed", f"{feed.site_column} AS website", "timestamp", "load_date"
+        )
+        for feed in FEEDS
+    )
+    return compute_once(rows, "timestamp").where(F.col("timestamp") >= staged.rules.calendar_start)
+
+
+def _delay() -> Column:
+    return F.datediff("load_date", utc_date())
+
+
+def _is_on_time() -> Column:
+    return _delay().between(0, 1)

@@ -84,7 +84,7 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a website fell silent, and show whether their rows came afterwards."""
-    return deliveries.silences(read_feeds(spark, data_dir))
+    return deliveries.silences(read_staged(spark, data_dir))
 
 
 def misdated_lottery_billing(spark: SparkSession, data_dir: str) -> DataFrame:

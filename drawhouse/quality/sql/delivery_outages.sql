@@ -1,8 +1,13 @@
 WITH days AS (
-    SELECT feed, site, load_date, count(*) AS n FROM staged_rows WHERE site IS NOT NULL GROUP BY ALL
+    SELECT
+        feed, site, load_date,
+        count(*) FILTER (load_date - "date" IN (0, 1)) AS fresh,
+        count(*) FILTER (load_date - "date" > 1) AS late
+    FROM staged_rows JOIN times USING ("timestamp")
+    WHERE site IS NOT NULL GROUP BY ALL HAVING fresh > 0
 ),
 sources AS (
-    SELECT feed, site, sum(n) AS all_rows, max(load_date) - min(load_date) + 1 AS days_open
+    SELECT feed, site, sum(fresh) AS all_rows, max(load_date) - min(load_date) + 1 AS days_open
     FROM days GROUP BY ALL
 )
 SELECT
@@ -11,11 +16,11 @@ SELECT
     earlier.load_date + 1 AS silent_from,
     (resumed.load_date - silent_from)::INT AS silent_days,
     silent_days * all_rows / days_open AS expected_rows,
-    resumed.n AS rows_on_resuming
+    resumed.late AS late_on_resuming
 FROM sources
 JOIN days resumed USING (feed, site)
 JOIN days earlier USING (feed, site)
-WHERE expected_rows >= 20 AND earlier.load_date = (
+WHERE expected_rows >= 50 AND earlier.load_date = (
     SELECT max(load_date) FROM days
     WHERE days.feed = sources.feed AND days.site = sources.site AND load_date < resumed.load_date
 )

@@ -115,8 +115,9 @@ class Database:
 def configured_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session's ``spark.drawhouse.jdbc.*`` settings name.
 
-    Without a ``url`` among them, a local session gets a throwaway Derby database for a trial run.
-    That one lives inside the application's process, so it can't serve a cluster.
+    They are Spark's JDBC options, and ``textType`` for the type of text columns. Without a ``url``
+    among them, a local session gets a throwaway Derby database for a trial run. That one lives
+    inside the application's process, so it can't serve a cluster.
     """
     options = {
         name.removeprefix(SETTINGS_PREFIX): value
@@ -124,7 +125,9 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         if name.startswith(SETTINGS_PREFIX)
     }
     if "url" in options:
-        yield Database(spark, options.pop("url"), options)
+        url, text_type = options.pop("url"), options.pop("textType", Database.text_type)
+        connections = int(options.pop("numPartitions", Database.connections))
+        yield Database(spark, url, options, connections, text_type, key_text_type=text_type)
     elif runs_locally(spark):
         with embedded_database(spark) as database:
             yield database

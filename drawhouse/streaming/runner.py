@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,10 +17,10 @@ from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.merge import compact
 from drawhouse.operators.rows import stack
 from drawhouse.rules import DEFAULT_RULES, Rules
-from drawhouse.session import side_by_side
+from drawhouse.session import changed_settings, side_by_side
 from drawhouse.sources.feeds import DeliveryDays, Feed, Feeds
 from drawhouse.sources.folders import Folder
-from drawhouse.sources.scratch import Scratch
+from drawhouse.sources.scratch import Scratch, runs_locally
 from drawhouse.sources.store import Table
 
 _MOST_FOLDERS_PER_PERIOD = 200
@@ -92,14 +92,15 @@ def start(
     for table in stream.tables:
         warehouse.create(table)
     warehouse.publish()
-    return (
+    writer = (
         stream.rows(Staged(Feeds(open_feed), rules))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/{checkpoint}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store_batch)
-        .start()
     )
+    with changed_settings(spark, _stream_settings(spark)):
+        return writer.start()
 
 
 def drain(stream: Stream, warehouse: Warehouse, inbox: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -140,3 +141,16 @@ def deliver(raw: Feeds, feeds: Sequence[Feed], inbox: str) -> None:
         raw[feed].write.mode("append").parquet(f"{inbox}/{feed.table}")
 
     list(side_by_side(raw[feeds[0]].sparkSession, write, feeds))
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """A stream keeps the settings that it starts with, and a state store for every partition.
+
+    No result here waits for a watermark, so a batch without new files has nothing to do. And one
+    machine gains nothing from more stores than it has cores.
+    """
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if runs_locally(spark) and int(spark.conf.get(partitions)) > cores:
+        settings[partitions] = str(cores)
+    return settings

@@ -6,10 +6,12 @@ import pytest
 from drawhouse.catalog import all_jobs
 from drawhouse.cli import main
 from drawhouse.sources.feeds import FEEDS
-from tests.support import login, play, registration, ticket, write_table
+from drawhouse.sources.jdbc import embedded_database
+from tests.support import login, play, registration, rows_of, ticket, write_table, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+TEXT = "VARCHAR(100)"
 BILLING = """
     SELECT times.year, websites.name, products.type, double(sum(bookings.amount)) AS bill
     FROM bookings
@@ -77,6 +79,23 @@ def test_a_stream_takes_in_its_inbox(tmp_path, answer):
     assert answer("sql", warehouse, "SELECT count(*) FROM logins") == (0, [[1]])
 
 
+def test_export_fills_the_configured_database_and_needs_one(spark, tmp_path, configure):
+    command = ["export", "--tables", write_tables(tmp_path, lottery_purchases=[ticket()])]
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        main(command)
+
+    with embedded_database(spark) as database:
+        configure({"spark.drawhouse.jdbc.url": database.url, "spark.drawhouse.jdbc.textType": TEXT})
+        assert main(command) == 0
+        booked = 'SELECT "ticket_id", "name" FROM bookings JOIN products p ON p."id" = "product_id"'
+        assert rows_of(database.query(booked)) == [("7", "pick_6")]
+
+
+def test_a_missing_warehouse_is_named_without_a_stack_trace(tmp_path):
+    with pytest.raises(SystemExit, match="there is no table"):
+        main(["check", str(tmp_path)])
+
+
 def test_jobs_are_listed_with_their_purpose_and_can_be_run(empty_dir, answer, capsys):
     assert main(["jobs"]) == 0
     listing = capsys.readouterr().out

@@ -1,13 +1,15 @@
 """Faulty rows are kept whole, and the checks notice a damaged warehouse."""
 
 from collections import Counter
+from datetime import date
 
+from drawhouse.model.staging import Staged
 from drawhouse.quality.acceptance import acceptance_checks
 from drawhouse.quality.deliveries import silences
 from drawhouse.quality.quarantine import quarantine_feeds
 from drawhouse.quality.vocabulary import spelling_variants
 from drawhouse.sources.feeds import PURCHASE_FEEDS, REGISTRATIONS, read_feeds
-from tests.support import NEXT_DAY, frame_of, login, rows_of
+from tests.support import frame_of, login, rows_of
 
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, warehouse, messy_dir):
@@ -40,16 +42,16 @@ def test_acceptance_checks_report_every_kind_of_damage(spark, warehouse):
     assert checks["logins", "rows"] == checks["logins", "websites"] == (0, False)
 
 
-def test_only_a_busy_website_can_have_an_outage(feeds):
-    rows_per_day = {"north": {1: 30, 2: 30, 5: 90}, "tiny": {1: 1, 5: 1}}
-    raw = feeds(
-        customer_logins=[
-            login(site=site, load_date=NEXT_DAY.replace(day=day))
-            for site, days in rows_per_day.items()
-            for day in Counter(days).elements()
-        ]
-    )
-    assert rows_of(silences(raw)) == [("logins", "north", NEXT_DAY.replace(day=3), 2, 60.0, 90)]
+def test_only_a_busy_website_has_an_outage_and_a_straggler_does_not_end_it(feeds):
+    def logins(count: int, site: str, day: int, delivered: int) -> list[dict]:
+        time = f"2019-03-{day} 12:00:00"
+        return [login(time, site=site, load_date=date(2019, 3, delivered))] * count
+
+    rows = logins(1, "tiny", 10, 11) + logins(1, "tiny", 14, 15) + logins(1, "north", 10, 14)
+    for day, delivered in {10: 11, 11: 12, 12: 15, 13: 15, 14: 15}.items():
+        rows += logins(50, "north", day, delivered)
+    outages = rows_of(silences(Staged(feeds(customer_logins=rows))))
+    assert outages == [("logins", "north", date(2019, 3, 13), 2, 60.0, 100)]
 
 
 def test_the_most_common_spelling_counts_as_the_usual_one(feeds):
