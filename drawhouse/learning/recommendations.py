@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drawhouse.functions.calendar import midnight
 from drawhouse.model.baskets import Baskets
 from drawhouse.model.star import Star
-from drawhouse.operators.joins import Lookup
+from drawhouse.operators.joins import Lookup, shuffle_partitions
 from drawhouse.operators.numbering import number_rows
 from drawhouse.operators.rows import stack
 from drawhouse.sources.scratch import materialize
@@ -33,7 +33,8 @@ def recommend(star: Star, cut_off: date, offers: int = 5) -> DataFrame:
     best_sellers = baskets.members.groupBy("customernumber").count()
     best_sellers = best_sellers.select("customernumber", ranks, F.lit(1.0).alias("strength"))
     # Gathering each customer's voters first means that their many votes are never shuffled.
-    voters = played.unionByName(best_sellers).repartition("customernumber")
+    voters = played.unionByName(best_sellers)
+    voters = voters.repartition(shuffle_partitions(voters), "customernumber")
 
     ranking = Window.partitionBy("customernumber").orderBy(F.desc("score"), "item")
     offered = (

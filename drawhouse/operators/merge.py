@@ -77,6 +77,9 @@ def merge(
         rows = store.read(name, periods)
         return rows.drop(table.serial) if table.serial else rows
 
+    def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return narrowed(store, name, rows, wanted).join(wanted, keys.columns, "left_semi")
+
     if not store.folders(name):
         nothing = stored()
         store.write(name, revise(nothing))
@@ -84,10 +87,10 @@ def merge(
 
     # All of history is searched by its key columns only. Whole rows are fetched just for the few
     # keys that were found, and from the periods that hold them.
-    found = narrowed(store, name, stored(), keys).join(keys.distinct(), keys.columns, "left_semi")
+    found = matching(stored(), keys.distinct())
     found = scratch.keep(found.select(*keys.columns, table.period().alias("_period")))
     periods = {period for (period,) in found.select("_period").distinct().collect()}
-    before = scratch.keep(stored(periods).join(found, keys.columns, "left_semi"))
+    before = scratch.keep(matching(stored(periods), found.drop("_period")))
     return exchange_rows(store, name, before, revise(before), scratch)
 
 
@@ -142,10 +145,15 @@ def compact(store: TableStore, names: Sequence[str], most_folders: int = 1) -> N
 
 
 def _differences(before: DataFrame, after: DataFrame, scratch: Scratch) -> Changes:
-    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    balance = signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_sign"))
-    balance = scratch.keep(balance.where("_sign <> 0"))
+    """Most of ``after`` is new, so it is only ever matched against the far smaller ``before``."""
+
+    def compared(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        whole = F.struct(*before.columns).alias("_row")
+        return rows.select("*", whole).join(others.select(whole), "_row", how).drop("_row")
+
+    after = scratch.keep(after)
+    unchanged = compared(after, before, "left_semi")
     return Changes(
-        removed=balance.where("_sign < 0").drop("_sign"),
-        added=balance.where("_sign > 0").drop("_sign"),
+        removed=scratch.keep(compared(before, unchanged, "left_anti")),
+        added=compared(after, before, "left_anti"),
     )

@@ -10,6 +10,7 @@ from drawhouse.functions.parsing import euros_from_cents, euros_from_text, match
 from drawhouse.functions.sketches import distinct_sketch
 from drawhouse.operators.rows import stack
 from drawhouse.rules import DEFAULT_RULES, Rules
+from drawhouse.session import side_by_side
 from drawhouse.sources.feeds import FEEDS, INSTANT, LOGINS, LOTTERY, REGISTRATIONS, Feed, Feeds
 
 # The columns of each feed whose missing values are worth counting.
@@ -103,15 +104,20 @@ def cardinalities(raw: Feeds) -> DataFrame:
 
 
 def preview(raw: Feeds, rows: int = 10) -> DataFrame:
-    """The first rows of each feed as lines, by day of delivery and then by text."""
+    """The first rows of each feed as lines, by day of delivery and then by text.
+
+    A look at the days alone shows where those rows end, so only the first deliveries are read.
+    """
 
     def first_lines(feed: Feed) -> DataFrame:
+        day = F.col("load_date")
+        last_day = raw[feed].select(day).orderBy(day).limit(rows).agg(F.max(day)).first()[0]
         line = F.array_join(F.array(*feed.columns), SEPARATOR, null_replacement="")
-        lines = raw[feed].select("load_date", line.alias("line")).orderBy("load_date", "line")
-        return lines.limit(rows).withColumn("feed", F.lit(feed.name))
+        lines = raw[feed].where(day <= last_day).select(day, line.alias("line"))
+        return lines.orderBy(day, "line").limit(rows).withColumn("feed", F.lit(feed.name))
 
     position = F.row_number().over(Window.partitionBy("feed").orderBy("load_date", "line"))
-    lines = stack(first_lines(feed) for feed in FEEDS)
+    lines = stack(side_by_side(raw[LOGINS].sparkSession, first_lines, FEEDS))
     return lines.select("feed", position.alias("position"), "load_date", "line")
 
 
