@@ -69,7 +69,9 @@ def _load(options: Namespace) -> None:
 def _merge(options: Namespace) -> None:
     """Merge the deliveries that the warehouse hasn't seen yet."""
     days = DeliveryDays(options.since, options.before)
-    merged = load_deliveries(_warehouse(options), _feeds(options), days, _rules(options))
+    # A folder of files may be a day's second delivery, so its size says nothing about being seen.
+    redo = bool(options.files)
+    merged = load_deliveries(_warehouse(options), _feeds(options), days, _rules(options), redo)
     print(f"delivery days merged: {len(merged)}")
 
 
@@ -101,11 +103,8 @@ def _sql(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Take the new files of an inbox into a stream's tables, once or at an interval."""
-    arguments = STREAMS[options.name], _warehouse(options), options.inbox, _rules(options)
-    if options.every:
-        runner.start(*arguments, every=options.every).awaitTermination()
-    else:
-        runner.drain(*arguments)
+    stream, warehouse = STREAMS[options.name], _warehouse(options)
+    runner.follow(runner.start(stream, warehouse, options.inbox, _rules(options), options.every))
 
 
 def _compact(options: Namespace) -> None:

@@ -1,5 +1,7 @@
 """The eight stored tables of the star schema."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from drawhouse.model.dimensions import CUSTOMER_DETAILS, CUSTOMER_REQUIRES
 from drawhouse.model.facts import BOOKING_ORIGIN
 from drawhouse.model.names import Names
 from drawhouse.operators.rows import stack
+from drawhouse.rules import Rules
 from drawhouse.sources.scratch import new_folder
 from drawhouse.sources.store import Table, TableStore
 
@@ -108,8 +111,14 @@ class Warehouse(TableStore):
             self.drop(name)
         for table in TABLES.values():
             self.create(table)
-        self.notes.pop("deliveries", None)
-        self.notes.pop("finished", None)
+        for note in ("deliveries", "finished", "rules"):
+            self.notes.pop(note, None)
+
+    def keep_to(self, rules: Rules) -> None:
+        """Record the rules of the first load, and refuse to mix in rows read by other ones."""
+        recorded = Rules(**self.notes.setdefault("rules", asdict(rules)))
+        if rules != recorded:
+            raise ValueError(f"{self.root} was loaded by {recorded}; reload it to change them")
 
     def websites(self) -> Names:
         """The stored websites' names and ids."""

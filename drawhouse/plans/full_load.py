@@ -71,6 +71,7 @@ def finishing_attempts(warehouse: Warehouse) -> dict[str, int]:
 
 
 def _attempt(warehouse: Warehouse, staged: Staged, audit: Audit | None) -> None:
+    warehouse.keep_to(staged.rules)
     finished = warehouse.notes["finished"]
     pending = [name for name in TABLES if name not in finished]
     for name in pending:

@@ -16,18 +16,23 @@ from drawhouse.sources.scratch import Scratch
 
 
 def load_deliveries(
-    warehouse: Warehouse, raw: Feeds, days: DeliveryDays, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    raw: Feeds,
+    days: DeliveryDays,
+    rules: Rules = DEFAULT_RULES,
+    redo: bool = False,
 ) -> list[str]:
     """Merge the deliveries of a range of days into all eight tables, and return the days merged.
 
     Afterwards the tables hold what a full load of everything delivered so far would store, except
-    that websites and products keep their ids. A day already on record is skipped, unless more rows
-    have arrived for it since. All tables and the record change at once or not at all.
+    that websites and products keep their ids. A day that is on record with as many rows as it has
+    now is skipped, unless ``redo`` is set. All tables and the record change at once or not at all.
     """
     warehouse.refresh()
+    warehouse.keep_to(rules)
     loaded = warehouse.notes.setdefault("deliveries", {})
     delivered = count_deliveries(raw.delivered(days))
-    pending = [day for day, rows in delivered.items() if loaded.get(day) != rows]
+    pending = [day for day, rows in delivered.items() if redo or loaded.get(day) != rows]
     if pending:
         load_tables(warehouse, Staged(on_days(raw, pending), rules))
         loaded.update(delivered)

@@ -24,6 +24,7 @@ from drawhouse.sources.scratch import Scratch, runs_locally
 from drawhouse.sources.store import Table
 
 _MOST_FOLDERS_PER_PERIOD = 200
+_SECONDS_BETWEEN_CHECKS = 30
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,7 @@ def start(
     if progress in warehouse.notes and not Folder(spark, warehouse.root).has(checkpoint):
         # Batches would be numbered from 0 again, and new rows be taken for ones already stored.
         raise FileNotFoundError(f"the checkpoint {warehouse.root}/{checkpoint} is gone")
+    warehouse.keep_to(rules)
     for table in stream.tables:
         warehouse.create(table)
     warehouse.publish()
@@ -103,13 +105,20 @@ def start(
         return writer.start()
 
 
+def follow(query: StreamingQuery) -> None:
+    """Wait for a stream to end. If a watermark makes Spark drop rows, stop it and raise."""
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            query.stop()
+            raise RuntimeError(f"{dropped} rows came out of delivery order and weren't counted")
+
+
 def drain(stream: Stream, warehouse: Warehouse, inbox: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Take in all new files of the inbox and stop. Raises if a watermark made Spark drop rows."""
-    query = start(stream, warehouse, inbox, rules)
-    query.awaitTermination()
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError(f"{stream.name} lost {dropped} rows that came out of delivery order")
+    """Take in all new files of the inbox and stop."""
+    follow(start(stream, warehouse, inbox, rules))
 
 
 def replay(

@@ -49,13 +49,13 @@ def delivery(tmp_path_factory):
     return write
 
 
-def test_two_days_of_files_are_loaded_checked_and_queried(tmp_path, delivery, answer, capsys):
+def test_two_equally_large_deliveries_of_a_day_are_both_loaded(tmp_path, delivery, answer, capsys):
     warehouse = str(tmp_path / "warehouse")
     first = delivery(
-        "2019-03-06", customer_registrations=[registration()], lottery_purchases=[ticket()]
+        "2019-03-06", customer_registrations=[registration()], lottery_purchases=[ticket()] * 2
     )
     second = delivery(
-        "2019-03-07", lottery_purchases=[ticket()], instant_purchases=[play(), play(None)]
+        "2019-03-06", lottery_purchases=[ticket()], instant_purchases=[play(), play(None)]
     )
     for command in (["load", *first], ["merge", *second], ["quarantine", *second], ["compact"]):
         assert main([*command, warehouse]) == 0

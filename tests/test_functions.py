@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,19 @@ def test_text_is_read_exactly_or_not_at_all(spark, configure, kind, ansi):
     assert dict(texts.select("text", read(F.col("text"))).collect()) == expected
 
 
+def test_every_short_line_of_quotes_and_separators_is_split_like_by_hand(spark):
+    def by_hand(line: str) -> list[str]:
+        inside, closed, rest = line[1:].partition('"')
+        if line.startswith('"') and closed and rest[:1] in ("", ";"):
+            return [inside, *by_hand(rest[1:])] if rest else [inside]
+        field, separated, rest = line.partition(";")
+        return [field, *by_hand(rest)] if separated else [field]
+
+    lines = ["".join(letters) for length in range(8) for letters in product('a";', repeat=length)]
+    split = frame_of(spark, zip(lines), "line string").select("line", split_fields(F.col("line")))
+    assert dict(split.collect()) == {line: by_hand(line) for line in lines}
+
+
 def test_a_discount_is_read_only_from_one_strict_json_object(spark):
     expected = {
         '{"type":"welcome","x":[1],"discountInMinor":-5}': ("welcome", -5),

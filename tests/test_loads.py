@@ -92,6 +92,8 @@ def test_merged_deliveries_equal_a_full_load_in_any_order(
     before = folders(warehouse)
     assert load_deliveries(warehouse, messy, DeliveryDays()) == []
     assert folders(warehouse) == before
+    with pytest.raises(ValueError, match="lottery_time_unit='ms'"):
+        load_deliveries(warehouse, messy, DeliveryDays(), Rules(lottery_time_unit="s"))
 
 
 def test_a_booking_hidden_by_a_twin_appears_when_the_twin_loses_its_ticket(warehouse, feeds):
