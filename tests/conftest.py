@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Some tests make Spark lose shuffle output more often than it would put up with.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # Thousands of tiny queries spend their time on compiling, so keep that cheap.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

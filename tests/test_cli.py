@@ -1,5 +1,7 @@
 """The commands, run the way that a scheduler would chain them."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -98,6 +100,6 @@ def test_a_missing_warehouse_is_named_without_a_stack_trace(tmp_path):
 
 def test_jobs_are_listed_with_their_purpose_and_can_be_run(empty_dir, answer, capsys):
     assert main(["jobs"]) == 0
-    listing = capsys.readouterr().out
-    assert all(job.name in listing and job.purpose in listing for job in all_jobs().values())
+    for listing in (capsys.readouterr().out, (Path(__file__).parents[1] / "JOBS.md").read_text()):
+        assert all(job.name in listing and job.purpose in listing for job in all_jobs().values())
     assert answer("run", "profile_logins", empty_dir) == (0, [[0, 3, 0, 0, 0, 0, 0]])
