@@ -28,7 +28,7 @@ def contact_history(versions: DataFrame) -> DataFrame:
     per_second = first_per_key(versions, ["id", "timestamp"], list(CUSTOMER_DETAILS))
     contacts = per_second.select("id", "timestamp", F.struct(*CONTACT_DETAILS).alias("contact"))
     changes = (
-        with_neighbours(contacts, ["id"], ["contact"])
+        with_neighbours(materialize(contacts), ["id"], ["contact"])
         .where(~F.col("contact").eqNullSafe(F.col("previous.contact")))
         .select(*contacts.columns)
     )

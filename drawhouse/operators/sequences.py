@@ -1,8 +1,9 @@
-"""Order-dependent work on each key's events, without ever giving one task a key's whole history.
+"""Order-dependent work on each key's events, without ever giving one task all events of a key.
 
-Events are worked on week by week. What one week needs to know about the others travels in a
-summary row per key and week, so the largest group is bounded by the calendar and not by traffic.
-All functions read the event time from the epoch column ``timestamp``.
+Events are worked on in slices of time, mostly weeks. What one slice needs to know about the others
+travels in a summary row per key and slice, so the largest group is bounded by the calendar and not
+by traffic. Events are therefore read twice, and should be stored first if they are costly. Their
+time is the epoch column ``timestamp``.
 """
 
 from collections.abc import Sequence
