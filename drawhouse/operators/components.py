@@ -15,9 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014): chains shrink by a factor with every pass, and edges never multiply.
     """
     edges = materialize(edges.select("node", "parent").distinct())
-    while not _all_stars(edges):
+    while not all_stars(edges):
         with Scratch(edges.sparkSession) as halfway:
-            edges = materialize(_large_star(halfway.keep(_small_star(edges))))
+            edges = materialize(large_star(halfway.keep(_small_star(edges))))
     return edges
 
 
@@ -32,14 +32,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rows.select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Hang each node below its parent's smallest parent, where there is one."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
     rows = salted_join(edges, above, ["parent"], spread_by="node", how="left")
     return rows.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
-def _all_stars(edges: DataFrame) -> bool:
+def all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
     unsettled = (F.max("is_child") == 1) & (F.count("*") > 1)

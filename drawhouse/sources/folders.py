@@ -13,6 +13,11 @@ class Folder:
         self._root = self._jvm.org.apache.hadoop.fs.Path(uri)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's URI in full, with its file system and an absolute path."""
+        return self._fs.makeQualified(self._root).toString()
+
     def _path(self, name: str):
         return self._root.suffix(f"/{name}")
 
@@ -44,11 +49,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file that readers see whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         pending = f"{name}.{uuid4().hex}.pending"
         stream = self._fs.create(self._path(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(pending, name)
@@ -72,7 +81,7 @@ class TemporaryFolder:
         self._fs, self._path = fs, path
         fs.mkdirs(path)
         fs.deleteOnExit(path)
-        self.uri: str = path.toString()
+        self.uri: str = fs.makeQualified(path).toString()
 
     def remove(self) -> None:
         """Remove the folder ahead of the application's end."""
