@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from drawhouse.sources.scratch import materialize, new_folder
 
 _MESSAGES = "owner int, code binary, sender int"
 _ANSWERS = "owner int, content binary, address string"
+_REMEMBERED_OWNERS = 64
 
 
 def exact_duplicate_groups(
@@ -89,8 +91,7 @@ class Exchange:
         exchange = cls(new_folder(spark, "fingerprints"), owners, span)
 
         sent, mail = f"{exchange.folder}/sent", f"{exchange.folder}/mail"
-        outgoing = rows.select(F.spark_partition_id(), exchange._fingerprint(text))
-        messages = outgoing.toDF("sender", "fingerprint").mapInArrow(exchange._send, _MESSAGES)
+        messages = rows.select(exchange._fingerprint(text)).mapInArrow(exchange._send, _MESSAGES)
         messages.write.parquet(sent, partitionBy="sender")
         by_owner = spark.read.schema(_MESSAGES).parquet(sent).groupBy("owner")
         answers = by_owner.applyInArrow(_answer, _ANSWERS).repartition("address")
@@ -101,11 +102,11 @@ class Exchange:
         """Whether a text's fingerprint was sent more than once."""
 
         @F.arrow_udf("boolean")
-        def suspects(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            bitmaps, repeats = lru_cache(1)(self._bitmaps), lru_cache(64)(self._repeats)
-            for senders, fingerprints in batches:
+        def suspects(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            sent, repeated = self._bitmaps(TaskContext.get().partitionId())
+            repeats = lru_cache(_REMEMBERED_OWNERS)(self._repeats)
+            for fingerprints in batches:
                 asked = fingerprints.to_numpy()
-                sent, repeated = bitmaps(senders[0].as_py())
                 at = np.searchsorted(sent, asked)
                 answers, strayed = repeated[at], sent[at] != asked
                 for owner in np.unique(asked[strayed] // self.span).tolist():
@@ -113,25 +114,24 @@ class Exchange:
                     answers[owned] = np.isin(asked[owned], repeats(owner))
                 yield pa.array(answers)
 
-        return suspects(F.spark_partition_id(), self._fingerprint(text))
+        return suspects(self._fingerprint(text))
 
     def _fingerprint(self, text: Column) -> Column:
         return F.pmod(F.xxhash64(text), F.lit(self.owners * self.span))
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A partition's message to each owner. Two copies of a value say as much as a million."""
-        batches = [batch for batch in batches if len(batch)]
-        if not batches:
+        fingerprints = [batch[0].to_numpy() for batch in batches if len(batch)]
+        if not fingerprints:
             return
-        fingerprints = np.concatenate([batch["fingerprint"].to_numpy() for batch in batches])
-        values, counts = np.unique(fingerprints, return_counts=True)
+        values, counts = np.unique(np.concatenate(fingerprints), return_counts=True)
         values = np.repeat(values, np.minimum(counts, 2))
         owners, starts = np.unique(values // self.span, return_index=True)
         yield pa.record_batch(
             {
                 "owner": owners.astype(np.int32),
                 "code": [golomb.encode(part % self.span) for part in np.split(values, starts[1:])],
-                "sender": pa.repeat(batches[0]["sender"][0], len(owners)),
+                "sender": np.full(len(owners), TaskContext.get().partitionId(), np.int32),
             }
         )
 
@@ -162,7 +162,8 @@ class Exchange:
 def _answer(messages: pa.Table) -> pa.Table:
     """An owner's bitmap for each sender, and its own list of the repeated fingerprints."""
     received = [golomb.decode(code) for code in messages["code"].to_pylist()]
-    values, _, at, counts = np.unique_all(np.concatenate(received))
+    together = np.concatenate(received)
+    values, at, counts = np.unique(together, return_inverse=True, return_counts=True)
     flags = np.split(counts[at] > 1, np.cumsum([len(part) for part in received])[:-1])
     owner = messages["owner"][0]
     addresses = [f"sender-{sender}" for sender in messages["sender"].to_pylist()]
