@@ -4,6 +4,7 @@ The model learns from earlier days whose outcome is known by the cut-off: who ha
 then, what they had done so far, and whether they bought again.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -30,26 +31,34 @@ FEATURES = (
     "login_days_ever",
 )
 
-_TRAINING_SNAPSHOTS = 5
 _REGULARISATION = 1e-3
 
+_log = logging.getLogger(__name__)
 
-def churn_scores(star: Star, cut_off: date, horizon_days: int = 90) -> DataFrame:
+
+def churn_scores(
+    star: Star, cut_off: date, horizon_days: int = 90, training_snapshots: int = 5
+) -> DataFrame:
     """Score everyone who bought in the ``horizon_days`` before the cut-off.
 
     ``score`` is the chance of no booking in as many days after it, and uses nothing from the
-    cut-off on. ``churned`` is what the data shows happened. While the history is too short to have
-    seen both outcomes, the score is the part of the horizon that has passed without a booking.
+    cut-off on. ``churned`` is what the data shows happened.
+
+    The labelled rows are all recent buyers on ``training_snapshots`` earlier days, which lie half a
+    horizon apart. If they show fewer than two outcomes, nothing tells buyers apart yet: everyone
+    then gets the smoothed churn rate of those rows, and a warning is logged.
     """
     now, horizon = midnight(cut_off), horizon_days * DAY
-    earlier = [now - horizon - n * (horizon_days // 2) * DAY for n in range(_TRAINING_SNAPSHOTS)]
+    earlier = [now - horizon - n * (horizon_days // 2) * DAY for n in range(training_snapshots)]
     buyers = materialize(snapshots(star, sorted({now, *earlier}), horizon_days))
     past, present = buyers.where(F.col("as_of") < now), buyers.where(F.col("as_of") == now)
 
-    if past.select("churned").distinct().count() == 2:
+    examples, churners = past.agg(F.count("*"), F.count_if("churned")).first()
+    if 0 < churners < examples:
         scored = train(past).transform(present)
     else:
-        scored = present.withColumn("score", (now - F.col("last_booking")) / horizon)
+        _log.warning("%d of %d past buyers churned, so only a rate is learned", churners, examples)
+        scored = present.withColumn("score", F.lit((churners + 1) / (examples + 2)))
     return scored.select("customernumber", "last_booking", "churned", "score")
 
 

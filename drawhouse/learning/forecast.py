@@ -1,12 +1,12 @@
-"""Daily billing per website, forecast as its own trend times the week's shared rhythm.
+"""Daily billing per website, forecast as a trend times a weekly rhythm.
 
-Draws fall on the same weekdays everywhere, so the rhythm is learned from all websites together.
-The trends are weighted least-squares lines, all fitted by one aggregate.
+Draws fall on the same weekdays everywhere, so each website's rhythm is drawn towards that of all
+websites together. The trends are weighted least-squares lines, all fitted by one aggregate.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import utc_date
@@ -17,13 +17,15 @@ from drawhouse.sources.scratch import materialize
 _HALF_LIFE_DAYS = 112
 _FEWEST_DAYS = 28
 _FAINTEST_WEEKDAY = 0.01
+# A website's own rhythm counts as much as the shared one once it has sold on this many recent days.
+_PRIOR_DAYS = 28
 
 
 def forecast_billing(star: Star, start: date, days: int = 28) -> DataFrame:
     """Each website's ``forecast_bill`` for the days from ``start``, beside its ``actual_bill``.
 
-    Only earlier bookings shape the forecast. A website that sells nothing on most days is forecast
-    to sell nothing, as that is its typical day.
+    Only earlier bookings shape the forecast. It is the expected bill, so a website that sells
+    rarely gets a small amount for every day.
     """
     daily = (
         star.dated("bookings")
@@ -32,53 +34,73 @@ def forecast_billing(star: Star, start: date, days: int = 28) -> DataFrame:
     )
     daily = materialize(daily.where(F.col("day") < days))
     history = daily.where("day < 0").withColumn("bill", F.col("bill").cast("double"))
-    rhythm = _weekly_rhythm(history)
 
     level = F.col("mean_level") + F.col("slope") * (F.col("day") - F.col("mean_day"))
-    is_busy = F.col("selling_days") >= 0.5
     return (
-        _trends(history, rhythm)
+        _models(history, _shared_rhythm(history))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily, ["website", "day"], "left")
         .select(
             "website",
             F.date_add(F.lit(start), "day").alias("forecast_date"),
             F.coalesce("bill", F.lit(0)).alias("actual_bill"),
-            F.when(is_busy & (level > 0), level * rhythm).otherwise(0.0).alias("forecast_bill"),
+            (F.greatest(level, F.lit(0.0)) * F.get("rhythm", _weekday())).alias("forecast_bill"),
         )
     )
 
 
-def _weekly_rhythm(history: DataFrame) -> Column:
+def _shared_rhythm(history: DataFrame) -> Column:
     """For the column ``day``, how its weekday's billing compares with an average day's."""
-    weekday = F.pmod("day", F.lit(7))
-    totals = history.groupBy(weekday).agg(F.sum("bill"), F.min("day")).collect()
+    totals = history.groupBy(_weekday()).agg(F.sum("bill"), F.min("day")).collect()
     first_day = min((first for _, _, first in totals), default=0)
     means = [0.0] * 7
     for index, bill, _ in totals:
         means[index] = max(bill, 0.0) / len(range(index - 7, first_day - 1, -7))
     average = sum(means) / 7
     factors = [max(mean / average, _FAINTEST_WEEKDAY) if average else 1.0 for mean in means]
-    return F.get(F.lit(factors), weekday)
+    return F.get(F.lit(factors), _weekday())
 
 
-def _trends(history: DataFrame, rhythm: Column) -> DataFrame:
-    """Each website's line through its days since opening, of which recent ones count most."""
+def _models(history: DataFrame, shared: Column) -> DataFrame:
+    """Each website's ``rhythm`` by weekday and its line, from its days since opening.
+
+    Recent days count most. The fewer days a website has sold on, the closer its rhythm stays to the
+    ``shared`` one, and its line to a level one.
+    """
     opening = F.least(F.min("day"), F.lit(-_FEWEST_DAYS))
     calendar = history.groupBy("website").agg(F.sequence(opening, F.lit(-1)).alias("days"))
     days = calendar.select("website", F.explode("days").alias("day"))
     days = days.join(history, ["website", "day"], "left").fillna(0.0, ["bill"])
 
-    day, level = F.col("day").cast("double"), F.col("bill") / rhythm
-    weight = F.pow(2.0, day / _HALF_LIFE_DAYS) * rhythm
+    day, sales = F.col("day").cast("double"), F.greatest("bill", F.lit(0.0))
+    recency = F.pow(2.0, day / _HALF_LIFE_DAYS)
+    website, weekday = Window.partitionBy("website"), Window.partitionBy("website", _weekday())
+
+    def usual_sales(among: WindowSpec) -> Column:
+        return F.sum(recency * sales).over(among) / F.sum(recency).over(among)
+
+    selling_days = F.sum(F.when(sales > 0, recency).otherwise(0.0)).over(website)
+    own = F.coalesce(F.try_divide(usual_sales(weekday), usual_sales(website)), shared)
+    days = days.withColumn(
+        "trust", selling_days / (selling_days + _PRIOR_DAYS)
+    ).withColumn("own", own)
+    blend = F.col("trust") * F.col("own") + (1 - F.col("trust")) * shared
+    days = days.withColumn("factor", blend)
+
+    level, weight = F.col("bill") / F.col("factor"), recency * F.col("factor")
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
     covariance = mean(day * level) - mean(day) * mean(level)
+    factors = (F.max(F.when(_weekday() == index, F.col("factor"))) for index in range(7))
     return days.groupBy("website").agg(
+        F.array(*factors).alias("rhythm"),
         mean(day).alias("mean_day"),
         mean(level).alias("mean_level"),
-        (covariance / (mean(day * day) - mean(day) * mean(day))).alias("slope"),
-        mean((level > 0).cast("int")).alias("selling_days"),
+        (F.max("trust") * covariance / (mean(day * day) - mean(day) * mean(day))).alias("slope"),
     )
+
+
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(7))

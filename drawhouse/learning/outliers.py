@@ -44,12 +44,13 @@ def behaviour(star: Star) -> DataFrame:
             F.count("*").alias("events"),
         )
         .withColumn("nth_day", F.dense_rank().over(by_day))
+        .withColumn("events_that_day", F.sum("events").over(by_day.rangeBetween(0, 0)))
     )
     return days.groupBy("customernumber").agg(
         *(F.sum(name).alias(name) for name in counts),
         total("amount").alias("total_bill"),
         F.max("nth_day").alias("active_days"),
-        F.max("events").alias("busiest_day"),
+        F.max("events_that_day").alias("busiest_day"),
         F.count_distinct("website").alias("websites"),
     )
 

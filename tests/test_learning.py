@@ -1,6 +1,6 @@
 """Models beat a simple rule on data they haven't seen, and cope with too little to learn from."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from drawhouse.functions.calendar import midnight
 from drawhouse.learning import jobs
 from drawhouse.learning.churn import churn_scores
 from drawhouse.learning.forecast import forecast_billing
-from drawhouse.learning.outliers import unusual_accounts
+from drawhouse.learning.outliers import TRAITS, behaviour, unusual_accounts
 from drawhouse.learning.recommendations import recommend
 from drawhouse.learning.segments import HABITS, segments
 from drawhouse.model.staging import Staged
@@ -105,6 +105,32 @@ def test_the_forecast_is_closer_than_the_mean_of_the_last_four_weeks(spark, data
         assert error < baseline * (1 if days.bookings.sum() >= 5000 else 1.2)
 
 
+def test_a_website_that_sells_only_on_draw_days_is_forecast_to_sell_on_them(feeds):
+    days = [jobs.FORECAST_START - timedelta(ago) for ago in range(1, 365)]
+    sales = [(day, "daily") for day in days] + [
+        (it, "draws") for it in days if it.weekday() in (2, 5)
+    ]
+    raw = feeds(
+        lottery_purchases=[
+            ticket(f"{site}{day}", f"{day} 12:00:00", site=site, amountincents="100000")
+            for day, site in sales
+        ]
+    )
+    forecast = forecast_billing(FeedStar(Staged(raw)), jobs.FORECAST_START)
+    bills = dict(rows_of(forecast.where("website = 'draws'"), "forecast_date", "forecast_bill"))
+    assert sum(bills.values()) == pytest.approx(8000, rel=0.05)
+    assert all(bill > 700 if day.weekday() in (2, 5) else bill < 100 for day, bill in bills.items())
+
+
+def test_a_history_with_one_outcome_gives_its_smoothed_churn_rate(feeds, caplog):
+    months = [f"2019-{month:02d}-10 12:00:00" for month in range(6, 12)]
+    star = FeedStar(Staged(feeds(lottery_purchases=[ticket(time, time) for time in months])))
+    for snapshots, rate in [(1, 1 / 3), (2, 1 / 4)]:
+        scores = churn_scores(star, jobs.CUT_OFF, training_snapshots=snapshots)
+        assert rows_of(scores, "customernumber", "score") == [(1, rate)]
+    assert "only a rate is learned" in caplog.text
+
+
 def test_segments_are_settled_and_tighter_than_bands_of_billing(spark, data_dir):
     found = jobs.customer_segments(spark, data_dir).toPandas()
     habits = """
@@ -155,6 +181,27 @@ def test_every_account_gets_a_place_by_its_score(spark, data_dir):
     assert ranked.score.is_monotonic_decreasing and ranked.notna().all(axis=None)
 
 
+def test_the_traits_of_an_account_on_several_websites_as_worked_by_hand(feeds):
+    sites = ("north", "south", "west")
+    visits = [login(f"2019-03-05 0{hour}:00:00", site=site) for site in sites for hour in (4, 5)]
+    raw = feeds(
+        customer_registrations=[registration("2019-03-01 09:00:00")],
+        customer_logins=[*visits, *visits, login("2019-03-07 23:00:00")],
+        lottery_purchases=[ticket("1"), ticket("2", "2019-03-07 01:00:00", site="east")],
+    )
+    (traits,) = behaviour(FeedStar(Staged(raw))).select(*TRAITS).collect()
+    assert traits.asDict() == {
+        "registrations": 1,
+        "logins": 7,
+        "bookings": 2,
+        "night_events": 4,
+        "total_bill": 5,
+        "active_days": 3,
+        "busiest_day": 7,
+        "websites": 4,
+    }
+
+
 def test_a_robot_stands_out_more_than_a_keen_player(feeds):
     # All accounts are made up: people buy a ticket after each evening login, the robot never does.
     days = {str(number): 1 + number % 20 for number in range(100)} | {"500": 28}
