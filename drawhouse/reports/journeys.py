@@ -42,8 +42,9 @@ def login_before_booking(star: Star) -> DataFrame:
 
 def website_moves(star: Star) -> DataFrame:
     """How often a login on one website is followed by one on another, or on the same again."""
+    logins = materialize(star.dated("logins"))
     moves = (
-        sequences.with_neighbours(star.dated("logins"), ["customernumber"], ["website"])
+        sequences.with_neighbours(logins, ["customernumber"], ["website"])
         .where(F.isnotnull("previous"))
         .groupBy(
             F.col("previous.website").alias("from_website"), F.col("website").alias("to_website")

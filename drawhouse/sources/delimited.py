@@ -26,29 +26,23 @@ def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines", schema)
 
 
-def read_lines(spark: SparkSession, folder: str, file_pattern: str = "*") -> DataFrame:
-    """The lines of all matching files in and below a folder.
+def read_feed_files(spark: SparkSession, folder: str, load_date: date) -> Feeds:
+    """The four feeds, as ``parse_feed`` reads them, from the files in and below a folder.
 
-    A large file is read in many pieces at once, so ``line_no`` is not a count but a value that
-    sorts in file order. The lines are written out once, which fixes those values.
+    Each feed's files are scanned for their headers, then parsed and written out once.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_pattern)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    lines = reader.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_path", metadata={}),
-        place.alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
-    return materialize(lines)
-
-
-def read_feed_files(spark: SparkSession, folder: str, load_date: date) -> Feeds:
-    """The four feeds, parsed once from the files in and below a folder delivered on a day."""
-    lines = read_lines(spark, folder, "{" + ",".join(feed.file_pattern for feed in FEEDS) + "}")
 
     def read(feed: Feed) -> DataFrame:
-        rows = parse_feed(lines, feed)
-        return materialize(rows.select(*feed.columns, F.lit(load_date).alias("load_date")))
+        # Two scans needn't give a line the same number, so the header is known by its text. Any
+        # further line of a file that reads like it is data.
+        lines = _with_layout(_scan_lines(spark, folder, feed.file_pattern), feed)
+        header_of = F.when(F.col("line_text") == F.col("header_text"), F.col("file_path"))
+        parsed = materialize(lines.select(*_values(feed), header_of.alias("header_of")))
+        alike = parsed.where("header_of IS NOT NULL")
+        rows, repeats = parsed.where("header_of IS NULL"), alike.exceptAll(alike.distinct())
+        if not repeats.isEmpty():
+            rows = rows.union(materialize(repeats))
+        return rows.select(*feed.columns, F.lit(load_date).alias("load_date"))
 
     return Feeds(dict(zip(FEEDS, side_by_side(spark, read, FEEDS))).get)
 
@@ -59,17 +53,8 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     Empty fields, and columns that a header or a short line lacks, are null. Surplus fields are
     ignored. No line is dropped for being faulty.
     """
-    lines = lines.where(_is_file_of(feed) & ~_is_blank())
-    places = [F.array_position("names", name).cast("int").alias(name) for name in feed.columns]
-    layouts = materialize(_headers(lines).select("file_path", "header_no", *places))
-    data = (
-        Lookup(layouts)
-        .join(lines, ["file_path"], spread_by="line_no")
-        .where(F.col("line_no") != F.col("header_no"))
-        .withColumn("fields", _fields())
-    )
-    values = (F.nullif(F.get("fields", F.col(name) - 1), F.lit("")) for name in feed.columns)
-    return data.select("file_path", *(value.alias(n) for value, n in zip(values, feed.columns)))
+    data = _with_layout(lines, feed).where(F.col("line_no") != F.col("header_no"))
+    return data.select("file_path", *_values(feed))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -122,10 +107,43 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
         .text(folder)
     )
     files = Folder(lines.sparkSession, folder)
-    for part in files.find("source=*/piece=*/name=*/part-*"):
+
+    def rename(part: str) -> None:
         parent = part.rpartition("/")[0]
         files.rename(part, f"{parent}/{parent.partition('/name=')[2]}")
 
+    list(side_by_side(lines.sparkSession, rename, files.find("source=*/piece=*/name=*/part-*")))
+
+
+def _scan_lines(spark: SparkSession, folder: str, file_pattern: str) -> DataFrame:
+    """The lines of all matching files in and below a folder.
+
+    A large file is read in many pieces at once, so ``line_no`` is not a count but a value that
+    sorts in file order.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_pattern)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return reader.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_path", metadata={}),
+        place.alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _with_layout(lines: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's filled lines with their ``fields``, their file's header and its columns' places."""
+    lines = lines.where(_is_file_of(feed) & ~_is_blank())
+    places = [F.array_position("names", name).cast("int").alias(name) for name in feed.columns]
+    header = ["file_path", "header_no", F.col("line_text").alias("header_text")]
+    layouts = Lookup(materialize(_headers(lines).select(*header, *places)))
+    return layouts.join(lines, ["file_path"], spread_by="line_text").withColumn("fields", _fields())
+
+
+def _values(feed: Feed) -> list[Column]:
+    return [
+        F.nullif(F.get("fields", F.col(name) - 1), F.lit("")).alias(name) for name in feed.columns
+    ]
+
 
 def _file_name() -> Column:
     return F.substring_index("file_path", "/", -1)

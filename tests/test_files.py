@@ -1,6 +1,6 @@
 """Reading real delimited files, as suppliers write them."""
 
-from drawhouse.sources.delimited import parse_feed, read_feed_files, read_lines, restore_files
+from drawhouse.sources.delimited import read_feed_files, restore_files
 from drawhouse.sources.feeds import INSTANT, LOGINS, LOTTERY, REGISTRATIONS
 from tests.support import NEXT_DAY, frame_of, rows_of
 
@@ -28,12 +28,18 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     assert raw[LOGINS].isEmpty() and raw[INSTANT].isEmpty()
 
 
+def test_a_line_that_repeats_the_header_is_data(spark, tmp_path):
+    (tmp_path / "customerlogins.csv").write_text("site\nnorth\nsite\nsite\n")
+    logins = read_feed_files(spark, str(tmp_path), NEXT_DAY)[LOGINS]
+    assert rows_of(logins, "site") == [("north",), ("site",), ("site",)]
+
+
 def test_a_file_that_many_tasks_read_has_only_one_header(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     numbers = [str(number) for number in range(600)]
     lines = [" " * 1500, "customernumber;site", *(f"{number};north" for number in numbers)]
     (tmp_path / "customerlogins.csv").write_text("\n".join(lines))
-    rows = parse_feed(read_lines(spark, str(tmp_path)), LOGINS)
+    rows = read_feed_files(spark, str(tmp_path), NEXT_DAY)[LOGINS]
     assert rows_of(rows, "customernumber", "site") == sorted((n, "north") for n in numbers)
 
 
@@ -44,5 +50,5 @@ def test_a_long_archived_file_is_restored_in_pieces_that_hold_the_same_rows(spar
 
     restore_files(lines, str(tmp_path / "files"), lines_per_file=10)
     assert len(list(tmp_path.rglob("customerlogins.csv"))) == 3
-    restored = parse_feed(read_lines(spark, str(tmp_path / "files")), LOGINS)
+    restored = read_feed_files(spark, str(tmp_path / "files"), NEXT_DAY)[LOGINS]
     assert rows_of(restored, *LOGINS.columns) == sorted((None, "north", str(n)) for n in range(25))
