@@ -4,6 +4,7 @@ They are derived from day numbers rather than timestamps, so they come out the s
 session time zone. Each function reads the column ``timestamp`` unless told otherwise.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -52,10 +53,15 @@ def year_month() -> Column:
 
 
 def period_of(day: Column) -> Column:
-    """A day's month as a number such as 201803, the unit in which tables are partitioned."""
+    """A day's month as a number such as 201803."""
     return F.year(day) * 100 + F.month(day)
 
 
+def day_number(day: Column) -> Column:
+    """A day as a number such as 20180331."""
+    return period_of(day) * 100 + F.dayofmonth(day)
+
+
 def midnight(day: date) -> int:
     """The epoch second at which a UTC day begins."""
     return (day - date(1970, 1, 1)).days * DAY
@@ -63,8 +69,28 @@ def midnight(day: date) -> int:
 
 def age_on(day: Column, birth: Column) -> Column:
     """Completed years on a day; null before the birth. A leap day birthday moves to 1 March."""
+    return F.when(birth <= day, F.floor((day_number(day) - day_number(birth)) / 10000).cast("int"))
+
+
+@dataclass(frozen=True)
+class EventDays:
+    """The UTC days from ``first`` to ``last``, both included; ``None`` is open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def condition(self, epoch: str = "timestamp") -> Column:
+        """Whether a time falls on one of these days."""
+        from_first = F.col(epoch) >= midnight(self.first) if self.first else F.lit(True)
+        return from_first & (F.col(epoch) < midnight(self.last) + DAY) if self.last else from_first
+
+    def touches(self, period: int) -> bool:
+        """Whether a stored month (``yyyymm``) or day (``yyyymmdd``) may hold one of these days."""
+        form = "%Y%m%d" if is_day(period) else "%Y%m"
+        too_early = self.first and period < int(self.first.strftime(form))
+        return not (too_early or self.last and period > int(self.last.strftime(form)))
 
-    def as_number(value: Column) -> Column:
-        return period_of(value) * 100 + F.dayofmonth(value)
 
-    return F.when(birth <= day, F.floor((as_number(day) - as_number(birth)) / 10000).cast("int"))
+def is_day(period: int) -> bool:
+    """Whether a period's number names a day and not a month."""
+    return period > 9999_12

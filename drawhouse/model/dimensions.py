@@ -75,16 +75,16 @@ def tickets(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["id"], ["timestamp", "amount", "fee", "winnings"])
 
 
-def website_names(raw: Feeds, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The distinct site texts of the feeds, exactly as written."""
-    names = stack(raw[feed].select(F.col(feed.site_column).alias("name")) for feed in feeds)
+def website_names(rows: Feeds, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The distinct site texts of raw or staged feeds, exactly as written."""
+    names = stack(rows[feed].select(F.col(feed.site_column).alias("name")) for feed in feeds)
     return names.where(F.col("name").isNotNull()).distinct()
 
 
-def product_names(raw: Feeds) -> DataFrame:
+def product_names(rows: Feeds) -> DataFrame:
     """The distinct games in lower case with their type; a game of both feeds is a lottery game."""
     games = stack(
-        raw[feed].select(feed.game_column, F.lit(feed is LOTTERY)).toDF("game", "drawn")
+        rows[feed].select(feed.game_column, F.lit(feed is LOTTERY)).toDF("game", "drawn")
         for feed in PURCHASE_FEEDS
     )
     return (

@@ -45,7 +45,7 @@ def bookings(claimed: DataFrame) -> DataFrame:
     Tickets of different sources can have ids that read the same. They remain separate bookings
     unless customer, website and time agree as well.
     """
-    return _settle(claimed).drop(*BOOKING_ORIGIN)
+    return settle(claimed).drop(*BOOKING_ORIGIN)
 
 
 def rebook(stored: DataFrame, claimed: DataFrame) -> DataFrame:
@@ -55,10 +55,11 @@ def rebook(stored: DataFrame, claimed: DataFrame) -> DataFrame:
     takes its ticket away, the best of those becomes a booking, as in a load of all rows at once.
     """
     hidden = stored.select(*BOOKING_KEY, F.inline("hidden_claims"))
-    return _settle(stack([claimed, stored.select(*claimed.columns), hidden]))
+    return settle(stack([claimed, stored.select(*claimed.columns), hidden]))
 
 
-def _settle(claimed: DataFrame) -> DataFrame:
+def settle(claimed: DataFrame) -> DataFrame:
+    """The ``bookings`` as they are stored, with what ``rebook`` needs to know about them."""
     per_source = first_per_key(
         claimed,
         ["ticket_id", "ticket_source"],

@@ -3,6 +3,7 @@
 Columns that staging doesn't know pass through, so a caller can carry its own along.
 """
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,9 @@ from drawhouse.functions import parsing
 from drawhouse.functions.money import MONEY
 from drawhouse.operators.rows import stack
 from drawhouse.rules import DEFAULT_RULES, Rules
-from drawhouse.sources.feeds import INSTANT, LOTTERY, PURCHASE_FEEDS, Feed, Feeds
+from drawhouse.session import side_by_side
+from drawhouse.sources.feeds import FEEDS, INSTANT, LOTTERY, PURCHASE_FEEDS, Feed, Feeds
+from drawhouse.sources.scratch import Scratch
 
 PURCHASE_COLUMNS = (
     "feed",
@@ -37,11 +40,24 @@ PURCHASE_COLUMNS = (
 class Staged(Feeds):
     """The staged feeds, along with the raw feeds and the rules that they were made from."""
 
-    def __init__(self, raw: Feeds, rules: Rules = DEFAULT_RULES):
-        super().__init__(lambda feed: stage(feed, raw[feed], rules))
+    def __init__(
+        self, raw: Feeds, rules: Rules = DEFAULT_RULES, stored: Mapping[
+            Feed, DataFrame
+        ] | None = None
+    ):
+        super().__init__(stored.get if stored else lambda feed: stage(feed, raw[feed], rules))
         self.raw = raw
         self.rules = rules
 
+    def kept_in(self, scratch: Scratch) -> "Staged":
+        """The same feeds, read and parsed once however many tables are then built from them."""
+
+        def keep(feed: Feed) -> DataFrame:
+            return scratch.keep(self[feed].drop("datetime"))
+
+        kept = side_by_side(scratch.spark, keep, FEEDS)
+        return Staged(self.raw, self.rules, dict(zip(FEEDS, kept)))
+
     @cached_property
     def purchases(self) -> DataFrame:
         """The rows of both purchase feeds in the shape of ``as_purchases``."""

@@ -5,12 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawhouse.functions.calendar import EventDays
 from drawhouse.model import dimensions, facts
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import FACTS, Warehouse
 from drawhouse.operators.joins import Lookup
 from drawhouse.operators.rows import stack
-from drawhouse.rules import DEFAULT_RULES, Rules
+from drawhouse.rules import Rules
 from drawhouse.sources.feeds import LOGINS, REGISTRATIONS, read_feeds
 
 
@@ -92,14 +93,15 @@ class FeedStar(Star):
 
 
 class StoredStar(Star):
-    """The star read from a loaded warehouse alone."""
+    """The star read from a loaded warehouse alone, with only the facts of some days if given."""
 
-    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
+    def __init__(self, warehouse: Warehouse, days: EventDays = EventDays()):
         self.warehouse = warehouse
-        self.rules = rules
+        self.rules = warehouse.rules
+        self.days = days
 
     def fact(self, name: str, repeats: bool = False) -> DataFrame:
-        return self.warehouse.named_fact(name).drop("id", "website_id", "product_id")
+        return self.warehouse.named_fact(name, self.days).drop("id", "website_id", "product_id")
 
     def customers(self) -> DataFrame:
         return self.warehouse.table("customers").withColumnRenamed("id", "customernumber")
@@ -119,3 +121,11 @@ def read_staged(spark: SparkSession, data_dir: str) -> Staged:
 def read_star(spark: SparkSession, data_dir: str) -> FeedStar:
     """The star of the feed tables in a folder."""
     return FeedStar(read_staged(spark, data_dir))
+
+
+StarSource = str | Star
+
+
+def star_of(spark: SparkSession, source: StarSource) -> Star:
+    """The star that a job is given, or that of the folder of feed tables that it is given."""
+    return source if isinstance(source, Star) else read_star(spark, source)

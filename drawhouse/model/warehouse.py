@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawhouse.functions.calendar import EventDays
 from drawhouse.functions.money import MONEY, total
 from drawhouse.model.dimensions import CUSTOMER_DETAILS, CUSTOMER_REQUIRES
 from drawhouse.model.facts import BOOKING_ORIGIN
@@ -19,17 +20,23 @@ CUSTOMERS = Table(
     {"id": "bigint", **dict.fromkeys(CUSTOMER_DETAILS, "string")},
     key=["id"],
     required=CUSTOMER_REQUIRES,
+    not_null=["id"],
     bookkeeping={"timestamp": "bigint"},
     dated_by="timestamp",
 )
 WEBSITES = Table(
-    "websites", {"id": "bigint", "name": "string"}, key=["name"], required=["id", "name"]
+    "websites",
+    {"id": "bigint", "name": "string"},
+    key=["name"],
+    required=["id", "name"],
+    not_null=["id"],
 )
 TICKETS = Table(
     "tickets",
     {"id": "string", "amount": MONEY, "fee": MONEY, "winnings": MONEY},
     key=["id"],
     required=["id", "amount", "fee"],
+    not_null=["id"],
     bookkeeping={"timestamp": "bigint"},
     dated_by="timestamp",
 )
@@ -38,6 +45,7 @@ PRODUCTS = Table(
     {"id": "bigint", "name": "string", "type": "string"},
     key=["name"],
     required=["id", "name", "type"],
+    not_null=["id"],
 )
 
 _TIME_COLUMNS = {
@@ -46,7 +54,12 @@ _TIME_COLUMNS = {
     "weekday": "string",
 }
 TIMES = Table(
-    "times", _TIME_COLUMNS, key=["timestamp"], required=list(_TIME_COLUMNS), dated_by="timestamp"
+    "times",
+    _TIME_COLUMNS,
+    key=["timestamp"],
+    required=list(_TIME_COLUMNS),
+    not_null=["timestamp"],
+    dated_by="timestamp",
 )
 
 _EVENT_KEY = ["customernumber", "website_id", "timestamp"]
@@ -60,6 +73,7 @@ def _event_fact(name: str) -> Table:
         _EVENT_COLUMNS,
         key=_EVENT_KEY,
         required=list(_EVENT_COLUMNS),
+        not_null=list(_EVENT_COLUMNS),
         refers_to=_EVENT_TARGETS,
         serial="id",
         dated_by="timestamp",
@@ -77,6 +91,7 @@ BOOKINGS = Table(
     },
     key=["ticket_id", *_EVENT_KEY],
     required=[*_EVENT_COLUMNS, "ticket_id", "product_id"],
+    not_null=[*_EVENT_COLUMNS, "ticket_id", "product_id"],
     refers_to={**_EVENT_TARGETS, "ticket_id": "tickets", "product_id": "products"},
     bookkeeping=BOOKING_ORIGIN,
     serial="id",
@@ -114,6 +129,11 @@ class Warehouse(TableStore):
         for note in ("deliveries", "finished", "rules"):
             self.notes.pop(note, None)
 
+    @property
+    def rules(self) -> Rules:
+        """The rules by which the tables were loaded."""
+        return Rules(**self.notes.get("rules", {}))
+
     def keep_to(self, rules: Rules) -> None:
         """Record the rules of the first load, and refuse to mix in rows read by other ones."""
         recorded = Rules(**self.notes.setdefault("rules", asdict(rules)))
@@ -128,9 +148,20 @@ class Warehouse(TableStore):
         """The stored products' names and ids."""
         return self._names("product", "products")
 
-    def named_fact(self, name: str) -> DataFrame:
+    def on_days(self, name: str, days: EventDays) -> DataFrame:
+        """The rows of a fact or of ``times`` on some days. No folder of other months is opened."""
+        periods = set(filter(days.touches, self.folders(name).values()))
+        return self.table(name, periods).where(days.condition())
+
+    def register_views(self, days: EventDays = EventDays()) -> None:
+        """Offer the tables to ``spark.sql``, with the facts and times limited to some days."""
+        for name in self.names():
+            rows = self.on_days(name, days) if name in (*FACTS, "times") else self.table(name)
+            rows.createOrReplaceTempView(name)
+
+    def named_fact(self, name: str, days: EventDays = EventDays()) -> DataFrame:
         """A fact table with the name of its website, and product if any, beside each id."""
-        rows = self.websites().add_names(self.table(name))
+        rows = self.websites().add_names(self.on_days(name, days))
         return self.products().add_names(rows) if "product_id" in rows.columns else rows
 
     def totals(self) -> DataFrame:

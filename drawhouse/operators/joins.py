@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.drawhouse.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+SIEVE_LIMIT_SETTING = "spark.drawhouse.sieveBytes"
+DEFAULT_SIEVE_LIMIT = 512 * 2**20
 
 _BYTES_PER_VALUE = 32
 _FEWEST_SALTS = 64
-_SIEVE_WORDS = 2**20
+_KEYS_PER_WORD = 2
+_WORDS_PER_BLOCK = 4096
 
 
 class Lookup:
@@ -49,13 +52,18 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def sieve(rows: DataFrame, keys: DataFrame, words: int = _SIEVE_WORDS) -> DataFrame:
+def sieve(rows: DataFrame, keys: DataFrame, words: int | None = None) -> DataFrame:
     """All rows that match one of ``keys`` and few of the others, without shuffling ``rows``.
 
-    This is a Bloom filter: each key sets three bits in one of a fixed number of 64-bit ``words``,
-    so the broadcast has that many rows at most. By default it holds back over nine in ten other
-    rows up to ten million keys. With more keys it lets more through, but never loses a match.
+    This is a Bloom filter: each key sets three bits in one of some 64-bit ``words``. By default
+    the keys are counted and get four bytes each, which holds back all but 1 in 400 other rows. The
+    broadcast never exceeds ``spark.drawhouse.sieveBytes``. At that setting's default it still holds
+    back 19 in 20 other rows with 500 million keys. However full it is, it never loses a match.
     """
+    spark = rows.sparkSession
+    if words is None:
+        limit = int(spark.conf.get(SIEVE_LIMIT_SETTING, str(DEFAULT_SIEVE_LIMIT)))
+        words = max(1, min(keys.count() // _KEYS_PER_WORD, limit // 8))
     types = dict(rows.dtypes)
     digest = F.xxhash64(*(F.col(name).cast(types[name]) for name in keys.columns))
     bits = " | ".join(f"shiftleft(1L, int(_digest >> {shift} & 63))" for shift in (40, 46, 52))
@@ -64,9 +72,15 @@ def sieve(rows: DataFrame, keys: DataFrame, words: int = _SIEVE_WORDS) -> DataFr
         spot = {"_word": F.pmod("_digest", words), "_bits": F.expr(bits)}
         return frame.withColumn("_digest", digest).withColumns(spot)
 
-    filled = placed(keys).groupBy("_word").agg(F.bit_or("_bits").alias("_filled"))
-    passed = placed(rows).join(F.broadcast(filled), "_word").where("_filled & _bits = _bits")
-    return passed.select(*rows.columns)
+    blank = spark.range(words).selectExpr("id AS _word", "0L AS _bits")
+    filled = placed(keys).select(*blank.columns).union(blank)
+    filled = filled.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    block = F.expr(f"_word div {_WORDS_PER_BLOCK}").alias("_block")
+    in_order = F.sort_array(F.collect_list(F.struct("_word", "_bits")))["_bits"]
+    blocks = filled.groupBy(block).agg(in_order.alias("_filled"))
+    probed = placed(rows).withColumn("_block", block).join(F.broadcast(blocks), "_block")
+    passes = f"_filled[int(_word % {_WORDS_PER_BLOCK})] & _bits = _bits"
+    return probed.where(passes).select(*rows.columns)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -11,9 +11,6 @@ from drawhouse.operators.joins import sieve
 from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import TableStore
 
-LARGE_TABLE_SETTING = "spark.drawhouse.largeTableBytes"
-DEFAULT_LARGE_TABLE = 2**30
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -28,8 +25,7 @@ def narrowed(store: TableStore, name: str, stored: DataFrame, keys: DataFrame) -
 
     A join that follows then shuffles about as much as a batch brings, not the table's history.
     """
-    large = store.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE))
-    return sieve(stored, keys) if store.size(name) >= int(large) else stored
+    return sieve(stored, keys) if store.is_large(name) else stored
 
 
 def unseen(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
@@ -87,7 +83,8 @@ def merge(
 
     # All of history is searched by its key columns only. Whole rows are fetched just for the few
     # keys that were found, and from the periods that hold them.
-    found = matching(stored(), keys.distinct())
+    wanted = scratch.keep(keys.distinct()) if store.is_large(name) else keys.distinct()
+    found = matching(stored(), wanted)
     found = scratch.keep(found.select(*keys.columns, table.period().alias("_period")))
     periods = {period for (period,) in found.select("_period").distinct().collect()}
     before = scratch.keep(matching(stored(periods), found.drop("_period")))

@@ -66,13 +66,20 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    failures_last: bool = False,
 ) -> Iterator[Result]:
     """Run ``work`` on all items at once and yield the results in the items' order.
 
-    Independent Spark jobs then fill the executors that the tail of another job leaves idle.
+    Independent Spark jobs then fill the executors that the tail of another job leaves idle. With
+    ``failures_last``, all results that there are come before the first error is raised.
     """
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         for future in futures:
-            yield future.result()
+            if not (failures_last and future.exception()):
+                yield future.result()
+        for future in futures:
+            future.result()

@@ -144,6 +144,15 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(lambda feed: read_table(spark, data_dir, feed.table, feed.schema))
 
 
+def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clerks' corrections. Each quotes a feed row, and its new form, as a list of fields."""
+    schema = (
+        "correction_id bigint, feed string, corrected_on date,"
+        " original array<string>, corrected array<string>"
+    )
+    return read_table(spark, data_dir, "feed_corrections", schema)
+
+
 def read_stored_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The website dimension as an earlier load left it."""
     return read_table(spark, data_dir, "stored_websites", "id bigint, name string")

@@ -35,11 +35,6 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern)) or ()
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The file name of the last match of a glob pattern, however many there are."""
-        found = self._fs.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(name))

@@ -33,7 +33,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str = "scratch"):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, shared_folder(spark)).new_temporary(f"drawhouse-{label}")
         self.uri = self._folder.uri
 
@@ -47,7 +47,7 @@ class Scratch:
         """Compute the rows once and return them without their lineage."""
         path = f"{self.uri}/{uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

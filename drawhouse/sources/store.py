@@ -4,9 +4,12 @@ Overwriting Parquet in place can't be undone when a job dies halfway, and can't
 replaces. So every write goes to a new folder, and a small numbered JSON record says which folders
 make up each table::
 
-    <root>/<table>/<write>/period=<yyyymm>/part-*.parquet
+    <root>/<table>/<write>/period=<yyyymm or yyyymmdd>/part-*.parquet
     <root>/_published/<number>.json
 
+A small table is written by month, to keep its files few. A large one is written by day, so that
+correcting a row rewrites no more than its day.
+
 Readers follow the latest record, so they see all changes of a job or none. Nothing is ever
 deleted here; ``unused_folders`` lists what a retention job may clear. One job writes at a time.
 """
@@ -20,9 +23,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawhouse.functions.calendar import period_of, utc_date
+from drawhouse.functions.calendar import day_number, period_of, utc_date
 from drawhouse.sources.folders import Folder
 
+LARGE_TABLE_SETTING = "spark.drawhouse.largeTableBytes"
+DEFAULT_LARGE_TABLE = 2**30
+
 _PERIOD = "period"
 
 _log = logging.getLogger(__name__)
@@ -32,6 +38,15 @@ class MissingTableError(LookupError):
     """A job needs a table that hasn't been created."""
 
 
+class RequiredColumnError(ValueError):
+    """A write was refused. ``nulls`` has the number of null values in each column at fault."""
+
+    def __init__(self, table: str, nulls: Mapping[str, int]):
+        faults = ", ".join(f"{column} ({rows} rows)" for column, rows in nulls.items())
+        super().__init__(f"nothing was written to {table}: it can't take nulls in {faults}")
+        self.table, self.nulls = table, dict(nulls)
+
+
 @dataclass(frozen=True)
 class Table:
     """The definition of a stored table.
@@ -39,9 +54,10 @@ class Table:
     Attributes:
         columns: SQL type by column name, in order.
         key: The columns that identify a row when deliveries are merged.
-        dated_by: A date or epoch column; the table is partitioned by its month.
+        dated_by: A date or epoch column; the table is partitioned by its month or day.
         serial: A column in which new rows get a unique number when they are written.
-        required: Columns that must not be null.
+        required: Columns that checks expect to be filled.
+        not_null: Columns in which a null makes the store refuse the whole write.
         refers_to: For each foreign key column, the table it points to.
         bookkeeping: Further columns that only later merges need.
     """
@@ -52,6 +68,7 @@ class Table:
     dated_by: str | None = None
     serial: str | None = None
     required: Sequence[str] = ()
+    not_null: Sequence[str] = ()
     refers_to: Mapping[str, str] = field(default_factory=dict)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
 
@@ -64,16 +81,16 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.bookkeeping}
 
-    def period(self) -> Column:
-        """The partition of a row, as ``yyyymm``; 0 if the row or the table has no date."""
+    def period(self, by_day: bool = True) -> Column:
+        """A row's day as ``yyyymmdd`` or its month as ``yyyymm``; 0 if it has no date."""
         if self.dated_by is None:
             return F.lit(0)
         is_date = self.stored_columns[self.dated_by] == "date"
         day = F.col(self.dated_by) if is_date else utc_date(self.dated_by)
-        return F.coalesce(period_of(day), F.lit(0))
+        return F.coalesce(day_number(day) if by_day else period_of(day), F.lit(0))
 
     def periods_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that rows fall into: at most one number per calendar month."""
+        """The days that rows fall on: at most one number per calendar day."""
         return {row[0] for row in rows.select(self.period()).distinct().collect()}
 
 
@@ -82,6 +99,7 @@ class _Contents:
     table: Table
     folders: Mapping[str, int] = field(default_factory=dict)
     next_serial: int = 0
+    written_bytes: int = 0
 
 
 class TableStore:
@@ -97,13 +115,18 @@ class TableStore:
         self.notes: dict = {}
         self._folder = Folder(spark, root)
         self._contents: dict[str, _Contents] = {}
-        self._latest = int((self._folder.last_name("_published/*.json") or "0").split(".")[0])
+        self._latest = 0
         self.refresh()
 
     def refresh(self, drafts: bool = False) -> None:
         """Forget unpublished changes and take up the latest published state, or latest draft."""
-        while self._folder.has(_record_name(self._latest + 1)):
-            self._latest += 1
+        # Records are numbered without gaps, so growing steps find the last one in few requests.
+        step = 1
+        while step:
+            if self._folder.has(_record_name(self._latest + step)):
+                self._latest, step = self._latest + step, step * 2
+            else:
+                step //= 2
         self._contents, self.notes = self._read_record(drafts)
 
     def publish(self, draft: bool = False) -> None:
@@ -130,38 +153,44 @@ class TableStore:
         """The folders that hold a table's rows, each with its period."""
         return self._of(name).folders
 
-    def size(self, name: str) -> int:
-        """The bytes that have been written to a table, those of replaced rows included."""
-        return self._folder.size(name) if self.folders(name) else 0
+    def is_large(self, name: str, more_bytes: int = 0) -> bool:
+        """Whether all that was written to a table, with ``more_bytes``, counts as large."""
+        large = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE)))
+        return self._of(name).written_bytes + more_bytes >= large
 
     def create(self, table: Table) -> None:
-        """Add an empty table, unless one of that name exists."""
-        self._contents.setdefault(table.name, _Contents(table))
+        """Add an empty table. An existing one keeps its rows, and must be laid out alike."""
+        contents = self._contents.get(table.name, _Contents(table))
+        stored = contents.table
+        if (stored.stored_columns, stored.dated_by) != (table.stored_columns, table.dated_by):
+            raise ValueError(f"{table.name} in {self.root} has another layout; rebuild it")
+        self._contents[table.name] = replace(contents, table=table)
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
         self._contents.pop(name, None)
 
     def read(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
-        """A table's rows with all stored columns, optionally only those of some periods."""
-        folders = self.folders(name)
-        chosen = [folder for folder in folders if periods is None or folders[folder] in periods]
+        """A table's rows with all stored columns, optionally from the folders of some periods.
+
+        Periods are months or days. A day that is stored by month brings its whole month along.
+        """
+        chosen = self.folders(name) if periods is None else _holding(self.folders(name), periods)
         return self._scan(self.definition(name), chosen)
 
     def table(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
         """A table as its users see it, without bookkeeping columns."""
         return self.read(name, periods).drop(*self.definition(name).bookkeeping)
 
-    def register_views(self) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` under their own names."""
-        for name in self.names():
-            self.table(name).createOrReplaceTempView(name)
-
     def write(self, name: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        """Add rows to a table, in place of what it holds for the periods in ``replacing``."""
+        """Add rows to a table, in place of what ``read`` gives for the periods in ``replacing``.
+
+        A null in a ``not_null`` column raises ``RequiredColumnError``, and changes nothing.
+        """
         contents = self._of(name)
         table, folder = contents.table, f"{name}/{uuid4().hex}"
-        writer = _arranged(rows, table, contents.next_serial).write
+        by_day = self.is_large(name, _input_bytes(rows))
+        writer = _arranged(rows, table, contents.next_serial, by_day).write
         if table.dated_by:
             writer.partitionBy(_PERIOD).parquet(f"{self.root}/{folder}")
             found = self._folder.find(f"{folder}/{_PERIOD}=*")
@@ -169,13 +198,16 @@ class TableStore:
         else:
             writer.parquet(f"{self.root}/{folder}")
             added = {folder: 0}
-        if table.serial:
-            highest = self._scan(table, added).agg(F.max(table.serial)).first()[0] or 0
-            contents = replace(contents, next_serial=max(contents.next_serial, highest + 1))
-        kept = {old: period for old, period in contents.folders.items() if period not in replacing}
-        self._contents[name] = replace(contents, folders={**kept, **added})
-        replaced = len(contents.folders) - len(kept)
-        _log.info("%s: %d partitions written, %d replaced", name, len(added), replaced)
+        highest_serial = self._inspect(table, added)
+        replaced = _holding(contents.folders, replacing)
+        kept = {old: period for old, period in contents.folders.items() if old not in replaced}
+        self._contents[name] = _Contents(
+            table,
+            {**kept, **added},
+            max(contents.next_serial, highest_serial + 1),
+            contents.written_bytes + self._folder.size(folder),
+        )
+        _log.info("%s: %d partitions written, %d replaced", name, len(added), len(replaced))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace all rows of a table. The new rows may be computed from the old ones."""
@@ -205,6 +237,17 @@ class TableStore:
             raise MissingTableError(f"there is no table {name!r} in {self.root}")
         return self._contents[name]
 
+    def _inspect(self, table: Table, folders: Collection[str]) -> int:
+        """Refuse written folders with forbidden nulls, or return their highest serial number."""
+        if not folders or not (table.serial or table.not_null):
+            return -1
+        highest = f"coalesce(max(`{table.serial}`), -1)" if table.serial else "-1"
+        nulls = (f"count_if(`{column}` IS NULL)" for column in table.not_null)
+        highest_serial, *counts = self._scan(table, folders).selectExpr(highest, *nulls).first()
+        if faults := {column: rows for column, rows in zip(table.not_null, counts) if rows}:
+            raise RequiredColumnError(table.name, faults)
+        return highest_serial
+
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         columns = table.stored_columns.items()
         if not folders:
@@ -226,12 +269,29 @@ def _record_name(number: int) -> str:
     return f"_published/{number:010d}.json"
 
 
-def _arranged(rows: DataFrame, table: Table, next_serial: int) -> DataFrame:
+def _holding(folders: Mapping[str, int], periods: Collection[int]) -> dict[str, int]:
+    """The folders whose month or day overlaps one of the periods."""
+    asked = set(periods)
+    with_months = asked | {period // 100 for period in asked}
+    return {
+        folder: held
+        for folder, held in folders.items()
+        if held in with_months or held // 100 in asked
+    }
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind some rows, which Spark knows without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
+def _arranged(rows: DataFrame, table: Table, next_serial: int, by_day: bool) -> DataFrame:
     """Rows in the table's types, gathered into few large files per period."""
     values = {name: f"CAST(`{name}` AS {kind})" for name, kind in table.stored_columns.items()}
     if table.dated_by:
         # Unlike repartition, rebalance splits a period that is too large for one task.
-        rows = rows.withColumn(_PERIOD, table.period()).hint("rebalance", _PERIOD)
+        rows = rows.withColumn(_PERIOD, table.period(by_day)).hint("rebalance", _PERIOD)
         values[_PERIOD] = _PERIOD
     if table.serial:
         # No shuffle follows the numbering, so a retried task can't reuse another task's numbers.

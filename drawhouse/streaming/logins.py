@@ -2,7 +2,7 @@
 
 Only the hourly counts limit how late a row may be, so only they can use a watermark and Spark's
 state store. The others must recognise a repeat however late it comes. They look it up in stored
-tables, of which a batch reads only the months that it touches.
+tables, of which a batch reads only the periods that it touches.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +57,10 @@ SESSIONS = Table(
         "logins": "bigint",
     },
     key=[*VISITOR, "session_start"],
-    dated_by="session_end",
+    # A shared account's session may last for months, and any of its days must find it. So only
+    # sessions of up to a day are filed under a date, and every batch reads the few others.
+    bookkeeping={"filed_under": "bigint"},
+    dated_by="filed_under",
 )
 
 
@@ -122,30 +125,34 @@ def _store_sessions(warehouse: Warehouse, batch: Batch) -> None:
         warehouse.write(SESSIONS.name, _united(as_spans(new)))
         return
     near = batch.scratch.keep(_sessions_near(warehouse, new))
-    united = _united(near.unionByName(as_spans(new)))
+    united = _united(near.drop("filed_under").unionByName(as_spans(new)))
     exchange_rows(warehouse, SESSIONS.name, near, united, batch.scratch)
 
 
 def _united(spans: DataFrame) -> DataFrame:
-    return unite_spans(spans, VISITOR, SESSION_GAP, "logins")
+    start, end = F.col("session_start"), F.col("session_end")
+    sessions = unite_spans(spans, VISITOR, SESSION_GAP, "logins")
+    return sessions.withColumn("filed_under", F.when(end - start <= DAY - SESSION_GAP, end))
 
 
 def _sessions_near(warehouse: Warehouse, logins: DataFrame) -> DataFrame:
-    """The stored sessions that reach into a day on which their visitor has one of the logins."""
-    earliest = logins.agg(F.min("timestamp")).first()[0]
+    """At least the stored sessions that one of the logins falls into, extends or bridges."""
+    time = F.col("timestamp")
+    ends = logins.select(
+        F.explode(F.array(time - SESSION_GAP, time, time + DAY)).alias("filed_under")
+    )
     reach = {
         "_from": F.col("session_start") - SESSION_GAP,
         "_until": F.col("session_end") + SESSION_GAP,
     }
     days = (
-        warehouse.table(SESSIONS.name)
-        .where(F.col("session_end") >= F.lit(earliest) - SESSION_GAP)
+        warehouse.read(SESSIONS.name, SESSIONS.periods_of(ends) | {0})
         .withColumns(reach)
         .withColumn("_day", F.explode(F.sequence(slot(DAY, "_from"), slot(DAY, "_until"))))
     )
     wanted = logins.select(*VISITOR, slot(DAY).alias("_day"))
     near = narrowed(warehouse, SESSIONS.name, days, wanted).join(wanted, wanted.columns, "semi")
-    return near.select(*SESSIONS.columns).distinct()
+    return near.select(*SESSIONS.stored_columns).distinct()
 
 
 LOGIN_FACT = Stream(

@@ -2,7 +2,7 @@
 
 A login clears a play however late it is delivered, which rules out a watermarked join of the two
 streams. Instead the logins and the plays not yet cleared are stored, and each batch reads only the
-months that it touches.
+periods that it touches.
 """
 
 from dataclasses import replace
@@ -16,7 +16,7 @@ from drawhouse.model.facts import BOOKING_KEY, valid_events
 from drawhouse.model.staging import Staged, as_purchases
 from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.joins import salted_join
-from drawhouse.operators.merge import narrowed
+from drawhouse.operators.merge import exchange_rows, narrowed, unseen
 from drawhouse.operators.rows import compute_once, stack
 from drawhouse.reports.journeys import VISITOR
 from drawhouse.sources.feeds import INSTANT, LOGINS
@@ -68,28 +68,23 @@ def _plays_and_logins(staged: Staged) -> DataFrame:
 def _store_plays(warehouse: Warehouse, batch: Batch) -> None:
     """Check the new plays against all logins, and the plays on the list against the new logins."""
     plays = batch.rows.where(F.isnotnull("ticket_id"))
-    logins = batch.rows.where(F.isnull("ticket_id"))
-
-    reach = F.explode(F.array("timestamp", F.col("timestamp") + LOGIN_LASTS)).alias("timestamp")
-    periods = UNCOVERED_PLAYS.periods_of(batch.rows.select(reach))
-    suspects = plays.unionByName(warehouse.read(UNCOVERED_PLAYS.name, periods)).distinct()
-    earlier = _stored_logins_near(warehouse, plays, periods)
-    uncovered = without_recent_login(suspects, stack([logins, earlier]))
-    warehouse.write(UNCOVERED_PLAYS.name, uncovered, replacing=periods)
-    warehouse.write(COVERING_LOGINS.name, logins.distinct())
-
-
-def _stored_logins_near(warehouse: Warehouse, plays: DataFrame, periods: set[int]) -> DataFrame:
-    """At least those stored logins that could cover one of the plays, which lie in ``periods``."""
-    name, stretch = COVERING_LOGINS.name, slot(LOGIN_LASTS)
-    logins = warehouse.read(name, periods | set(map(_period_before, periods)))
-    wanted = plays.select(*VISITOR, F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
-    return narrowed(warehouse, name, logins.withColumn("stretch", stretch), wanted)
-
-
-def _period_before(period: int) -> int:
-    year, month = divmod(period, 100)
-    return period - 1 if month > 1 else (year - 1) * 100 + 12
+    logins = batch.rows.where(F.isnull("ticket_id")).drop("ticket_id").distinct()
+    logins = batch.scratch.keep(unseen(warehouse, COVERING_LOGINS.name, logins))
+
+    listed = _stored_near(warehouse, UNCOVERED_PLAYS, stack([logins, plays]), LOGIN_LASTS)
+    listed = batch.scratch.keep(listed)
+    earlier = _stored_near(warehouse, COVERING_LOGINS, plays, -LOGIN_LASTS)
+    uncovered = without_recent_login(stack([plays, listed]).distinct(), stack([logins, earlier]))
+    exchange_rows(warehouse, UNCOVERED_PLAYS.name, listed, uncovered, batch.scratch)
+    warehouse.write(COVERING_LOGINS.name, logins)
+
+
+def _stored_near(warehouse: Warehouse, table: Table, events: DataFrame, reach: int) -> DataFrame:
+    """At least the stored rows of the events' visitors up to ``reach`` seconds after or before."""
+    time, stretch = F.col("timestamp"), slot(LOGIN_LASTS).alias("stretch")
+    ends = events.select(*VISITOR, F.explode(F.array(time, time + reach)).alias("timestamp"))
+    stored = warehouse.read(table.name, table.periods_of(ends)).select("*", stretch)
+    return narrowed(warehouse, table.name, stored, ends.select(*VISITOR, stretch)).drop("stretch")
 
 
 PLAYS_WITHOUT_LOGIN = Stream(

@@ -6,11 +6,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from drawhouse.operators.merge import accumulate, append_unseen, compact, upsert
+from drawhouse.functions.calendar import DAY
+from drawhouse.operators.merge import accumulate, append_unseen, compact, narrowed, upsert
 from drawhouse.operators.rows import first_per_key
 from drawhouse.sources import scratch as scratch_folders
+from drawhouse.sources.folders import Folder
 from drawhouse.sources.scratch import Scratch
-from drawhouse.sources.store import MissingTableError, Table, TableStore
+from drawhouse.sources.store import MissingTableError, RequiredColumnError, Table, TableStore
 from tests.support import epoch, frame_of, rows_of
 
 JANUARY, FEBRUARY, MARCH = (epoch(f"2019-0{month}-15") for month in (1, 2, 3))
@@ -37,6 +39,10 @@ def rows(spark):
     return lambda **times: frame_of(spark, times.items(), "name string, timestamp bigint")
 
 
+def earliest(versions):
+    return first_per_key(versions, ["name"], ["timestamp"])
+
+
 def reopened(store: TableStore) -> TableStore:
     return TableStore(store.spark, store.root)
 
@@ -81,9 +87,6 @@ def test_appending_leaves_stored_rows_and_their_ids_alone(store, rows, scratch):
 
 
 def test_an_upsert_rewrites_only_the_months_that_lose_a_row(store, rows, scratch):
-    def earliest(versions):
-        return first_per_key(versions, ["name"], ["timestamp"])
-
     upsert(store, "firsts", rows(a=JANUARY, b=FEBRUARY, c=MARCH, d=MARCH), earliest, scratch)
     ids = dict(rows_of(store.table("firsts"), "name", "id"))
     january, february, march = (folders_of(store, "firsts", n) for n in (201901, 201902, 201903))
@@ -97,6 +100,56 @@ def test_an_upsert_rewrites_only_the_months_that_lose_a_row(store, rows, scratch
     assert new_ids | {"c": ids["c"]} == ids and new_ids["c"] > max(ids.values())
 
 
+def test_in_a_large_table_an_upsert_rewrites_only_the_days_that_lose_a_row(
+    store, rows, scratch, as_if_large, monkeypatch
+):
+    upsert(store, "firsts", rows(a=MARCH, b=MARCH + DAY, c=MARCH + 2 * DAY), earliest, scratch)
+    before, measured, measure = dict(store.folders("firsts")), [], Folder.size
+    monkeypatch.setattr(Folder, "size", lambda it, name: measured.append(name) or measure(it, name))
+
+    upsert(store, "firsts", rows(b=MARCH, d=MARCH + 2 * DAY), earliest, scratch)
+    after = store.folders("firsts")
+    assert [day for folder, day in before.items() if folder not in after] == [20190316]
+    assert sorted(after[folder] for folder in set(after) - set(before)) == [20190315, 20190317]
+    assert len(measured) == 1 and not any(folder.startswith(measured[0]) for folder in before)
+
+
+def test_a_table_that_grows_large_goes_on_by_day(store, rows, scratch, configure):
+    upsert(store, "firsts", rows(a=JANUARY, b=MARCH, c=MARCH + DAY), earliest, scratch)
+    configure({"spark.drawhouse.largeTableBytes": "100"})
+    upsert(store, "firsts", rows(c=JANUARY + DAY), earliest, scratch)
+    assert sorted(store.folders("firsts").values()) == [201901, 20190116, 20190315]
+    assert rows_of(store.table("firsts", [201901]), "name") == [("a",), ("c",)]
+    assert rows_of(store.table("firsts", [20190315]), "name") == [("b",)]
+
+
+def test_history_stays_out_of_the_join_with_a_batch_of_any_size(spark, store, as_if_large):
+    history = spark.range(400_000).select(F.hex("id").alias("name"))
+    for batch in (100, 2_000_000):
+        keys = spark.range(399_990, 399_990 + batch).select(F.hex("id").alias("name"))
+        assert 10 <= narrowed(store, "firsts", history, keys).count() < 2000
+
+
+def test_a_write_with_a_forbidden_null_is_refused_whole(store, rows):
+    store.create(
+        Table("strict", COLUMNS, dated_by="timestamp", serial="id", not_null=["timestamp"])
+    )
+    store.write("strict", rows(a=0))
+    for write in (store.write, store.overwrite):
+        with pytest.raises(RequiredColumnError) as refusal:
+            write("strict", rows(b=MARCH, c=None))
+        assert (refusal.value.table, refusal.value.nulls) == ("strict", {"timestamp": 1})
+    store.publish()
+    assert rows_of(reopened(store).table("strict"), "name") == [("a",)]
+
+
+def test_the_latest_of_any_number_of_records_is_found(store):
+    for number in range(12):
+        store.notes["number"] = number
+        store.publish()
+        assert reopened(store).notes == {"number": number}
+
+
 def test_totals_accumulate(spark, store):
     store.create(Table("totals", {"name": "string", "n": "bigint"}, key=["name"]))
     for batch in ([("a", 1), ("a", 2)], [("a", -1), ("b", 5)]):

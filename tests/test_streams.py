@@ -137,6 +137,34 @@ def test_a_late_login_unites_two_sessions_across_the_turn_of_a_month(warehouse,
     assert rows_of(warehouse.table("sessions")) == [(1, "north", epoch(first), epoch(last), 3)]
 
 
+def test_a_late_login_reads_only_nearby_sessions_but_finds_one_that_lasts_for_days(
+    warehouse, inbox_of, as_if_large, monkeypatch
+):
+    endless = [
+        login(f"2019-03-0{day} {hour:02d}:{half}0:00")
+        for day in range(1, 6)
+        for hour in range(24)
+        for half in (0, 3)
+    ]
+    inbox = inbox_of("sessions").put(customer_logins=[*endless, login("2019-09-01 12:00:00")])
+    inbox.drain()
+
+    opened, read = [], warehouse.read
+    monkeypatch.setattr(warehouse, "read", lambda *it: opened.append(read(*it)) or opened[-1])
+    inbox.put(customer_logins=[login("2019-03-01 00:10:00")]).drain()
+    assert not any("period=201909" in file for rows in opened for file in rows.inputFiles())
+    assert rows_of(warehouse.table("sessions"), "logins") == [(1,), (len(endless) + 1,)]
+
+
+def test_a_batch_that_clears_no_play_rewrites_nothing_and_stores_no_repeat(warehouse, inbox_of):
+    rows = {"instant_purchases": [play(customernumber="2")], "customer_logins": [login()]}
+    inbox, stored = inbox_of("plays_without_login"), []
+    for _ in range(2):
+        inbox.put(**rows).drain()
+        stored.append({name: dict(warehouse.folders(name)) for name in warehouse.names()})
+    assert stored[0] == stored[1]
+
+
 def test_a_login_covers_a_play_in_the_next_year_whichever_comes_first(warehouse, inbox_of):
     before, after = "2019-12-31 23:45:00", "2020-01-01 00:15:00"
     inbox = inbox_of("plays_without_login")
