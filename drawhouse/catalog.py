@@ -7,6 +7,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drawhouse.model.star import StarSource
 from drawhouse.streaming import billing, customers, logins, plays, quality
 
 PACKAGES = ("sources", "model", "plans", "quality", "reports", "identity", "learning", "streaming")
@@ -37,6 +38,11 @@ class Job:
     def purpose(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def needs_only_the_star(self) -> bool:
+        """Whether the job takes a ``Star``, such as a stored warehouse, in place of the folder."""
+        return StarSource in inspect.get_annotations(self.run).values()
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""

@@ -8,23 +8,27 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.catalog import STREAMS, all_jobs
+from drawhouse.functions.calendar import EventDays
 from drawhouse.model.staging import Staged
 from drawhouse.model.star import StoredStar
 from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.merge import compact
+from drawhouse.plans.deliveries import ChangedInputError
 from drawhouse.plans.external import database_totals, load_database
-from drawhouse.plans.full_load import load_warehouse, resume_load
-from drawhouse.plans.incremental import load_deliveries
+from drawhouse.plans.full_load import load_warehouse, resume_load, resume_load_from_files
+from drawhouse.plans.incremental import load_deliveries, quarantine_deliveries
+from drawhouse.plans.readmission import CORRECTION_OUTCOMES, readmit
 from drawhouse.quality.acceptance import EXPECTED_WEBSITES, acceptance_checks
-from drawhouse.quality.quarantine import quarantine_feeds
+from drawhouse.quality.differences import warehouse_differences
 from drawhouse.reports.charts import export_reports, saved_series
+from drawhouse.reports.extract import flat_extract
 from drawhouse.rules import Rules
 from drawhouse.session import build_session
 from drawhouse.sources.delimited import read_feed_files
-from drawhouse.sources.feeds import DeliveryDays, Feeds, read_feeds
+from drawhouse.sources.feeds import DeliveryDays, Feeds, read_corrections, read_feeds
 from drawhouse.sources.jdbc import SETTINGS_PREFIX, configured_database
 from drawhouse.sources.scratch import materialize
-from drawhouse.sources.store import MissingTableError
+from drawhouse.sources.store import MissingTableError, RequiredColumnError
 from drawhouse.streaming import runner
 
 _ROWS_SHOWN = 40
@@ -37,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("drawhouse").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except MissingTableError as error:
+    except (ChangedInputError, MissingTableError, RequiredColumnError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -61,23 +65,51 @@ def _reset(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Rebuild the eight tables from all deliveries."""
-    warehouse = _warehouse(options)
-    (resume_load if options.resume else load_warehouse)(warehouse, _feeds(options), _rules(options))
+    warehouse, rules = _warehouse(options), _rules(options)
+    if not options.resume:
+        load_warehouse(warehouse, _feeds(options), rules, quarantine=options.quarantine)
+    elif options.files:
+        resume_load_from_files(warehouse, options.files, rules)
+    else:
+        resume_load(warehouse, _feeds(options), rules)
     warehouse.totals().show()
 
 
 def _merge(options: Namespace) -> None:
     """Merge the deliveries that the warehouse hasn't seen yet."""
     days = DeliveryDays(options.since, options.before)
-    # A folder of files may be a day's second delivery, so its size says nothing about being seen.
-    redo = bool(options.files)
-    merged = load_deliveries(_warehouse(options), _feeds(options), days, _rules(options), redo)
+    warehouse, rules = _warehouse(options), _rules(options)
+    merged = load_deliveries(warehouse, _feeds(options), days, rules, options.quarantine)
     print(f"delivery days merged: {len(merged)}")
 
 
 def _quarantine(options: Namespace) -> None:
-    """Store the faulty registrations and purchases with their reasons."""
-    quarantine_feeds(_warehouse(options), _feeds(options), _rules(options))
+    """Add the deliveries' faulty rows, with their reasons, to the table `quarantine`."""
+    days = DeliveryDays(options.since, options.before)
+    quarantine_deliveries(_warehouse(options), _feeds(options), days, _rules(options))
+
+
+def _readmit(options: Namespace) -> None:
+    """Merge the quarantined rows that have been corrected, and count the corrections' outcomes."""
+    warehouse, spark = _warehouse(options), _spark()
+    raw, corrections = read_feeds(spark, options.tables), read_corrections(spark, options.tables)
+    readmit(warehouse, raw, corrections, options.since, options.before)
+    warehouse.table(CORRECTION_OUTCOMES.name).groupBy("outcome").count().show()
+
+
+def _diff(options: Namespace) -> None:
+    """List the rows that are inserted, updated or deleted from one warehouse to another."""
+    old, new = (Warehouse(_spark(), root) for root in (options.old, options.new))
+    _hand_over(warehouse_differences(old, new), options)
+
+
+def _query(options: Namespace) -> None:
+    """Give the stored facts of some days as a flat extract, or a named report on them."""
+    warehouse, days = _warehouse(options), EventDays(options.first_day, options.last_day)
+    if options.report:
+        _hand_over(all_jobs()[options.report].run(_spark(), StoredStar(warehouse, days)), options)
+    else:
+        _hand_over(flat_extract(warehouse, days), options)
 
 
 def _check(options: Namespace) -> int:
@@ -97,18 +129,19 @@ def _report(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     """Run a Spark SQL query on the stored tables."""
     warehouse = _warehouse(options)
-    warehouse.register_views()
+    warehouse.register_views(EventDays(options.first_day, options.last_day))
     _hand_over(warehouse.spark.sql(options.query), options)
 
 
 def _stream(options: Namespace) -> None:
     """Take the new files of an inbox into a stream's tables, once or at an interval."""
     stream, warehouse = STREAMS[options.name], _warehouse(options)
-    runner.follow(runner.start(stream, warehouse, options.inbox, _rules(options), options.every))
+    pace = {"every": options.every, "files_per_batch": options.files_per_batch}
+    runner.follow(runner.start(stream, warehouse, options.inbox, _rules(options), **pace))
 
 
 def _compact(options: Namespace) -> None:
-    """Gather each month's small files, and list the folders that are no longer needed."""
+    """Gather each period's small files, and list the folders that are no longer needed."""
     warehouse = _warehouse(options)
     compact(warehouse, warehouse.names())
     warehouse.publish()
@@ -168,6 +201,17 @@ def _parser() -> ArgumentParser:
     today = datetime.now(UTC).date()
     feeds.add_argument("--delivered-on", default=today, help="day of --files (today)", **day)
 
+    handed_in = ArgumentParser(add_help=False)
+    handed_in.add_argument("--since", help="first day of delivery or correction to take", **day)
+    handed_in.add_argument("--before", help="first such day to leave for later", **day)
+
+    rejects = ArgumentParser(add_help=False)
+    rejects.add_argument("--quarantine", action="store_true", help="also keep the rejected rows")
+
+    period = ArgumentParser(add_help=False)
+    period.add_argument("--first-day", help="first UTC day whose facts are read", **day)
+    period.add_argument("--last-day", help="last UTC day whose facts are read", **day)
+
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for all rows, instead of showing the first")
     output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
@@ -186,20 +230,27 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("tables", help="folder of the feeds as Parquet tables")
     add(_reset, warehouse)
-    load = add(_load, warehouse, feeds)
+    load = add(_load, warehouse, feeds, rejects)
     load.add_argument("--resume", action="store_true", help="finish a load that was stopped")
-    merge = add(_merge, warehouse, feeds)
-    merge.add_argument("--since", help="first delivery day to look at", **day)
-    merge.add_argument("--before", help="first delivery day to leave for later", **day)
-    add(_quarantine, warehouse, feeds)
+    add(_merge, warehouse, feeds, handed_in, rejects)
+    add(_quarantine, warehouse, feeds, handed_in)
+    corrected = add(_readmit, warehouse, handed_in)
+    corrected.add_argument("--tables", required=True, help="folder of the feeds and corrections")
     check = add(_check, warehouse, output)
     check.add_argument("--websites", type=int, default=EXPECTED_WEBSITES, help="how many to expect")
     add(_report, warehouse, output)
-    add(_sql, warehouse, output).add_argument("query")
+    reports = [name for name, job in all_jobs().items() if job.needs_only_the_star]
+    query = add(_query, warehouse, period, output)
+    query.add_argument("--report", choices=reports, metavar="job", help="one of: %(choices)s")
+    add(_sql, warehouse, period, output).add_argument("query")
+    diff = add(_diff, output)
+    diff.add_argument("old", help="folder or URI of the earlier warehouse")
+    diff.add_argument("new", help="folder or URI of the later warehouse")
     stream = add(_stream, warehouse, rules)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="folder with a subfolder of Parquet files per feed table")
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    stream.add_argument("--files-per-batch", type=int, help="most files of a feed in one batch")
     add(_compact, warehouse)
     add(_export, feeds)
     return parser

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.identity.accounts import linked_groups, near_duplicates
-from drawhouse.model.star import read_staged, read_star
+from drawhouse.model.star import StarSource, read_staged, star_of
 from drawhouse.sources.feeds import REGISTRATIONS
 
 
@@ -12,6 +12,6 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups(read_staged(spark, data_dir)[REGISTRATIONS])
 
 
-def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_customers(spark: SparkSession, source: StarSource) -> DataFrame:
     """Pair customers who are probably one person with a mistyped name."""
-    return near_duplicates(read_star(spark, data_dir).customers())
+    return near_duplicates(star_of(spark, source).customers())

@@ -1,4 +1,4 @@
-"""The models as jobs on the feed tables in a folder."""
+"""The models as jobs on the feed tables in a folder, or on a stored warehouse."""
 
 from datetime import date
 
@@ -10,34 +10,36 @@ from drawhouse.learning.forecast import forecast_billing
 from drawhouse.learning.outliers import unusual_accounts
 from drawhouse.learning.recommendations import recommend
 from drawhouse.learning.segments import segments
-from drawhouse.model.star import read_star
+from drawhouse.model.star import StarSource, star_of
 
 CUT_OFF = date(2019, 12, 1)
 FORECAST_START = date(2020, 2, 1)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def churn_prediction(spark: SparkSession, source: StarSource, cut_off: date = CUT_OFF) -> DataFrame:
     """Give each recent buyer their chance of buying nothing in the 90 days from the cut-off."""
-    return churn_scores(read_star(spark, data_dir), cut_off)
+    return churn_scores(star_of(spark, source), cut_off)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: StarSource) -> DataFrame:
     """Sort the known customers into five segments by how they visit, play and spend."""
-    return money_as_double(segments(read_star(spark, data_dir)))
+    return money_as_double(segments(star_of(spark, source)))
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF
+    spark: SparkSession, source: StarSource, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Pick five untried games for each customer from the bookings before the cut-off."""
-    return recommend(read_star(spark, data_dir), cut_off)
+    return recommend(star_of(spark, source), cut_off)
 
 
-def billing_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def billing_forecast(
+    spark: SparkSession, source: StarSource, start: date = FORECAST_START
+) -> DataFrame:
     """Forecast four weeks of each website's daily billing, beside what was really billed."""
-    return money_as_double(forecast_billing(read_star(spark, data_dir), start))
+    return money_as_double(forecast_billing(star_of(spark, source), start))
 
 
-def unusual_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_account_scores(spark: SparkSession, source: StarSource) -> DataFrame:
     """Rank all accounts by how far their behaviour is from the usual, and say in what."""
-    return money_as_double(unusual_accounts(read_star(spark, data_dir)))
+    return money_as_double(unusual_accounts(star_of(spark, source)))

@@ -1,20 +1,58 @@
-"""The warehouse's record of which delivery days it has taken in."""
+"""The warehouse's record of which deliveries it has taken in.
 
+A delivery is known by its day and its fingerprint: the number of its rows and the sum of their
+hashes. So it is recognised in any row order, and told apart from another of the same size.
+"""
+
+from collections.abc import Collection
 from datetime import date
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.rows import stack
-from drawhouse.sources.feeds import FEEDS, Feeds
+from drawhouse.sources.feeds import FEEDS, Feed, Feeds
+
+
+class ChangedInputError(ValueError):
+    """A job needs the very rows that a warehouse was loaded from, and was given others."""
+
+
+def fingerprint_deliveries(raw: Feeds) -> dict[str, list[int]]:
+    """The fingerprint of each day's rows in all feeds, keyed by ISO date."""
+    hashes = stack(raw[feed].select("load_date", _row_hash(feed).alias("hash")) for feed in FEEDS)
+    days = hashes.groupBy("load_date").agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20)")))
+    return {day.isoformat(): [rows, int(total)] for day, rows, total in sorted(days.collect())}
+
 
+def loaded_deliveries(warehouse: Warehouse) -> dict[str, list[list[int]]]:
+    """For each day, the fingerprints of the deliveries taken in. Changes to it are published."""
+    return warehouse.notes.setdefault("deliveries", {})
 
-def count_deliveries(raw: Feeds) -> dict[str, int]:
-    """The rows of all feeds per day of delivery, keyed by ISO date."""
-    days = stack(raw[feed].select("load_date") for feed in FEEDS).groupBy("load_date").count()
-    return {day.isoformat(): rows for day, rows in sorted(days.collect())}
 
+def as_loaded(warehouse: Warehouse, raw: Feeds) -> Feeds:
+    """The feeds' rows of the days on record; raises unless they are the rows that were loaded.
 
-def on_days(raw: Feeds, days: list[str]) -> Feeds:
+    A day with several deliveries must hold them all, or the largest if the day merely grew.
+    """
+    loaded = loaded_deliveries(warehouse)
+    raw = on_days(raw, loaded)
+    found = fingerprint_deliveries(raw)
+    changed = [
+        day
+        for day, prints in loaded.items()
+        if found.get(day) not in (_grown(prints), [sum(part) for part in zip(*prints)])
+    ]
+    if changed:
+        raise ChangedInputError(
+            f"the feeds don't hold what {warehouse.root} took in on {min(changed)}"
+            f" ({len(changed)} of {len(loaded)} days differ)"
+        )
+    return raw
+
+
+def on_days(raw: Feeds, days: Collection[str]) -> Feeds:
     """The feeds' rows of the given ISO dates. The outer range lets a scan skip all other files."""
     if not days:
         return raw.where(F.lit(False))
@@ -22,3 +60,15 @@ def on_days(raw: Feeds, days: list[str]) -> Feeds:
     listed = ", ".join(f"DATE'{date.fromisoformat(text)}'" for text in days)
     within = day.between(date.fromisoformat(min(days)), date.fromisoformat(max(days)))
     return raw.where(within & F.expr(f"load_date IN ({listed})"))
+
+
+def _grown(prints: list[list[int]]) -> list[int]:
+    """The last fingerprint if it has more rows than all before it, else one that nothing has."""
+    *earlier, last = prints
+    return last if all(rows < last[0] for rows, _ in earlier) else []
+
+
+def _row_hash(feed: Feed) -> Column:
+    """Spark's hash passes over nulls, so their places are hashed as well."""
+    fields = ", ".join(f"`{name}`, `{name}` IS NULL" for name in feed.columns)
+    return F.expr(f"xxhash64('{feed.name}', {fields})")

@@ -7,27 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import TABLES, Warehouse
-from drawhouse.plans.deliveries import count_deliveries, on_days
+from drawhouse.plans.deliveries import as_loaded, fingerprint_deliveries, loaded_deliveries
 from drawhouse.plans.tables import load_tables
+from drawhouse.quality.rejects import hold_rejects, with_corrections
 from drawhouse.rules import DEFAULT_RULES, Rules
 from drawhouse.sources.delimited import read_feed_files
 from drawhouse.sources.feeds import Feeds, read_feeds
+from drawhouse.sources.scratch import Scratch
 
 Audit = Callable[[str, DataFrame], None]
 
 
 def load_warehouse(
-    warehouse: Warehouse, raw: Feeds, rules: Rules = DEFAULT_RULES, audit: Audit | None = None
+    warehouse: Warehouse,
+    raw: Feeds,
+    rules: Rules = DEFAULT_RULES,
+    audit: Audit | None = None,
+    quarantine: bool = False,
 ) -> None:
     """Replace the warehouse's tables with those of the given feeds.
 
     Readers keep seeing the previous tables until all eight new ones are finished. ``audit`` sees
     each table's name and written rows before it counts as finished, and stops the load by raising.
+    With ``quarantine``, rejected rows are added to the warehouse's quarantine. Rows that were
+    released from it earlier are always loaded as they were corrected.
     """
     warehouse.refresh()
     warehouse.reset()
-    warehouse.notes.update(deliveries=count_deliveries(raw), finished={}, attempt=0)
-    _attempt(warehouse, Staged(raw, rules), audit)
+    deliveries = {day: [fingerprint] for day, fingerprint in fingerprint_deliveries(raw).items()}
+    warehouse.notes.update(deliveries=deliveries, finished={}, attempt=0)
+    if quarantine:
+        hold_rejects(warehouse, raw, rules)
+    _attempt(warehouse, raw, rules, audit)
 
 
 def load_warehouse_from_files(
@@ -57,12 +68,21 @@ def resume_load(
     """Finish a stopped load: finished tables stay as they are, and the others are redone.
 
     Days delivered since the load began are left to the next run, so all tables cover the same rows.
+    Raises ``ChangedInputError`` if the other days don't hold the rows that the load began with.
     """
-    warehouse.refresh(drafts=True)
-    if "finished" not in warehouse.notes:
-        raise ValueError(f"no load has been started in {warehouse.root}")
+    _open_stopped(warehouse)
     if len(warehouse.notes["finished"]) < len(TABLES):
-        _attempt(warehouse, Staged(on_days(raw, list(warehouse.notes["deliveries"])), rules), audit)
+        _attempt(warehouse, as_loaded(warehouse, raw), rules, audit)
+
+
+def resume_load_from_files(
+    warehouse: Warehouse, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Finish a stopped load of a folder of files, under the day of delivery that it began with."""
+    _open_stopped(warehouse)
+    day = max(loaded_deliveries(warehouse), default=datetime.now(UTC).date().isoformat())
+    raw = read_feed_files(warehouse.spark, input_dir, date.fromisoformat(day))
+    resume_load(warehouse, raw, rules)
 
 
 def finishing_attempts(warehouse: Warehouse) -> dict[str, int]:
@@ -70,8 +90,14 @@ def finishing_attempts(warehouse: Warehouse) -> dict[str, int]:
     return dict(warehouse.notes.get("finished", {}))
 
 
-def _attempt(warehouse: Warehouse, staged: Staged, audit: Audit | None) -> None:
-    warehouse.keep_to(staged.rules)
+def _open_stopped(warehouse: Warehouse) -> None:
+    warehouse.refresh(drafts=True)
+    if "finished" not in warehouse.notes:
+        raise ValueError(f"no load has been started in {warehouse.root}")
+
+
+def _attempt(warehouse: Warehouse, raw: Feeds, rules: Rules, audit: Audit | None) -> None:
+    warehouse.keep_to(rules)
     finished = warehouse.notes["finished"]
     pending = [name for name in TABLES if name not in finished]
     for name in pending:
@@ -86,4 +112,6 @@ def _attempt(warehouse: Warehouse, staged: Staged, audit: Audit | None) -> None:
         finished[name] = warehouse.notes["attempt"]
         warehouse.publish(draft=len(finished) < len(TABLES))
 
-    load_tables(warehouse, staged, pending, on_written=finish)
+    with Scratch(warehouse.spark, "staged") as scratch:
+        staged = Staged(with_corrections(warehouse, raw, rules), rules).kept_in(scratch)
+        load_tables(warehouse, staged, pending, on_written=finish)

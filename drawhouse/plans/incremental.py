@@ -8,8 +8,9 @@ from drawhouse.model.dimensions import website_names
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import TABLES, Warehouse
 from drawhouse.operators.merge import append_unseen
-from drawhouse.plans.deliveries import count_deliveries, on_days
+from drawhouse.plans.deliveries import fingerprint_deliveries, loaded_deliveries, on_days
 from drawhouse.plans.tables import add_names, keyed_events, load_tables
+from drawhouse.quality.rejects import hold_rejects, with_corrections
 from drawhouse.rules import DEFAULT_RULES, Rules
 from drawhouse.sources.feeds import LOGINS, DeliveryDays, Feeds
 from drawhouse.sources.scratch import Scratch
@@ -20,26 +21,42 @@ def load_deliveries(
     raw: Feeds,
     days: DeliveryDays,
     rules: Rules = DEFAULT_RULES,
-    redo: bool = False,
+    quarantine: bool = False,
 ) -> list[str]:
     """Merge the deliveries of a range of days into all eight tables, and return the days merged.
 
     Afterwards the tables hold what a full load of everything delivered so far would store, except
-    that websites and products keep their ids. A day that is on record with as many rows as it has
-    now is skipped, unless ``redo`` is set. All tables and the record change at once or not at all.
+    that websites and products keep their ids. A day is skipped only if the very same rows were
+    merged for it before. With ``quarantine``, the rejected rows of all the days are held as well.
+    All tables and the record change at once or not at all.
     """
     warehouse.refresh()
     warehouse.keep_to(rules)
-    loaded = warehouse.notes.setdefault("deliveries", {})
-    delivered = count_deliveries(raw.delivered(days))
-    pending = [day for day, rows in delivered.items() if redo or loaded.get(day) != rows]
+    loaded, delivered = loaded_deliveries(warehouse), fingerprint_deliveries(raw.delivered(days))
+    pending = [day for day in delivered if delivered[day] not in loaded.get(day, [])]
+    if quarantine:
+        hold_rejects(warehouse, raw.delivered(days), rules)
     if pending:
-        load_tables(warehouse, Staged(on_days(raw, pending), rules))
-        loaded.update(delivered)
+        with Scratch(warehouse.spark, "staged") as scratch:
+            rows = with_corrections(warehouse, on_days(raw, pending), rules)
+            load_tables(warehouse, Staged(rows, rules).kept_in(scratch))
+    for day in pending:
+        loaded.setdefault(day, []).append(delivered[day])
+    if pending or quarantine:
         warehouse.publish()
     return pending
 
 
+def quarantine_deliveries(
+    warehouse: Warehouse, raw: Feeds, days: DeliveryDays, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Add the rejected rows of a range of days to the quarantine, without loading anything."""
+    warehouse.refresh()
+    warehouse.keep_to(rules)
+    hold_rejects(warehouse, raw.delivered(days), rules)
+    warehouse.publish()
+
+
 def append_logins(warehouse: Warehouse, staged_logins: DataFrame, scratch: Scratch) -> DataFrame:
     """Append the logins that the stored fact lacks, and any new website; takes effect on publish.
 
@@ -56,7 +73,7 @@ def backfill_logins(
 
     ``staged_logins`` must hold all rows of those months. No file of another month is touched.
     """
-    chosen = staged_logins.where(TABLES["logins"].period().isin(*months))
+    chosen = staged_logins.where(TABLES["logins"].period(by_day=False).isin(*months))
     warehouse.write("logins", _keyed_logins(warehouse, chosen), replacing=months)
 
 

@@ -21,9 +21,12 @@ from drawhouse.operators.rows import compute_once, stack
 from drawhouse.plans import latest
 from drawhouse.plans.adoption import adopt_dimension
 from drawhouse.plans.external import database_totals, load_database
-from drawhouse.plans.full_load import load_warehouse_from_files, temporary_warehouse
+from drawhouse.plans.full_load import load_warehouse, load_warehouse_from_files, temporary_warehouse
 from drawhouse.plans.incremental import append_logins, backfill_logins, load_deliveries
+from drawhouse.plans.readmission import readmit
 from drawhouse.plans.tables import load_tables
+from drawhouse.plans.trial_writes import offer_unchecked_facts
+from drawhouse.quality.rejects import QUARANTINE
 from drawhouse.session import side_by_side
 from drawhouse.sources import feeds
 from drawhouse.sources.delimited import read_archived_lines, restore_files
@@ -195,6 +198,30 @@ def logins_month_backfill(
     )
 
 
+def warehouse_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer unvalidated rows to the facts, and show which required columns make them refuse."""
+    return offer_unchecked_facts(Warehouse.temporary(spark), read_staged(spark, data_dir))
+
+
+def quarantine_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge corrected rows into a loaded warehouse, and show what that changed and resolved."""
+    warehouse, raw = Warehouse.temporary(spark), read_feeds(spark, data_dir)
+
+    def measured(when: str) -> DataFrame:
+        faults = warehouse.table(QUARANTINE.name).select("feed", F.explode(F.split("reasons", ",")))
+        faults = faults.groupBy(*faults.columns).agg(F.count("*"), F.lit(None))
+        tables = warehouse.totals().select(F.lit("warehouse"), "*")
+        return tables.union(faults).toDF("scope", "item", f"rows_{when}", f"amount_{when}")
+
+    load_warehouse(warehouse, raw, quarantine=True)
+    before = measured("before")
+    readmit(warehouse, raw, feeds.read_corrections(spark, data_dir))
+    both = before.join(measured("after"), ["scope", "item"], "left").fillna({"rows_after": 0})
+    return money_as_double(both).select(
+        "scope", "item", "rows_before", "rows_after", "amount_before", "amount_after"
+    )
+
+
 def _loaded(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     load_tables(warehouse, read_staged(spark, data_dir), names)

@@ -28,7 +28,8 @@ def load_tables(
     """Load the named dimensions side by side, then the named facts.
 
     Facts take their ids from the stored websites and products, and fail without them.
-    ``on_written`` hears of each table, in schema order, once its rows are written.
+    ``on_written`` hears of each table, in schema order, once its rows are written. If one table
+    fails, it still hears of those that were written beside it.
     """
 
     def load(name: str) -> str:
@@ -38,7 +39,8 @@ def load_tables(
         return name
 
     for group in (DIMENSIONS, FACTS):
-        for name in side_by_side(warehouse.spark, load, [name for name in group if name in names]):
+        chosen = [name for name in group if name in names]
+        for name in side_by_side(warehouse.spark, load, chosen, failures_last=True):
             if on_written:
                 on_written(name)
 
@@ -61,13 +63,24 @@ def keyed_events(warehouse: Warehouse, staged_rows: DataFrame) -> DataFrame:
     return warehouse.websites().require_ids(facts.events(staged_rows))
 
 
+def keyed_bookings(warehouse: Warehouse, booked: DataFrame) -> DataFrame:
+    """Bookings with the stored ids of their websites and products."""
+    return warehouse.products().require_ids(warehouse.websites().require_ids(booked))
+
+
+def retype_products(warehouse: Warehouse, types: DataFrame) -> None:
+    """Give the stored products that ``types`` names the type that it has for them."""
+    stored = warehouse.table("products").join(types.toDF("name", "new_type"), "name", "left")
+    warehouse.overwrite("products", stored.withColumn("type", F.coalesce("new_type", "type")))
+
+
 def _load_customers(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
     versions = dimensions.customer_versions(staged)
     upsert(warehouse, "customers", versions, dimensions.customers, scratch)
 
 
 def _load_websites(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
-    add_names(warehouse, "websites", dimensions.website_names(staged.raw), scratch)
+    add_names(warehouse, "websites", dimensions.website_names(staged), scratch)
 
 
 def _load_tickets(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
@@ -76,12 +89,10 @@ def _load_tickets(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> Non
 
 
 def _load_products(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
-    names = dimensions.product_names(staged.raw)
+    names = dimensions.product_names(staged)
     if warehouse.folders("products"):
         # An instant game becomes a lottery game as soon as the lottery feed names it too.
-        drawn = names.where(F.col("type") == dimensions.LOTTERY_GAME).toDF("name", "new_type")
-        stored = warehouse.table("products").join(drawn, "name", "left")
-        warehouse.overwrite("products", stored.withColumn("type", F.coalesce("new_type", "type")))
+        retype_products(warehouse, names.where(F.col("type") == dimensions.LOTTERY_GAME))
     add_names(warehouse, "products", names, scratch)
 
 
@@ -103,8 +114,8 @@ def _load_bookings(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> No
     claims = facts.claims(staged.purchases)
 
     def revise(stored: DataFrame) -> DataFrame:
-        booked = facts.rebook(products.add_names(websites.add_names(stored)), claims)
-        return products.require_ids(websites.require_ids(booked))
+        named = products.add_names(websites.add_names(stored))
+        return keyed_bookings(warehouse, facts.rebook(named, claims))
 
     merge(warehouse, "bookings", claims.select("ticket_id"), revise, scratch)
 

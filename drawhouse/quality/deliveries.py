@@ -11,6 +11,7 @@ from drawhouse.model import dimensions, facts
 from drawhouse.model.staging import Staged, as_purchases, stage
 from drawhouse.operators.rows import compute_once, first_per_key, stack
 from drawhouse.sources.feeds import FEEDS, INSTANT, LOGINS, LOTTERY, REGISTRATIONS, Feed
+from drawhouse.sources.scratch import materialize
 
 _FEED_KEYS = {
     LOGINS: ("customernumber", "site", "timestamp"),
@@ -59,33 +60,52 @@ def delays(staged: Staged) -> DataFrame:
     )
 
 
-def silences(staged: Staged, fewest_rows: int = 50) -> DataFrame:
-    """Stretches of days on which a website delivered no row on time, before it resumed.
+def silences(staged: Staged) -> DataFrame:
+    """Every stretch of event days for which a website delivered no row on time.
 
-    Stragglers from earlier days don't end a silence. Plays come in bursts and a small website is
-    often silent by chance, so a stretch counts only if the website's daily average would have
-    brought at least ``fewest_rows`` in it. ``late_on_resuming`` beside ``expected_rows`` shows
-    whether they were held back or lost.
+    A silence ``is_open`` if it lasts up to the last day that any website of the feed delivered on
+    time. ``recovered_rows`` are the rows of those days that came at any other time; beside
+    ``expected_rows`` they show whether rows were held back or lost.
+
+    Small websites are often silent by chance, so sort by ``strength``. At a strength of 6, a
+    stretch this long has a chance of one in a million, given how often the website is silent on its
+    other days.
     """
-    days = (
+    day, is_served = F.col("day"), F.col("fresh") > 0
+    days = materialize(
         _dated_rows(staged)
         .where(F.isnotnull("website"))
-        .groupBy("feed", "website", "load_date")
-        .agg(F.count_if(_is_on_time()).alias("fresh"), F.count_if(_delay() > 1).alias("late"))
-        .where("fresh > 0")
+        .groupBy("feed", "website", utc_date().alias("day"))
+        .agg(F.count_if(_is_on_time()).alias("fresh"), F.count("*").alias("rows"))
+    )
+    # One row per feed, so four at most.
+    ends = days.where(is_served).groupBy("feed").agg(F.max(day).alias("last_day"))
+    days = days.join(F.broadcast(ends), "feed").where(day <= F.col("last_day"))
+
+    source, served = Window.partitionBy("feed", "website"), F.col("served")
+    stretches = (
+        days.withColumn("served", F.max(F.when(is_served, day)).over(source.orderBy("day")))
+        .where(served.isNotNull())
+        .groupBy("feed", "website", "last_day", "served")
+        .agg(
+            F.sum("fresh").alias("fresh"),
+            F.sum(F.when(is_served, 0).otherwise(F.col("rows"))).alias("recovered_rows"),
+        )
     )
-    source = Window.partitionBy("feed", "website")
-    days_open = F.datediff(F.max("load_date").over(source), F.min("load_date").over(source)) + 1
-    silent_from = F.date_add(F.lag("load_date").over(source.orderBy("load_date")), 1)
-    silent_days = F.datediff("load_date", silent_from)
-    return days.select(
+    resumed, end = F.lead(served).over(source.orderBy(served)), F.date_add("last_day", 1)
+    silent_days = F.datediff(F.coalesce(resumed, end), served) - 1
+    other_days = F.datediff(end, F.min(served).over(source)) - silent_days
+    usually_silent = (other_days - F.count("*").over(source) + 1) / (other_days + 2)
+    return stretches.select(
         "feed",
         "website",
-        silent_from.alias("silent_from"),
+        F.date_add(served, 1).alias("silent_from"),
         silent_days.alias("silent_days"),
-        (silent_days * F.sum("fresh").over(source) / days_open).alias("expected_rows"),
-        F.col("late").alias("late_on_resuming"),
-    ).where(F.col("expected_rows") >= fewest_rows)
+        resumed.isNull().alias("is_open"),
+        (silent_days * F.sum("fresh").over(source) / other_days).alias("expected_rows"),
+        "recovered_rows",
+        F.round(-silent_days * F.log10(usually_silent), 2).alias("strength"),
+    ).where("silent_days > 0")
 
 
 def tickets_timed_in_seconds(staged: Staged) -> DataFrame:

@@ -1,6 +1,9 @@
 """Quality jobs on the feed tables in a folder. What they store lasts until the application ends."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawhouse.functions.money import money_as_double
@@ -8,13 +11,23 @@ from drawhouse.model.staging import Staged
 from drawhouse.model.star import read_staged
 from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.rows import stack
-from drawhouse.plans.full_load import temporary_warehouse
+from drawhouse.plans.full_load import load_warehouse, temporary_warehouse
+from drawhouse.plans.incremental import quarantine_deliveries
 from drawhouse.quality import acceptance, deliveries, profiles, quarantine, sampling, vocabulary
+from drawhouse.quality.differences import warehouse_differences
+from drawhouse.quality.rejects import QUARANTINE
 from drawhouse.session import side_by_side
 from drawhouse.sources import feeds
-from drawhouse.sources.feeds import read_feeds
+from drawhouse.sources.feeds import DeliveryDays, read_feeds
 from drawhouse.sources.scratch import new_folder
 
+QUARANTINE_RUNS = (
+    DeliveryDays(end=date(2019, 7, 1)),
+    DeliveryDays(date(2019, 1, 1), date(2020, 1, 1)),
+    DeliveryDays(start=date(2020, 1, 1)),
+)
+EARLIER_LOAD = DeliveryDays(end=date(2020, 1, 1))
+
 
 def profile_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the raw login feed's size, gaps, numeric sites and non-numeric customers."""
@@ -72,6 +85,29 @@ def quarantine_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_across_deliveries(
+    spark: SparkSession, data_dir: str, runs: Sequence[DeliveryDays] = QUARANTINE_RUNS
+) -> DataFrame:
+    """Fill the lasting quarantine run by run, and count what it holds and gained after each."""
+    store, raw = Warehouse.temporary(spark), read_feeds(spark, data_dir)
+    states = []
+    for run, days in enumerate(runs, start=1):
+        quarantine_deliveries(store, raw, days)
+        states.append(store.table(QUARANTINE.name).withColumn("run", F.lit(run)))
+    held = F.count("*")
+    earlier = F.lag(held, default=0).over(Window.partitionBy("feed", "reasons").orderBy("run"))
+    return (
+        stack(states)
+        .groupBy("run", "feed", "reasons")
+        .agg(
+            held.alias("held_rows"),
+            (held - earlier).alias("added_rows"),
+            F.min("load_date").alias("first_load"),
+            F.max("load_date").alias("last_load"),
+        )
+    )
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each feed's repeated keys, telling plain repeats from conflicting versions."""
     return deliveries.duplicate_keys(read_staged(spark, data_dir))
@@ -121,6 +157,20 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return acceptance.orphans(temporary_warehouse(spark, data_dir))
 
 
+def warehouse_diff(
+    spark: SparkSession, data_dir: str, earlier: DeliveryDays = EARLIER_LOAD
+) -> DataFrame:
+    """Load the earlier deliveries and all of them separately, and list the rows that differ."""
+    raw = read_feeds(spark, data_dir)
+
+    def loaded(days: DeliveryDays) -> Warehouse:
+        warehouse = Warehouse.temporary(spark)
+        load_warehouse(warehouse, raw.delivered(days))
+        return warehouse
+
+    return warehouse_differences(*side_by_side(spark, loaded, [earlier, DeliveryDays()]))
+
+
 def sample_feeds_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feeds of a tenth of the customers and count each one's rows in the sample."""
     raw = read_feeds(spark, data_dir)

@@ -16,10 +16,24 @@ from drawhouse.model.facts import BOOKING_REQUIRES
 from drawhouse.model.staging import as_purchases, stage
 from drawhouse.rules import DEFAULT_RULES, Rules
 from drawhouse.session import side_by_side
-from drawhouse.sources.feeds import PURCHASE_FEEDS, REGISTRATIONS, Feed, Feeds
+from drawhouse.sources.feeds import LOGINS, PURCHASE_FEEDS, REGISTRATIONS, Feed
 from drawhouse.sources.store import TableStore
 
 
+def inspect_feed(feed: Feed, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Check the rows of any feed against the strictest table that is built from it."""
+    if feed in PURCHASE_FEEDS:
+        return inspect_purchases(feed, raw, rules).select(*raw.columns, "reasons")
+    return inspect_logins(raw, rules) if feed is LOGINS else inspect_registrations(raw, rules)
+
+
+def inspect_logins(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Check that logins have a readable time, a site and a customer number."""
+    needed = {"time": "timestamp", "site": "site", "customer": "customernumber"}
+    faults = {reason: F.isnull(column) for reason, column in needed.items()}
+    return _inspect(LOGINS, raw, rules, faults)
+
+
 def inspect_registrations(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Check registrations against the rules of the customer dimension."""
     faults = {
@@ -66,14 +80,6 @@ def set_aside(store: TableStore, feed: Feed, inspected: DataFrame) -> DataFrame:
     return store.table(f"quarantined_{feed.name}")
 
 
-def quarantine_feeds(store: TableStore, raw: Feeds, rules: Rules = DEFAULT_RULES) -> None:
-    """Set aside the faulty registrations and purchases, in place of earlier ones, and publish."""
-    inspected = {feed: inspect_purchases(feed, raw[feed], rules) for feed in PURCHASE_FEEDS}
-    inspected[REGISTRATIONS] = inspect_registrations(raw[REGISTRATIONS], rules)
-    list(side_by_side(store.spark, lambda feed: set_aside(store, feed, inspected[feed]), inspected))
-    store.publish()
-
-
 def _inspect(
     feed: Feed, raw: DataFrame, rules: Rules, faults: Mapping[str, Column], *findings: Column
 ) -> DataFrame:

@@ -1,26 +1,38 @@
 WITH days AS (
     SELECT
-        feed, site, load_date,
-        count(*) FILTER (load_date - "date" IN (0, 1)) AS fresh,
-        count(*) FILTER (load_date - "date" > 1) AS late
+        feed, site, "date",
+        count(*) FILTER (load_date - "date" IN (0, 1)) AS fresh, count(*) AS all_rows
     FROM staged_rows JOIN times USING ("timestamp")
-    WHERE site IS NOT NULL GROUP BY ALL HAVING fresh > 0
+    WHERE site IS NOT NULL GROUP BY ALL
 ),
+served AS (FROM days WHERE fresh > 0),
 sources AS (
-    SELECT feed, site, sum(fresh) AS all_rows, max(load_date) - min(load_date) + 1 AS days_open
-    FROM days GROUP BY ALL
+    SELECT
+        feed, site, min("date") AS first_day, count(*) AS served_days, sum(fresh) AS fresh_rows,
+        max(max("date")) OVER (PARTITION BY feed) + 1 AS end_day
+    FROM served GROUP BY feed, site
+),
+gaps AS (
+    SELECT earlier.feed, earlier.site, earlier."date" + 1 AS silent_from, min(later."date") AS resumed
+    FROM served earlier
+    LEFT JOIN served later
+        ON later.feed = earlier.feed AND later.site = earlier.site AND later."date" > earlier."date"
+    GROUP BY ALL
+),
+silences AS (
+    SELECT
+        *, (coalesce(resumed, end_day) - silent_from)::INT AS silent_days,
+        end_day - first_day - silent_days AS other_days
+    FROM gaps JOIN sources USING (feed, site)
 )
 SELECT
-    feed,
-    site AS website,
-    earlier.load_date + 1 AS silent_from,
-    (resumed.load_date - silent_from)::INT AS silent_days,
-    silent_days * all_rows / days_open AS expected_rows,
-    resumed.late AS late_on_resuming
-FROM sources
-JOIN days resumed USING (feed, site)
-JOIN days earlier USING (feed, site)
-WHERE expected_rows >= 50 AND earlier.load_date = (
-    SELECT max(load_date) FROM days
-    WHERE days.feed = sources.feed AND days.site = sources.site AND load_date < resumed.load_date
-)
+    feed, site AS website, silent_from, silent_days, resumed IS NULL AS is_open,
+    silent_days * fresh_rows / other_days AS expected_rows,
+    (
+        SELECT coalesce(sum(all_rows), 0)::BIGINT FROM days
+        WHERE days.feed = silences.feed AND days.site = silences.site
+            AND "date" - silent_from BETWEEN 0 AND silent_days - 1
+    ) AS recovered_rows,
+    round(-silent_days * log10((other_days - served_days + 1) / (other_days + 2)), 2) AS strength
+FROM silences
+WHERE silent_days > 0

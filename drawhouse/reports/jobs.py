@@ -1,15 +1,22 @@
-"""The reports as jobs on the feed tables in a folder, with money as doubles for charting."""
+"""The reports as jobs on the feed tables in a folder, with money as doubles for charting.
+
+A job that takes a ``StarSource`` needs only the eight tables, and also runs on a stored warehouse.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawhouse.functions.calendar import EventDays
 from drawhouse.functions.money import money_as_double
 from drawhouse.model.dimensions import customer_versions
 from drawhouse.model.facts import valid_events
 from drawhouse.model.history import contact_history
-from drawhouse.model.star import StoredStar, read_staged, read_star
+from drawhouse.model.star import StarSource, StoredStar, read_staged, read_star, star_of
 from drawhouse.plans.full_load import temporary_warehouse
 from drawhouse.reports import billing, charts, customers, estimates, journeys, products, websites
+from drawhouse.reports.extract import flat_extract
 from drawhouse.sources.feeds import LOGINS, LOTTERY, REGISTRATIONS, read_feeds
 from drawhouse.sources.scratch import new_folder
 from drawhouse.sources.store import TableStore
@@ -27,31 +34,32 @@ REGISTRATION_CHART_WEBSITES = {
     "site_ginkgo": "siteGinkgo",
     "site_hazel": "siteHazel",
 }
+EXTRACT_DAYS = EventDays(date(2018, 12, 15), date(2019, 2, 14))
 
 
-def billing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_by_year(spark: SparkSession, source: StarSource) -> DataFrame:
     """Total the known customers' billing per year."""
-    return money_as_double(billing.by_year(read_star(spark, data_dir)))
+    return money_as_double(billing.by_year(star_of(spark, source)))
 
 
-def billing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_by_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """Total the known customers' billing per month."""
-    return money_as_double(billing.by_month(read_star(spark, data_dir)))
+    return money_as_double(billing.by_month(star_of(spark, source)))
 
 
-def billing_monthly_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_monthly_diff(spark: SparkSession, source: StarSource) -> DataFrame:
     """Show the change in billing from month to month, in calendar order."""
-    return money_as_double(billing.monthly_difference(read_star(spark, data_dir)))
+    return money_as_double(billing.monthly_difference(star_of(spark, source)))
 
 
-def billing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_cube(spark: SparkSession, source: StarSource) -> DataFrame:
     """Total billing and buyers by year, website and product type, with all subtotals."""
-    return money_as_double(billing.cube(read_star(spark, data_dir)))
+    return money_as_double(billing.cube(star_of(spark, source)))
 
 
-def billing_by_customer_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_by_customer_age(spark: SparkSession, source: StarSource) -> DataFrame:
     """Total billing by age on the day of purchase, which brings sales to minors to light."""
-    return money_as_double(billing.by_customer_age(read_star(spark, data_dir)))
+    return money_as_double(billing.by_customer_age(star_of(spark, source)))
 
 
 def billing_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,24 +75,24 @@ def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(billing.reconciliation(star, star.staged[REGISTRATIONS]))
 
 
-def items_sold_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_sold_by_type_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count the items sold per product type and month of the year."""
-    return products.items_by_type_and_month(read_star(spark, data_dir))
+    return products.items_by_type_and_month(star_of(spark, source))
 
 
-def billing_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_by_product_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """Follow each product's monthly sales, beside its share and the year before."""
-    return money_as_double(products.monthly_sales(read_star(spark, data_dir)))
+    return money_as_double(products.monthly_sales(star_of(spark, source)))
 
 
-def game_payout_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_payout_ratio(spark: SparkSession, source: StarSource) -> DataFrame:
     """Compare each game's winnings with its stakes, year by year."""
-    return money_as_double(products.payouts(read_star(spark, data_dir)))
+    return money_as_double(products.payouts(star_of(spark, source)))
 
 
-def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_affinity(spark: SparkSession, source: StarSource) -> DataFrame:
     """Measure which games share more buyers than chance would explain."""
-    return products.affinity(read_star(spark, data_dir))
+    return products.affinity(star_of(spark, source))
 
 
 def discount_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,79 +100,79 @@ def discount_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(products.discounts(read_feeds(spark, data_dir)[LOTTERY]))
 
 
-def logins_by_website_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def logins_by_website_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count the logins per website and month."""
-    return websites.logins_by_month(read_star(spark, data_dir))
+    return websites.logins_by_month(star_of(spark, source))
 
 
-def registrations_by_website_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def registrations_by_website_weekday(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count the registrations per website and weekday."""
-    return websites.registrations_by_weekday(read_star(spark, data_dir))
+    return websites.registrations_by_weekday(star_of(spark, source))
 
 
-def website_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def website_daily_scorecard(spark: SparkSession, source: StarSource) -> DataFrame:
     """Set each website's daily registrations, logins and bookings side by side."""
-    return money_as_double(websites.daily_scorecard(read_star(spark, data_dir)))
+    return money_as_double(websites.daily_scorecard(star_of(spark, source)))
 
 
-def website_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def website_activity_trend(spark: SparkSession, source: StarSource) -> DataFrame:
     """Split each website's monthly visitors into new, retained and returning."""
-    return websites.activity_trend(read_star(spark, data_dir))
+    return websites.activity_trend(star_of(spark, source))
 
 
-def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_customers(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count each website's distinct visitors over the last 1, 7 and 30 days."""
-    return websites.rolling_active(read_star(spark, data_dir))
+    return websites.rolling_active(star_of(spark, source))
 
 
-def customer_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_monthly_billing(spark: SparkSession, source: StarSource) -> DataFrame:
     """Bill each known customer per month and product type, with a running total."""
-    return money_as_double(customers.monthly_billing(read_star(spark, data_dir)))
+    return money_as_double(customers.monthly_billing(star_of(spark, source)))
 
 
-def top_customers_per_website(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_per_website(spark: SparkSession, source: StarSource) -> DataFrame:
     """Rank the ten known customers with the highest billing per website and year."""
-    return money_as_double(customers.top_per_website(read_star(spark, data_dir)))
+    return money_as_double(customers.top_per_website(star_of(spark, source)))
 
 
-def rolling_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_customer_spend(spark: SparkSession, source: StarSource) -> DataFrame:
     """Total each customer's spend over the last 7 and 30 days, for spending limits."""
-    return money_as_double(customers.rolling_spend(read_star(spark, data_dir)))
+    return money_as_double(customers.rolling_spend(star_of(spark, source)))
 
 
-def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_summary(spark: SparkSession, source: StarSource) -> DataFrame:
     """Condense everything that each known customer has done into one row."""
-    return money_as_double(customers.summary(read_star(spark, data_dir)))
+    return money_as_double(customers.summary(star_of(spark, source)))
 
 
-def registrations_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def registrations_by_location(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count the registrations per month, country and state."""
-    return customers.registrations_by_location(read_star(spark, data_dir))
+    return customers.registrations_by_location(star_of(spark, source))
 
 
-def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_sessions(spark: SparkSession, source: StarSource) -> DataFrame:
     """Gather logins into visits, which half an hour without a login ends."""
-    return journeys.sessions(read_star(spark, data_dir))
+    return journeys.sessions(star_of(spark, source))
 
 
-def booking_login_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_login_attribution(spark: SparkSession, source: StarSource) -> DataFrame:
     """Credit each booking to the customer's last login on that website."""
-    return journeys.login_before_booking(read_star(spark, data_dir))
+    return journeys.login_before_booking(star_of(spark, source))
 
 
-def website_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+def website_switching(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count the moves between websites from one login to the next."""
-    return journeys.website_moves(read_star(spark, data_dir))
+    return journeys.website_moves(star_of(spark, source))
 
 
-def registration_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_funnel(spark: SparkSession, source: StarSource) -> DataFrame:
     """Follow new customers from registration to first login to first purchase."""
-    return journeys.funnel(read_star(spark, data_dir))
+    return journeys.funnel(star_of(spark, source))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: StarSource) -> DataFrame:
     """Follow the activity and spend of each month's new customers through later months."""
-    return money_as_double(journeys.cohort_retention(read_star(spark, data_dir)))
+    return money_as_double(journeys.cohort_retention(star_of(spark, source)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,9 +182,9 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.active_customers(valid_events(staged[LOGINS]).where(is_dated))
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, source: StarSource) -> DataFrame:
     """Estimate the median and upper percentiles of a customer's monthly spend."""
-    return estimates.spend_quantiles(read_star(spark, data_dir))
+    return estimates.spend_quantiles(star_of(spark, source))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,19 +192,19 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_customers(read_staged(spark, data_dir)[LOGINS])
 
 
-def pivot_items_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_items_by_type(spark: SparkSession, source: StarSource) -> DataFrame:
     """Tabulate items sold by month of the year, with a column per product type."""
-    return charts.items_by_type(read_star(spark, data_dir))
+    return charts.items_by_type(star_of(spark, source))
 
 
-def pivot_logins_by_website(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_logins_by_website(spark: SparkSession, source: StarSource) -> DataFrame:
     """Tabulate logins by month, with a column for each of four websites."""
-    return charts.logins_by_website(read_star(spark, data_dir), LOGIN_CHART_WEBSITES)
+    return charts.logins_by_website(star_of(spark, source), LOGIN_CHART_WEBSITES)
 
 
-def pivot_registrations_by_website(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_registrations_by_website(spark: SparkSession, source: StarSource) -> DataFrame:
     """Tabulate registrations by weekday, with a column for each of four websites."""
-    return charts.registrations_by_website(read_star(spark, data_dir), REGISTRATION_CHART_WEBSITES)
+    return charts.registrations_by_website(star_of(spark, source), REGISTRATION_CHART_WEBSITES)
 
 
 def warehouse_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +212,10 @@ def warehouse_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = TableStore(spark, new_folder(spark, "reports"))
     charts.export_reports(StoredStar(temporary_warehouse(spark, data_dir)), saved)
     return charts.saved_series(saved)
+
+
+def warehouse_period_query(
+    spark: SparkSession, data_dir: str, days: EventDays = EXTRACT_DAYS
+) -> DataFrame:
+    """Load a warehouse, and extract the facts of some days without reading other months."""
+    return money_as_double(flat_extract(temporary_warehouse(spark, data_dir), days))

@@ -6,8 +6,8 @@ All people, addresses and corrupted values here are made up for the tests.
 from datetime import UTC, date, datetime, timedelta
 from random import Random
 
-from drawhouse.sources.feeds import FEEDS
-from tests.support import epoch
+from drawhouse.sources.feeds import FEEDS, Feed
+from tests.support import correction, epoch
 
 # Times cluster at borders: the calendar's start, months, years, summer time and a leap day.
 MOMENTS = [
@@ -141,6 +141,18 @@ class _Maker(Random):
             "discount": self.choice(DISCOUNTS),
         }
 
+    def correction(self, number: int, feed: Feed, row: dict) -> dict:
+        """It may fill gaps, change sound values, add faults, or be malformed itself."""
+        fresh = self.registration() | self.purchase()
+        chosen = (name for name in feed.columns if not row.get(name) or self.random() < 0.4)
+        changes = {name: fresh.get(name) for name in chosen}
+        whole = correction(number, feed, row, date(2020, 4, 1 + self.randrange(3)), **changes)
+        damage = [
+            {"feed": None}, {"feed": feed.name.upper()}, {"original": None}, {"corrected": []}
+        ]
+        damage += [{"corrected": [*whole["corrected"], "more"]}]
+        return whole | self.choice(damage) if self.random() < 0.1 else whole
+
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         repeats = self.choices(rows, k=len(rows) // 8)
         late = [row | {"load_date": date(2020, 3, 31)} for row in repeats[::2]]
@@ -185,7 +197,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             lines += make.file(path, header, make.sample(tables[feed.table], 60))
         lines += make.file(f"header_only/{name}", columns, [])
 
+    quoted = [(feed, row) for feed in FEEDS for row in make.choices(tables[feed.table], k=500)]
     return tables | {
+        "feed_corrections": [make.correction(2**33 - n, *it) for n, it in enumerate(quoted)],
         "feed_lines": make.sample(lines, len(lines)),
         "stored_websites": [{"id": 2**33, "name": "siteAlder"}, {"id": 4, "name": "retired"}],
         "stored_products": [

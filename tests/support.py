@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from drawhouse.definitions import with_shared_relations
-from drawhouse.sources.feeds import FEEDS
+from drawhouse.sources.feeds import FEEDS, Feed
 
 SCHEMAS = {
     **{
@@ -26,6 +26,10 @@ SCHEMAS = {
     "feed_lines": pa.schema(
         {"file_path": pa.string(), "line_no": pa.int64(), "line_text": pa.string()}
     ),
+    "feed_corrections": pa.schema(
+        {"correction_id": pa.int64(), "feed": pa.string(), "corrected_on": pa.date32()}
+        | dict.fromkeys(["original", "corrected"], pa.list_(pa.string()))
+    ),
     "stored_websites": pa.schema({"id": pa.int64(), "name": pa.string()}),
     "stored_products": pa.schema({"id": pa.int64(), "name": pa.string(), "type": pa.string()}),
 }
@@ -87,6 +91,13 @@ def play(ticketexternalid="P", aggregationkey="1", timestamp=NOON, **changes) ->
     return row | changes
 
 
+def correction(number: int, feed: Feed, row: dict, on: date = NEXT_DAY, **changes) -> dict:
+    """A clerk's correction that makes some changes to a feed row."""
+    original, corrected = ([it.get(name) for name in feed.columns] for it in (row, row | changes))
+    quoted = {"original": original, "corrected": corrected}
+    return {"correction_id": number, "feed": feed.name, "corrected_on": on} | quoted
+
+
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), path)

@@ -7,9 +7,18 @@ import pytest
 
 from drawhouse.catalog import all_jobs
 from drawhouse.cli import main
-from drawhouse.sources.feeds import FEEDS
+from drawhouse.sources.feeds import FEEDS, LOGINS
 from drawhouse.sources.jdbc import embedded_database
-from tests.support import login, play, registration, rows_of, ticket, write_table, write_tables
+from tests.support import (
+    correction,
+    login,
+    play,
+    registration,
+    rows_of,
+    ticket,
+    write_table,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,7 +74,7 @@ def test_two_equally_large_deliveries_of_a_day_are_both_loaded(tmp_path, deliver
 
     bills = [[2019, "north", "instant_game", 1.5], [2019, "north", "lottery_game", 2.5]]
     assert answer("sql", warehouse, BILLING) == (0, bills)
-    assert answer("sql", warehouse, "SELECT reasons FROM quarantined_instant") == (0, [["ticket"]])
+    assert answer("sql", warehouse, "SELECT reasons FROM quarantine") == (0, [["ticket"]])
     assert ["billing_by_year", "all", "2019", 4.0] in answer("report", warehouse)[1]
     code, checks = answer("check", warehouse)
     assert code == 1 and ["logins", "rows", 0, False] in checks
@@ -74,10 +83,31 @@ def test_two_equally_large_deliveries_of_a_day_are_both_loaded(tmp_path, deliver
     assert answer("sql", warehouse, BILLING) == (0, [])
 
 
+def test_stored_tables_are_queried_corrected_and_compared(tmp_path, answer):
+    old, new, guest = str(tmp_path / "old"), str(tmp_path / "new"), login(customernumber="guest")
+    tables = write_tables(
+        tmp_path / "feeds",
+        customer_logins=[login(), login("2019-04-01 00:00:00"), guest],
+        feed_corrections=[correction(1, LOGINS, guest, customernumber="2")],
+    )
+    for command in (["load", old], ["merge", new, "--quarantine"], ["readmit", new]):
+        assert main([*command, "--tables", tables]) == 0
+
+    (change,) = answer("diff", old, new)[1]
+    assert (change[0], change[1], change[-2]) == ("logins", 2, "inserted")
+    march = ["--first-day", "2019-03-01", "--last-day", "2019-03-31"]
+    assert [row[:2] for row in answer("query", new, *march)[1]] == [["logins", 1], ["logins", 2]]
+    report = answer("query", new, *march, "--report", "logins_by_website_month")
+    assert report == (0, [["north", "2019-3", 2]])
+    assert answer("sql", new, *march, "SELECT count(*) FROM logins") == (0, [[2]])
+
+
 def test_a_stream_takes_in_its_inbox(tmp_path, answer):
     warehouse, inbox = str(tmp_path / "warehouse"), tmp_path / "inbox"
     write_table(inbox / "customer_logins/1.parquet", "customer_logins", [login(), login(None)])
-    assert main(["stream", warehouse, "logins", str(inbox), "--require-times"]) == 0
+    assert main(
+        ["stream", warehouse, "logins", str(inbox), "--require-times", "--files-per-batch=1"]
+    ) == 0
     assert answer("sql", warehouse, "SELECT count(*) FROM logins") == (0, [[1]])
 
 

@@ -6,20 +6,29 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from drawhouse.model import dimensions
+from drawhouse.model import dimensions, facts
 from drawhouse.model.staging import Staged
 from drawhouse.model.star import FeedStar, StoredStar
 from drawhouse.model.warehouse import FACTS, TABLES, Warehouse
 from drawhouse.plans import latest
 from drawhouse.plans.adoption import adopt_dimension
-from drawhouse.plans.full_load import finishing_attempts, load_warehouse, resume_load
+from drawhouse.plans.deliveries import ChangedInputError, fingerprint_deliveries
+from drawhouse.plans.external import load_database
+from drawhouse.plans.full_load import (
+    finishing_attempts,
+    load_warehouse,
+    resume_load,
+    resume_load_from_files,
+)
 from drawhouse.plans.incremental import backfill_logins, load_deliveries
 from drawhouse.plans.tables import load_tables
 from drawhouse.rules import Rules
-from drawhouse.sources.feeds import LOGINS, DeliveryDays, read_feeds
+from drawhouse.sources.delimited import read_feed_files
+from drawhouse.sources.feeds import LOGINS, DeliveryDays, Feeds, read_feeds
 from drawhouse.sources.jdbc import embedded_database
-from drawhouse.sources.store import MissingTableError
+from drawhouse.sources.store import MissingTableError, RequiredColumnError
 from tests.support import NOON, epoch, frame_of, login, play, registration, rows_of, ticket
 
 EARLIER, LATER = "2019-01-10 08:00:00", date(2019, 4, 1)
@@ -38,6 +47,15 @@ def folders(warehouse: Warehouse) -> dict[str, set[str]]:
     return {name: set(warehouse.folders(name)) for name in warehouse.names()}
 
 
+def fail_at_logins(name, _):
+    if name == "logins":
+        raise InterruptedError
+
+
+def fail(*_):
+    raise InterruptedError
+
+
 @pytest.fixture(scope="module")
 def messy(spark, messy_dir):
     return read_feeds(spark, messy_dir)
@@ -53,10 +71,6 @@ def fully_loaded(spark, messy) -> dict[str, list[tuple]]:
 def test_a_stopped_load_hides_its_work_until_a_second_attempt_finishes_it(
     spark, warehouse, feeds, messy, fully_loaded
 ):
-    def fail_at_logins(name, _):
-        if name == "logins":
-            raise InterruptedError
-
     load_tables(warehouse, Staged(feeds(customer_logins=[login()])), ["websites", "logins"])
     warehouse.publish()
     previous = folders(warehouse)
@@ -75,6 +89,73 @@ def test_a_stopped_load_hides_its_work_until_a_second_attempt_finishes_it(
     assert contents(reader) == fully_loaded
 
 
+def test_a_resume_from_files_keeps_its_day_and_refuses_changed_input(spark, warehouse, tmp_path):
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+
+    def deliver(customer: int) -> None:
+        lines = f"timestamp;site;customernumber\n{NOON};north;{customer}\n"
+        (delivery / "customerlogins.csv").write_text(lines)
+
+    deliver(1)
+    with pytest.raises(InterruptedError):
+        load_warehouse(
+            warehouse, read_feed_files(spark, str(delivery), LATER), audit=fail_at_logins
+        )
+    with pytest.raises(ChangedInputError, match="2019-04-01"):
+        resume_load(warehouse, read_feed_files(spark, str(delivery), date(2019, 4, 2)))
+    deliver(2)
+    with pytest.raises(ChangedInputError):
+        resume_load_from_files(warehouse, str(delivery))
+    assert Warehouse(spark, warehouse.root).names() == []
+
+    deliver(1)
+    resume_load_from_files(warehouse, str(delivery))
+    assert contents(Warehouse(spark, warehouse.root))["logins"] == [(1, epoch(NOON), "north")]
+
+
+def test_tables_written_beside_a_failed_one_count_as_finished(warehouse, feeds, monkeypatch):
+    monkeypatch.setattr(dimensions, "customer_versions", fail)
+    with pytest.raises(InterruptedError):
+        load_warehouse(warehouse, feeds(customer_logins=[login()]))
+    assert set(finishing_attempts(warehouse)) == {"websites", "tickets", "products", "times"}
+
+
+def test_a_null_in_a_required_column_stops_a_load(spark, warehouse, feeds, monkeypatch):
+    monkeypatch.setattr(facts, "events", lambda rows: rows.withColumnRenamed("site", "website"))
+    raw = feeds(customer_logins=[login(), login("never", customernumber="guest")])
+    with pytest.raises(RequiredColumnError, match=r"logins.*customernumber \(1 rows\), timestamp"):
+        load_warehouse(warehouse, raw)
+    assert warehouse.table("logins").isEmpty() and Warehouse(spark, warehouse.root).names() == []
+
+
+def test_a_full_load_reads_a_feed_row_once_to_record_it_and_once_to_stage_it(
+    spark, warehouse, feeds
+):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    raw = feeds(customer_logins=[login()], lottery_purchases=[ticket()], instant_purchases=[play()])
+    load_warehouse(warehouse, raw.where(counted()))
+    assert reads.value == 2 * 3
+
+
+def test_another_delivery_of_the_same_size_is_merged_and_a_repeat_is_not(warehouse, feeds):
+    logins = feeds(customer_logins=[login(), login(site="south")])
+    tickets = feeds(lottery_purchases=[ticket("1"), ticket("2")])
+    merged = [load_deliveries(warehouse, raw, DeliveryDays()) for raw in (logins, tickets, logins)]
+    assert merged == [["2019-03-06"], ["2019-03-06"], []]
+    assert [warehouse.table(name).count() for name in ("logins", "bookings")] == [2, 2]
+
+
+def test_a_fingerprint_ignores_row_order_but_not_the_place_of_a_null(feeds):
+    one, other = login(site=None, customernumber="7"), login(site="7", customernumber=None)
+    both, swapped, twice = (
+        fingerprint_deliveries(feeds(customer_logins=rows))
+        for rows in ([one, other], [other, one], [one, one])
+    )
+    assert both == swapped != twice
+
+
 def test_merged_deliveries_equal_a_full_load_in_any_order(
     warehouse, messy, fully_loaded, as_if_large
 ):
@@ -205,6 +286,15 @@ def test_rules_decide_how_times_and_ticket_ids_are_read(feeds, rules, expected):
     assert rows_of(bookings, "ticket_id", "timestamp") == expected
 
 
+def test_a_failed_build_leaves_the_database_as_it_was(spark):
+    with embedded_database(spark) as database:
+        database.recreate(TABLES)
+        database.execute(["INSERT INTO websites VALUES (0, 'north')"])
+        with pytest.raises(InterruptedError):
+            load_database(database, Staged(Feeds(fail)))
+        assert rows_of(database.query("SELECT * FROM websites")) == [(0, "north")]
+
+
 @pytest.mark.parametrize("keys", [False, True])
 def test_a_database_table_is_redone_if_a_task_has_committed_twice(spark, keys):
     websites = [(0, "north"), (1, "süd ")]

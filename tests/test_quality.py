@@ -2,22 +2,22 @@
 
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 from drawhouse.model.staging import Staged
 from drawhouse.quality.acceptance import acceptance_checks
-from drawhouse.quality.deliveries import silences
-from drawhouse.quality.quarantine import quarantine_feeds
+from drawhouse.quality.deliveries import silences, tickets_timed_in_seconds
+from drawhouse.quality.quarantine import inspect_feed, set_aside
 from drawhouse.quality.vocabulary import spelling_variants
-from drawhouse.sources.feeds import PURCHASE_FEEDS, REGISTRATIONS, read_feeds
-from tests.support import frame_of, login, rows_of
+from drawhouse.sources.feeds import FEEDS, read_feeds
+from tests.support import NOON, epoch, frame_of, login, rows_of, ticket
 
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, warehouse, messy_dir):
     raw = read_feeds(spark, messy_dir)
-    for _ in range(2):
-        quarantine_feeds(warehouse, raw)
-
-    for feed in (REGISTRATIONS, *PURCHASE_FEEDS):
+    for feed in FEEDS:
+        for _ in range(2):
+            set_aside(warehouse, feed, inspect_feed(feed, raw[feed]))
         accepted, quarantined = (
             Counter(rows_of(warehouse.table(f"{part}_{feed.name}"), *raw[feed].columns))
             for part in ("accepted", "quarantined")
@@ -42,16 +42,44 @@ def test_acceptance_checks_report_every_kind_of_damage(spark, warehouse):
     assert checks["logins", "rows"] == checks["logins", "websites"] == (0, False)
 
 
-def test_only_a_busy_website_has_an_outage_and_a_straggler_does_not_end_it(feeds):
-    def logins(count: int, site: str, day: int, delivered: int) -> list[dict]:
-        time = f"2019-03-{day} 12:00:00"
-        return [login(time, site=site, load_date=date(2019, 3, delivered))] * count
+def logins(count: int, site: str, day: int, delivered: int) -> list[dict]:
+    time = f"2019-03-{day} 12:00:00"
+    return [login(time, site=site, load_date=date(2019, 3, delivered))] * count
+
 
-    rows = logins(1, "tiny", 10, 11) + logins(1, "tiny", 14, 15) + logins(1, "north", 10, 14)
-    for day, delivered in {10: 11, 11: 12, 12: 15, 13: 15, 14: 15}.items():
+def test_a_backlog_counts_as_recovered_whenever_it_comes(feeds):
+    rows = logins(1, "north", 10, 14)
+    for day, delivered in {10: 11, 11: 12, 12: 16, 13: 16, 14: 15}.items():
         rows += logins(50, "north", day, delivered)
-    outages = rows_of(silences(Staged(feeds(customer_logins=rows))))
-    assert outages == [("logins", "north", date(2019, 3, 13), 2, 60.0, 100)]
+    # Never silent on its three other days, the website has a smoothed chance of 1 in 5 a day.
+    assert rows_of(silences(Staged(feeds(customer_logins=rows)))) == [
+        ("logins", "north", date(2019, 3, 12), 2, False, 100.0, 100, 1.4)
+    ]
+
+
+def test_a_website_that_never_resumes_has_an_open_silence_and_a_tiny_one_a_weak_one(feeds):
+    served = {"north": range(10, 20), "south": range(10, 14), "tiny": [10, 13, 16, 19]}
+    rows = [row for site in served for day in served[site] for row in logins(5, site, day, day + 1)]
+    found = silences(Staged(feeds(customer_logins=rows))).drop("feed")
+    assert rows_of(found) == [
+        ("south", date(2019, 3, 14), 6, True, 30.0, 0, 4.67),
+        *(("tiny", date(2019, 3, day), 2, False, 5.0, 0, 0.6) for day in (11, 14, 17)),
+    ]
+
+
+def test_tickets_timed_in_seconds_are_totalled_in_their_true_month(feeds):
+    seconds = str(epoch(NOON))
+    raw = feeds(
+        lottery_purchases=[
+            ticket("1", timestampunix=seconds),
+            ticket("1", timestampunix=seconds),
+            ticket("2", timestampunix=seconds, amountincents="100"),
+            ticket("sound"),
+            ticket("after its delivery", timestampunix=str(epoch("2019-04-01"))),
+            ticket("no customer", timestampunix=seconds, customernumber=None),
+        ]
+    )
+    assert rows_of(tickets_timed_in_seconds(Staged(raw))) == [("north", 2019, 3, 2, Decimal("3.5"))]
 
 
 def test_the_most_common_spelling_counts_as_the_usual_one(feeds):
