@@ -67,9 +67,10 @@ def silences(staged: Staged) -> DataFrame:
     time. ``recovered_rows`` are the rows of those days that came at any other time; beside
     ``expected_rows`` they show whether rows were held back or lost.
 
-    Small websites are often silent by chance, so sort by ``strength``. At a strength of 6, a
-    stretch this long has a chance of one in a million, given how often the website is silent on its
-    other days.
+    Small websites are often silent by chance, so sort by ``strength``. At a strength of 6, the
+    chance is one in a million that the website's days with rows, scattered at random over its time
+    since opening, would all miss the stretch. ``expected_rows`` follows its other days' average,
+    but never exceeds all that it has delivered on time.
     """
     day, is_served = F.col("day"), F.col("fresh") > 0
     days = materialize(
@@ -94,18 +95,31 @@ def silences(staged: Staged) -> DataFrame:
     )
     resumed, end = F.lead(served).over(source.orderBy(served)), F.date_add("last_day", 1)
     silent_days = F.datediff(F.coalesce(resumed, end), served) - 1
-    other_days = F.datediff(end, F.min(served).over(source)) - silent_days
-    usually_silent = (other_days - F.count("*").over(source) + 1) / (other_days + 2)
-    return stretches.select(
+    gaps = stretches.withColumns(
+        {
+            "silent_days": silent_days,
+            "is_open": resumed.isNull(),
+            "open_days": F.datediff(end, F.min(served).over(source)),
+            "served_days": F.count("*").over(source),
+            "fresh": F.sum("fresh").over(source),
+        }
+    ).where("silent_days > 0")
+
+    def add_day(strength: Column, days_left: Column) -> Column:
+        return strength + F.log10(days_left / (days_left - F.col("served_days")))
+
+    silent, other = F.col("silent_days"), F.col("open_days") - F.col("silent_days")
+    strength = F.aggregate(F.sequence(other + 1, "open_days"), F.lit(0.0), add_day)
+    return gaps.select(
         "feed",
         "website",
         F.date_add(served, 1).alias("silent_from"),
-        silent_days.alias("silent_days"),
-        resumed.isNull().alias("is_open"),
-        (silent_days * F.sum("fresh").over(source) / other_days).alias("expected_rows"),
+        "silent_days",
+        "is_open",
+        (silent * F.col("fresh") / F.greatest(other, silent)).alias("expected_rows"),
         "recovered_rows",
-        F.round(-silent_days * F.log10(usually_silent), 2).alias("strength"),
-    ).where("silent_days > 0")
+        F.round(strength, 2).alias("strength"),
+    )
 
 
 def tickets_timed_in_seconds(staged: Staged) -> DataFrame:

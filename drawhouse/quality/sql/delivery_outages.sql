@@ -13,7 +13,8 @@ sources AS (
     FROM served GROUP BY feed, site
 ),
 gaps AS (
-    SELECT earlier.feed, earlier.site, earlier."date" + 1 AS silent_from, min(later."date") AS resumed
+    SELECT
+        earlier.feed, earlier.site, earlier."date" + 1 AS silent_from, min(later."date") AS resumed
     FROM served earlier
     LEFT JOIN served later
         ON later.feed = earlier.feed AND later.site = earlier.site AND later."date" > earlier."date"
@@ -27,12 +28,15 @@ silences AS (
 )
 SELECT
     feed, site AS website, silent_from, silent_days, resumed IS NULL AS is_open,
-    silent_days * fresh_rows / other_days AS expected_rows,
+    silent_days * fresh_rows / greatest(other_days, silent_days) AS expected_rows,
     (
         SELECT coalesce(sum(all_rows), 0)::BIGINT FROM days
         WHERE days.feed = silences.feed AND days.site = silences.site
             AND "date" - silent_from BETWEEN 0 AND silent_days - 1
     ) AS recovered_rows,
-    round(-silent_days * log10((other_days - served_days + 1) / (other_days + 2)), 2) AS strength
+    round((
+        lgamma(other_days + silent_days + 1) - lgamma(other_days + silent_days - served_days + 1)
+        - lgamma(other_days + 1) + lgamma(other_days - served_days + 1)
+    ) / ln(10), 2) AS strength
 FROM silences
 WHERE silent_days > 0

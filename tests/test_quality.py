@@ -51,9 +51,9 @@ def test_a_backlog_counts_as_recovered_whenever_it_comes(feeds):
     rows = logins(1, "north", 10, 14)
     for day, delivered in {10: 11, 11: 12, 12: 16, 13: 16, 14: 15}.items():
         rows += logins(50, "north", day, delivered)
-    # Never silent on its three other days, the website has a smoothed chance of 1 in 5 a day.
+    # One of the ten ways to pick three days out of five misses these two.
     assert rows_of(silences(Staged(feeds(customer_logins=rows)))) == [
-        ("logins", "north", date(2019, 3, 12), 2, False, 100.0, 100, 1.4)
+        ("logins", "north", date(2019, 3, 12), 2, False, 100.0, 100, 1.0)
     ]
 
 
@@ -62,8 +62,8 @@ def test_a_website_that_never_resumes_has_an_open_silence_and_a_tiny_one_a_weak_
     rows = [row for site in served for day in served[site] for row in logins(5, site, day, day + 1)]
     found = silences(Staged(feeds(customer_logins=rows))).drop("feed")
     assert rows_of(found) == [
-        ("south", date(2019, 3, 14), 6, True, 30.0, 0, 4.67),
-        *(("tiny", date(2019, 3, day), 2, False, 5.0, 0, 0.6) for day in (11, 14, 17)),
+        ("south", date(2019, 3, 14), 6, True, 20.0, 0, 2.32),
+        *(("tiny", date(2019, 3, day), 2, False, 5.0, 0, 0.48) for day in (11, 14, 17)),
     ]
 
 
