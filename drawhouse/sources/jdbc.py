@@ -3,12 +3,12 @@
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from tempfile import TemporaryDirectory
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from drawhouse.sources.scratch import Scratch, runs_locally
+from drawhouse.sources.scratch import runs_locally
 from drawhouse.sources.store import Table
 
 SETTINGS_PREFIX = "spark.drawhouse.jdbc."
@@ -139,8 +139,8 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-process Derby database that is gone when the ``with`` block ends."""
     java = spark._jvm.java
-    with Scratch(spark, "database") as scratch:
-        folder = urlparse(scratch.uri).path
+    # Derby runs inside this process and opens only local paths, whatever the shared folder is.
+    with TemporaryDirectory(prefix="drawhouse-database-") as folder:
         java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         url = f"jdbc:derby:{folder}/database"
         try:

@@ -22,7 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not runs_locally(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="drawhouse-"))
+    own = Folder(spark, f"file:{tempfile.gettempdir()}").new_temporary("drawhouse")
+    spark.sparkContext.setCheckpointDir(own.uri)
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -1,11 +1,12 @@
 """Building small input tables, and comparing Spark's results with DuckDB's."""
 
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from io import StringIO
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pandas as pd
@@ -141,6 +142,27 @@ def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFra
     return spark.createDataFrame(table)
 
 
+@contextmanager
+def losing_shuffle_output(
+    spark: SparkSession, times: int = 15, pause: float = 0.4
+) -> Iterator[None]:
+    """Discard all shuffle output again and again, as the loss of an executor would."""
+    environment, ended = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose_output() -> None:
+        for _ in range(times):
+            if not ended.wait(pause):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose_output)
+    thread.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        thread.join()
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """Names, types and rows agree exactly, in any row order."""
     actual = _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)

@@ -1,32 +1,17 @@
 """Jobs that number rows stay exact when Spark has to recompute parts of them."""
 
-from threading import Event, Thread
-
 import pytest
 
 from drawhouse.definitions import definition
 from drawhouse.model.jobs import bookings_dense_keys
 from drawhouse.plans.jobs import fact_bookings
-from tests.support import assert_matches_sql
-
-LOSSES = 15
-SECONDS_BETWEEN_LOSSES = 0.4
+from tests.support import assert_matches_sql, losing_shuffle_output
 
 
 @pytest.fixture(autouse=True)
 def shuffle_output_keeps_getting_lost(spark, as_if_large):
-    environment, ended = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose_output() -> None:
-        for _ in range(LOSSES):
-            if not ended.wait(SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = Thread(target=lose_output)
-    thread.start()
-    yield
-    ended.set()
-    thread.join()
+    with losing_shuffle_output(spark):
+        yield
 
 
 def test_dense_keys_stay_gapless(spark, sample_dir):
