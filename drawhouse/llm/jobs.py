@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawhouse.llm import recipe, tables
+from drawhouse.llm.chat import events_of_turns, format_chats
 from drawhouse.llm.columns import text_of
 from drawhouse.llm.exact_dedup import exact_duplicate_groups
 from drawhouse.llm.identifiers import DETECTORS
@@ -20,6 +21,11 @@ from drawhouse.operators.joins import salted_join
 from drawhouse.sources.scratch import materialize, new_folder
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render all conversations with the chat template, and mark the text to train on."""
+    return format_chats(events_of_turns(tables.read(spark, data_dir, "conversations")))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archive back, and describe the payload behind each record."""
     folder = new_folder(spark, "warc")

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from urllib.parse import quote
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -29,9 +30,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = new_folder(spark, "code")
-    Folder(spark, folder).write_bytes("drawhouse-workers.zip", content.getvalue())
-    context.addPyFile(f"{folder}/drawhouse-workers.zip")
+    folder, name = new_folder(spark, "code"), f"drawhouse-{uuid4().hex}.zip"
+    Folder(spark, folder).write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
     _supplied_contexts.add(context)
 
 
