@@ -1,13 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns of the documents.
+input tables. All but the last return the columns of the documents, further ones included.
+
+In every stage a null text counts as empty, a long text is read whole, and an empty table gives an
+empty one. Run it with ``python corpus_pipeline.py run <tables> <output>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawhouse.llm import recipe, tables
+from drawhouse.llm import cli, recipe, tables
 from drawhouse.llm.exact_dedup import drop_exact_duplicates
 from drawhouse.llm.mixing import mix_sources
 from drawhouse.llm.packing import pack_pieces
@@ -18,30 +21,47 @@ from drawhouse.sources.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, fitted on the folder's labels, rejects."""
-    model = recipe.quality_model(docs, tables.read(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, model, recipe.QUALITY_THRESHOLD)
+    """Drop the documents that the classifier, fitted on the folder's labelled ones, rejects.
+
+    Only the text decides, so repeated rows stay or go together.
+    """
+    examples, labels = (tables.read(spark, sf_dir, table) for table in ("documents", "labels"))
+    return drop_low_quality(docs, recipe.quality_model(examples, labels), recipe.QUALITY_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with identical texts, keep the one with the largest id."""
+    """Of documents with identical texts, keep the one with the largest id.
+
+    A null id is the smallest, and exactly one of several rows that tie stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that close fingerprints link, keep the one with the smallest id."""
+    """Of documents that close fingerprints link, keep the one with the smallest id.
+
+    A null id is the largest, and exactly one of several rows that tie stays. Texts without words
+    are near copies of each other.
+    """
     return drop_near_duplicates(
         docs, shingle_words=recipe.SHINGLE_WORDS, max_distance=recipe.MAX_BIT_DISTANCE
     )
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its share of the words. Copies keep their document's id."""
+    """Repeat or thin each source to its share of the words. Copies keep their document's id.
+
+    Null is a source like any other, and one without words drops out. Rows that share source and id
+    get as many copies each.
+    """
     return mix_sources(docs, recipe.source_rates(docs, word_count(F.col("text"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give each piece with its ids a place in a training sequence."""
+    """Tokenize every row, and give each piece with its ids a place in a training sequence.
+
+    Repeated rows are each packed, and an empty text is the end-of-document id alone.
+    """
     return pack_pieces(recipe.training_pieces(docs), recipe.SEQUENCE_TOKENS)
 
 
@@ -66,3 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous = Scratch(spark, name)
             docs = previous.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main({"run": run})
