@@ -1,24 +1,29 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from drawhouse.llm.columns import named, text_of
-from drawhouse.llm.words import word_blocks
 from drawhouse.llm.workers import ship_library
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**20
-_BYTES_PER_BATCH = 2**22
+_ID_LISTS = pa.list_(pa.uint32())
+_REMEMBERED_WORDS = 2**21
+_REMEMBERED_BYTES = 2**26
+_BYTES_PER_STEP = 2**23
+_TEXTS_PER_CALL = 128
 
 
 def token_pieces(
@@ -48,7 +53,7 @@ def token_pieces(
         raise ValueError("max_tokens must be positive")
     ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    text = text_of(text_column).cast("binary")
+    text = F.make_valid_utf8(text_of(text_column))
     texts = docs.select(named(id_column).alias("doc_id"), text.alias("text"))
     cut = partial(
         _cut, definition=definition, by_word=by_word, max_tokens=max_tokens, end_id=end_id
@@ -60,40 +65,52 @@ def token_pieces(
 
 
 class Encoder:
-    """Turns UTF-8 texts into the bytes of their ids, without special tokens."""
+    """Turns an array of texts into an array of their lists of ids, without special tokens."""
 
     def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._limit = remembered_words
-        self._known: dict[bytes, bytes] = {}
-
-    def whole(self, text: bytes) -> bytes:
-        """The ids of a text, for any tokenizer."""
-        return self._encode([text])[0]
-
-    def by_word(self, text: bytes) -> bytes:
-        """The ids of a text's words, one after the other."""
-        return b"".join(map(self._encode_words, word_blocks(text)))
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        if len(self._known) > self._limit:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def whole(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, for any tokenizer."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        texts = texts.to_numpy(zero_copy_only=False).tolist()
+        batches = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+        return pa.array([it.ids for batch in batches for it in encode(batch)], _ID_LISTS)
+
+    def by_word(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text's words, one after the other."""
+        words = pc.ascii_split_whitespace(texts)
+        uses = words.flatten().dictionary_encode()
+        ids = self._recall(uses.dictionary).take(uses.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only those that aren't remembered go to the tokenizer."""
+        wanted = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self.whole(words.take(new))])
+
+        ids = self._ids.take(places)
+        while len(self._words) > self._limit or self._ids.nbytes > _REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), self._limit // 2))
-        if new := list(set(words).difference(self._known)):
-            self._known.update(zip(new, self._encode(new)))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        return ids
 
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Encoder:
     """One encoder per worker process, so that its words outlast a task."""
+    # Spark runs a task on every core already; more threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -106,18 +123,27 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     encoder = _worker_encoder(definition.value)
     encode = encoder.by_word if by_word else encoder.whole
-    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     for batch in batches:
-        types = [batch["doc_id"].type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-        schema = pa.schema(zip(["doc_id", "piece", "start", "length", "ids"], types))
-        pieces, held = [], 0
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py()) + end
-            for piece, start in enumerate(range(0, len(ids) // width, max_tokens)):
-                part = ids[start * width : (start + max_tokens) * width]
-                pieces.append((doc_id, piece, start, len(part) // width, part))
-            if (held := held + len(ids)) >= _BYTES_PER_BATCH:
-                yield pa.record_batch(list(zip(*pieces)), schema=schema)
-                pieces, held = [], 0
-        if pieces:
-            yield pa.record_batch(list(zip(*pieces)), schema=schema)
+        steps = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BYTES_PER_STEP
+        for start, end in pairwise([*np.unique(steps, return_index=True)[1], len(batch)]):
+            docs = batch[start:end]
+            yield _pieces(docs["doc_id"], encode(docs["text"]), max_tokens, end_id)
+
+
+def _pieces(doc_ids: pa.Array, ids: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:
+    borders = ids.offsets.to_numpy().astype(np.int64)
+    tokens = np.insert(ids.values.to_numpy(), borders[1:], end_id).astype(ID_TYPE, copy=False)
+    sizes = np.diff(borders) + 1
+
+    doc = np.repeat(np.arange(len(sizes)), (sizes + max_tokens - 1) // max_tokens)
+    piece = np.arange(len(doc)) - np.searchsorted(doc, doc)
+    lengths = np.minimum(max_tokens, sizes[doc] - piece * max_tokens)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(doc),
+            "piece": piece.astype(np.int32),
+            "start": piece * max_tokens,
+            "length": lengths,
+            "ids": [part.tobytes() for part in np.split(tokens, np.cumsum(lengths)[:-1])],
+        }
+    )

@@ -7,6 +7,7 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -67,9 +68,9 @@ def test_every_piece_is_packed_once_however_many_there_are(histogram):
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer_file):
     encoder, chance = Encoder(Path(tokenizer_file).read_text("utf-8"), 50), random.Random(1)
     scraps = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u2003\u0301'sTΣİß7!😀字", "<|endoftext|>", "'ll", "word"]
-    for _ in range(3000):
-        text = "".join(chance.choices(scraps, k=chance.randrange(12))).encode()
-        assert encoder.by_word(text) == encoder.whole(text)
+    for _ in range(500):
+        texts = pa.array("".join(chance.choices(scraps, k=chance.randrange(12))) for _ in range(6))
+        assert encoder.by_word(texts) == encoder.whole(texts)
 
 
 @pytest.mark.parametrize(
