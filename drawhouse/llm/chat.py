@@ -25,6 +25,8 @@ from drawhouse.llm.columns import text_of
 EVENT_KINDS = ("message", "edit", "regenerate", "delete", "delta")
 
 _LAST_PART = 2**63 - 1
+# With the count among the keys, Spark applies a filter on it before any text is folded.
+_PART = ("part", "n_parts")
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ def format_chats(
         "role",
         text_of("text").alias("text"),
     )
-    rendered = _render(_fold(log), template).join(_part_counts(log), "part")
+    rendered = _render(_fold(log.join(_part_counts(log), "part")), template)
     return rendered.selectExpr(
         "part.conv_id", "part.number AS part", "n_parts", "n_turns", "text", "loss_spans"
     )
@@ -131,7 +133,7 @@ def format_chats(
 def _fold(log: DataFrame) -> DataFrame:
     """One row per message: the text that its last restart and the deltas after it leave."""
     kind, turn = F.col("kind"), F.col("turn")
-    in_order = Window.partitionBy("part").orderBy(
+    in_order = Window.partitionBy(*_PART).orderBy(
         turn.asc_nulls_last(),
         F.col("seq").asc_nulls_last(),
         F.array_position(F.lit(list(EVENT_KINDS)), kind),
@@ -145,13 +147,13 @@ def _fold(log: DataFrame) -> DataFrame:
         {"step": F.row_number().over(in_order), "repeated": repeated, "opens": opens}
     ).where("NOT repeated")
 
-    so_far = Window.partitionBy("part").orderBy("step")
+    so_far = Window.partitionBy(*_PART).orderBy("step")
     steps = steps.withColumn("message", F.count_if("opens").over(so_far))
-    message = Window.partitionBy("part", "message")
+    message = Window.partitionBy(*_PART, "message")
     restart = F.max(F.when(kind != "delta", F.col("step")).otherwise(0)).over(message)
     role = F.min_by("role", F.when(F.col("role").isNotNull(), F.col("step"))).over(message)
     current = steps.withColumns({"restart": restart, "role": role}).where("step >= restart")
-    return current.groupBy("part", "message", "role").agg(
+    return current.groupBy(*_PART, "message", "role").agg(
         F.array_join(collect_in_order(F.col("text"), "step"), "").alias("text"),
         F.bool_or(kind == "delete").alias("deleted"),
     )
@@ -168,16 +170,16 @@ def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
         F.lit(template.turn_end),
     )
     turns = messages.withColumn("body", template.escape(F.col("text"))).select(
-        "part",
+        *_PART,
         "message",
         F.when(shown, turn).alias("turn"),
         (shown & F.col("role").isin(*template.trained_roles)).alias("is_trained"),
         F.length("body").alias("body_chars"),
     )
-    so_far = Window.partitionBy("part").orderBy("message")
+    so_far = Window.partitionBy(*_PART).orderBy("message")
     placed = turns.withColumn("end", F.sum(F.length("turn")).over(so_far) - len(template.turn_end))
     span = F.struct((F.col("end") - F.col("body_chars")).alias("start"), "end")
-    return placed.groupBy("part").agg(
+    return placed.groupBy(*_PART).agg(
         F.count("turn").alias("n_turns"),
         F.array_join(collect_in_order(F.col("turn"), "message"), "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("loss_spans"),
