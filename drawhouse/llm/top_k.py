@@ -70,15 +70,14 @@ def top_k_inner_products(
 
     opening = asking.withColumns({"shard": F.lit(0).cast("bigint"), "threshold": F.lit(-inf)})
     seeds = materialize(_search(opening, sharded.where(F.col("place") < shard_rows), blocks, k))
-    to_beat = seeds.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("score"))
 
-    rest = sharded.where(F.col("place") >= shard_rows)
+    asking = _with_thresholds(asking, seeds, k)
+    (shortest_useful,) = asking.agg(F.coalesce(F.min("needed_length"), F.lit(inf))).first()
+    rest = sharded.where((F.col("place") >= shard_rows) & (F.col("length") >= shortest_useful))
     longest = Lookup(rest.groupBy("shard").agg(F.max("length").alias("longest")))
     shards = F.sequence(F.lit(1).cast("bigint"), F.lit(max(1, (count - 1) // shard_rows)))
-    visits = asking.join(to_beat, "query", "left").withColumn("shard", F.explode(shards))
-    visits = longest.join(visits, ["shard"], spread_by="query")
-    visits = visits.withColumn("threshold", F.coalesce(F.col("score").cast("double"), F.lit(-inf)))
-    visits = visits.where(F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("threshold"))
+    visits = longest.join(asking.withColumn("shard", F.explode(shards)), ["shard"], "query")
+    visits = visits.where("longest >= needed_length")
 
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     hits = seeds.unionByName(_search(visits, rest, blocks, k)).withColumn("rank", rank)
@@ -100,6 +99,15 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
 
 
+def _with_thresholds(asking: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
+    """Add the score that a further hit must reach, and the length that a vector needs for it."""
+    kth_best = F.when(F.count("*") == k, F.min("score").cast("double")).alias("threshold")
+    rows = asking.join(seeds.groupBy("query").agg(kth_best), "query", "left")
+    rows = rows.withColumn("threshold", F.coalesce("threshold", F.lit(-inf)))
+    needed = F.try_divide("threshold", F.col("length") * (1 + SLACK))
+    return rows.withColumn("needed_length", F.coalesce(needed, F.lit(0.0)))
+
+
 def _search(visits: DataFrame, sharded: DataFrame, blocks: int, k: int) -> DataFrame:
     """The best hits of each query in each shard that it visits."""
 
