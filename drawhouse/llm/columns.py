@@ -31,6 +31,11 @@ def carry(table: DataFrame, /, **working: Column) -> DataFrame:
     return table.select("*", *working.values()).toDF(*_carried_names(table), *working)
 
 
+def carried(table: DataFrame, name: str) -> str:
+    """What ``carry(table)`` calls one of the table's columns."""
+    return _carried_names(table)[[own.lower() for own in table.columns].index(name.lower())]
+
+
 def restore(rows: DataFrame, table: DataFrame, /, **added: Column) -> DataFrame:
     """Undo ``carry(table)``: the table's columns, then the ``added`` ones.
 

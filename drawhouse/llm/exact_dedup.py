@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.llm import golomb
-from drawhouse.llm.columns import carry, named, restore, text_of
+from drawhouse.llm.columns import carried, carry, named, restore, text_of
 from drawhouse.llm.workers import file_system, ship_library
 from drawhouse.operators.joins import salted_join, shuffle_partitions
 from drawhouse.sources.scratch import materialize, new_folder
@@ -94,7 +94,7 @@ class Exchange:
         messages = rows.select(exchange._fingerprint(text)).mapInArrow(exchange._send, _MESSAGES)
         messages.write.parquet(sent, partitionBy="sender")
         by_owner = spark.read.schema(_MESSAGES).parquet(sent).groupBy("owner")
-        answers = by_owner.applyInArrow(_answer, _ANSWERS).repartition("address")
+        answers = by_owner.applyInArrow(_answer, _ANSWERS).hint("rebalance", "address")
         answers.write.parquet(mail, partitionBy="address")
         return exchange
 
@@ -181,18 +181,21 @@ def _grouped(
     docs: DataFrame, spare_bits: int, owner_rows: int, id_column: str, text_column: str
 ) -> DataFrame:
     """The carried rows with their group's ``keep_id`` and ``group_size``, and ``kept``."""
-    rows = carry(docs, id=named(id_column), content=text_of(text_column).cast("binary"))
-    exchange = Exchange.run(rows, F.col("content"), spare_bits, owner_rows)
-    rows = rows.withColumn("suspect", exchange.is_suspect(F.col("content")))
+    rows = carry(docs, id=named(id_column))
+    content = text_of(carried(docs, text_column)).cast("binary")
+    exchange = Exchange.run(rows, content, spare_bits, owner_rows)
+    rows = rows.withColumn("suspect", exchange.is_suspect(content))
     unique = rows.where("NOT suspect").withColumns(
         {"keep_id": F.col("id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
     )
 
-    suspects = materialize(rows.where("suspect").withColumn("row", F.monotonically_increasing_id()))
-    groups = suspects.groupBy("content").agg(
+    # The groups are formed by the bytes themselves. The digest only leads a row back to its group.
+    labels = {"row": F.monotonically_increasing_id(), "digest": F.sha2(content, 256)}
+    suspects = materialize(rows.where("suspect").withColumns(labels))
+    groups = suspects.groupBy("digest", content.alias("content")).agg(
         F.max(F.struct("id", "row")).alias("last"), F.count("*").alias("group_size")
     )
-    verified = salted_join(suspects, groups, ["content"], spread_by="row").withColumns(
+    verified = salted_join(suspects, groups.drop("content"), ["digest"], "row").withColumns(
         {"keep_id": F.col("last.id"), "kept": F.col("row") == F.col("last.row")}
     )
     return unique.unionByName(verified.select(*unique.columns))
