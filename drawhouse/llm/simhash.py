@@ -3,6 +3,9 @@
 Cut into ``b`` blocks, two fingerprints that differ in at most ``k`` bits agree in at least
 ``b - k`` of them (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Fingerprints
 meet on every choice of that many blocks, and the pairs that meet are verified by Hamming distance.
+
+Near copies crowd into the same buckets. A huge bucket is split by the same argument, on the bits in
+which its members still differ. A merely crowded one is cut into slices, which meet in pairs.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,7 @@ from drawhouse.llm.links import LINKS, Forest, component_stars
 from drawhouse.llm.words import word_blocks
 from drawhouse.llm.workers import ship_library, whole_groups
 from drawhouse.operators.joins import Lookup, salted_join
+from drawhouse.operators.rows import stack
 from drawhouse.sources.scratch import Scratch, materialize
 
 BITS = 64
@@ -28,6 +32,7 @@ HASH_SEED = 42
 
 _SHINGLES_PER_STEP = 2**16 - 1
 _COMPARISONS_PER_SHUFFLED_ROW = 200
+_MOST_SLICES = 16
 
 
 def simhash(text: bytes, shingle_words: int = 4) -> int:
@@ -63,8 +68,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints, given as 16 hex digits, differ in at most
     ``max_distance`` bits. ``component_id`` is the smallest id that chains of links reach. No link
-    is missed. Where more than ``slice_rows`` fingerprints meet, they are cut into slices and each
-    pair of slices is verified by a task of its own; this changes the plan but not the result.
+    is missed. No more than about twice ``slice_rows`` fingerprints are verified together, which
+    changes the plan but not the result.
 
     * Null and wordless texts have the fingerprint 0 and link like any other. Long texts are read
       to their end.
@@ -122,20 +127,56 @@ def close_links(
 ) -> DataFrame:
     """Links that connect all close pairs among a stored table of distinct fingerprints."""
     masks = [F.lit(_signed(mask)) for mask in block_masks(fingerprints.count(), max_distance)]
-    fingerprint = F.col("fingerprint")
-    entries = fingerprints.select(fingerprint, F.explode(F.array(*masks)).alias("mask")).select(
-        F.xxhash64("mask", fingerprint.bitwiseAND(F.col("mask"))).alias("bucket"), fingerprint
-    )
-    slices = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    crowded = Lookup(scratch.keep(slices.where("slices > 1")))
-    entries = crowded.join(entries, ["bucket"], "fingerprint", "left").fillna({"slices": 1})
+    entries = _in_buckets(fingerprints.withColumn("bucket", F.lit(0)), F.array(*masks))
+    tiles = []
+    while True:
+        crowded = scratch.keep(_crowded_buckets(entries, max_distance, slice_rows))
+        entries = Lookup(crowded).join(entries, ["bucket"], "fingerprint", "left")
+        tiles.append(_in_tiles(entries.where("varying IS NULL")))
+        if crowded.where("varying IS NOT NULL").isEmpty():
+            break
+        blocks = _dealt_into_blocks(F.col("varying"), max_distance + 1)
+        entries = scratch.keep(_in_buckets(entries.where("varying IS NOT NULL"), blocks))
 
-    own = F.pmod(F.xxhash64(fingerprint), F.col("slices"))
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    tiles = entries.select(tile.alias("tile"), fingerprint)
     verify = partial(_verify_tiles, max_distance=max_distance)
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, LINKS)
+    return stack(tiles).repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, LINKS)
+
+
+def _in_buckets(entries: DataFrame, masks: Column) -> DataFrame:
+    """Each entry once per mask, in the part of its bucket that agrees with it in those bits."""
+    masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    entries = entries.select("bucket", "fingerprint", F.explode(masks).alias("mask"))
+    return entries.select(F.xxhash64("bucket", "mask", masked).alias("bucket"), "fingerprint")
+
+
+def _crowded_buckets(entries: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
+    """The buckets of several ``slices``. One that has too many also gets its ``varying`` bits."""
+    slices = F.ceil(F.count("*") / slice_rows)
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    is_huge = (slices > _MOST_SLICES) & (F.bit_count(varying) > max_distance)
+    sized = [slices.alias("slices"), F.when(is_huge, varying).alias("varying")]
+    return entries.groupBy("bucket").agg(*sized).where("slices > 1")
+
+
+def _dealt_into_blocks(bits: Column, count: int) -> Column:
+    """``count`` masks that take the set bits in turn."""
+
+    def deal(blocks: Column, place: Column) -> Column:
+        bit = bits.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+        turned = F.array(*(blocks[later] for later in range(1, count)), blocks[0].bitwiseOR(bit))
+        return F.when(bit == 0, blocks).otherwise(turned)
+
+    empty = F.array_repeat(F.lit(0).cast("bigint"), count)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), empty, deal)
+
+
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Each entry in one tile for every slice of its bucket, so that any two share a tile."""
+    slices = F.coalesce("slices", F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), slices)
+    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    return entries.select(tile.alias("tile"), "fingerprint")
 
 
 def _members(

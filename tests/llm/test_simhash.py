@@ -70,7 +70,7 @@ def test_some_mask_hides_any_few_differing_bits(count, distance):
     assert count / 2 ** min(mask.bit_count() for mask in masks) < 2000
 
 
-@pytest.mark.parametrize("slice_rows", [16, 1024])
+@pytest.mark.parametrize("slice_rows", [4, 1024])
 def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, either_plan, slice_rows):
     chance = random.Random(2)
 
@@ -91,6 +91,16 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, either_plan, slice_
     assert stars == sorted((value, root) for value, root in roots.items() if value != root)
 
 
+def test_a_bucket_that_holds_a_third_of_all_is_split_instead_of_compared_whole(spark, monkeypatch):
+    chance, shared_block = random.Random(5), block_masks(9000, 4)[0]
+    values = [chance.getrandbits(63) & ~(shared_block if n % 3 == 0 else 0) for n in range(9000)]
+    table = frame_of(spark, [(value,) for value in values], "fingerprint bigint")
+    monkeypatch.setattr(type(table), "mapInArrow", lambda tiles, *_: tiles)
+    with Scratch(spark) as scratch:
+        sizes = close_links(table, 4, 32, scratch).groupBy("tile").count()
+        assert sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 3000**2 / 100
+
+
 def test_a_long_shuffled_path_becomes_one_star(spark, as_if_large, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     nodes = random.Random(3).sample(range(600), 600)
