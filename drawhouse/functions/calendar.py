@@ -14,6 +14,8 @@ HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+# Earlier dates are filed under this one, so that a day's number is never taken for a month's.
+FIRST_FILED_DAY = date(1600, 1, 1)
 
 
 def slot(seconds: int, epoch: str = "timestamp") -> Column:
@@ -86,11 +88,7 @@ class EventDays:
 
     def touches(self, period: int) -> bool:
         """Whether a stored month (``yyyymm``) or day (``yyyymmdd``) may hold one of these days."""
-        form = "%Y%m%d" if is_day(period) else "%Y%m"
-        too_early = self.first and period < int(self.first.strftime(form))
-        return not (too_early or self.last and period > int(self.last.strftime(form)))
-
-
-def is_day(period: int) -> bool:
-    """Whether a period's number names a day and not a month."""
-    return period > 9999_12
+        form = "%Y%m%d" if period > 9999_12 else "%Y%m"
+        ends = self.first or date.min, self.last or date.max
+        first, last = (int(max(day, FIRST_FILED_DAY).strftime(form)) for day in ends)
+        return first <= period <= last

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import TABLES, Warehouse
 from drawhouse.plans.deliveries import as_loaded, fingerprint_deliveries, loaded_deliveries
-from drawhouse.plans.tables import load_tables
-from drawhouse.quality.rejects import hold_rejects, with_corrections
+from drawhouse.plans.tables import load_tables, stage_once
+from drawhouse.quality.rejects import hold_rejects
 from drawhouse.rules import DEFAULT_RULES, Rules
+from drawhouse.session import all_at_once
 from drawhouse.sources.delimited import read_feed_files
 from drawhouse.sources.feeds import Feeds, read_feeds
 from drawhouse.sources.scratch import Scratch
@@ -34,11 +35,17 @@ def load_warehouse(
     """
     warehouse.refresh()
     warehouse.reset()
-    deliveries = {day: [fingerprint] for day, fingerprint in fingerprint_deliveries(raw).items()}
-    warehouse.notes.update(deliveries=deliveries, finished={}, attempt=0)
-    if quarantine:
-        hold_rejects(warehouse, raw, rules)
-    _attempt(warehouse, raw, rules, audit)
+    with Scratch(warehouse.spark, "staged") as scratch:
+        fingerprints, staged = all_at_once(
+            warehouse.spark,
+            lambda: fingerprint_deliveries(raw),
+            lambda: stage_once(warehouse, raw, rules, scratch),
+        )
+        deliveries = {day: [fingerprint] for day, fingerprint in fingerprints.items()}
+        warehouse.notes.update(deliveries=deliveries, finished={}, attempt=0)
+        if quarantine:
+            hold_rejects(warehouse, raw, rules)
+        _attempt(warehouse, staged, audit)
 
 
 def load_warehouse_from_files(
@@ -72,7 +79,9 @@ def resume_load(
     """
     _open_stopped(warehouse)
     if len(warehouse.notes["finished"]) < len(TABLES):
-        _attempt(warehouse, as_loaded(warehouse, raw), rules, audit)
+        raw = as_loaded(warehouse, raw)
+        with Scratch(warehouse.spark, "staged") as scratch:
+            _attempt(warehouse, stage_once(warehouse, raw, rules, scratch), audit)
 
 
 def resume_load_from_files(
@@ -96,8 +105,8 @@ def _open_stopped(warehouse: Warehouse) -> None:
         raise ValueError(f"no load has been started in {warehouse.root}")
 
 
-def _attempt(warehouse: Warehouse, raw: Feeds, rules: Rules, audit: Audit | None) -> None:
-    warehouse.keep_to(rules)
+def _attempt(warehouse: Warehouse, staged: Staged, audit: Audit | None) -> None:
+    warehouse.keep_to(staged.rules)
     finished = warehouse.notes["finished"]
     pending = [name for name in TABLES if name not in finished]
     for name in pending:
@@ -112,6 +121,4 @@ def _attempt(warehouse: Warehouse, raw: Feeds, rules: Rules, audit: Audit | None
         finished[name] = warehouse.notes["attempt"]
         warehouse.publish(draft=len(finished) < len(TABLES))
 
-    with Scratch(warehouse.spark, "staged") as scratch:
-        staged = Staged(with_corrections(warehouse, raw, rules), rules).kept_in(scratch)
-        load_tables(warehouse, staged, pending, on_written=finish)
+    load_tables(warehouse, staged, pending, on_written=finish)

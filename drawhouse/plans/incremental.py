@@ -5,12 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from drawhouse.model.dimensions import website_names
-from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import TABLES, Warehouse
 from drawhouse.operators.merge import append_unseen
 from drawhouse.plans.deliveries import fingerprint_deliveries, loaded_deliveries, on_days
-from drawhouse.plans.tables import add_names, keyed_events, load_tables
-from drawhouse.quality.rejects import hold_rejects, with_corrections
+from drawhouse.plans.tables import add_names, keyed_events, load_tables, stage_once
+from drawhouse.quality.rejects import hold_rejects
 from drawhouse.rules import DEFAULT_RULES, Rules
 from drawhouse.sources.feeds import LOGINS, DeliveryDays, Feeds
 from drawhouse.sources.scratch import Scratch
@@ -38,8 +37,7 @@ def load_deliveries(
         hold_rejects(warehouse, raw.delivered(days), rules)
     if pending:
         with Scratch(warehouse.spark, "staged") as scratch:
-            rows = with_corrections(warehouse, on_days(raw, pending), rules)
-            load_tables(warehouse, Staged(rows, rules).kept_in(scratch))
+            load_tables(warehouse, stage_once(warehouse, on_days(raw, pending), rules, scratch))
     for day in pending:
         loaded.setdefault(day, []).append(delivered[day])
     if pending or quarantine:

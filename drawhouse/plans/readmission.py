@@ -15,7 +15,7 @@ from drawhouse.plans.deliveries import as_loaded
 from drawhouse.plans.tables import keyed_bookings, load_tables, retype_products
 from drawhouse.quality.quarantine import inspect_feed
 from drawhouse.quality.rejects import QUARANTINE, RELEASED_ROWS, feed_rows, with_corrections
-from drawhouse.session import side_by_side
+from drawhouse.session import all_at_once
 from drawhouse.sources.feeds import FEEDS, LOTTERY, REGISTRATIONS, Feeds
 from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import Table
@@ -131,12 +131,12 @@ def _merge_released(
     load_tables(warehouse, new, [name for name in TABLES if name != "bookings"])
 
     freed = released.select(*QUARANTINE.columns).distinct()
-    steps = [
+    all_at_once(
+        warehouse.spark,
         lambda: exchange_rows(warehouse, QUARANTINE.name, freed, freed.limit(0), scratch),
         lambda: _withdraw_registrations(warehouse, old, new, current, scratch),
         lambda: _settle_again(warehouse, old, new, current, scratch),
-    ]
-    list(side_by_side(warehouse.spark, lambda step: step(), steps))
+    )
 
     # A game is an instant game again if only replaced rows named it in the lottery feed.
     games = [rows[LOTTERY].select(F.lower("game")).dropna() for rows in (old, new)]

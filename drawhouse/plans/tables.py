@@ -14,11 +14,18 @@ from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import DIMENSIONS, FACTS, TABLES, Warehouse
 from drawhouse.operators.merge import append_unseen, merge, upsert
 from drawhouse.operators.numbering import number_rows
+from drawhouse.quality.rejects import with_corrections
+from drawhouse.rules import Rules
 from drawhouse.session import side_by_side
-from drawhouse.sources.feeds import LOGINS, REGISTRATIONS
+from drawhouse.sources.feeds import LOGINS, REGISTRATIONS, Feeds
 from drawhouse.sources.scratch import Scratch
 
 
+def stage_once(warehouse: Warehouse, raw: Feeds, rules: Rules, scratch: Scratch) -> Staged:
+    """A stored copy of the feeds for all tables of a load, parsed and with corrections applied."""
+    return Staged(with_corrections(warehouse, raw, rules), rules).kept_in(scratch)
+
+
 def load_tables(
     warehouse: Warehouse,
     staged: Staged,

@@ -83,3 +83,8 @@ def side_by_side(
                 yield future.result()
         for future in futures:
             future.result()
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run different steps side by side, and return their results in order."""
+    return list(side_by_side(spark, lambda step: step(), steps))

@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawhouse.functions.calendar import day_number, period_of, utc_date
+from drawhouse.functions.calendar import FIRST_FILED_DAY, day_number, period_of, utc_date
 from drawhouse.sources.folders import Folder
 
 LARGE_TABLE_SETTING = "spark.drawhouse.largeTableBytes"
@@ -87,6 +87,7 @@ class Table:
             return F.lit(0)
         is_date = self.stored_columns[self.dated_by] == "date"
         day = F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+        day = F.when(day < FIRST_FILED_DAY, FIRST_FILED_DAY).otherwise(day)
         return F.coalesce(day_number(day) if by_day else period_of(day), F.lit(0))
 
     def periods_of(self, rows: DataFrame) -> set[int]:
