@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from drawhouse.llm import golomb
 from drawhouse.llm.columns import carried, carry, named, restore, text_of
-from drawhouse.llm.workers import file_system, ship_library
+from drawhouse.llm.workers import file_system, prepare_workers
 from drawhouse.operators.joins import salted_join, shuffle_partitions
 from drawhouse.sources.scratch import materialize, new_folder
 
@@ -85,7 +85,7 @@ class Exchange:
     def run(cls, rows: DataFrame, text: Column, spare_bits: int, owner_rows: int) -> "Exchange":
         """Send the fingerprints of all texts to their owners, and store the answers."""
         spark, count = rows.sparkSession, max(1, rows.count())
-        ship_library(spark)
+        prepare_workers(spark)
         owners = max(shuffle_partitions(rows), ceil(count / owner_rows))
         span = ceil(min(count * 2**spare_bits, 2**62) / owners)
         exchange = cls(new_folder(spark, "fingerprints"), owners, span)

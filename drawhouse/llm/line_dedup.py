@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from drawhouse.llm.arrays import collect_in_order
 from drawhouse.llm.columns import carry, document_key, named, restore, text_of
 from drawhouse.llm.suffix_array import longest_earlier_matches, name_keys, suffix_array
-from drawhouse.llm.workers import ship_library
+from drawhouse.llm.workers import prepare_workers
 from drawhouse.operators.numbering import number_rows
 from drawhouse.sources.scratch import Scratch, materialize
 
@@ -49,7 +49,7 @@ def delete_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     key = document_key(id_column, text_column)
     with Scratch(docs.sparkSession) as scratch:
         outlines = _outlines(docs, key, text_of(text_column), scratch)

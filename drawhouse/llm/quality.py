@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drawhouse.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of
 from drawhouse.llm.columns import carry, named, restore, text_of
-from drawhouse.llm.workers import ship_library
+from drawhouse.llm.workers import prepare_workers
 
 
 def fit_quality_model(
@@ -33,7 +33,7 @@ def fit_quality_model(
     * A null text is empty. Documents that share an id all take its label.
     * With no labels the model scores every text a half; with one class it learns that class.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(named(id_column), text_of(text_column).cast("binary")).toDF("id", "text")
     known = labels.select(named(id_column), named(label_column).cast("double")).toDF("id", "label")
     known = known.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
@@ -70,7 +70,7 @@ def _scored(docs: DataFrame, model: ByteNetwork, text_column: str) -> DataFrame:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array([model.probability(text.as_py()) for text in texts], pa.float64())
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return carry(docs, score=scores(text_of(text_column).cast("binary")))
 
 

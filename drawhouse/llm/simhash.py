@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from drawhouse.llm.columns import carry, document_key, restore, text_of
 from drawhouse.llm.links import LINKS, Forest, component_stars
 from drawhouse.llm.words import word_blocks
-from drawhouse.llm.workers import ship_library, whole_groups
+from drawhouse.llm.workers import prepare_workers, whole_groups
 from drawhouse.operators.joins import Lookup, salted_join
 from drawhouse.operators.rows import stack
 from drawhouse.sources.scratch import Scratch, materialize
@@ -190,7 +190,7 @@ def _members(
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its component."""
     if shingle_words < 1 or slice_rows < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"shingles and slices need a size, and the distance must be below {BITS}")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     key = document_key(id_column, text_column).alias("key")
     fingerprint = _fingerprint(text_of(text_column), shingle_words).alias("fingerprint")
     with Scratch(docs.sparkSession) as scratch:

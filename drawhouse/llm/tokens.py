@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from drawhouse.llm.columns import named, text_of
-from drawhouse.llm.workers import ship_library
+from drawhouse.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 2**21
-_REMEMBERED_BYTES = 2**26
-_BYTES_PER_STEP = 2**23
+_REMEMBERED_WORDS = 2**20
+_REMEMBERED_BYTES = 2**25
+_BYTES_PER_STEP = 2**21
 _TEXTS_PER_CALL = 128
 
 
@@ -51,7 +51,7 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     text = F.make_valid_utf8(text_of(text_column))
     texts = docs.select(named(id_column).alias("doc_id"), text.alias("text"))
@@ -128,6 +128,7 @@ def _cut(
         for start, end in pairwise([*np.unique(steps, return_index=True)[1], len(batch)]):
             docs = batch[start:end]
             yield _pieces(docs["doc_id"], encode(docs["text"]), max_tokens, end_id)
+            pa.default_memory_pool().release_unused()
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from drawhouse.llm.columns import named
 from drawhouse.llm.norm_buckets import SLACK, Shard
-from drawhouse.llm.workers import ship_library
+from drawhouse.llm.workers import prepare_workers
 from drawhouse.operators.joins import Lookup, shuffle_partitions
 from drawhouse.operators.numbering import number_rows
 from drawhouse.sources.scratch import materialize
@@ -57,7 +57,7 @@ def top_k_inner_products(
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     candidates = _usable(vectors, id_column, vector_column)
     by_length = number_rows(candidates, [F.desc("length"), "id"], "place")
     count = by_length.count()

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from drawhouse.llm.columns import named, text_of
 from drawhouse.llm.seekable import SeekableReader, SeekableWriter
-from drawhouse.llm.workers import file_system, ship_library
+from drawhouse.llm.workers import file_system, prepare_workers
 from drawhouse.operators.joins import Lookup, shuffle_partitions
 from drawhouse.sources.folders import Folder
 from drawhouse.sources.scratch import Scratch
@@ -83,7 +83,7 @@ def write_archive(
     * An empty table gives an empty archive. Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Folder(spark, folder).uri
     payload = text_of(html_column).cast("binary")
     records = pages.select(
@@ -117,7 +117,7 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     those records are read. ``payload_digest`` is the SHA-1 that the record states, in hex. A
     revisit has a null payload, and its response's record id in ``refers_to``.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Folder(spark, folder).uri
     places = read_index(spark, folder)
     if wanted is not None:

@@ -17,11 +17,20 @@ import drawhouse
 from drawhouse.sources.folders import Folder
 from drawhouse.sources.scratch import new_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_BATCH_BYTES = 2**22
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import this library although it isn't installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the session's Python workers, and keep their batches small.
+
+    Spark's default batches of whole documents take hundreds of megabytes outside an executor's
+    heap. A batch size that the session has set itself is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
     context, package = spark.sparkContext, Path(drawhouse.__file__).parent
     # A library that was itself loaded from an archive came with ``--py-files``.
     if context in _supplied_contexts or not package.is_dir():

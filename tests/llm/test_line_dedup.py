@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from drawhouse.llm import jobs
 from drawhouse.llm.line_dedup import delete_repeated_lines
 from drawhouse.llm.suffix_array import longest_earlier_matches, suffix_array
-from drawhouse.llm.workers import ship_library
+from drawhouse.llm.workers import prepare_workers
 from drawhouse.sources.scratch import Scratch
 from tests.llm.corpus import (
     assert_clashing_columns_intact,
@@ -47,7 +47,7 @@ def test_the_suffix_array_its_lcps_and_matches_are_exact(spark, as_if_large, con
         for index in range(len(symbols))
     )
 
-    ship_library(spark)
+    prepare_workers(spark)
     with Scratch(spark) as scratch:
         table = frame_of(spark, starts.items(), "start bigint, symbols array<bigint>")
         array = suffix_array(table, scratch)

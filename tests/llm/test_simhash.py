@@ -17,7 +17,7 @@ from drawhouse.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
-from drawhouse.llm.workers import ship_library
+from drawhouse.llm.workers import prepare_workers
 from drawhouse.sources.scratch import Scratch
 from tests.llm.corpus import (
     assert_clashing_columns_intact,
@@ -83,7 +83,7 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, either_plan, slice_
         values.append(flipped(values[-1], chance.choice([4] * 30 + [5])))
     signed = {value - 2**63 for value in values}
 
-    ship_library(spark)
+    prepare_workers(spark)
     with Scratch(spark) as scratch:
         table = frame_of(spark, [(value,) for value in signed], "fingerprint bigint")
         stars = rows_of(component_stars(close_links(table, 4, slice_rows, scratch), scratch))
@@ -105,7 +105,7 @@ def test_a_long_shuffled_path_becomes_one_star(spark, as_if_large, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     nodes = random.Random(3).sample(range(600), 600)
     links = frame_of(spark, [(max(pair), min(pair)) for pair in pairwise(nodes)], LINKS)
-    ship_library(spark)
+    prepare_workers(spark)
     with Scratch(spark) as scratch:
         assert rows_of(component_stars(links, scratch)) == [(node, 0) for node in range(1, 600)]
 
