@@ -78,7 +78,7 @@ def near_duplicate_groups(
     * An empty table gives no rows. Other columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance, slice_rows, id_column, text_column)
-    return members.select(
+    return salted_join(members, _firsts(members), ["root"], spread_by="key").select(
         F.col("key.id").alias("doc_id"),
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.col("first.id").alias("component_id"),
@@ -99,11 +99,13 @@ def drop_near_duplicates(
     Exactly one row stays even where rows repeat or tie in their id. All columns pass unchanged.
     """
     members = _members(docs, shingle_words, max_distance, slice_rows, id_column, text_column)
-    rows = carry(docs, key=document_key(id_column, text_column))
+    # With the stored keys' very type, the join needs no shuffle beyond that of the window.
+    key = document_key(id_column, text_column).cast(members.schema["key"].dataType)
+    rows = carry(docs, key=key)
     # Spark applies this limit before the shuffle too, so a row's repeats can't swamp a task.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     single = rows.withColumn("copy", copy).where("copy = 1")
-    return restore(single.join(members.where("key = first"), "key", "left_semi"), docs)
+    return restore(single.join(_firsts(members).selectExpr("first AS key"), "key"), docs)
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -187,7 +189,7 @@ def _members(
     id_column: str,
     text_column: str,
 ) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its component."""
+    """Each row's ``key`` and ``fingerprint``, and the ``root`` that stands for its component."""
     if shingle_words < 1 or slice_rows < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"shingles and slices need a size, and the distance must be below {BITS}")
     prepare_workers(docs.sparkSession)
@@ -200,9 +202,11 @@ def _members(
         stars = stars.withColumnRenamed("node", "fingerprint")
         rows = salted_join(rows, stars, ["fingerprint"], spread_by="key", how="left")
         root = F.coalesce("parent", "fingerprint").alias("root")
-        rows = materialize(rows.select("key", "fingerprint", root))
-    firsts = rows.groupBy("root").agg(F.min("key").alias("first"))
-    return salted_join(rows, firsts, ["root"], spread_by="key")
+        return materialize(rows.select("key", "fingerprint", root))
+
+
+def _firsts(members: DataFrame) -> DataFrame:
+    return members.groupBy("root").agg(F.min("key").alias("first"))
 
 
 def _fingerprint(text: Column, shingle_words: int) -> Column:

@@ -8,7 +8,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from drawhouse.llm import jobs
+from drawhouse.llm import jobs, tables
 from drawhouse.llm.links import LINKS, component_stars
 from drawhouse.llm.simhash import (
     block_masks,
@@ -26,7 +26,7 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, plan_of, rows_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -138,6 +138,11 @@ def test_nulls_repeats_and_clashing_columns(spark, either_plan):
     assert_clashing_columns_intact(kept)
 
 
+def test_dropping_near_copies_shuffles_the_texts_once(spark, sample_dir, as_if_large):
+    plan = plan_of(drop_near_duplicates(tables.read(spark, sample_dir, "documents")))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:_carried_|text)", plan)) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
