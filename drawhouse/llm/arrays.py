@@ -18,29 +18,19 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each number, the fold of it and all before it, starting from 0: sums or maxima.
 
-    Spark copies an array to append to it, so the fold runs in blocks of the square root's size.
+    Spark copies an array to append to it, so a plain fold would be quadratic. Here each pass
+    combines every number with one that lies twice as far back as in the pass before.
     """
-    zero = F.lit(0).cast("bigint")
 
-    def scan(values: Column, start: Column) -> Column:
-        def step(done: Column, value: Column) -> Column:
-            return F.concat(done, F.array(combine(F.element_at(done, -1), value)))
+    def widen(folded: Column, distance: Column) -> Column:
+        def extended(value: Column, index: Column) -> Column:
+            return combine(F.coalesce(F.get(folded, index - distance), F.lit(0)), value)
 
-        return F.aggregate(values, F.array(start), step)
+        return F.transform(folded, extended)
 
-    def in_blocks(values: Column) -> Column:
-        width = F.floor(F.sqrt(F.size(values))).cast("int") + 1
-        starts = F.sequence(F.lit(1), F.size(values) + 1, width)
-        return F.transform(starts, lambda start: F.slice(values, start, width))
-
-    def scan_blocks(blocks: Column) -> Column:
-        def from_start(block: Column, start: Column) -> Column:
-            return F.slice(scan(block, start), 2, F.size(block))
-
-        starts = scan(F.transform(blocks, lambda block: F.aggregate(block, zero, combine)), zero)
-        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), from_start))
-
-    return bind(bind(numbers, in_blocks), scan_blocks)
+    return bind(
+        numbers.cast("array<bigint>"), lambda values: F.aggregate(_strides(values), values, widen)
+    )
 
 
 def with_cutter(text: Column, use: Callable[[Cutter], Column]) -> Column:
@@ -53,7 +43,9 @@ def with_cutter(text: Column, use: Callable[[Cutter], Column]) -> Column:
     def from_zones(zones: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:
             first, last = (F.floor(offset / _ZONE_CHARS).cast("int") for offset in (start, end))
-            touched = F.slice(zones, first + 1, F.greatest(last - first + 1, F.lit(0)))
+            # ``slice`` would copy all the other zones as well.
+            numbers = F.sequence(first, F.greatest(first, last))
+            touched = F.transform(numbers, lambda number: F.get(zones, number))
             within, length = (start % _ZONE_CHARS).cast("int"), (end - start).cast("int")
             return F.substring(F.array_join(touched, ""), within + 1, length)
 
@@ -62,6 +54,19 @@ def with_cutter(text: Column, use: Callable[[Cutter], Column]) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_ZONE_CHARS}}}"), 0), from_zones)
 
 
+def contains_sorted(values: Column, value: Column) -> Column:
+    """``array_contains`` for a sorted array without nulls, by binary search; false for null."""
+
+    def search(wanted: Column) -> Column:
+        def advance(low: Column, stride: Column) -> Column:
+            return F.when(F.get(values, low + stride) <= wanted, low + stride).otherwise(low)
+
+        nearest = F.get(values, F.aggregate(F.reverse(_strides(values)), F.lit(0), advance))
+        return F.coalesce(nearest == wanted, F.lit(False))
+
+    return bind(value, search)
+
+
 def common_prefix(left: Column, right: Column) -> Column:
     """The number of leading elements in which two arrays agree."""
     agreeing = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
@@ -71,3 +76,9 @@ def common_prefix(left: Column, right: Column) -> Column:
 def collect_in_order(value: Column, order: Column | str) -> Column:
     """An aggregate: a group's values, sorted by ``order``."""
     return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
+
+
+def _strides(values: Column) -> Column:
+    """1, 2, 4 and so on, up to an array's size."""
+    powers = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
+    return F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawhouse.llm.arrays import Cutter, bind, running, with_cutter
+from drawhouse.llm.arrays import Cutter, bind, contains_sorted, running, with_cutter
 from drawhouse.llm.columns import carry, restore, text_of
 from drawhouse.llm.identifiers import DETECTORS, Detector, find_identifiers
 from drawhouse.operators.joins import salted_join
@@ -74,7 +74,8 @@ def sanitize(
         pairs = _disclosures(rows, exposed, nearby, min_documents, generalize, scratch)
         risky = scratch.keep(pairs.where(F.col("disclosure") >= max_disclosure))
         revealing = salted_join(nearby, risky, ["entity", "clue"], spread_by="row")
-        revealing = materialize(revealing.groupBy("row").agg(F.collect_set("clue").alias("clues")))
+        clues = F.sort_array(F.collect_set("clue")).alias("clues")
+        revealing = materialize(revealing.groupBy("row").agg(clues))
 
     spans = _spans(text, F.col("found"), F.col("clues"), generalize)
     changed = exposed.join(revealing, "row", "left").withColumn("spans", spans)
@@ -148,11 +149,11 @@ def _spans(text: Column, found: Column, clues: Column, generalize: Generalizer)
 
     def replacement(span: Column) -> Column:
         broader = generalize(span.entity)
-        is_safe = (span.kind == TERM_KIND) & ~F.array_contains(clues, broader)
-        return F.when(is_safe, broader).otherwise(F.concat(F.lit("["), span.kind, F.lit("]")))
+        is_safe = (span.kind == TERM_KIND) & ~contains_sorted(clues, broader)
+        return F.coalesce(F.when(is_safe, broader), F.concat(F.lit("["), span.kind, F.lit("]")))
 
     def if_revealing(term: Column) -> Column:
-        return F.when(F.array_contains(clues, F.lower(term)), F.lower(term))
+        return F.when(contains_sorted(clues, F.lower(term)), F.lower(term))
 
     def outside_identifiers(spans: Column) -> Column:
         def if_visible(span: Column, covered: Column) -> Column:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from drawhouse.llm.arrays import common_prefix, running, with_cutter
+from drawhouse.llm.arrays import common_prefix, contains_sorted, running, with_cutter
 from drawhouse.llm.columns import carry, restore
 from drawhouse.llm.words import word_blocks, word_count
 from drawhouse.llm.workers import file_system, whole_groups
@@ -34,6 +34,15 @@ def test_a_cutter_counts_code_points_across_its_zones(spark):
     assert spark.range(1).select(cuts).first()[0] == [text[start:end] for start, end in spans]
 
 
+def test_binary_search_finds_exactly_the_members(spark):
+    cases = [
+        (list(range(0, 2 * size, 2)), it) for size in range(10) for it in [None, *range(-1, 20)]
+    ]
+    rows = frame_of(spark, cases, "members array<int>, wanted int")
+    found = rows.select("*", contains_sorted(F.col("members"), F.col("wanted"))).collect()
+    assert all(answer is (wanted in members) for members, wanted, answer in found)
+
+
 def test_common_prefixes(spark):
     cases = [([], [], 0), ([1], [2], 0), ([1, 2], [1], 1), ([1, 2], [1, 2], 2), ([1, 2], [1, 3], 1)]
     rows = frame_of(spark, cases, "one array<int>, other array<int>, expected int")
