@@ -41,9 +41,10 @@ class Staged(Feeds):
     """The staged feeds, along with the raw feeds and the rules that they were made from."""
 
     def __init__(
-        self, raw: Feeds, rules: Rules = DEFAULT_RULES, stored: Mapping[
-            Feed, DataFrame
-        ] | None = None
+        self,
+        raw: Feeds,
+        rules: Rules = DEFAULT_RULES,
+        stored: Mapping[Feed, DataFrame] | None = None,
     ):
         super().__init__(stored.get if stored else lambda feed: stage(feed, raw[feed], rules))
         self.raw = raw

@@ -105,9 +105,8 @@ def test_stored_tables_are_queried_corrected_and_compared(tmp_path, answer):
 def test_a_stream_takes_in_its_inbox(tmp_path, answer):
     warehouse, inbox = str(tmp_path / "warehouse"), tmp_path / "inbox"
     write_table(inbox / "customer_logins/1.parquet", "customer_logins", [login(), login(None)])
-    assert main(
-        ["stream", warehouse, "logins", str(inbox), "--require-times", "--files-per-batch=1"]
-    ) == 0
+    options = ["--require-times", "--files-per-batch=1"]
+    assert main(["stream", warehouse, "logins", str(inbox), *options]) == 0
     assert answer("sql", warehouse, "SELECT count(*) FROM logins") == (0, [[1]])
 
 

@@ -97,9 +97,8 @@ def test_a_query_on_one_month_opens_only_that_month(spark, stored):
     for rows in readers:
         facts = [file for file in rows.inputFiles() if "/bookings/" in file or "/logins/" in file]
         assert facts and all("period=201810/" in file for file in facts)
-    assert rows_of(
-        readers[0], "fact_table", "customernumber", "timestamp", "federalstate", "fee"
-    ) == [
+    shown = "fact_table", "customernumber", "timestamp", "federalstate", "fee"
+    assert rows_of(readers[0], *shown) == [
         ("bookings", 1, epoch(OCTOBER), "Vale", Decimal("0.10")),
         ("bookings", 1, epoch(OCTOBER), "Vale", Decimal("0.25")),
         ("bookings", 99, epoch(OCTOBER), None, Decimal("0.25")),
