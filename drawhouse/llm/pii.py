@@ -38,7 +38,7 @@ def sanitize(
     *,
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = 0.9,
-    min_documents: int = 3,
+    min_documents: int = 1,
     context_chars: int = 300,
     generalize: Generalizer = leading_characters,
     text_column: str = "text",
@@ -69,13 +69,16 @@ def sanitize(
     exposed = searched.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id())
     exposed = materialize(exposed)
 
+    terms = F.regexp_extract_all(text, F.lit(_TERM), 0)
+    clues = _documents_with(rows, _clues(terms, generalize), "clue")
+    entities = _documents_with(exposed, F.array_distinct(F.transform("found", _entity)), "entity")
     with Scratch(docs.sparkSession) as scratch:
         nearby = scratch.keep(_nearby_clues(exposed, context_chars, generalize))
-        pairs = _disclosures(rows, exposed, nearby, min_documents, generalize, scratch)
-        risky = scratch.keep(pairs.where(F.col("disclosure") >= max_disclosure))
-        revealing = salted_join(nearby, risky, ["entity", "clue"], spread_by="row")
-        clues = F.sort_array(F.collect_set("clue")).alias("clues")
-        revealing = materialize(revealing.groupBy("row").agg(clues))
+        pairs = nearby.groupBy("entity", "clue").agg(F.count("*").alias("with_both"))
+        pairs = pairs.where(F.col("with_both") >= min_documents)
+        pairs = _revealing_pairs(pairs, clues, entities, rows.count(), max_disclosure, scratch)
+        by_row = salted_join(nearby, pairs, ["entity", "clue"], spread_by="row").groupBy("row")
+        revealing = materialize(by_row.agg(F.sort_array(F.collect_set("clue")).alias("clues")))
 
     spans = _spans(text, F.col("found"), F.col("clues"), generalize)
     changed = exposed.join(revealing, "row", "left").withColumn("spans", spans)
@@ -116,32 +119,33 @@ def _nearby_clues(exposed: DataFrame, context_chars: int, generalize: Generalize
     return mentions.select("row", "entity", clue).distinct()
 
 
-def _disclosures(
-    rows: DataFrame,
-    exposed: DataFrame,
-    nearby: DataFrame,
-    min_documents: int,
-    generalize: Generalizer,
+def _documents_with(rows: DataFrame, values: Column, name: str) -> DataFrame:
+    """For each value in the rows' arrays of distinct ones, how many rows hold it."""
+    held = rows.select(F.explode(values).alias(name))
+    return held.groupBy(name).agg(F.count("*").alias(f"with_{name}"))
+
+
+def _disclosure(documents: int, with_entity: str) -> Column:
+    """PMI as a share of the entity's information content; null if every document holds it."""
+    information = F.log(documents / F.col(with_entity))
+    return F.try_divide(information + F.log(F.col("with_both") / F.col("with_clue")), information)
+
+
+def _revealing_pairs(
+    pairs: DataFrame,
+    clues: DataFrame,
+    entities: DataFrame,
+    documents: int,
+    limit: float,
     scratch: Scratch,
 ) -> DataFrame:
-    """``entity, clue, disclosure``: PMI as a share of the entity's information content.
-
-    An entity that every document holds has no information to disclose, which gives null.
-    """
-    terms = F.regexp_extract_all("text", F.lit(_TERM), 0)
-    with_clue = rows.select(F.explode(_clues(terms, generalize)).alias("clue"))
-    with_clue = with_clue.groupBy("clue").agg(F.count("*").alias("with_clue"))
-    entities = F.array_distinct(F.transform("found", _entity))
-    with_entity = exposed.select(F.explode(entities).alias("entity"))
-    with_entity = with_entity.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = nearby.groupBy("entity", "clue").agg(F.count("*").alias("with_both"))
-
-    pairs = scratch.keep(pairs.where(F.col("with_both") >= min_documents))
-    pairs = scratch.keep(salted_join(pairs, with_entity, ["entity"], spread_by="clue"))
-    pairs = salted_join(pairs, with_clue, ["clue"], spread_by="entity")
-    information = F.log(rows.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_clue"))
-    return pairs.select("entity", "clue", F.try_divide(mutual, information).alias("disclosure"))
+    """Those pairs of entity and clue whose disclosure reaches ``limit``."""
+    pairs = salted_join(scratch.keep(pairs), clues, ["clue"], spread_by="entity")
+    # A clue discloses most if the entity never occurs without it, and most fall short even then.
+    pairs = scratch.keep(pairs.where(_disclosure(documents, "with_both") >= limit))
+    pairs = salted_join(pairs, entities, ["entity"], spread_by="clue")
+    revealing = pairs.where(_disclosure(documents, "with_entity") >= limit)
+    return scratch.keep(revealing.select("entity", "clue"))
 
 
 def _spans(text: Column, found: Column, clues: Column, generalize: Generalizer) -> Column:
@@ -165,9 +169,8 @@ def _spans(text: Column, found: Column, clues: Column, generalize: Generalizer)
     terms = F.transform(terms, lambda span: span.withField("order", F.lit(2**31 - 1)))
     merged = bind(F.sort_array(F.concat(found, terms)), outside_identifiers)
     spans = F.when(clues.isNull(), found).otherwise(merged)
-    return F.transform(
-        spans, lambda span: F.struct(span.kind, span.start, span.end, replacement(span))
-    ).cast(_SPANS)
+    listed = F.transform(spans, lambda at: F.struct(at.kind, at.start, at.end, replacement(at)))
+    return listed.cast(_SPANS)
 
 
 def _covered_before(spans: Column) -> Column:

@@ -70,10 +70,8 @@ def plain_spans(texts: list[str]) -> list[list[tuple]]:
 
     def is_revealing(entity, term) -> bool:
         information = math.log(len(texts) / with_entity[entity])
-        both = with_both[entity, term]
-        return both >= 3 and with_term[term] and math.log(
-            both / with_term[term]
-        ) >= -0.1 * information
+        both, alone = with_both[entity, term], with_term[term]
+        return alone > 0 and math.log(both / alone) >= -0.1 * information
 
     results = []
     for text, (terms, pairs) in zip(texts, pairs_by_text):
@@ -108,13 +106,13 @@ def test_identifiers_match_the_plain_patterns_on_random_scraps(spark):
 def test_revealing_terms_are_generalised_or_removed_as_worked_by_hand(spark, either_plan):
     texts = [f"the market note {number} says little" for number in range(60)]
     texts += [f"Zorblat Marlowe, the note {n}: zm@example.com, says ZORBLAT" for n in range(3)]
-    texts += ["Quillon wrote from 10.0.0.1 once", "Zodiac is no clue without an address"]
+    texts += ["Quillon says little: 10.0.0.1", "Zodiac is no clue without an address"]
 
     result = sanitize(documents(spark, enumerate(texts)))
     assert [text for _, text in rows_of(result, "doc_id", "sanitized_text")] == [
         *texts[:60],
         *(f"[term] ma*, the note {number}: [email], says [term]" for number in range(3)),
-        "Quillon wrote from [ip] once",
+        "[term] says little: [ip]",
         texts[-1],
     ]
     assert result.where("doc_id = 60").first().spans == [
@@ -126,6 +124,13 @@ def test_revealing_terms_are_generalised_or_removed_as_worked_by_hand(spark, eit
     assert_runs_no_python(result)
 
 
+def test_more_evidence_can_be_asked_for(spark):
+    texts = ["Quillon: 10.0.0.1", "Zorblat: 10.0.0.2", "Zorblat: 10.0.0.2", "nothing"]
+    result = sanitize(documents(spark, enumerate(texts)), min_documents=2)
+    sanitized = {text for (text,) in rows_of(result, "sanitized_text")}
+    assert sanitized == {"Quillon: [ip]", "[term]: [ip]", "nothing"}
+
+
 @pytest.mark.parametrize("limit, expected", [(0.9, "insulin"), (0.7, "a medicine")])
 def test_own_entities_taxonomies_and_thresholds(spark, limit, expected):
     texts = ["insulin for diabetes"] * 3 + ["insulin for sale"] * 3 + ["aspirin for pain"] * 60
@@ -158,8 +163,8 @@ def test_very_long_texts_runs_and_lists(spark):
     directory = " ".join(f"é user{number}@example.org" for number in range(3000))
     texts = [f"{runs} x@{'y.' * 50_000}z end", directory]
     assert rows_of(sanitize(documents(spark, enumerate(texts))), "doc_id", "sanitized_text") == [
-        (0, f"{runs} [email] end"),
-        (1, " ".join(["é [email]"] * 3000)),
+        (0, f"{runs} [email] [term]"),
+        (1, " ".join(["[term] [email]"] * 3000)),
     ]
 
 

@@ -128,6 +128,5 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
 
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
     for label, least in [(1, 0.99), (0, 0.9)]:
-        assert np.mean(
-            [it.predicted == label for it in tested if labels[it.doc_id] == label]
-        ) > least
+        right = [row.predicted == label for row in tested if labels[row.doc_id] == label]
+        assert np.mean(right) > least
