@@ -1,7 +1,8 @@
 """All pairs of texts within two edits of each other, without comparing every text with every other.
 
 Texts are joined on signatures that any two so close are certain to share, and only those
-candidates are measured.
+candidates are measured. A text is signed within a ``_group`` of texts, by the ``_rest`` of it that
+can tell it from the others there.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drawhouse.functions.predicates import all_present
 from drawhouse.operators.joins import salted_join, shuffle_partitions
+from drawhouse.operators.rows import stack
 from drawhouse.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -21,79 +24,123 @@ _SHORT_TEXT = 48
 def similar_texts(
     texts: DataFrame, block: Sequence[str], crowded: int = _CROWDED_BLOCK
 ) -> DataFrame:
-    """Per block, the pairs ``text_a < text_b`` of values of ``text`` within two edits.
+    """Per block, the pairs ``text_a < text_b`` of values of ``text`` within two edits."""
+    first, second = F.least("text_a", "text_b"), F.greatest("text_a", "text_b")
+    return (
+        candidate_pairs(texts, block, crowded)
+        .select(*block, first.alias("text_a"), second.alias("text_b"))
+        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where("distance >= 0")
+        .distinct()
+    )
 
-    A shared third of the text is a cheap signature, but in a block of more than ``crowded`` texts
+
+def candidate_pairs(
+    texts: DataFrame, block: Sequence[str], crowded: int = _CROWDED_BLOCK
+) -> DataFrame:
+    """Per block, pairs ``text_a, text_b`` that include all close ones, perhaps more than once.
+
+    A shared third of the text is a cheap signature, but in a group of more than ``crowded`` texts
     it is shared by too many. There the signatures are what remains after deleting up to two
     characters, which only close texts share. Their number grows with the square of the length, so
-    long texts, whose thirds are telling enough, keep to thirds.
+    long texts are first regrouped and shortened, until they are short or their group is small.
     """
-    texts = texts.select(*block, "text").distinct()
-    sizes = texts.groupBy(*block).agg(F.count("*").alias("_size")).where("_size > 1")
-    texts = materialize(salted_join(texts, sizes, block, spread_by="text"))
-
-    is_crowded, length = F.col("_size") > crowded, F.length("text")
-    short = texts.where(is_crowded & (length <= _SHORT_TEXT + MAX_EDITS))
-    other = texts.where(~is_crowded | (length > _SHORT_TEXT))
+    is_crowded, length = F.col("_size") > crowded, F.length("_rest")
+    texts = texts.select(*block, "text").where(all_present(block)).distinct()
+    levels = [_sized(texts.withColumns({"_group": F.xxhash64(*block), "_rest": F.col("text")}))]
+    while not (long := levels[-1].where(is_crowded & (length > _SHORT_TEXT))).isEmpty():
+        levels.append(_sized(_regrouped(long, block)))
+
+    short = stack(levels).where(is_crowded & (length <= _SHORT_TEXT + MAX_EDITS))
+    few = stack(levels).where(~is_crowded)
     # Each text becomes hundreds of rows, so even a small file of them needs all tasks.
-    variants = _deletion_variants(short.repartition(shuffle_partitions(texts), "text"), block)
+    variants = _deletion_variants(short.repartition(shuffle_partitions(texts), "text"))
     candidates = _sharing(variants, variants, block).where("text_a < text_b")
-    candidates = candidates.union(_sharing(_thirds(other, block), _probes(other, block), block))
+    return candidates.union(_sharing(_thirds(few), _probes(few), block).where("text_a <> text_b"))
 
-    first, second = F.least("text_a", "text_b"), F.greatest("text_a", "text_b")
-    return (
-        candidates.where("text_a <> text_b")
-        .select(*block, first.alias("text_a"), second.alias("text_b"))
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-        .where("distance >= 0")
-        .distinct()
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """The rows that aren't alone in their group, stored with its ``_size``."""
+    sizes = rows.groupBy("_group").agg(F.count("*").alias("_size")).where("_size > 1")
+    return materialize(salted_join(rows, sizes, ["_group"], spread_by="text"))
+
+
+def _regrouped(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    """A new group for each shared third, without that third and all around it that is shared too.
+
+    Cutting out a stretch that two texts have in common leaves them as close as they were.
+    """
+    probes = _probes(rows).withColumns(
+        {
+            "_backwards": F.reverse(F.left("_rest", "_start")),
+            "_onwards": F.substr("_rest", F.col("_end") + 1),
+        }
+    )
+    is_own_third = (F.col("_length") == F.length("_rest")) & (F.col("_shift") == 0)
+    shared = probes.groupBy("_signature").agg(
+        _common_prefix_length("_backwards").alias("_before"),
+        _common_prefix_length("_onwards").alias("_after"),
+        (F.bool_or(is_own_third) & (F.count("*") > 1)).alias("_has_pairs"),
     )
+    rest = F.concat(
+        F.reverse(F.substr("_backwards", F.col("_before") + 1)),
+        F.substr("_onwards", F.col("_after") + 1),
+    )
+    members = salted_join(probes, shared.where("_has_pairs"), ["_signature"], spread_by="text")
+    group = F.col("_signature").alias("_group")
+    return members.select(*block, "text", group, rest.alias("_rest")).distinct()
+
+
+def _common_prefix_length(text: str) -> Column:
+    """How many characters all of a group's texts begin with: as many as its first and last do."""
+    agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), F.equal_null)
+    return F.array_position(F.array_append(agree, False), False) - 1
 
 
 def _sharing(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    left = left.withColumnRenamed("text", "text_a")
+    left = left.select("_signature", *block, F.col("text").alias("text_a"))
+    right = right.select("_signature", *block, F.col("text").alias("text_b"))
     # Spark takes the signatures for no larger than their texts, and would broadcast them.
-    right = right.withColumnRenamed("text", "text_b").hint("merge")
-    return left.join(right, ["_signature", *block]).select(*block, "text_a", "text_b")
+    return left.join(right.hint("merge"), ["_signature", *block]).drop("_signature")
 
 
-def _signed(rows: DataFrame, block: Sequence[str], *parts: Column | str) -> DataFrame:
-    return rows.select(*block, "text", F.xxhash64(*block, *parts).alias("_signature"))
+def _signed(rows: DataFrame, *parts: Column | str) -> DataFrame:
+    return rows.withColumn("_signature", F.xxhash64("_group", *parts))
 
 
-def _deletion_variants(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+def _deletion_variants(texts: DataFrame) -> DataFrame:
     """Every way to delete up to two characters; deleting at place 0 deletes nothing."""
 
     def without(text: str, place: str) -> Column:
         return F.concat(F.left(text, F.col(place) - 1), F.substr(text, F.col(place) + 1))
 
     rows = (
-        texts.withColumn("_later", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("_shorter", without("text", "_later"))
+        texts.withColumn("_later", F.explode(F.sequence(F.lit(0), F.length("_rest"))))
+        .withColumn("_shorter", without("_rest", "_later"))
         .withColumn("_earlier", F.explode(F.expr("sequence(0, greatest(_later - 1, 0))")))
     )
-    return _signed(rows, block, without("_shorter", "_earlier"))
+    return _signed(rows, without("_shorter", "_earlier"))
 
 
-def _third(rows: DataFrame, block: Sequence[str], shift: Column) -> DataFrame:
-    """Sign ``text`` where each third of a text of ``_length`` would lie, moved by ``shift``."""
+def _third(rows: DataFrame, shift: Column) -> DataFrame:
+    """Sign the stretch where each third of a text of ``_length`` would lie, moved by ``shift``."""
     rows = rows.withColumn("_third", F.explode(F.lit([0, 1, 2])))
-    start, end = (F.expr(f"int((_third + {edge}) * _length div 3)") for edge in (0, 1))
-    piece = F.substr("text", start + shift + 1, end - start)
-    return _signed(rows.where(F.abs(shift) <= F.col("_third")), block, "_length", "_third", piece)
+    start, end = (F.expr(f"int((_third + {edge}) * _length div 3)") + shift for edge in (0, 1))
+    rows = rows.where(F.abs(shift) <= F.col("_third")).withColumns({"_start": start, "_end": end})
+    return _signed(rows, "_length", "_third", F.substr("_rest", start + 1, end - start))
 
 
-def _thirds(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    return _third(texts.withColumn("_length", F.length("text")), block, shift=F.lit(0))
+def _thirds(texts: DataFrame) -> DataFrame:
+    return _third(texts.withColumn("_length", F.length("_rest")), shift=F.lit(0))
 
 
-def _probes(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+def _probes(texts: DataFrame) -> DataFrame:
     """Where the thirds of a text that is as long, or up to two shorter, could stand in this one.
 
     Two edits leave some third whole with no more edits before it than there are thirds before it
     (Li et al., "Pass-Join", 2011), which bounds how far that third can have moved.
     """
-    lengths = F.sequence(F.length("text") - MAX_EDITS, F.length("text"))
+    lengths = F.sequence(F.length("_rest") - MAX_EDITS, F.length("_rest"))
     shifts = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
     rows = texts.withColumn("_length", F.explode(lengths)).withColumn("_shift", F.explode(shifts))
-    return _third(rows, block, shift=F.col("_shift"))
+    return _third(rows, shift=F.col("_shift"))

@@ -16,7 +16,7 @@ from drawhouse.operators.joins import Lookup, sieve
 from drawhouse.operators.medians import exact_median
 from drawhouse.operators.numbering import number_rows
 from drawhouse.operators.rows import first_per_key
-from drawhouse.operators.similar_text import similar_texts
+from drawhouse.operators.similar_text import candidate_pairs, similar_texts
 from tests.support import frame_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -185,3 +185,20 @@ def test_no_pair_of_similar_texts_is_missed(spark, random, crowded):
     assert rows_of(similar_texts(frame, ["block"], crowded)) == [
         (1, *pair, distance) for pair in pairs if (distance := edits(*pair)) <= 2
     ]
+
+
+@pytest.mark.parametrize("layout", ["{shared}{0}{1}", "{0}{shared}{1}"])
+def test_long_texts_that_share_most_characters_are_not_all_paired(spark, layout):
+    random, letters = Random(3), "abcdefghijklmnopqrstuvwxyz😀"
+    shared = "".join(random.choices(letters, k=120))
+    parts = [["".join(random.choices(letters, k=5)) for _ in range(2)] for _ in range(1000)]
+    texts = [layout.format(*own, shared=shared) for own in parts]
+    typos = {
+        text: text[:at] + "?" + text[at:-1] for text, at in zip(texts, (0, 3, 43, 60, 87, 127))
+    }
+    rows = [(1, text) for text in (*texts, *typos.values())]
+
+    found = candidate_pairs(frame_of(spark, rows, "block int, text string"), ["block"])
+    pairs = [frozenset(pair) for pair in rows_of(found, "text_a", "text_b")]
+    assert set(map(frozenset, typos.items())) <= set(pairs)
+    assert len(pairs) < 20 * len(texts)
