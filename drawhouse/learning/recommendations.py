@@ -19,11 +19,14 @@ _POPULARITY_DISCOUNT = 0.35
 _BEST_SELLER_WEIGHT = 1e-9
 
 
-def recommend(star: Star, cut_off: date, offers: int = 5) -> DataFrame:
+def recommend(star: Star, cut_off: date, offers: int = 5, shelf_games: int = 256) -> DataFrame:
     """For each customer with a booking before the cut-off, the best games they haven't tried.
 
     Every game that a customer has played votes for the games that share buyers with it, the more
     strongly the more often it was played. Enough best sellers join in to fill any list.
+
+    Votes are counted per shelf of ``shelf_games`` games, so an account that has played a whole
+    large catalogue is spread over many tasks. That changes the plan but not the result.
     """
     baskets = Baskets(star.dated("bookings").where(F.col("timestamp") < midnight(cut_off)))
     played = baskets.members.select(
@@ -32,15 +35,18 @@ def recommend(star: Star, cut_off: date, offers: int = 5) -> DataFrame:
     ranks = F.explode(F.sequence(F.lit(-1), -F.col("count") - offers)).alias("voter")
     best_sellers = baskets.members.groupBy("customernumber").count()
     best_sellers = best_sellers.select("customernumber", ranks, F.lit(1.0).alias("strength"))
-    # Gathering each customer's voters first means that their many votes are never shuffled.
-    voters = played.unionByName(best_sellers)
-    voters = voters.repartition(shuffle_partitions(voters), "customernumber")
+    last_shelf = max(baskets.catalogue.count() - 1, 0) // shelf_games
+    shelves = F.explode(F.sequence(F.lit(0), F.lit(last_shelf).cast("bigint")))
+    # Gathering a customer's voters at each shelf means that their many votes are never shuffled.
+    voters = played.unionByName(best_sellers).withColumn("shelf", shelves)
+    voters = voters.repartition(shuffle_partitions(voters), "customernumber", "shelf")
+    votes = _votes(baskets).withColumn("shelf", F.expr(f"item div {shelf_games}"))
 
     ranking = Window.partitionBy("customernumber").orderBy(F.desc("score"), "item")
     offered = (
-        Lookup(materialize(_votes(baskets)))
-        .join(voters, ["voter"], spread_by="customernumber")
-        .groupBy("customernumber", "item")
+        Lookup(materialize(votes))
+        .join(voters, ["voter", "shelf"], spread_by="customernumber")
+        .groupBy("customernumber", "shelf", "item")
         .agg(
             F.sum(F.col("strength") * F.col("weight")).alias("score"),
             F.max(F.col("voter") == F.col("item")).alias("is_played"),

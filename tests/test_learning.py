@@ -82,6 +82,15 @@ def test_recommendations_are_untried_games_that_hit_more_often_than_best_sellers
         assert hits > baseline_hits * (1 if explorers >= 1000 else 0.9)
 
 
+def test_recommendations_do_not_depend_on_how_the_catalogue_is_shelved(spark, sample_dir):
+    star = FeedStar(read_staged(spark, sample_dir))
+    whole, shelved = (
+        recommend(star, jobs.CUT_OFF, shelf_games=games).sort("customernumber", "position")
+        for games in (1000, 7)
+    )
+    pd.testing.assert_frame_equal(shelved.toPandas(), whole.toPandas())
+
+
 def test_the_forecast_is_closer_than_the_mean_of_the_last_four_weeks(spark, data_dir):
     forecast = jobs.billing_forecast(spark, data_dir).toPandas()
     forecast["forecast_date"] = forecast.forecast_date.astype(str)
