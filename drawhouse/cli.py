@@ -137,7 +137,7 @@ def _stream(options: Namespace) -> None:
     """Take the new files of an inbox into a stream's tables, once or at an interval."""
     stream, warehouse = STREAMS[options.name], _warehouse(options)
     pace = {"every": options.every, "files_per_batch": options.files_per_batch}
-    runner.follow(runner.start(stream, warehouse, options.inbox, _rules(options), **pace))
+    runner.start(stream, warehouse, options.inbox, _rules(options), **pace).awaitTermination()
 
 
 def _compact(options: Namespace) -> None:

@@ -1,11 +1,13 @@
 """Streams on the login feed: the fact itself, hourly counts, and visits.
 
-Only the hourly counts limit how late a row may be, so only they can use a watermark and Spark's
-state store. The others must recognise a repeat however late it comes. They look it up in stored
-tables, of which a batch reads only the periods that it touches.
+Each must recognise a repeat in whatever order the files come, and a watermark would drop the rows
+of a file that was held up. So they look a login up in stored tables, of which a batch reads only
+the periods that it touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import DAY, HOUR, slot, utc_date
@@ -14,11 +16,12 @@ from drawhouse.model.facts import EVENT_KEY, valid_events
 from drawhouse.model.staging import Staged
 from drawhouse.model.warehouse import TABLES, Warehouse
 from drawhouse.operators.merge import accumulate, exchange_rows, narrowed, unseen
-from drawhouse.operators.rows import compute_once, stack
+from drawhouse.operators.rows import compute_once
 from drawhouse.operators.sequences import unite_spans
 from drawhouse.plans.incremental import append_logins
 from drawhouse.reports.journeys import SESSION_GAP, VISITOR, as_spans
 from drawhouse.sources.feeds import LOGINS
+from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import Table
 from drawhouse.streaming.runner import Batch, Stream
 
@@ -30,6 +33,7 @@ SEEN_LOGINS = Table(
     key=EVENT_KEY,
     dated_by="timestamp",
 )
+COUNTED_LOGINS = replace(SEEN_LOGINS, name="counted_logins")
 HOURLY_LOGINS = Table(
     "hourly_logins",
     {"website": "string", "hour_start": "bigint", "logins": "bigint"},
@@ -72,45 +76,29 @@ def _store_fact(warehouse: Warehouse, batch: Batch) -> None:
     append_logins(warehouse, batch.rows, batch.scratch)
 
 
-def _is_timely() -> Column:
-    return F.datediff("load_date", utc_date()).between(0, TIMELY_DAYS)
-
-
-def _first_sightings(events: DataFrame) -> DataFrame:
-    """The rows of a watermarked stream that no earlier batch has brought.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregate folds them before
-    the shuffle. A stream's clock stands still within a batch, and shows the same when it is redone.
-    """
-    return (
-        events.withColumn("_batch", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
-
-
 def _hourly_rows(staged: Staged) -> DataFrame:
-    """The new timely logins, without a ``load_date``, and the rows that are too late or early."""
     rows = compute_once(staged[LOGINS], "customernumber", "timestamp")
     rows = rows.where(all_present(["customernumber", "site"]))
-    rows = rows.where(F.col("timestamp") >= staged.rules.calendar_start)
-    # Deliveries come in order, so no timely row is more than a week and a day behind the newest.
-    # Rows from the future are split off first: a single one would push the watermark past all else.
-    timely = (
-        rows.where(_is_timely())
-        .select("customernumber", "site", F.timestamp_seconds("timestamp").alias("moment"))
-        .withWatermark("moment", f"{TIMELY_DAYS + 1} days")
-    )
-    new = _first_sightings(timely).select("site", F.unix_seconds("moment").alias("timestamp"))
-    return stack([new, rows.where(~_is_timely())])
+    return rows.where(F.col("timestamp") >= staged.rules.calendar_start)
 
 
 def _store_hourly(warehouse: Warehouse, batch: Batch) -> None:
-    ones = batch.rows.where(F.isnull("load_date")).select("site", slot(HOUR) * HOUR, F.lit(1))
+    """Count the timely logins that are new, and set aside the rows that are too late or early."""
+    is_timely = F.datediff("load_date", utc_date()).between(0, TIMELY_DAYS).eqNullSafe(True)
+    timely = batch.rows.where(is_timely).withColumnRenamed("site", "website").select(*EVENT_KEY)
+    new = _remember_new(warehouse, COUNTED_LOGINS, timely, batch.scratch)
+    ones = new.select("website", slot(HOUR) * HOUR, F.lit(1))
     accumulate(warehouse, HOURLY_LOGINS.name, ones.toDF(*HOURLY_LOGINS.columns))
-    warehouse.write(UNTIMELY_LOGINS.name, batch.rows.where(F.isnotnull("load_date")))
+    warehouse.write(UNTIMELY_LOGINS.name, batch.rows.where(~is_timely))
+
+
+def _remember_new(
+    warehouse: Warehouse, seen: Table, logins: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Add to ``seen`` the distinct logins that it lacks, and return them."""
+    new = scratch.keep(unseen(warehouse, seen.name, logins.distinct()))
+    warehouse.write(seen.name, new)
+    return new
 
 
 def _dated_logins(staged: Staged) -> DataFrame:
@@ -119,8 +107,7 @@ def _dated_logins(staged: Staged) -> DataFrame:
 
 def _store_sessions(warehouse: Warehouse, batch: Batch) -> None:
     """Unite each new login with the stored sessions near it; it may bridge two of them."""
-    new = batch.scratch.keep(unseen(warehouse, SEEN_LOGINS.name, batch.rows.distinct()))
-    warehouse.write(SEEN_LOGINS.name, new)
+    new = _remember_new(warehouse, SEEN_LOGINS, batch.rows, batch.scratch)
     if not warehouse.folders(SESSIONS.name):
         warehouse.write(SESSIONS.name, _united(as_spans(new)))
         return
@@ -159,6 +146,10 @@ LOGIN_FACT = Stream(
     "logins", [LOGINS], [TABLES["websites"], TABLES["logins"]], _fact_rows, _store_fact
 )
 HOURLY_COUNTS = Stream(
-    "hourly_logins", [LOGINS], [HOURLY_LOGINS, UNTIMELY_LOGINS], _hourly_rows, _store_hourly
+    "hourly_logins",
+    [LOGINS],
+    [COUNTED_LOGINS, HOURLY_LOGINS, UNTIMELY_LOGINS],
+    _hourly_rows,
+    _store_hourly,
 )
 VISITS = Stream("sessions", [LOGINS], [SEEN_LOGINS, SESSIONS], _dated_logins, _store_sessions)

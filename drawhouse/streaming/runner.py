@@ -17,14 +17,13 @@ from drawhouse.model.warehouse import Warehouse
 from drawhouse.operators.merge import compact
 from drawhouse.operators.rows import stack
 from drawhouse.rules import DEFAULT_RULES, Rules
-from drawhouse.session import changed_settings, side_by_side
+from drawhouse.session import side_by_side
 from drawhouse.sources.feeds import DeliveryDays, Feed, Feeds
 from drawhouse.sources.folders import Folder
-from drawhouse.sources.scratch import Scratch, runs_locally
+from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import Table
 
 _MOST_FOLDERS_PER_PERIOD = 200
-_SECONDS_BETWEEN_CHECKS = 30
 
 
 @dataclass(frozen=True)
@@ -75,11 +74,12 @@ def start(
         return reader.parquet(f"{inbox}/{feed.table}")
 
     def store_batch(batch: DataFrame, number: int) -> None:
+        warehouse.refresh()
+        if number <= warehouse.notes.get(progress, -1):
+            return
         with Scratch(spark, "batch") as scratch:
-            # Also a batch that is passed over must be computed, or Spark's own state would miss it.
             rows = scratch.keep(batch)
-            warehouse.refresh()
-            if number <= warehouse.notes.get(progress, -1) or rows.isEmpty():
+            if rows.isEmpty():
                 return
             stream.apply(warehouse, Batch(rows, rules, scratch))
             compact(warehouse, [table.name for table in stream.tables], _MOST_FOLDERS_PER_PERIOD)
@@ -94,31 +94,18 @@ def start(
     for table in stream.tables:
         warehouse.create(table)
     warehouse.publish()
-    writer = (
+    return (
         stream.rows(Staged(Feeds(open_feed), rules))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/{checkpoint}")
+        .writeStream.option("checkpointLocation", f"{warehouse.root}/{checkpoint}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store_batch)
+        .start()
     )
-    with changed_settings(spark, _stream_settings(spark)):
-        return writer.start()
-
-
-def follow(query: StreamingQuery) -> None:
-    """Wait for a stream to end. If a watermark makes Spark drop rows, stop it and raise."""
-    has_ended = False
-    while not has_ended:
-        has_ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            query.stop()
-            raise RuntimeError(f"{dropped} rows came out of delivery order and weren't counted")
 
 
 def drain(stream: Stream, warehouse: Warehouse, inbox: str, rules: Rules = DEFAULT_RULES) -> None:
     """Take in all new files of the inbox and stop."""
-    follow(start(stream, warehouse, inbox, rules))
+    start(stream, warehouse, inbox, rules).awaitTermination()
 
 
 def replay(
@@ -150,16 +137,3 @@ def deliver(raw: Feeds, feeds: Sequence[Feed], inbox: str) -> None:
         raw[feed].write.mode("append").parquet(f"{inbox}/{feed.table}")
 
     list(side_by_side(raw[feeds[0]].sparkSession, write, feeds))
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """A stream keeps the settings that it starts with, and a state store for every partition.
-
-    No result here waits for a watermark, so a batch without new files has nothing to do. And one
-    machine gains nothing from more stores than it has cores.
-    """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    if runs_locally(spark) and int(spark.conf.get(partitions)) > cores:
-        settings[partitions] = str(cores)
-    return settings

@@ -77,8 +77,6 @@ def test_order_of_arrival_and_a_crash_after_publishing_change_nothing(
     spark, warehouse, inbox_of, messy_dir, monkeypatch, as_if_large, name
 ):
     tables, inbox = messy_tables(seed=1), inbox_of(name)
-    if name == "hourly_logins":
-        tables["customer_logins"].sort(key=lambda row: row["load_date"])
     if name == "monthly_billing":
         load_tables(warehouse, read_staged(spark, messy_dir), ["customers"])
         warehouse.publish()
@@ -186,7 +184,7 @@ def test_a_replaced_booking_leaves_the_month_that_it_was_billed_in(warehouse, in
     assert rows_of(monthly_billing(warehouse)) == [("2019-1", 1, None)]
 
 
-def test_untimely_logins_are_set_aside_and_do_not_move_the_watermark(warehouse, inbox_of):
+def test_untimely_logins_are_set_aside_and_a_file_that_was_held_up_counts(warehouse, inbox_of):
     future, week_later, too_late = "2041-01-01 00:00:00", date(2019, 3, 12), date(2019, 3, 13)
     inbox = inbox_of("hourly_logins")
     inbox.put(customer_logins=[login(), login(future)]).drain()
@@ -197,6 +195,8 @@ def test_untimely_logins_are_set_aside_and_do_not_move_the_watermark(warehouse,
     untimely = rows_of(warehouse.table("untimely_logins"), "customernumber", "datetime")
     assert untimely == [(1, future), (3, NOON)]
 
-    inbox.put(customer_logins=[login("2019-01-10 08:00:00", load_date=date(2019, 1, 11))])
-    with pytest.raises(RuntimeError, match="out of delivery order"):
-        inbox.drain()
+    january = "2019-01-10 08:00:00"
+    for _ in range(2):
+        inbox.put(customer_logins=[login(january, load_date=date(2019, 1, 11))]).drain()
+        counts = rows_of(warehouse.table("hourly_logins"), "hour_start", "logins")
+        assert counts == [(epoch(january), 1), (epoch(NOON), 2)]
