@@ -2,8 +2,11 @@
 
 A text is covered with overlapping chunks. In each chunk, learned filters slide over the embedded
 bytes and are max-pooled, and a hidden layer reads the pooled values. The mean of that layer over
-all chunks gives one probability. Pooling per chunk is what exposes repetitive text: it has few
-distinct byte patterns, so most filters find nothing in it.
+all chunks gives one probability.
+
+A filter is too narrow to see that a word is said twice. So beside its embedding each byte has one
+more channel, which tells whether it echoes the bytes shortly before it. What an echo means for the
+label is learned like all else.
 """
 
 from collections.abc import Sequence
@@ -18,7 +21,13 @@ FILTER_BYTES = 5
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 # UTF-8 never holds this byte, so it can fill up a text that is shorter than a chunk.
 _PADDING = b"\xff"
-_EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 32
+_EMBEDDING, _FILTERS, _HIDDEN = 7, 32, 32
+_CHANNELS = _EMBEDDING + 1
+_ECHO_BYTES, _ECHO_REACH = 4, 20
+# Row ``n`` has, for each stretch of a chunk but the first, the one that starts ``n`` bytes earlier.
+_EARLIER_PLACES = np.maximum(
+    np.arange(1, CHUNK_BYTES - _ECHO_BYTES + 1) - np.arange(_ECHO_REACH + 1)[:, None], 0
+)
 _CHUNKS_AT_ONCE = 64
 
 _BATCH_TEXTS, _CHUNKS_PER_TEXT = 32, 6
@@ -34,9 +43,18 @@ def chunks_of(text: bytes) -> np.ndarray:
     return sliding_window_view(data, CHUNK_BYTES)[np.append(np.arange(0, last, _STRIDE), last)]
 
 
+def echoes(chunks: np.ndarray) -> np.ndarray:
+    """For each byte, whether the four that end in it also stand up to 20 earlier in its chunk."""
+    stretches = sliding_window_view(chunks, _ECHO_BYTES, axis=1).view(np.uint32)[:, :, 0].T
+    earlier = np.ascontiguousarray(stretches).take(_EARLIER_PLACES, axis=0)
+    echoed = np.zeros(chunks.shape, bool)
+    echoed[:, _ECHO_BYTES:] = (earlier[1:] == earlier[0]).any(0).T
+    return echoed
+
+
 @dataclass(frozen=True, eq=False)
 class ByteNetwork:
-    """The weights, about 4,500 numbers. They can be pickled to keep a model."""
+    """The weights, about 4,200 numbers. They can be pickled to keep a model."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -97,10 +115,10 @@ class ByteNetwork:
         by_hidden = np.outer(np.repeat(by_logit, per_text) / per_text, self.output) * (features > 0)
         by_pooled = by_hidden @ self.hidden.T
         # Only the window in which a filter peaks has a part in the result.
-        by_windows = (by_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING)
+        by_embedded = (by_pooled[:, :, None] * self.filters.T).reshape(-1, _CHANNELS).T[:_EMBEDDING]
         peak_bytes = sliding_window_view(chunks, FILTER_BYTES, axis=1)[chunk, peaks].ravel()
         return [
-            np.column_stack([np.bincount(peak_bytes, column, 256) for column in by_windows.T]),
+            np.column_stack([np.bincount(peak_bytes, column, 256) for column in by_embedded]),
             np.einsum("cf,cfw->wf", by_pooled, windows[peaks, chunk]),
             pooled.T @ by_hidden,
             by_hidden.sum(0),
@@ -110,7 +128,7 @@ class ByteNetwork:
 
     @classmethod
     def _untrained(cls, prior: float, random: np.random.Generator) -> "ByteNetwork":
-        window = FILTER_BYTES * _EMBEDDING
+        window = FILTER_BYTES * _CHANNELS
         arrays = (
             random.normal(0, 0.5, (256, _EMBEDDING)),
             random.normal(0, window**-0.5, (window, _FILTERS)),
@@ -122,9 +140,11 @@ class ByteNetwork:
         return cls(*(array.astype(np.float32) for array in arrays))
 
     def _windows(self, chunks: np.ndarray) -> np.ndarray:
-        """The embedded bytes under a filter, by position and chunk."""
-        embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
-        windows = sliding_window_view(embedded, FILTER_BYTES * _EMBEDDING, axis=1)[:, ::_EMBEDDING]
+        """The channels of the bytes under a filter, by position and chunk."""
+        channels = np.hstack([self.embedding, np.zeros((256, 1), bool)]).take(chunks, axis=0)
+        channels[:, :, _EMBEDDING] = echoes(chunks)
+        channels = channels.reshape(len(chunks), -1)
+        windows = sliding_window_view(channels, FILTER_BYTES * _CHANNELS, axis=1)[:, ::_CHANNELS]
         return np.ascontiguousarray(windows.swapaxes(0, 1))
 
     def _responses(self, windows: np.ndarray) -> np.ndarray:

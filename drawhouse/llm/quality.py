@@ -16,7 +16,7 @@ def fit_quality_model(
     *,
     sample_rows: int = 10_000,
     sample_chunks: int = 32,
-    steps: int = 600,
+    steps: int = 1200,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",

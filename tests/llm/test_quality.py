@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from drawhouse.llm import jobs, recipe, tables
-from drawhouse.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, chunks_of
+from drawhouse.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, chunks_of, echoes
 from drawhouse.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from tests.llm.corpus import (
     assert_clashing_columns_intact,
@@ -47,6 +47,28 @@ def test_chunks_hold_every_stretch_that_a_filter_can_see(size):
         assert any(text[start : start + FILTER_BYTES] in chunk for chunk in chunks)
 
 
+@pytest.mark.parametrize("size", [0, 30, 2000])
+def test_echoes_are_the_stretches_that_stood_shortly_before(size):
+    chunks = chunks_of(bytes(random.Random(size).choices(b"ab\0", k=size)))
+    assert echoes(chunks).tolist() == [
+        [at > 3 and chunk[at - 3 : at + 1] in chunk[max(at - 23, 0) : at] for at in range(96)]
+        for chunk in map(bytes, chunks)
+    ]
+
+
+def test_doubled_words_are_recognised_although_the_words_are_new():
+    chance = random.Random(4)
+
+    def text(label: int) -> bytes:
+        # Made-up words, which a text of label 0 says twice each.
+        words = [bytes(chance.choices(range(97, 123), k=chance.randint(4, 9))) for _ in range(40)]
+        return b" ".join(word for word in words for _ in range(2 - label))
+
+    labels = np.arange(100) % 2
+    network = ByteNetwork.fit([chunks_of(text(label)) for label in labels], labels, steps=100)
+    assert [network.probability(text(label)) > 0.5 for label in labels] == labels.tolist()
+
+
 def test_gradients_agree_with_finite_differences():
     chance = np.random.default_rng(1)
     shapes = vars(ByteNetwork.fit([], np.empty(0), 0)).values()
@@ -127,6 +149,6 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
         assert row.predicted == (row.score >= 0.3)
 
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
-    for label, least in [(1, 0.99), (0, 0.9)]:
+    for label, least in [(1, 0.99), (0, 0.98)]:
         right = [row.predicted == label for row in tested if labels[row.doc_id] == label]
         assert np.mean(right) > least
