@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from drawhouse.llm.arrays import collect_in_order, with_cutter
 from drawhouse.llm.columns import text_of
+from drawhouse.operators.joins import Lookup
+from drawhouse.operators.numbering import number_rows
+from drawhouse.sources.scratch import materialize
 
 EVENT_KINDS = ("message", "edit", "regenerate", "delete", "delta")
 
@@ -93,7 +96,10 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_chats(
-    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = 256,
+    events_per_part: int = 2**14,
 ) -> DataFrame:
     """Fold a log into its final messages and render them.
 
@@ -102,6 +108,9 @@ def format_chats(
     ``n_parts`` rows in the order of ``part``. ``loss_spans`` holds the ``(start, end)`` of each
     trained message's text within the part, in code points with the end excluded.
 
+    Where turn numbers repeat or are null, a part could be of any size. So a conversation that has a
+    part of over ``events_per_part`` events is instead cut between messages, about that far apart.
+
     * A null role or text is empty. Null is a conversation id like any other, and a null turn or
       ``seq`` comes last. An event of null or unknown kind is a ``message``.
     * Each ``message`` event gives a turn of its own, even where the turn number repeats. Events
@@ -112,34 +121,78 @@ def format_chats(
     * A part whose messages are all deleted has an empty text. Long texts are kept whole, an empty
       log gives no rows, and other columns are ignored.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be positive")
+    if min(turns_per_part, events_per_part) < 1:
+        raise ValueError("turns_per_part and events_per_part must be positive")
     turn = F.col("turn").cast("bigint")
-    number = F.coalesce(F.call_function("div", turn, F.lit(turns_per_part)), F.lit(_LAST_PART))
     log = events.select(
-        F.struct("conv_id", number.alias("number")).alias("part"),
+        _part(F.col("conv_id"), F.call_function("div", turn, F.lit(turns_per_part))),
         turn.alias("turn"),
         "seq",
         F.when(F.col("kind").isin(*EVENT_KINDS), F.col("kind")).otherwise("message").alias("kind"),
         "role",
         text_of("text").alias("text"),
     )
-    rendered = _render(_fold(log.join(_part_counts(log), "part")), template)
+    parts = materialize(log.groupBy("part.conv_id", "part.number").count())
+    crowded = parts.where(F.col("count") > events_per_part)
+    if not crowded.isEmpty():
+        log = _recut(log, crowded, events_per_part)
+        parts = log.select("part.*").distinct()
+    rendered = _render(_fold(log.join(_part_counts(parts), "part")), template)
     return rendered.selectExpr(
         "part.conv_id", "part.number AS part", "n_parts", "n_turns", "text", "loss_spans"
     )
 
 
-def _fold(log: DataFrame) -> DataFrame:
-    """One row per message: the text that its last restart and the deltas after it leave."""
-    kind, turn = F.col("kind"), F.col("turn")
-    in_order = Window.partitionBy(*_PART).orderBy(
-        turn.asc_nulls_last(),
+def _part(conv_id: Column, number: Column) -> Column:
+    number = F.coalesce(number, F.lit(_LAST_PART))
+    return F.struct(conv_id.alias("conv_id"), number.alias("number")).alias("part")
+
+
+def _event_order() -> list[Column]:
+    return [
+        F.col("turn").asc_nulls_last(),
         F.col("seq").asc_nulls_last(),
-        F.array_position(F.lit(list(EVENT_KINDS)), kind),
+        F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")),
         F.col("role").asc_nulls_last(),
-        "text",
+        F.col("text"),
+    ]
+
+
+def _recut(log: DataFrame, crowded: DataFrame, events_per_part: int) -> DataFrame:
+    """The log with new parts for the conversations that have a ``crowded`` one."""
+    busy = Lookup(crowded.select(F.xxhash64("conv_id").alias("digest")).distinct())
+    marked = log.withColumn("digest", F.xxhash64("part.conv_id"))
+    chosen, others = (
+        busy.join(marked, ["digest"], "text", how).select(*log.columns) for how in ("semi", "anti")
     )
+    # Repeats go first, or a cut could fall between two of them.
+    once = chosen.where("seq IS NOT NULL").distinct().union(chosen.where("seq IS NULL"))
+    return others.union(_cut_by_rank(once, events_per_part).select(*log.columns))
+
+
+def _cut_by_rank(log: DataFrame, events_per_part: int) -> DataFrame:
+    """Rank the events, and begin a part at the first message that opens in each block of ranks."""
+    log = log.withColumn("conversation", F.struct("part.conv_id"))
+    ranked = number_rows(log, ["part.conv_id", *_event_order()], "rank")
+    ranked = ranked.withColumn("block", F.expr(f"rank div {events_per_part}"))
+    key = ["conversation", "block"]
+
+    turn_starts = ranked.groupBy("conversation", "turn").agg(F.min("block"), F.min("rank"))
+    opening = F.when(F.col("kind") == "message", F.col("rank")).alias("opening")
+    openings = ranked.select(*key, opening).union(turn_starts.drop("turn"))
+    cuts = openings.groupBy(*key).agg(F.min("opening").alias("cut"))
+    in_order = Window.partitionBy("conversation").orderBy("block")
+    earlier = F.max("cut").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    start = F.when(F.col("rank") >= F.col("cut"), F.col("cut")).otherwise(F.col("earlier"))
+    ranked = ranked.join(cuts.withColumn("earlier", earlier), key)
+    return ranked.withColumn("part", _part(F.col("part.conv_id"), start))
+
+
+def _fold(log: DataFrame) -> DataFrame:
+    """One row per message: the text that its last restart and the deltas after it leave."""
+    kind, turn = F.col("kind"), F.col("turn")
+    in_order = Window.partitionBy(*_PART).orderBy(*_event_order())
     event = F.struct("turn", "seq", "kind", "role", "text")
     repeated = F.col("seq").isNotNull() & F.lag(event).over(in_order).eqNullSafe(event)
     opens = (kind == "message") | ~F.lag(F.struct(turn)).over(in_order).eqNullSafe(F.struct(turn))
@@ -186,8 +239,9 @@ def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def _part_counts(log: DataFrame) -> DataFrame:
-    """For each part, the number of parts in its conversation. No text is read for this."""
-    parts = log.select("part").distinct().withColumn("conversation", F.struct("part.conv_id"))
+def _part_counts(parts: DataFrame) -> DataFrame:
+    """For each distinct ``conv_id, number``, the number of parts in its conversation."""
+    conversation = F.struct("conv_id").alias("conversation")
+    parts = parts.select(_part(F.col("conv_id"), F.col("number")), conversation)
     counts = parts.groupBy("conversation").agg(F.count("*").alias("n_parts"))
     return parts.join(counts, "conversation").select("part", "n_parts")

@@ -1,13 +1,13 @@
 """All conversations here are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from drawhouse.llm.chat import ChatTemplate, events_of_turns, format_chats
+from drawhouse.llm.chat import EVENT_KINDS, ChatTemplate, events_of_turns, format_chats
 from tests.llm.corpus import assert_runs_no_python, sample_rows, with_clashing_columns
 from tests.support import frame_of, rows_of
 
@@ -129,6 +129,24 @@ def test_unknown_kinds_are_messages_and_deleted_parts_are_empty(spark):
     }
 
 
+def test_a_conversation_with_repeated_or_null_turns_is_cut_between_messages(spark, either_plan):
+    chance, kinds = random.Random(2), [*EVENT_KINDS, "message", "delta", "delta"]
+    log = [
+        (conv_id, chance.choice(turns), seq if seq % 9 else None, kind, "assistant", f"{seq} ")
+        for conv_id, turns, events in [(1, [0, 1, 900], 300), (None, [None], 300), (2, [0, 1], 9)]
+        for seq, kind in enumerate(chance.choices(kinds, k=events))
+    ]
+    events = frame_of(spark, log + log[::3], EVENTS)
+    parts = format_chats(events, events_per_part=20)
+
+    assert read_back(parts) == read_back(format_chats(events))
+    sizes = rows_of(parts, "conv_id", "n_parts", "n_turns")
+    counts = Counter(conv_id for conv_id, *_ in sizes)
+    assert counts[2] == 1 and min(counts[1], counts[None]) > 10
+    assert all(n_parts == counts[conv_id] and turns <= 20 for conv_id, n_parts, turns in sizes)
+    assert_runs_no_python(parts)
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_chats(frame_of(spark, [], EVENTS)).isEmpty()
 
