@@ -39,7 +39,6 @@ def sanitize(
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = 0.9,
     min_documents: int = 1,
-    context_chars: int = 300,
     generalize: Generalizer = leading_characters,
     text_column: str = "text",
 ) -> DataFrame:
@@ -47,9 +46,9 @@ def sanitize(
 
     The protected entities are the identifiers that the ``detectors`` find, and each is replaced by
     its kind, as in "[email]". A term, which is a run of letters and digits in lower case, goes with
-    an entity in the documents where it stands within ``context_chars`` of it. It is revealing if
-    that holds in ``min_documents`` or more, and it discloses at least the share ``max_disclosure``
-    of the entity's information. In those documents every use of the term is then replaced: by what
+    an entity in every document that holds both, however far apart. It is revealing if there are
+    ``min_documents`` or more of those, and it discloses at least the share ``max_disclosure`` of
+    the entity's information. In those documents every use of the term is then replaced: by what
     ``generalize`` makes of it, or by "[term]" if that is null or still revealing. A document
     without identifiers is left alone.
 
@@ -69,15 +68,21 @@ def sanitize(
     exposed = searched.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id())
     exposed = materialize(exposed)
 
-    terms = F.regexp_extract_all(text, F.lit(_TERM), 0)
-    clues = _documents_with(rows, _clues(terms, generalize), "clue")
-    entities = _documents_with(exposed, F.array_distinct(F.transform("found", _entity)), "entity")
+    documents = rows.count()
+
+    def reveals(with_both: Column) -> Column:
+        return (with_both >= min_documents) & (_disclosure(documents, with_both) >= max_disclosure)
+
+    clues = _clues(F.regexp_extract_all(text, F.lit(_TERM), 0), generalize)
     with Scratch(docs.sparkSession) as scratch:
-        nearby = scratch.keep(_nearby_clues(exposed, context_chars, generalize))
-        pairs = nearby.groupBy("entity", "clue").agg(F.count("*").alias("with_both"))
-        pairs = pairs.where(F.col("with_both") >= min_documents)
-        pairs = _revealing_pairs(pairs, clues, entities, rows.count(), max_disclosure, scratch)
-        by_row = salted_join(nearby, pairs, ["entity", "clue"], spread_by="row").groupBy("row")
+        held = scratch.keep(exposed.select("row", F.explode(clues).alias("clue")))
+        held = salted_join(held, _documents_with(rows, clues, "clue"), ["clue"], spread_by="row")
+        met = held.join(_leading_entities(exposed, scratch), "row")
+        # A pair shares at most the documents of its rarer half, and most fall short even then.
+        met = scratch.keep(met.where(reveals(F.least("with_entity", "with_clue"))))
+        pairs = met.groupBy("entity", "clue", "with_entity", "with_clue").count()
+        pairs = scratch.keep(pairs.where(reveals(F.col("count"))).select("entity", "clue"))
+        by_row = salted_join(met, pairs, ["entity", "clue"], spread_by="row").groupBy("row")
         revealing = materialize(by_row.agg(F.sort_array(F.collect_set("clue")).alias("clues")))
 
     spans = _spans(text, F.col("found"), F.col("clues"), generalize)
@@ -99,24 +104,21 @@ def _entity(span: Column) -> Column:
     return F.concat(span.kind, F.lit(":"), span.entity)
 
 
-def _nearby_clues(exposed: DataFrame, context_chars: int, generalize: Generalizer) -> DataFrame:
-    """Distinct ``row, entity, clue`` for the clues on both sides of each identifier."""
-
-    def contexts(cut: Cutter) -> Column:
-        # One character more is cut on each side, to see whether the outermost term is whole.
-        def around(span: Column) -> Column:
-            before = cut(F.greatest(span.start - context_chars, F.lit(0)), span.start + 1)
-            after = cut(span.end + 1, span.end + context_chars + 2)
-            context = F.concat_ws(" ", before, after)
-            return F.struct(_entity(span).alias("entity"), context.alias("context"))
+def _leading_entities(exposed: DataFrame, scratch: Scratch) -> DataFrame:
+    """``row, entity, with_entity`` for one of each group of entities in the very same documents.
 
-        return F.transform("found", around)
-
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    mentions = exposed.select("row", F.inline(with_cutter(padded, contexts)))
-    whole_terms = F.regexp_extract_all("context", F.lit(rf"(?<!\A|{_LETTER}){_TERM}(?!\z)"), 0)
-    clue = F.explode(_clues(whole_terms, generalize)).alias("clue")
-    return mentions.select("row", "entity", clue).distinct()
+    The same clues reveal all of a group, so a list of thousands of addresses is paired with its
+    terms only once. Sets of documents are compared by their size and 128 bits of hash.
+    """
+    entities = F.array_distinct(F.transform("found", _entity))
+    held = exposed.select("row", F.explode(entities).alias("entity"))
+    signed = held.groupBy("entity").agg(
+        F.count("*").alias("with_entity"),
+        F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("high"),
+        F.bit_xor(F.xxhash64(F.lit(2), "row")).alias("low"),
+    )
+    leading = signed.groupBy("with_entity", "high", "low").agg(F.min("entity").alias("entity"))
+    return scratch.keep(salted_join(held, leading.drop("high", "low"), ["entity"], spread_by="row"))
 
 
 def _documents_with(rows: DataFrame, values: Column, name: str) -> DataFrame:
@@ -125,27 +127,10 @@ def _documents_with(rows: DataFrame, values: Column, name: str) -> DataFrame:
     return held.groupBy(name).agg(F.count("*").alias(f"with_{name}"))
 
 
-def _disclosure(documents: int, with_entity: str) -> Column:
+def _disclosure(documents: int, with_both: Column) -> Column:
     """PMI as a share of the entity's information content; null if every document holds it."""
-    information = F.log(documents / F.col(with_entity))
-    return F.try_divide(information + F.log(F.col("with_both") / F.col("with_clue")), information)
-
-
-def _revealing_pairs(
-    pairs: DataFrame,
-    clues: DataFrame,
-    entities: DataFrame,
-    documents: int,
-    limit: float,
-    scratch: Scratch,
-) -> DataFrame:
-    """Those pairs of entity and clue whose disclosure reaches ``limit``."""
-    pairs = salted_join(scratch.keep(pairs), clues, ["clue"], spread_by="entity")
-    # A clue discloses most if the entity never occurs without it, and most fall short even then.
-    pairs = scratch.keep(pairs.where(_disclosure(documents, "with_both") >= limit))
-    pairs = salted_join(pairs, entities, ["entity"], spread_by="clue")
-    revealing = pairs.where(_disclosure(documents, "with_entity") >= limit)
-    return scratch.keep(revealing.select("entity", "clue"))
+    information = F.log(documents / F.col("with_entity"))
+    return F.try_divide(information + F.log(with_both / F.col("with_clue")), information)
 
 
 def _spans(text: Column, found: Column, clues: Column, generalize: Generalizer) -> Column:

@@ -57,12 +57,9 @@ def plain_spans(texts: list[str]) -> list[list[tuple]]:
     with_term, with_entity, with_both, pairs_by_text = Counter(), Counter(), Counter(), []
     for text in texts:
         terms = [(it[0].lower(), *it.span()) for it in TERM.finditer(text)]
-        entities, pairs = set(), set()
-        for kind, start, end in plain_identifiers(text):
-            entities.add(entity := (kind, entity_of(kind, text[start:end])))
-            sides = TERM.finditer(text[:start] + " " * (end - start) + text[end:])
-            near = (it for it in sides if start - 300 <= it.start() and it.end() <= end + 300)
-            pairs |= {(entity, it[0].lower()) for it in near}
+        found = plain_identifiers(text)
+        entities = {(kind, entity_of(kind, text[start:end])) for kind, start, end in found}
+        pairs = {(entity, term) for entity in entities for term, *_ in terms}
         with_term.update({term for term, *_ in terms})
         with_entity.update(entities)
         with_both.update(pairs)
@@ -124,6 +121,35 @@ def test_revealing_terms_are_generalised_or_removed_as_worked_by_hand(spark, eit
     assert_runs_no_python(result)
 
 
+def test_a_revealing_term_is_found_however_far_from_its_identifier(spark):
+    filler = "the note says little " * 200
+    texts = [f"Zorblat {filler}zm@example.com", f"10.0.0.1 {filler}Quillon"]
+    texts += [f"Vexmoor 10.0.0.2 {filler}", f"Vexmoor {filler}10.0.0.2", *[filler] * 20]
+
+    result = sanitize(documents(spark, enumerate(texts)))
+    assert [text for _, text in rows_of(result, "doc_id", "sanitized_text")] == [
+        f"[term] {filler}[email]",
+        f"[ip] {filler}[term]",
+        f"[term] [ip] {filler}",
+        f"[term] {filler}[ip]",
+        *texts[4:],
+    ]
+
+
+def test_entities_that_share_some_or_all_documents_match_plain_counting(spark, either_plan):
+    chance = random.Random(1)
+
+    def mention(person: int) -> str:
+        extras = [f"name{person}", f"10.0.1.{person // 2}", f"town{person // 3}", f"user{person}"]
+        chosen = chance.sample(extras, chance.randint(1, 4))
+        return " ; ".join([f"user{person}@example.org", f"10.0.0.{person}", *chosen])
+
+    people = (chance.sample(range(80), chance.randrange(4)) for _ in range(150))
+    texts = [(" and so on " * 40).join(map(mention, some)) for some in people]
+    result = rows_of(sanitize(documents(spark, enumerate(texts))), "doc_id", "spans")
+    assert [[tuple(span)[:3] for span in spans] for _, spans in result] == plain_spans(texts)
+
+
 def test_more_evidence_can_be_asked_for(spark):
     texts = ["Quillon: 10.0.0.1", "Zorblat: 10.0.0.2", "Zorblat: 10.0.0.2", "nothing"]
     result = sanitize(documents(spark, enumerate(texts)), min_documents=2)
@@ -162,8 +188,9 @@ def test_very_long_texts_runs_and_lists(spark):
     runs = " , ".join(["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, "+1" + "(" * 100_000])
     directory = " ".join(f"é user{number}@example.org" for number in range(3000))
     texts = [f"{runs} x@{'y.' * 50_000}z end", directory]
+    masked = " , ".join(["[term]@", "[term]", "[term] " * 100_000, "+[term]" + "(" * 100_000])
     assert rows_of(sanitize(documents(spark, enumerate(texts))), "doc_id", "sanitized_text") == [
-        (0, f"{runs} [email] [term]"),
+        (0, f"{masked} [email] [term]"),
         (1, " ".join(["[term] [email]"] * 3000)),
     ]
 
