@@ -16,6 +16,7 @@ from drawhouse.llm.arrays import collect_in_order
 from drawhouse.llm.columns import carry, document_key, named, restore, text_of
 from drawhouse.llm.suffix_array import longest_earlier_matches, name_keys, suffix_array
 from drawhouse.llm.workers import prepare_workers
+from drawhouse.operators.joins import salted_join
 from drawhouse.operators.numbering import number_rows
 from drawhouse.sources.scratch import Scratch, materialize
 
@@ -37,8 +38,10 @@ def delete_repeated_lines(
 
     A run of lines is deleted if the same run starts earlier, in a document with a smaller id or in
     its own, and has at least ``min_lines`` lines and ``min_chars`` characters, line feeds aside.
-    So a short line such as "Thanks." goes only as part of a longer repeat, and the first copy of
-    every line stays. Lines end at line feeds and are compared unchanged, by 128 bits of hash.
+    A line that isn't blank counts its characters once for each of its later copies in the corpus.
+    So short boilerplate goes even between unique lines, while blank lines and a "Thanks." that
+    recurs a few times by chance go only as part of a longer repeat. The first copy of every line
+    stays. Lines end at line feeds and are compared unchanged, by 128 bits of hash.
     ``removed_runs`` lists the ``(first_line, n_lines)`` that went, with lines counted from 0.
 
     * A null text stays null and an empty one empty. Long texts are read to their end.
@@ -53,13 +56,16 @@ def delete_repeated_lines(
     key = document_key(id_column, text_column)
     with Scratch(docs.sparkSession) as scratch:
         outlines = _outlines(docs, key, text_of(text_column), scratch)
-        suffixes = suffix_array(_repeated_stretches(outlines, scratch), scratch)
+        lines = _repeated_lines(outlines, scratch)
+        suffixes = suffix_array(_repeated_stretches(lines, scratch), scratch)
         matches = longest_earlier_matches(suffixes, scratch).where(F.col("length") >= min_lines)
         repeats = _maximal_runs(matches).join(outlines, "document")
-        repeats = materialize(repeats.select("key", "repeats"))
+        repeats = repeats.join(_frequent_lines(lines), "document", "left")
+        repeats = materialize(repeats.select("key", "repeats", "frequent"))
 
     rows = carry(docs, key=key, text=named(text_column)).join(repeats, "key", "left")
-    rows = rows.withColumn("cleaned", _without_repeats(F.col("text"), F.col("repeats"), min_chars))
+    cleaned = _without_repeats(F.col("text"), F.col("repeats"), F.col("frequent"), min_chars)
+    rows = rows.withColumn("cleaned", cleaned)
     runs = F.col("cleaned.runs")
     return restore(
         rows,
@@ -83,13 +89,25 @@ def _outlines(docs: DataFrame, key: Column, text: Column, scratch: Scratch) -> D
     return number_rows(distinct, ["key"], "document", scratch=scratch)
 
 
-def _repeated_stretches(outlines: DataFrame, scratch: Scratch) -> DataFrame:
-    """``start, symbols``: the line ids of each unbroken stretch of lines that have a copy."""
+def _repeated_lines(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """``at, name, document``: the position and id of each line that has a copy."""
     lines = outlines.select("document", F.posexplode("digests")).select(
         (F.shiftleft("document", _LINE_BITS) + F.col("pos")).alias("at"), "col.high", "col.low"
     )
     lines = name_keys(lines, ["high", "low"], ["high", "low"], scratch, drop_unique=True)
-    lines = lines.withColumn("document", F.shiftright("at", _LINE_BITS))
+    return lines.withColumn("document", F.shiftright("at", _LINE_BITS))
+
+
+def _frequent_lines(lines: DataFrame) -> DataFrame:
+    """``document, frequent``: ``[line, later copies]`` for its lines that have several of those."""
+    counts = lines.groupBy("name").agg((F.count("*") - 1).alias("later")).where("later > 1")
+    counted = salted_join(lines, counts, ["name"], spread_by="at")
+    entry = F.array(F.col("at") % 2**_LINE_BITS, "later")
+    return counted.groupBy("document").agg(F.collect_list(entry).alias("frequent"))
+
+
+def _repeated_stretches(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """``start, symbols``: the line ids of each unbroken stretch of lines that have a copy."""
     stretch = F.col("at") - F.row_number().over(Window.partitionBy("document").orderBy("at"))
     stretches = (
         lines.withColumn("stretch", stretch)
@@ -113,22 +131,31 @@ def _maximal_runs(matches: DataFrame) -> DataFrame:
     )
 
 
-def _without_repeats(text: Column, repeats: Column, min_chars: int) -> Column:
+def _without_repeats(text: Column, repeats: Column, frequent: Column, min_chars: int) -> Column:
     """The shortened text and the removed runs. Only texts with repeats go to Python."""
 
     @F.arrow_udf(from_arrow_type(_CLEANED))
-    def without_repeats(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        pairs = zip(texts, runs.to_pylist())
-        return pa.array([_delete(text.as_py(), own, min_chars) for text, own in pairs], _CLEANED)
+    def without_repeats(texts: pa.Array, runs: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(texts, runs.to_pylist(), counts.to_pylist())
+        return pa.array([_delete(text.as_py(), *own, min_chars) for text, *own in rows], _CLEANED)
 
-    return without_repeats(F.when(repeats.isNotNull(), text), repeats)
+    return without_repeats(F.when(repeats.isNotNull(), text), repeats, frequent)
 
 
-def _delete(text: str | None, repeats: list[list[int]] | None, min_chars: int) -> tuple:
+def _delete(
+    text: str | None,
+    repeats: list[list[int]] | None,
+    frequent: list[list[int]] | None,
+    min_chars: int,
+) -> tuple:
     if text is None:
         return None, []
     lines = text.split("\n")
-    chars_before = [0, *accumulate(map(len, lines))]
+    chars = [len(line) for line in lines]
+    for number, later_copies in frequent or []:
+        if lines[number].strip():
+            chars[number] *= later_copies
+    chars_before = [0, *accumulate(chars)]
     kept, removed, done = [], [], 0
     for first, end in repeats:
         if chars_before[end] - chars_before[first] < min_chars:

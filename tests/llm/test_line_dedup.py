@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import pytest
@@ -21,13 +21,18 @@ from tests.support import frame_of, rows_of
 
 def brute_force(docs: list[tuple], min_lines: int, min_chars: int) -> list[tuple]:
     """Compare the lines from each place on with those from every earlier place."""
+    copies = Counter(line for _, text in docs for line in text.split("\n"))
+
+    def chars(line: str) -> int:
+        return len(line) * (copies[line] - 1 if line.strip() else 1)
+
     earlier, results = defaultdict(list), []
     for doc_id, text in sorted(docs):
         lines, gone = text.split("\n"), set()
         for first, line in enumerate(lines if text else []):
             runs = (commonprefix([lines[first:], other]) for other in earlier[line])
             run = max(runs, key=len, default=[])
-            if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+            if len(run) >= min_lines and sum(map(chars, run)) >= min_chars:
                 gone.update(range(first, first + len(run)))
             earlier[line].append(lines[first:])
         kept = [line for number, line in enumerate(lines) if number not in gone]
@@ -78,6 +83,20 @@ def test_later_copies_of_maximal_runs_go_as_worked_by_hand(spark):
     ]
 
 
+def test_frequent_short_lines_go_while_blank_and_rare_ones_stay(spark):
+    # The footers and the texts around them are made up for the test.
+    footers = ["Subscribe to our weekly letter"] * 300 + ["Top"] * 18 + ["Bye"] * 17
+    footers += ["", "  "] * 100
+    docs = [(n, f"opening {n}\n{footer}\nclosing {n}") for n, footer in enumerate(footers)]
+    shortened = {*range(1, 300), *range(301, 318)}
+
+    result = delete_repeated_lines(documents(spark, docs))
+    assert rows_of(result, "doc_id", "clean_text", "removed_runs") == [
+        (n, f"opening {n}\nclosing {n}", [(1, 1)]) if n in shortened else (n, text, [])
+        for n, text in docs
+    ]
+
+
 @pytest.mark.parametrize("min_lines, min_chars", [(1, 12), (3, 0)])
 def test_random_corpora_match_brute_force(spark, as_if_large, min_lines, min_chars):
     chance = random.Random(min_lines)
