@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawhouse.functions.calendar import utc_date, utc_hour
+from drawhouse.functions.calendar import MINUTE, slot, utc_date, utc_hour
 from drawhouse.functions.parsing import matches
 from drawhouse.functions.predicates import all_present
 from drawhouse.model.staging import Staged
@@ -98,12 +98,21 @@ def times(staged: Staged, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Calendar fields for every second of the calendar at which a feed has an event.
 
     The week is the ISO week but the year is the calendar year: 2018-12-31 is week 1 of 2018.
+    A minute's seconds are shuffled as the bits of one number, and each task gets a stretch of time.
     """
     seconds = compute_once(stack(staged[feed].select("timestamp") for feed in feeds), "timestamp")
+    minutes = (
+        seconds.where(F.col("timestamp") >= staged.rules.calendar_start)
+        .groupBy(slot(MINUTE).alias("minute"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(timestamp, {MINUTE})))) AS seconds"))
+    )
     day = utc_date()
     return (
-        seconds.where(F.col("timestamp") >= staged.rules.calendar_start)
-        .distinct()
+        minutes.repartitionByRange("minute")
+        .sortWithinPartitions("minute")
+        .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(MINUTE - 1))))
+        .where(F.bit_get("seconds", "second") == 1)
+        .select((F.col("minute") * MINUTE + F.col("second")).alias("timestamp"))
         .select(
             "timestamp",
             utc_hour(),

@@ -48,23 +48,29 @@ def bookings(claimed: DataFrame) -> DataFrame:
     return settle(claimed).drop(*BOOKING_ORIGIN)
 
 
-def rebook(stored: DataFrame, claimed: DataFrame) -> DataFrame:
+def rebook(stored: DataFrame, claimed: DataFrame, by_time: bool = False) -> DataFrame:
     """Settle new claims against all stored bookings of the same tickets.
 
     A stored booking lists the claims of other sources that coincide with it. When an earlier row
     takes its ticket away, the best of those becomes a booking, as in a load of all rows at once.
     """
     hidden = stored.select(*BOOKING_KEY, F.inline("hidden_claims"))
-    return settle(stack([claimed, stored.select(*claimed.columns), hidden]))
+    return settle(stack([claimed, stored.select(*claimed.columns), hidden]), by_time)
 
 
-def settle(claimed: DataFrame) -> DataFrame:
-    """The ``bookings`` as they are stored, with what ``rebook`` needs to know about them."""
+def settle(claimed: DataFrame, by_time: bool = False) -> DataFrame:
+    """The ``bookings`` as they are stored, with what ``rebook`` needs to know about them.
+
+    With ``by_time``, the shuffle that brings coinciding claims together gives each task one stretch
+    of time, so that storing the bookings takes no further shuffle.
+    """
     per_source = first_per_key(
         claimed,
         ["ticket_id", "ticket_source"],
         ["timestamp", "customernumber", "website", *_BOOKING_DETAILS],
     )
+    if by_time:
+        per_source = per_source.repartitionByRange("timestamp", "ticket_id")
     # However often a ticket was claimed, one row per source is left, so these windows are tiny.
     # The time leads because it sorts much faster than ticket ids, which all begin alike.
     coinciding = Window.partitionBy(*reversed(BOOKING_KEY)).orderBy(

@@ -13,6 +13,11 @@ class Names:
         self._name, self._id = column, f"{column}_id"
         self._lookup = Lookup(dimension.select("name", "id").toDF(self._name, self._id))
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether rows stay in their tasks while they get their ids or names."""
+        return self._lookup.is_small
+
     def find_ids(self, rows: DataFrame) -> DataFrame:
         """Add the id of each row's name; null if the dimension lacks it."""
         return self._lookup.join(rows, [self._name], spread_by="timestamp", how="left")

@@ -54,7 +54,7 @@ class Staged(Feeds):
         """The same feeds, read and parsed once however many tables are then built from them."""
 
         def keep(feed: Feed) -> DataFrame:
-            return scratch.keep(self[feed].drop("datetime"))
+            return scratch.keep(self[feed].drop("datetime"), compact=True)
 
         kept = side_by_side(scratch.spark, keep, FEEDS)
         return Staged(self.raw, self.rules, dict(zip(FEEDS, kept)))

@@ -23,6 +23,7 @@ CUSTOMERS = Table(
     not_null=["id"],
     bookkeeping={"timestamp": "bigint"},
     dated_by="timestamp",
+    compact=True,
 )
 WEBSITES = Table(
     "websites",
@@ -39,6 +40,7 @@ TICKETS = Table(
     not_null=["id"],
     bookkeeping={"timestamp": "bigint"},
     dated_by="timestamp",
+    compact=True,
 )
 PRODUCTS = Table(
     "products",
@@ -77,6 +79,7 @@ def _event_fact(name: str) -> Table:
         refers_to=_EVENT_TARGETS,
         serial="id",
         dated_by="timestamp",
+        compact=True,
     )
 
 
@@ -96,6 +99,7 @@ BOOKINGS = Table(
     bookkeeping=BOOKING_ORIGIN,
     serial="id",
     dated_by="timestamp",
+    compact=True,
 )
 
 DIMENSIONS = {table.name: table for table in (CUSTOMERS, WEBSITES, TICKETS, PRODUCTS, TIMES)}

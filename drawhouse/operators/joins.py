@@ -26,13 +26,13 @@ class Lookup:
     def __init__(self, table: DataFrame):
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self._table = table
-        self._is_small = _measured_bytes(table) <= int(limit)
+        self.is_small = _measured_bytes(table) <= int(limit)
 
     def join(
         self, rows: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
     ) -> DataFrame:
         """Add the table's columns to ``rows``."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), list(key), how)
         return salted_join(rows, self._table, key, spread_by, how)
 

@@ -42,13 +42,16 @@ def unseen(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     return rows.join(seen, keys.columns, "left_anti")
 
 
-def append_unseen(store: TableStore, name: str, rows: DataFrame, scratch: Scratch) -> DataFrame:
+def append_unseen(
+    store: TableStore, name: str, rows: DataFrame, scratch: Scratch, gathered: bool = False
+) -> DataFrame:
     """Append those of the distinct ``rows`` that a table lacks; stored files aren't touched.
 
     Returns all of ``rows`` in a form that is cheap to read as long as ``scratch`` exists.
+    If they are ``gathered`` by time already, an empty table takes them without a shuffle.
     """
     if not store.folders(name):
-        store.write(name, rows)
+        store.write(name, rows, gathered=gathered)
         return store.table(name)
     rows = scratch.keep(rows)
     store.write(name, unseen(store, name, rows))
@@ -61,11 +64,13 @@ def merge(
     keys: DataFrame,
     revise: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
+    gathered: bool = False,
 ) -> Changes:
     """Replace the stored rows that match ``keys`` by what ``revise`` makes of them.
 
     ``revise`` gets the matching rows and returns all that should stand in their place, new rows
-    included. The returned changes can be read as long as ``scratch`` exists.
+    included. The returned changes can be read as long as ``scratch`` exists. If ``revise`` leaves
+    its rows ``gathered`` by time, an empty table takes them without a shuffle.
     """
     table = store.definition(name)
 
@@ -78,7 +83,7 @@ def merge(
 
     if not store.folders(name):
         nothing = stored()
-        store.write(name, revise(nothing))
+        store.write(name, revise(nothing), gathered=gathered)
         return Changes(removed=nothing, added=stored())
 
     # All of history is searched by its key columns only. Whole rows are fetched just for the few

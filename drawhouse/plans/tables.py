@@ -104,7 +104,7 @@ def _load_products(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> No
 
 
 def _load_times(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
-    append_unseen(warehouse, "times", dimensions.times(staged), scratch)
+    append_unseen(warehouse, "times", dimensions.times(staged), scratch, gathered=True)
 
 
 def _load_registrations(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
@@ -119,12 +119,13 @@ def _load_logins(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None
 def _load_bookings(warehouse: Warehouse, staged: Staged, scratch: Scratch) -> None:
     websites, products = warehouse.websites(), warehouse.products()
     claims = facts.claims(staged.purchases)
+    gathered = websites.is_broadcast and products.is_broadcast
 
     def revise(stored: DataFrame) -> DataFrame:
         named = products.add_names(websites.add_names(stored))
-        return keyed_bookings(warehouse, facts.rebook(named, claims))
+        return keyed_bookings(warehouse, facts.rebook(named, claims, by_time=True))
 
-    merge(warehouse, "bookings", claims.select("ticket_id"), revise, scratch)
+    merge(warehouse, "bookings", claims.select("ticket_id"), revise, scratch, gathered)
 
 
 _LOADERS = {

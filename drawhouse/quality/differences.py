@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from drawhouse.functions.predicates import fault_list
 from drawhouse.model.facts import BOOKING_KEY, EVENT_KEY
 from drawhouse.model.warehouse import FACTS, TABLES, Warehouse
+from drawhouse.operators.joins import sieve
 from drawhouse.operators.rows import stack
+from drawhouse.session import side_by_side
+from drawhouse.sources.scratch import materialize
 
 KEY_COLUMNS = ("customernumber", "ticket_id", "website", "product", "timestamp")
 
@@ -18,6 +21,7 @@ _NATURAL_KEYS = {
     "products": ("name", "product"),
     "times": ("timestamp", "timestamp"),
 }
+_ROWS_PER_BUCKET = 64
 
 
 def warehouse_differences(old: Warehouse, new: Warehouse) -> DataFrame:
@@ -26,13 +30,39 @@ def warehouse_differences(old: Warehouse, new: Warehouse) -> DataFrame:
     Rows are matched by those of ``KEY_COLUMNS`` that their table has; the others are null. A
     website or product id stands for its name, and ``changed_columns`` names an update's columns.
     """
-    changes = stack(_table_differences(name, old, new) for name in TABLES)
+    changes = stack(side_by_side(new.spark, lambda it: _table_differences(it, old, new), TABLES))
     return changes.select("table_name", *KEY_COLUMNS, "change", "changed_columns")
 
 
+def without_equal_buckets(
+    before: DataFrame, after: DataFrame, key: list[str], day: str
+) -> list[DataFrame]:
+    """Two versions of a table with one row per key, less most of the rows that they share.
+
+    Each day's rows are dealt by key into small buckets. Stored rows lie together by day, so little
+    more than one 128-bit checksum per bucket is shuffled. A bucket is dropped from both versions or
+    from neither, and only if its checksums agree. Each version is read three times.
+    """
+    both = stack([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
+    rows, days = both.agg(F.count("*"), F.approx_count_distinct(day)).first()
+    per_day = 1 + rows // (2 * max(days, 1) * _ROWS_PER_BUCKET)
+    bucket = (F.col(day).cast("bigint") * per_day + F.pmod(F.xxhash64(*key), per_day)).alias("_bin")
+
+    # Spark's hash passes over nulls, so their places are hashed too. Halves don't overflow a sum.
+    fields = ", ".join(f"`{name}`, `{name}` IS NULL" for name in before.columns)
+    hashes = {f"_hash{seed}": F.expr(f"xxhash64({seed}, {fields})") for seed in range(2)}
+    terms = ["1", *(f"{name} {half}" for name in hashes for half in (">> 32", "& 4294967295"))]
+    differs = F.expr(" OR ".join(f"sum(_sign * ({term})) <> 0" for term in terms))
+    buckets = both.withColumns(hashes).groupBy(bucket).agg(differs.alias("_differs"))
+    unequal = materialize(buckets.where("_differs").select("_bin"))
+    return [sieve(side.select("*", bucket), unequal).drop("_bin") for side in (before, after)]
+
+
 def _table_differences(name: str, old: Warehouse, new: Warehouse) -> DataFrame:
     (before, key), (after, _) = _comparable(old, name), _comparable(new, name)
-    values = [column for column in before.columns if column not in key]
+    values = [column for column in before.columns if column not in (*key, "_day")]
+    if TABLES[name].dated_by:
+        before, after = without_equal_buckets(before, after, key, "_day")
 
     def side(rows: DataFrame, label: str) -> DataFrame:
         return rows.select(*key, F.struct(F.lit(True).alias("exists"), *values).alias(label))
@@ -53,12 +83,15 @@ def _table_differences(name: str, old: Warehouse, new: Warehouse) -> DataFrame:
 
 
 def _comparable(warehouse: Warehouse, name: str) -> tuple[DataFrame, list[str]]:
-    """A table's rows without surrogate ids, in the table's column order, and their key."""
+    """A table's rows without surrogate ids, in its column order and with ``_day``, and the key."""
+    table = warehouse.definition(name)
+    day = table.period().alias("_day")
     if name not in FACTS:
         own, shared = _NATURAL_KEYS[name]
-        return warehouse.table(name).withColumnRenamed(own, shared).drop("id"), [shared]
+        rows = warehouse.read(name).select(*table.columns, day)
+        return rows.withColumnRenamed(own, shared).drop("id"), [shared]
     rows = warehouse.named_fact(name)
     if name != "bookings":
-        return rows.select(*EVENT_KEY), list(EVENT_KEY)
-    details = ("product AS product_id", "currency", "amount")
-    return rows.selectExpr(*BOOKING_KEY, *details), list(BOOKING_KEY)
+        return rows.select(*EVENT_KEY, day), list(EVENT_KEY)
+    details = (F.col("product").alias("product_id"), "currency", "amount")
+    return rows.select(*BOOKING_KEY, *details, day), list(BOOKING_KEY)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from drawhouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Version 2 stores ids and times as differences, which are far shorter than the values. Not for
+# tables that would shrink to almost nothing: Spark decides by file size what it broadcasts.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -44,10 +47,10 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Compute the rows once and return them without their lineage."""
         path = f"{self.uri}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**COMPACT_PARQUET if compact else {}).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

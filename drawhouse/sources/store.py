@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import FIRST_FILED_DAY, day_number, period_of, utc_date
 from drawhouse.sources.folders import Folder
+from drawhouse.sources.scratch import COMPACT_PARQUET
 
 LARGE_TABLE_SETTING = "spark.drawhouse.largeTableBytes"
 DEFAULT_LARGE_TABLE = 2**30
@@ -60,6 +61,7 @@ class Table:
         not_null: Columns in which a null makes the store refuse the whole write.
         refers_to: For each foreign key column, the table it points to.
         bookkeeping: Further columns that only later merges need.
+        compact: Whether its files are written as ``COMPACT_PARQUET``.
     """
 
     name: str
@@ -71,6 +73,7 @@ class Table:
     not_null: Sequence[str] = ()
     refers_to: Mapping[str, str] = field(default_factory=dict)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    compact: bool = False
 
     @property
     def primary_key(self) -> str:
@@ -90,6 +93,14 @@ class Table:
         day = F.when(day < FIRST_FILED_DAY, FIRST_FILED_DAY).otherwise(day)
         return F.coalesce(day_number(day) if by_day else period_of(day), F.lit(0))
 
+    def gather(self, rows: DataFrame, by_day: bool) -> DataFrame:
+        """The same rows, with those of each period in few tasks."""
+        if self.dated_by is None:
+            return rows
+        # Unlike repartition, rebalance splits a period that is too large for one task.
+        dated = rows.withColumn(_PERIOD, self.period(by_day))
+        return dated.hint("rebalance", _PERIOD).drop(_PERIOD)
+
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The days that rows fall on: at most one number per calendar day."""
         return {row[0] for row in rows.select(self.period()).distinct().collect()}
@@ -183,15 +194,19 @@ class TableStore:
         """A table as its users see it, without bookkeeping columns."""
         return self.read(name, periods).drop(*self.definition(name).bookkeeping)
 
-    def write(self, name: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+    def write(
+        self, name: str, rows: DataFrame, replacing: Collection[int] = (), gathered: bool = False
+    ) -> None:
         """Add rows to a table, in place of what ``read`` gives for the periods in ``replacing``.
 
         A null in a ``not_null`` column raises ``RequiredColumnError``, and changes nothing.
+        Rows that are ``gathered`` already, each period in few tasks, are written without a shuffle.
         """
         contents = self._of(name)
         table, folder = contents.table, f"{name}/{uuid4().hex}"
         by_day = self.is_large(name, _input_bytes(rows))
-        writer = _arranged(rows, table, contents.next_serial, by_day).write
+        arranged = _arranged(rows, table, contents.next_serial, by_day, gathered)
+        writer = arranged.write.options(**COMPACT_PARQUET if table.compact else {})
         if table.dated_by:
             writer.partitionBy(_PERIOD).parquet(f"{self.root}/{folder}")
             found = self._folder.find(f"{folder}/{_PERIOD}=*")
@@ -287,12 +302,14 @@ def _input_bytes(rows: DataFrame) -> int:
     return max(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
-def _arranged(rows: DataFrame, table: Table, next_serial: int, by_day: bool) -> DataFrame:
+def _arranged(
+    rows: DataFrame, table: Table, next_serial: int, by_day: bool, gathered: bool
+) -> DataFrame:
     """Rows in the table's types, gathered into few large files per period."""
     values = {name: f"CAST(`{name}` AS {kind})" for name, kind in table.stored_columns.items()}
     if table.dated_by:
-        # Unlike repartition, rebalance splits a period that is too large for one task.
-        rows = rows.withColumn(_PERIOD, table.period(by_day)).hint("rebalance", _PERIOD)
+        rows = rows if gathered else table.gather(rows, by_day)
+        rows = rows.withColumn(_PERIOD, table.period(by_day))
         values[_PERIOD] = _PERIOD
     if table.serial:
         # No shuffle follows the numbering, so a retried task can't reuse another task's numbers.
