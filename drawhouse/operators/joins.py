@@ -60,6 +60,11 @@ def sieve(rows: DataFrame, keys: DataFrame, words: int | None = None) -> DataFra
     broadcast never exceeds ``spark.drawhouse.sieveBytes``. At that setting's default it still holds
     back 19 in 20 other rows with 500 million keys. However full it is, it never loses a match.
     """
+    return sift(rows, keys, words)[0]
+
+
+def sift(rows: DataFrame, keys: DataFrame, words: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass the ``sieve``, and the others, which surely match none of ``keys``."""
     spark = rows.sparkSession
     if words is None:
         limit = int(spark.conf.get(SIEVE_LIMIT_SETTING, str(DEFAULT_SIEVE_LIMIT)))
@@ -75,12 +80,17 @@ def sieve(rows: DataFrame, keys: DataFrame, words: int | None = None) -> DataFra
     blank = spark.range(words).selectExpr("id AS _word", "0L AS _bits")
     filled = placed(keys).select(*blank.columns).union(blank)
     filled = filled.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
-    block = F.expr(f"_word div {_WORDS_PER_BLOCK}").alias("_block")
+    block = F.expr(f"_word div {_WORDS_PER_BLOCK}")
     in_order = F.sort_array(F.collect_list(F.struct("_word", "_bits")))["_bits"]
-    blocks = filled.groupBy(block).agg(in_order.alias("_filled"))
-    probed = placed(rows).withColumn("_block", block).join(F.broadcast(blocks), "_block")
-    passes = f"_filled[int(_word % {_WORDS_PER_BLOCK})] & _bits = _bits"
-    return probed.where(passes).select(*rows.columns)
+    blocks = filled.groupBy(block.alias("_block")).agg(in_order.alias("_filled"))
+    has_bits = F.expr(f"_filled[int(_word % {_WORDS_PER_BLOCK})] & _bits = _bits")
+
+    # Spark would move a later semi or anti join below an inner join, and shuffle all rows for it.
+    def probed(how: str) -> DataFrame:
+        passes = (block == F.col("_block")) & has_bits
+        return placed(rows).join(F.broadcast(blocks), passes, how).select(*rows.columns)
+
+    return probed("left_semi"), probed("left_anti")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

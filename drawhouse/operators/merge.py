@@ -7,10 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawhouse.operators.joins import sieve
+from drawhouse.operators.joins import sieve, sift
+from drawhouse.operators.rows import stack
 from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import TableStore
 
+SMALL_TABLE_SETTING = "spark.drawhouse.smallTableBytes"
+DEFAULT_SMALL_TABLE = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -21,11 +25,11 @@ class Changes:
 
 
 def narrowed(store: TableStore, name: str, stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows read from a table, less most of those that match none of ``keys`` if the table is large.
+    """Rows read from a table, less most of those that match none of ``keys``, unless it is small.
 
     A join that follows then shuffles about as much as a batch brings, not the table's history.
     """
-    return sieve(stored, keys) if store.is_large(name) else stored
+    return stored if _is_small(store, name) else sieve(stored, keys)
 
 
 def unseen(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def merge(
 
     # All of history is searched by its key columns only. Whole rows are fetched just for the few
     # keys that were found, and from the periods that hold them.
-    wanted = scratch.keep(keys.distinct()) if store.is_large(name) else keys.distinct()
+    wanted = keys.distinct() if _is_small(store, name) else scratch.keep(keys.distinct())
     found = matching(stored(), wanted)
     found = scratch.keep(found.select(*keys.columns, table.period().alias("_period")))
     periods = {period for (period,) in found.select("_period").distinct().collect()}
@@ -114,13 +118,19 @@ def exchange_rows(
     """Put the rows ``after`` in the place of the stored rows ``before``.
 
     A row in both stays as it is, with its serial number. Only periods that lose a row are
-    rewritten; elsewhere new rows are appended.
+    rewritten; elsewhere new rows are appended. Unless the table is small, the rows of those periods
+    that surely stay go from file to file without a shuffle.
     """
     table = store.definition(name)
     changes = _differences(before, after.select(*before.columns), scratch)
     periods = table.periods_of(changes.removed)
-    kept = store.read(name, periods).join(changes.removed, list(table.key), "left_anti")
-    store.write(name, kept.unionByName(changes.added, allowMissingColumns=True), replacing=periods)
+    doubtful, staying = store.read(name, periods), None
+    if periods and not _is_small(store, name):
+        doubtful, staying = sift(doubtful, changes.removed.select(*table.key))
+    rows = stack([doubtful.join(changes.removed, list(table.key), "left_anti"), changes.added])
+    if staying is not None:
+        rows = stack([staying, table.gather(rows, by_day=store.is_large(name))])
+    store.write(name, rows, replacing=periods, gathered=staying is not None)
     return changes
 
 
@@ -146,6 +156,12 @@ def compact(store: TableStore, names: Sequence[str], most_folders: int = 1) -> N
             store.write(name, store.read(name, periods).hint("rebalance"), replacing=periods)
 
 
+def _is_small(store: TableStore, name: str) -> bool:
+    """Whether shuffling a whole table costs less than the jobs that would avoid it."""
+    small = int(store.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE)))
+    return store.written_bytes(name) < small and not store.is_large(name)
+
+
 def _differences(before: DataFrame, after: DataFrame, scratch: Scratch) -> Changes:
     """Most of ``after`` is new, so it is only ever matched against the far smaller ``before``."""
 

@@ -130,7 +130,7 @@ def _merge_released(
     current = Staged(with_corrections(warehouse, raw, rules), rules)
     load_tables(warehouse, new, [name for name in TABLES if name != "bookings"])
 
-    freed = released.select(*QUARANTINE.columns).distinct()
+    freed = scratch.keep(released.select(*QUARANTINE.columns).distinct())
     all_at_once(
         warehouse.spark,
         lambda: exchange_rows(warehouse, QUARANTINE.name, freed, freed.limit(0), scratch),

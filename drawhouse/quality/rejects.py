@@ -19,11 +19,13 @@ QUARANTINE = Table(
     {"feed": "string", "fields": "array<string>", "load_date": "date", "reasons": "string"},
     key=["feed", "fields", "load_date"],
     dated_by="load_date",
+    compact=True,
 )
 RELEASED_ROWS = Table(
     "released_rows",
     {**QUARANTINE.columns, "correction_id": "bigint", "corrected": "array<string>"},
     dated_by="load_date",
+    compact=True,
 )
 
 
@@ -40,7 +42,7 @@ def hold_rejects(store: TableStore, raw: Feeds, rules: Rules = DEFAULT_RULES) ->
         rejects = scratch.keep(stack(_rejects(feed, raw[feed], rules) for feed in FEEDS))
         days = QUARANTINE.periods_of(rejects)
         known = stack(store.read(table.name, days) for table in tables).select(*rejects.columns)
-        store.write(QUARANTINE.name, rejects.exceptAll(known))
+        store.write(QUARANTINE.name, rejects if known.isEmpty() else rejects.exceptAll(known))
 
 
 def with_corrections(store: TableStore, raw: Feeds, rules: Rules = DEFAULT_RULES) -> Feeds:

@@ -165,10 +165,14 @@ class TableStore:
         """The folders that hold a table's rows, each with its period."""
         return self._of(name).folders
 
+    def written_bytes(self, name: str) -> int:
+        """The size of all files that were ever written to a table."""
+        return self._of(name).written_bytes
+
     def is_large(self, name: str, more_bytes: int = 0) -> bool:
         """Whether all that was written to a table, with ``more_bytes``, counts as large."""
         large = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE)))
-        return self._of(name).written_bytes + more_bytes >= large
+        return self.written_bytes(name) + more_bytes >= large
 
     def create(self, table: Table) -> None:
         """Add an empty table. An existing one keeps its rows, and must be laid out alike."""

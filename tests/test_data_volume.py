@@ -9,8 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from drawhouse.model.staging import Staged
+from drawhouse.operators.merge import exchange_rows
 from drawhouse.plans.tables import load_tables
 from drawhouse.quality.differences import without_equal_buckets
+from drawhouse.sources.scratch import Scratch
+from drawhouse.sources.store import Table
 from tests.support import NOON, epoch, login, plan_of, play, rows_of, ticket
 
 
@@ -31,6 +34,39 @@ def shuffles(frame) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(frame), re.MULTILINE))
 
 
+def shuffled_rows(frame) -> int:
+    """Compute a frame, and count the rows that all its shuffles write."""
+
+    def below(step) -> int:
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
+def visits(spark, start: int, end: int):
+    return spark.range(start, end).selectExpr(
+        "id", "sha2(string(id), 512) AS token", f"{epoch(NOON)} + id * 60 AS timestamp"
+    )
+
+
+@pytest.fixture
+def history(spark, warehouse, configure):
+    """A store with some megabytes of visits, in a session that broadcasts nothing unasked."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = visits(spark, 0, 100_000)
+    warehouse.create(Table("visits", dict(rows.dtypes), ["id"], "timestamp"))
+    warehouse.write("visits", rows)
+    return warehouse
+
+
 def test_a_first_load_shuffles_bookings_twice_and_seconds_only_by_minute(warehouse, feeds, written):
     times = [NOON, "2019-03-05 12:00:59", "2019-03-05 12:01:00", "2019-04-30 23:59:59"]
     raw = feeds(
@@ -58,3 +94,14 @@ def test_a_comparison_joins_every_changed_row_and_few_others(spark):
     assert old - new == {(key, key, "x", None) for key in (1, 2, 3)}
     assert new - old == set(rows_of(changed))
     assert len(old) < 1000
+
+
+def test_a_correction_does_not_shuffle_the_rows_that_stay(spark, history, written):
+    before = history.table("visits").where("id % 1000 = 0")
+    with Scratch(spark) as scratch:
+        exchange_rows(history, "visits", before, before.withColumn("token", F.lit("new")), scratch)
+        assert shuffled_rows(written["visits"]) < 5000
+
+    token = F.expr("if(id % 1000 = 0, 'new', token)")
+    expected, stored = visits(spark, 0, 100_000).withColumn("token", token), history.table("visits")
+    assert stored.count() == 100_000 and expected.exceptAll(stored).isEmpty()
