@@ -12,6 +12,7 @@ from drawhouse.learning.scaling import standardised_logs
 from drawhouse.model.star import Star
 from drawhouse.model.warehouse import FACTS
 from drawhouse.operators.numbering import number_rows
+from drawhouse.operators.partitioning import spread
 from drawhouse.sources.scratch import materialize
 
 TRAITS = (
@@ -35,9 +36,10 @@ def behaviour(star: Star) -> DataFrame:
     counts = {fact: F.count_if(F.col("fact") == fact) for fact in FACTS}
     counts["night_events"] = F.count_if(utc_hour() < _NIGHT_ENDS_AT)
     by_day = Window.partitionBy("customernumber").orderBy("day")
+    visit = ("customernumber", "website", "day")
     days = (
-        star.activity()
-        .groupBy("customernumber", "website", slot(DAY).alias("day"))
+        spread(star.activity().withColumn("day", slot(DAY)), *visit)
+        .groupBy(*visit)
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             F.sum("amount").alias("amount"),

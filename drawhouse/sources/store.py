@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import FIRST_FILED_DAY, day_number, period_of, utc_date
+from drawhouse.operators.partitioning import input_sizes
 from drawhouse.sources.folders import Folder
 from drawhouse.sources.scratch import COMPACT_PARQUET
 
@@ -208,7 +209,7 @@ class TableStore:
         """
         contents = self._of(name)
         table, folder = contents.table, f"{name}/{uuid4().hex}"
-        by_day = self.is_large(name, _input_bytes(rows))
+        by_day = self.is_large(name, max(input_sizes(rows)))
         arranged = _arranged(rows, table, contents.next_serial, by_day, gathered)
         writer = arranged.write.options(**COMPACT_PARQUET if table.compact else {})
         if table.dated_by:
@@ -300,12 +301,6 @@ def _holding(folders: Mapping[str, int], periods: Collection[int]) -> dict[str,
     }
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table behind some rows, which Spark knows without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-
-
 def _arranged(
     rows: DataFrame, table: Table, next_serial: int, by_day: bool, gathered: bool
 ) -> DataFrame:
