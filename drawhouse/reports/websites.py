@@ -9,6 +9,7 @@ from drawhouse.functions.calendar import month_index, utc_date, utc_month, utc_y
 from drawhouse.functions.money import total
 from drawhouse.model.star import Star
 from drawhouse.model.warehouse import FACTS
+from drawhouse.operators.partitioning import spread
 
 
 def logins_by_month(star: Star) -> DataFrame:
@@ -28,9 +29,10 @@ def registrations_by_weekday(star: Star) -> DataFrame:
 
 def daily_scorecard(star: Star) -> DataFrame:
     """The three facts side by side per website and day."""
+    visit = ("website", "activity_date", "customernumber")
     per_customer = (
-        star.activity()
-        .groupBy("website", utc_date().alias("activity_date"), "customernumber")
+        spread(star.activity().withColumn("activity_date", utc_date()), *visit)
+        .groupBy(*visit)
         .agg(
             *(F.count_if(F.col("fact") == fact).alias(fact) for fact in FACTS),
             F.sum("amount").alias("amount"),
