@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawhouse.functions.calendar import WEEK, slot
+from drawhouse.operators.partitioning import spread
 from drawhouse.operators.rows import stack
 
 
@@ -63,7 +64,8 @@ def latest_at_or_before(
 
     earlier = Window.partitionBy(*key).orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        seconds.groupBy(*key, "_week")
+        spread(seconds, *key, "_week")
+        .groupBy(*key, "_week")
         .agg(F.max("_asked").alias("_asked"), F.max("_event").alias("_event"))
         .withColumn("_event", F.max("_event").over(earlier))
         .where(F.col("_asked") & F.col("_event").isNotNull())
@@ -71,7 +73,8 @@ def latest_at_or_before(
     )
 
     so_far = Window.partitionBy(*key, "_week").orderBy("timestamp")
-    answers = stack([seconds, carried_in]).withColumn(name, F.max("_event").over(so_far))
+    weeks = spread(stack([seconds, carried_in]), *key, "_week")
+    answers = weeks.withColumn(name, F.max("_event").over(so_far))
     return rows.join(answers.where("_asked").select(*point, name), point, "left")
 
 

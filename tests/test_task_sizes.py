@@ -8,6 +8,7 @@ from drawhouse.learning.outliers import behaviour
 from drawhouse.model.staging import Staged
 from drawhouse.model.star import FeedStar
 from drawhouse.operators.partitioning import TASK_INPUT_SETTING, spread
+from drawhouse.reports.journeys import login_before_booking
 from drawhouse.reports.websites import daily_scorecard
 from tests.support import login, plan_of, rows_of, ticket
 
@@ -42,3 +43,9 @@ def test_daily_visitors_are_counted_in_more_tasks_as_input_grows(stars):
     small, large = map(daily_scorecard, stars)
     assert 0 < fixed_tasks(small) < fixed_tasks(large)
     assert rows_of(small, "logins", "visitors", "bookings", "buyers") == [(1000, 1000, 1, 1)]
+
+
+def test_logins_are_matched_to_bookings_in_more_tasks_as_input_grows(stars):
+    small, large = map(login_before_booking, stars)
+    assert 0 < fixed_tasks(small) < fixed_tasks(large)
+    assert rows_of(small, "ticket_id", "seconds_since_login") == [("7", 0)]
