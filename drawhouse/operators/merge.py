@@ -122,7 +122,7 @@ def exchange_rows(
     that surely stay go from file to file without a shuffle.
     """
     table = store.definition(name)
-    changes = _differences(before, after.select(*before.columns), scratch)
+    changes = _differences(store, name, before, after.select(*before.columns), scratch)
     periods = table.periods_of(changes.removed)
     doubtful, staying = store.read(name, periods), None
     if periods and not _is_small(store, name):
@@ -162,16 +162,21 @@ def _is_small(store: TableStore, name: str) -> bool:
     return store.written_bytes(name) < small and not store.is_large(name)
 
 
-def _differences(before: DataFrame, after: DataFrame, scratch: Scratch) -> Changes:
-    """Most of ``after`` is new, so it is only ever matched against the far smaller ``before``."""
+def _differences(
+    store: TableStore, name: str, before: DataFrame, after: DataFrame, scratch: Scratch
+) -> Changes:
+    """Most of ``after`` is new, so only rows whose key may be in ``before`` are compared whole."""
 
     def compared(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         whole = F.struct(*before.columns).alias("_row")
         return rows.select("*", whole).join(others.select(whole), "_row", how).drop("_row")
 
-    after = scratch.keep(after)
-    unchanged = compared(after, before, "left_semi")
+    doubtful = scratch.keep(after)
+    new = doubtful.limit(0)
+    if not _is_small(store, name):
+        doubtful, new = sift(doubtful, before.select(*store.definition(name).key))
+    unchanged = compared(doubtful, before, "left_semi")
     return Changes(
         removed=scratch.keep(compared(before, unchanged, "left_anti")),
-        added=compared(after, before, "left_anti"),
+        added=compared(doubtful, before, "left_anti").unionByName(new),
     )

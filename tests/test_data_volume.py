@@ -105,3 +105,12 @@ def test_a_correction_does_not_shuffle_the_rows_that_stay(spark, history, writte
     token = F.expr("if(id % 1000 = 0, 'new', token)")
     expected, stored = visits(spark, 0, 100_000).withColumn("token", token), history.table("visits")
     assert stored.count() == 100_000 and expected.exceptAll(stored).isEmpty()
+
+
+def test_a_merge_shuffles_new_rows_only_to_write_them(spark, history, written):
+    before, after = visits(spark, 99_900, 100_000), visits(spark, 99_900, 120_000)
+    with Scratch(spark) as scratch:
+        changes = exchange_rows(history, "visits", before, after, scratch)
+        assert (changes.removed.count(), changes.added.count()) == (0, 20_000)
+        assert 20_000 <= shuffled_rows(written["visits"]) < 22_000
+    assert history.table("visits").count() == 120_000
