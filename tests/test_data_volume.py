@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from drawhouse.model.staging import Staged
 from drawhouse.operators.merge import exchange_rows
+from drawhouse.plans.full_load import load_warehouse, resume_load
 from drawhouse.plans.tables import load_tables
 from drawhouse.quality.differences import without_equal_buckets
 from drawhouse.sources.scratch import Scratch
@@ -114,3 +115,18 @@ def test_a_merge_shuffles_new_rows_only_to_write_them(spark, history, written):
         assert (changes.removed.count(), changes.added.count()) == (0, 20_000)
         assert 20_000 <= shuffled_rows(written["visits"]) < 22_000
     assert history.table("visits").count() == 120_000
+
+
+def test_a_resumed_load_shuffles_bookings_twice(warehouse, feeds, written):
+    def stop_at_logins(name, _):
+        if name == "logins":
+            raise InterruptedError
+
+    raw = feeds(customer_logins=[login()], lottery_purchases=[ticket(), ticket()])
+    with pytest.raises(InterruptedError):
+        load_warehouse(warehouse, raw, audit=stop_at_logins)
+    written.clear()
+    resume_load(warehouse, raw)
+
+    assert rows_of(warehouse.table("bookings"), "ticket_id") == [("7",)]
+    assert shuffles(written["bookings"]) == 2
