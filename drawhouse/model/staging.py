@@ -3,7 +3,7 @@
 Columns that staging doesn't know pass through, so a caller can carry its own along.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -46,18 +46,19 @@ class Staged(Feeds):
         rules: Rules = DEFAULT_RULES,
         stored: Mapping[Feed, DataFrame] | None = None,
     ):
-        super().__init__(stored.get if stored else lambda feed: stage(feed, raw[feed], rules))
+        kept = stored or {}
+        super().__init__(lambda feed: kept[feed] if feed in kept else stage(feed, raw[feed], rules))
         self.raw = raw
         self.rules = rules
 
-    def kept_in(self, scratch: Scratch) -> "Staged":
-        """The same feeds, read and parsed once however many tables are then built from them."""
+    def kept_in(self, scratch: Scratch, feeds: Sequence[Feed] = FEEDS) -> "Staged":
+        """The same rows, with ``feeds`` read and parsed once however many tables then use them."""
 
         def keep(feed: Feed) -> DataFrame:
             return scratch.keep(self[feed].drop("datetime"), compact=True)
 
-        kept = side_by_side(scratch.spark, keep, FEEDS)
-        return Staged(self.raw, self.rules, dict(zip(FEEDS, kept)))
+        kept = side_by_side(scratch.spark, keep, feeds)
+        return Staged(self.raw, self.rules, dict(zip(feeds, kept)))
 
     @cached_property
     def purchases(self) -> DataFrame:

@@ -30,6 +30,7 @@ def load_warehouse(
 
     Readers keep seeing the previous tables until all eight new ones are finished. ``audit`` sees
     each table's name and written rows before it counts as finished, and stops the load by raising.
+    Audited tables are built one after another, so that none is built only to be discarded unseen.
     With ``quarantine``, rejected rows are added to the warehouse's quarantine. Rows that were
     released from it earlier are always loaded as they were corrected.
     """
@@ -78,10 +79,10 @@ def resume_load(
     Raises ``ChangedInputError`` if the other days don't hold the rows that the load began with.
     """
     _open_stopped(warehouse)
-    if len(warehouse.notes["finished"]) < len(TABLES):
+    if pending := _pending(warehouse):
         raw = as_loaded(warehouse, raw)
         with Scratch(warehouse.spark, "staged") as scratch:
-            _attempt(warehouse, stage_once(warehouse, raw, rules, scratch), audit)
+            _attempt(warehouse, stage_once(warehouse, raw, rules, scratch, pending), audit)
 
 
 def resume_load_from_files(
@@ -105,10 +106,13 @@ def _open_stopped(warehouse: Warehouse) -> None:
         raise ValueError(f"no load has been started in {warehouse.root}")
 
 
+def _pending(warehouse: Warehouse) -> list[str]:
+    return [name for name in TABLES if name not in warehouse.notes["finished"]]
+
+
 def _attempt(warehouse: Warehouse, staged: Staged, audit: Audit | None) -> None:
     warehouse.keep_to(staged.rules)
-    finished = warehouse.notes["finished"]
-    pending = [name for name in TABLES if name not in finished]
+    finished, pending = warehouse.notes["finished"], _pending(warehouse)
     for name in pending:
         warehouse.drop(name)
         warehouse.create(TABLES[name])
@@ -121,4 +125,4 @@ def _attempt(warehouse: Warehouse, staged: Staged, audit: Audit | None) -> None:
         finished[name] = warehouse.notes["attempt"]
         warehouse.publish(draft=len(finished) < len(TABLES))
 
-    load_tables(warehouse, staged, pending, on_written=finish)
+    load_tables(warehouse, staged, pending, on_written=finish, in_turn=audit is not None)

@@ -17,13 +17,23 @@ from drawhouse.operators.numbering import number_rows
 from drawhouse.quality.rejects import with_corrections
 from drawhouse.rules import Rules
 from drawhouse.session import side_by_side
-from drawhouse.sources.feeds import LOGINS, REGISTRATIONS, Feeds
+from drawhouse.sources.feeds import FEEDS, LOGINS, PURCHASE_FEEDS, REGISTRATIONS, Feeds
 from drawhouse.sources.scratch import Scratch
 
 
-def stage_once(warehouse: Warehouse, raw: Feeds, rules: Rules, scratch: Scratch) -> Staged:
-    """A stored copy of the feeds for all tables of a load, parsed and with corrections applied."""
-    return Staged(with_corrections(warehouse, raw, rules), rules).kept_in(scratch)
+def stage_once(
+    warehouse: Warehouse,
+    raw: Feeds,
+    rules: Rules,
+    scratch: Scratch,
+    names: Sequence[str] = tuple(TABLES),
+) -> Staged:
+    """The feeds for a load of the named tables, parsed and with corrections applied.
+
+    A feed that several of them read is stored, so that it is parsed once. No other is copied.
+    """
+    shared = [feed for feed in FEEDS if sum(feed in _READS[name] for name in names) > 1]
+    return Staged(with_corrections(warehouse, raw, rules), rules).kept_in(scratch, shared)
 
 
 def load_tables(
@@ -31,12 +41,14 @@ def load_tables(
     staged: Staged,
     names: Sequence[str] = tuple(TABLES),
     on_written: Callable[[str], None] | None = None,
+    in_turn: bool = False,
 ) -> None:
     """Load the named dimensions side by side, then the named facts.
 
     Facts take their ids from the stored websites and products, and fail without them.
     ``on_written`` hears of each table, in schema order, once its rows are written. If one table
-    fails, it still hears of those that were written beside it.
+    fails, it still hears of those that were written beside it. With ``in_turn``, a table is begun
+    only after ``on_written`` has accepted the one before, so a stop wastes one table at most.
     """
 
     def load(name: str) -> str:
@@ -45,7 +57,8 @@ def load_tables(
             _LOADERS[name](warehouse, staged, scratch)
         return name
 
-    for group in (DIMENSIONS, FACTS):
+    groups = [[name] for name in TABLES] if in_turn else [DIMENSIONS, FACTS]
+    for group in groups:
         chosen = [name for name in group if name in names]
         for name in side_by_side(warehouse.spark, load, chosen, failures_last=True):
             if on_written:
@@ -138,3 +151,13 @@ _LOADERS = {
     "logins": _load_logins,
     "bookings": _load_bookings,
 }
+_READS = {
+    "customers": [REGISTRATIONS],
+    "websites": FEEDS,
+    "tickets": PURCHASE_FEEDS,
+    "products": PURCHASE_FEEDS,
+    "times": FEEDS,
+    "registrations": [REGISTRATIONS],
+    "logins": [LOGINS],
+    "bookings": PURCHASE_FEEDS,
+}

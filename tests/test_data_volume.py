@@ -9,13 +9,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from drawhouse.model.staging import Staged
+from drawhouse.model.warehouse import TABLES, Warehouse
 from drawhouse.operators.merge import exchange_rows
 from drawhouse.plans.full_load import load_warehouse, resume_load
 from drawhouse.plans.tables import load_tables
 from drawhouse.quality.differences import without_equal_buckets
 from drawhouse.sources.scratch import Scratch
 from drawhouse.sources.store import Table
-from tests.support import NOON, epoch, login, plan_of, play, rows_of, ticket
+from tests.support import NOON, epoch, login, plan_of, play, registration, rows_of, ticket
 
 
 @pytest.fixture
@@ -130,3 +131,50 @@ def test_a_resumed_load_shuffles_bookings_twice(warehouse, feeds, written):
 
     assert rows_of(warehouse.table("bookings"), "ticket_id") == [("7",)]
     assert shuffles(written["bookings"]) == 2
+
+
+@pytest.fixture
+def one_of_each(feeds):
+    return feeds(
+        customer_logins=[login()],
+        customer_registrations=[registration()],
+        lottery_purchases=[ticket()],
+        instant_purchases=[play()],
+    )
+
+
+def load_until(warehouse, raw, refused: str) -> None:
+    def audit(name, _):
+        if name == refused:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        load_warehouse(warehouse, raw, audit=audit)
+
+
+@pytest.mark.parametrize("refused", ["websites", "logins"])
+def test_no_table_is_built_after_one_that_the_audit_refuses(warehouse, one_of_each, refused):
+    load_until(warehouse, one_of_each, refused)
+
+    names = list(TABLES)
+    begun = [name for name in names if Path(warehouse.root, name).exists()]
+    assert begun == names[: names.index(refused) + 1]
+
+
+@pytest.mark.parametrize(("refused", "copies"), [("logins", 0), ("times", 4)])
+def test_a_resume_copies_only_feeds_that_several_unfinished_tables_read(
+    spark, warehouse, one_of_each, monkeypatch, refused, copies
+):
+    load_until(warehouse, one_of_each, refused)
+    kept, keep = [], Scratch.keep
+
+    def record(scratch, rows, **options):
+        kept.append(rows)
+        return keep(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "keep", record)
+    resume_load(Warehouse(spark, warehouse.root), one_of_each)
+
+    assert len(kept) == copies
+    counts = dict(rows_of(Warehouse(spark, warehouse.root).totals(), "table_name", "row_count"))
+    assert counts == dict.fromkeys(TABLES, 1) | {"tickets": 2, "products": 2, "bookings": 2}
